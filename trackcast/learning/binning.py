@@ -1,0 +1,106 @@
+"""Training rows in the compact form that trees are grown from."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trackcast.functions.arrays import from_matrix, to_matrix, vector
+from trackcast.operators.sketches import approx_quantiles
+from trackcast.workspace import discard, materialize
+
+MAX_BINS = 255
+
+# Partitions depend on the number of rows alone, so a model is the same on any cluster.
+_ROWS_PER_PARTITION = 500_000
+_MIN_PARTITIONS, MAX_PARTITIONS = 8, 200_000
+
+
+@dataclass(frozen=True)
+class Binning:
+    """For each feature, the upper edges of all but the last of its bins."""
+
+    features: list[str]
+    edges: list[np.ndarray]
+
+    @classmethod
+    def fit(cls, df: DataFrame, features: Sequence[str]) -> "Binning":
+        """Bins of about equal size, or one per value for a feature that has few values."""
+        summaries = approx_quantiles(df, [], features, np.linspace(0, 1, 1021), rank_error=0.001)
+        found = summaries.select("feature", "quantiles").toArrow().to_pydict()
+        quantiles = dict(zip(found["feature"], found["quantiles"]))
+        return cls(list(features), [_edges(quantiles.get(name, [])) for name in features])
+
+    def inputs(self) -> Column:
+        """The features as one array. Single precision hides rounding noise from earlier sums."""
+        return vector(self.features, "float")
+
+    def block(self, inputs: pa.Array) -> np.ndarray:
+        """Turn a batch of :meth:`inputs` into a block of bins. A missing value gets the last bin."""
+        columns = to_matrix(inputs, len(self.edges)).T
+        return np.array(list(map(np.searchsorted, self.edges, columns)), np.uint8)
+
+    def bins(self) -> Column:
+        """An array with the bin of each feature."""
+
+        @F.arrow_udf("array<smallint>")
+        def to_bins(inputs: pa.Array) -> pa.Array:
+            return from_matrix(self.block(inputs).T.astype(np.int16))
+
+        return to_bins(self.inputs())
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored ``rows`` of (``row``, ``bins``, ``label``), in the order of ``row``, a hash of the id.
+
+    That order is as good as random, so every batch of rows is a fair sample of them all.
+    """
+
+    rows: DataFrame
+    binning: Binning
+    n_rows: int
+    label_mean: float | None
+
+    @classmethod
+    def of(
+        cls,
+        train: DataFrame,
+        features: Sequence[str],
+        label: str,
+        id_col: str,
+        binning: Binning | None = None,
+    ) -> "TrainingSet":
+        """Shuffle and bin the labelled rows, by the given ``binning`` or else by their own."""
+        train = train.where(F.col(label).isNotNull())
+        n_rows, label_mean = train.agg(F.count("*"), F.avg(label)).first()
+        partitions = min(max(n_rows // _ROWS_PER_PARTITION, _MIN_PARTITIONS), MAX_PARTITIONS)
+        shuffled = materialize(
+            train.select(
+                F.xxhash64(id_col).alias("_row"),
+                F.col(label).cast("double").alias("_label"),
+                *[F.col(name).cast("float") for name in features],
+            )
+            .repartition(partitions, "_row")
+            .sortWithinPartitions("_row")
+        )
+        binning = binning or Binning.fit(shuffled, features)
+        binned = shuffled.select("_row", binning.bins(), "_label").toDF("row", "bins", "label")
+        rows = materialize(binned)
+        discard(shuffled)
+        return cls(rows, binning, n_rows, label_mean)
+
+
+def as_block(bins: pa.Array | pa.ChunkedArray, n_features: int) -> np.ndarray:
+    """Turn a batch of ``bins`` arrays into a block."""
+    return np.ascontiguousarray(to_matrix(bins, n_features).T, np.uint8)
+
+
+def _edges(quantiles: Sequence[float]) -> np.ndarray:
+    values = np.unique(quantiles)
+    if len(values) > MAX_BINS:
+        values = np.unique(np.quantile(quantiles, np.linspace(0, 1, MAX_BINS + 1)[1:]))
+    return values[:-1].astype(np.float32)

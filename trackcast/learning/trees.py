@@ -1,0 +1,155 @@
+"""What a task does with its own block of rows: grow a regression tree on it, or apply one.
+
+A block is a ``uint8`` matrix of bin numbers, with a line per feature and a column per table row.
+A tree is an array of ``NODE`` records. A row moves to ``child`` if its bin is at most ``cut``, and
+otherwise to ``child + 1``. A leaf has the cut ``LEAF``, which no bin exceeds, and is its own child.
+"""
+
+import heapq
+
+import numpy as np
+
+LEAF = 255
+NODE = np.dtype(
+    [
+        ("child", "<i4"),
+        ("feature", "<i2"),
+        ("cut", "u1"),
+        ("depth", "u1"),
+        ("value", "<f4"),
+        ("gain", "<f4"),
+    ]
+)
+
+# A smaller fall in squared error is rounding noise.
+MIN_GAIN = 1e-12
+# Features are searched in groups of about this many cells, which fit the processor's cache.
+_CELLS_AT_ONCE = 32_768
+
+
+def grow(
+    block: np.ndarray,
+    target: np.ndarray,
+    depth: int,
+    min_leaf_rows: int = 1,
+    random_cuts: np.random.Generator | None = None,
+) -> np.ndarray:
+    """Grow a least-squares tree, splitting all nodes of a level at once.
+
+    A node takes its best cut, or, given ``random_cuts``, the best of one random cut per feature.
+    """
+    levels, n_nodes = [], 0
+    node = np.zeros(len(target), np.intp)
+    for level in range(depth + 1):
+        sizes = np.bincount(node)
+        means = np.bincount(node, target) / sizes
+        nodes = np.zeros(len(sizes), NODE)
+        nodes["child"] = n_nodes + np.arange(len(nodes))
+        nodes["cut"], nodes["depth"], nodes["value"] = LEAF, level, means
+        levels.append(nodes)
+        n_nodes += len(nodes)
+        if level == depth:
+            break
+
+        centred = target - means[node]
+        if random_cuts is None:
+            gain, feature, cut = _best_cuts(block, centred, node, sizes, min_leaf_rows)
+        else:
+            gain, feature, cut = _best_random_cuts(block, centred, sizes, random_cuts)
+        split = gain > MIN_GAIN
+        if not split.any():
+            break
+        left = 2 * (split.cumsum() - 1)
+        chosen = {"child": n_nodes + left, "feature": feature, "cut": cut, "gain": gain}
+        for field, values in chosen.items():
+            nodes[field][split] = values[split]
+
+        # Keep the rows of the nodes that were split, ordered by their new node.
+        rows = np.flatnonzero(split[node])
+        parent = node[rows]
+        node = left[parent] + (block[feature[parent], rows] > cut[parent])
+        order = node.argsort(kind="stable")
+        block, target, node = block.take(rows[order], axis=1), target[rows[order]], node[order]
+    return np.concatenate(levels)
+
+
+def limit_leaves(tree: np.ndarray, max_leaves: int) -> np.ndarray:
+    """The part of a tree that splitting the most promising leaf first would have reached."""
+    kept, children, leaves = [0], {}, [(-tree["gain"][0], 0)]
+    while len(leaves) < max_leaves and leaves[0][0] < 0:
+        _, parent = heapq.heappop(leaves)
+        children[parent] = len(kept)
+        for node in tree["child"][kept[parent]] + np.arange(2):
+            heapq.heappush(leaves, (-tree["gain"][node], len(kept)))
+            kept.append(node)
+    pruned, ends = tree[kept], [index for _, index in leaves]
+    pruned["child"] = [children.get(index, index) for index in range(len(kept))]
+    pruned["cut"][ends], pruned["gain"][ends] = LEAF, 0
+    return pruned
+
+
+def leaves_of(tree: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The leaf that each row of the block reaches."""
+    cells, row = block.ravel(), np.arange(block.shape[1])
+    child, cut = tree["child"].astype(np.intp), tree["cut"].copy()
+    line = tree["feature"].astype(np.intp) * len(row)
+    node = child[0] + (block[tree["feature"][0]] > cut[0])
+    for _ in range(1, tree["depth"].max()):
+        node = child.take(node) + (cells.take(line.take(node) + row) > cut.take(node))
+    return node
+
+
+def values_of(tree: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The tree's output for each row of the block."""
+    return tree["value"].astype(np.float64).take(leaves_of(tree, block))
+
+
+def feature_gains(trees: list[np.ndarray], n_features: int) -> np.ndarray:
+    """The total fall in squared error from the splits on each feature."""
+    per_tree = (np.bincount(tree["feature"], tree["gain"], n_features) for tree in trees)
+    return sum(per_tree, np.zeros(n_features))
+
+
+def _best_cuts(block, centred, node, sizes, min_leaf_rows):
+    """The gain, feature and cut of every node's best split.
+
+    Sorting keys of (node, bin, row) lines up all nodes for a feature at once. The target sums to
+    zero in every node, so one running sum gives the sum to the left of every possible cut.
+    """
+    position, starts = np.arange(len(node)), sizes.cumsum() - sizes
+    row_bits = len(node).bit_length()
+    tags = (node << (row_bits + 8)) | position
+    tags = tags.astype(np.uint32 if len(sizes) << (row_bits + 8) <= 2**32 else np.uint64)
+
+    sorted_bins, left_sums = np.empty_like(block), np.empty(block.shape, np.float32)
+    step = max(1, _CELLS_AT_ONCE // len(node))
+    for first in range(0, len(block), step):
+        some = slice(first, first + step)
+        keys = block[some].astype(tags.dtype) << row_bits | tags
+        keys.sort()
+        sorted_bins[some] = keys >> row_bits
+        left_sums[some] = np.abs(centred.take(keys & (2**row_bits - 1)).cumsum(axis=1))
+        left_sums[some, :-1] *= sorted_bins[some, :-1] != sorted_bins[some, 1:]
+
+    n_left = position - starts[node] + 1
+    n_right = sizes[node] - n_left
+    gains = left_sums.max(axis=0).astype(float) ** 2 * sizes[node] / np.maximum(n_left * n_right, 1)
+    gains[np.minimum(n_left, n_right) < min_leaf_rows] = 0
+    gain = np.maximum.reduceat(gains, starts)
+    at = np.minimum.reduceat(np.where(gains == gain[node], position, len(node)), starts)
+    feature = left_sums[:, at].argmax(axis=0)
+    below, above = sorted_bins[feature, at], sorted_bins[feature, np.minimum(at + 1, len(node) - 1)]
+    return gain, feature, below + (above - below) // 2
+
+
+def _best_random_cuts(block, centred, sizes, random):
+    starts = sizes.cumsum() - sizes
+    low = np.minimum.reduceat(block, starts, axis=1)
+    high = np.maximum.reduceat(block, starts, axis=1)
+    cuts = low + (random.random(low.shape) * (high - low)).astype(np.uint8)
+    goes_left = block <= cuts.repeat(sizes, axis=1)
+    n_left = np.add.reduceat(goes_left, starts, axis=1, dtype=np.int64)
+    left_sums = np.add.reduceat(goes_left * centred, starts, axis=1)
+    gains = (high > low) * left_sums**2 * sizes / np.maximum(n_left * (sizes - n_left), 1)
+    best = gains.argmax(axis=0), np.arange(len(sizes))
+    return gains[best], best[0], cuts[best]
