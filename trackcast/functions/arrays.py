@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackcast.functions.scalar import ColumnOrName
+from trackcast.functions.sql_text import quoted
 
 
-def vector(cols: Sequence[ColumnOrName], element_type: str = "double") -> Column:
+def vector(cols: Sequence[str], element_type: str = "double") -> Column:
     """Numeric columns as one array column."""
-    return F.array(*cols).cast(f"array<{element_type}>")
+    return F.expr(f"array({', '.join(f'CAST({quoted(name)} AS {element_type})' for name in cols)})")
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

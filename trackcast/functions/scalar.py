@@ -26,7 +26,7 @@ def finite(col: ColumnOrName) -> Column:
 
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it fails or is unknown."""
-    return F.when(condition, 1).otherwise(0)
+    return condition.eqNullSafe(True).cast("int")
 
 
 def db_to_linear(decibels: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackcast.functions.arrays import from_matrix, to_matrix, vector
+from trackcast.functions.sql_text import cast_each
 from trackcast.operators.sketches import approx_quantiles
 from trackcast.workspace import discard, materialize
 
@@ -38,17 +39,13 @@ class Binning:
         """The features as one array. Single precision hides rounding noise from earlier sums."""
         return vector(self.features, "float")
 
-    def block(self, inputs: pa.Array) -> np.ndarray:
-        """Turn a batch of :meth:`inputs` into a block of bins. A missing value gets the last bin."""
-        columns = to_matrix(inputs, len(self.edges)).T
-        return np.array(list(map(np.searchsorted, self.edges, columns)), np.uint8)
-
     def bins(self) -> Column:
         """An array with the bin of each feature."""
+        edges = self.edges
 
         @F.arrow_udf("array<smallint>")
         def to_bins(inputs: pa.Array) -> pa.Array:
-            return from_matrix(self.block(inputs).T.astype(np.int16))
+            return from_matrix(bin_inputs(inputs, edges).T.astype(np.int16))
 
         return to_bins(self.inputs())
 
@@ -82,7 +79,7 @@ class TrainingSet:
             train.select(
                 F.xxhash64(id_col).alias("_row"),
                 F.col(label).cast("double").alias("_label"),
-                *[F.col(name).cast("float") for name in features],
+                *map(F.expr, cast_each(features, "float")),
             )
             .repartition(partitions, "_row")
             .sortWithinPartitions("_row")
@@ -94,6 +91,11 @@ class TrainingSet:
         return cls(rows, binning, n_rows, label_mean)
 
 
+def bin_inputs(inputs: pa.Array, edges: list[np.ndarray]) -> np.ndarray:
+    """Turn a batch of feature arrays into a block. A missing value gets the last bin."""
+    return np.array(list(map(np.searchsorted, edges, to_matrix(inputs, len(edges)).T)), np.uint8)
+
+
 def as_block(bins: pa.Array | pa.ChunkedArray, n_features: int) -> np.ndarray:
     """Turn a batch of ``bins`` arrays into a block."""
     return np.ascontiguousarray(to_matrix(bins, n_features).T, np.uint8)

@@ -16,23 +16,18 @@ import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackcast.functions.arrays import vector
 from trackcast.functions.hashing import hash_bucket, hash_fraction
-from trackcast.learning.binning import Binning, TrainingSet, as_block
-from trackcast.learning.trees import (
-    LEAF,
-    NODE,
-    feature_gains,
-    grow,
-    leaves_of,
-    limit_leaves,
-    values_of,
-)
+from trackcast.learning.binning import Binning, TrainingSet, as_block, bin_inputs
+from trackcast.learning.interface import TreeModel
+from trackcast.learning.trees import LEAF, NODE, feature_gains, grow, leaves_of, values_of
 from trackcast.operators.splits import SEED
 from trackcast.sources.models import has_model, load_model, save_model
 from trackcast.workspace import discard, materialize
@@ -40,7 +35,6 @@ from trackcast.workspace import discard, materialize
 # Trees grown side by side cannot learn from each other, so their rates add up to this at most.
 _JOINT_RATE = 0.25
 _MIN_SHARDS, _MAX_SHARDS = 2, 8
-_TREES_PER_SHARD = 10
 
 # Early stopping: from how many rows on, on what share of them, and after how many idle trees.
 _EARLY_STOPPING_ROWS = 10_000
@@ -49,7 +43,7 @@ _PATIENCE = 10
 
 
 @dataclass(frozen=True)
-class BoostedModel:
+class BoostedModel(TreeModel):
     """The mean training label plus the sum of the trees. ``origin`` identifies data and settings."""
 
     binning: Binning
@@ -60,10 +54,12 @@ class BoostedModel:
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Add the prediction, without a shuffle."""
+        edges, trees = self.binning.edges, self.trees
 
         @F.arrow_udf("double")
         def sum_of_trees(inputs: pa.Array) -> pa.Array:
-            return pa.array(_sum_of(self.trees, self.binning.block(inputs)))
+            block = bin_inputs(inputs, edges)
+            return pa.array(sum((values_of(tree, block) for tree in trees), np.zeros(len(inputs))))
 
         return df.withColumn(out, sum_of_trees(self.binning.inputs()) + self.base)
 
@@ -82,8 +78,8 @@ class BoostedModel:
 class BoostedTrees:
     """Trees grown to a fixed depth, each added at the learning ``rate``.
 
-    A tree sees the share ``subsample`` of the rows. ``leaf_penalty`` pulls the values of small
-    leaves towards 0. ``shard_rows`` bounds the rows on which one task searches for splits.
+    A tree sees the share ``subsample`` of the rows, and ``leaf_penalty`` pulls the values of small
+    leaves towards 0. A shard has up to ``shard_rows`` rows and shapes ``trees_per_shard`` trees.
     """
 
     trees: int
@@ -96,6 +92,7 @@ class BoostedTrees:
     early_stopping: bool = False
     seed: int = SEED
     shard_rows: int = 250_000
+    trees_per_shard: int = 25
 
     def fit(
         self,
@@ -105,143 +102,27 @@ class BoostedTrees:
         id_col: str = "row_id",
         save_to: str | None = None,
     ) -> BoostedModel:
-        """Fit the model. Given ``save_to``, save it there after every stage, and continue from there.
+        """Fit the model. Given ``save_to``, save it there after every stage, and resume from there.
 
-        Only a model of the same rows and settings is continued. The result is then the same as
-        that of an unbroken fit.
+        Only a model of the same rows and settings is resumed. The result is then the same as that
+        of an unbroken fit.
         """
-        spark = train.sparkSession
-        origin = self._origin(train, [id_col, label, *features]) if save_to else ""
-        model = load_model(spark, BoostedModel, save_to) if origin and has_model(spark, save_to) else None
-        if model and model.origin != origin:
-            model = None
+        spark, origin, model = train.sparkSession, "", None
+        if save_to:
+            origin = _fingerprint(self, train, id_col, [label, *features])
+            if has_model(spark, save_to):
+                saved = load_model(spark, BoostedModel, save_to)
+                model = saved if saved.origin == origin else None
         if model and model.finished:
             return model
 
-        data = TrainingSet.of(train, features, label, id_col, model and model.binning)
+        data = TrainingSet.of(train, features, label, id_col, model.binning if model else None)
         start = model or BoostedModel(data.binning, data.label_mean, [], origin)
-        for model in self._stages(data, start):
+        for model in _stages(self, data, start):
             if save_to:
                 save_model(spark, model, save_to)
         return model
 
-    def _stages(self, data: TrainingSet, model: BoostedModel) -> Iterator[BoostedModel]:
-        """The model after each further stage."""
-        width = len(data.binning.features)
-        stops_early = self.early_stopping and data.n_rows > _EARLY_STOPPING_ROWS
-        held_back = F.lit(stops_early) & (hash_fraction(f"stop{self.seed}", "row") < _HELD_BACK_SHARE)
-        stored = data.rows
-        rows = stored.select("row", "bins", (F.col("label") - model.base).alias("residual"))
-        added, errors = model.trees, [math.inf] * (len(model.trees) + 1)
-        if stops_early:
-            errors = _errors(rows.where(held_back), added, width)
-        while data.n_rows and len(model.trees) < self.trees:
-            if added:
-                rows = materialize(rows.withColumn("residual", _less_trees(added, width)))
-                discard(stored)
-                stored = rows
-                yield model
-            first, learning = len(model.trees), rows.where(~held_back)
-            shapes = self._grow_shapes(learning, first, data.n_rows, width)
-            added = self._fit_leaves(learning, shapes, first, width)
-            model = replace(model, trees=model.trees + added)
-            if stops_early:
-                errors += _errors(rows.where(held_back), added, width)[1:]
-                if (stop := _stopping_point(errors)) is not None:
-                    model = replace(model, trees=model.trees[:stop])
-                    break
-        discard(stored)
-        yield replace(model, finished=True)
-
-    def _grow_shapes(self, rows: DataFrame, first: int, n_rows: int, width: int) -> list[np.ndarray]:
-        """The splits of the stage's trees, which are numbered from ``first``."""
-        side_by_side = min(max(int(_JOINT_RATE / self.rate), _MIN_SHARDS), _MAX_SHARDS)
-        end = min(first + side_by_side * _TREES_PER_SHARD, self.trees)
-        # A shard's next tree follows one tree from every shard, so it steps as far as all of them.
-        stride = 1 - (1 - self.rate) ** side_by_side
-
-        def boost_shard(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("row")
-            block, residual = as_block(shard["bins"], width), shard["residual"].to_numpy()
-            numbers, shapes = range(first + shard["shard"][0].as_py(), end, side_by_side), []
-            for number in numbers:
-                seen = self._subsample(shard["row"].to_numpy(), number)
-                tree = grow(block[:, seen], residual[seen], self.depth, self.min_leaf_rows)
-                if self.max_leaves:
-                    tree = limit_leaves(tree, self.max_leaves)
-                residual = residual - stride * values_of(tree, block)
-                shapes.append(tree.tobytes())
-            return pa.table({"number": numbers, "shape": shapes})
-
-        shards = max(side_by_side, math.ceil(n_rows / self.shard_rows))
-        grown = (
-            rows.withColumn("shard", hash_bucket(shards, f"shard{self.seed}:{first}", "row"))
-            .where(F.col("shard") < min(side_by_side, end - first))
-            .repartitionById(side_by_side, "shard")
-            .groupBy("shard")
-            .applyInArrow(boost_shard, "number long, shape binary")
-        )
-        shapes = {number: np.frombuffer(shape, NODE) for number, shape in grown.collect()}
-        # With very few rows a shard can be empty; its trees are then single leaves.
-        stump = np.array([(0, 0, LEAF, 0, 0.0, 0.0)], NODE)
-        return [shapes.get(number, stump) for number in range(first, end)]
-
-    def _fit_leaves(
-        self, rows: DataFrame, shapes: list[np.ndarray], first: int, width: int
-    ) -> list[np.ndarray]:
-        """Give the shapes their leaf values and gains from the residuals of all rows.
-
-        A tree must learn only what the trees before it leave over, but their values are not known
-        until this scan ends. Each batch stands in for them with the leaf means of its own rows.
-        """
-        bounds = np.cumsum([0, *map(len, shapes)])
-
-        def leaf_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((2, bounds[-1]))
-            for batch in batches:
-                block, residual = as_block(batch["bins"], width), batch["residual"].to_numpy()
-                for index, shape in enumerate(shapes):
-                    leaves = leaves_of(shape, block)
-                    seen = self._subsample(batch["row"].to_numpy(), first + index)
-                    size = np.bincount(leaves[seen], minlength=len(shape))
-                    total = np.bincount(leaves[seen], residual[seen], len(shape))
-                    sums[:, bounds[index] : bounds[index + 1]] += size, total
-                    residual = residual - self._leaf_values(size, total).take(leaves)
-            (leaf,) = sums[0].nonzero()
-            yield pa.record_batch({"leaf": leaf, "size": sums[0, leaf], "total": sums[1, leaf]})
-
-        found = (
-            rows.mapInArrow(leaf_sums, "leaf long, size double, total double")
-            .groupBy("leaf")
-            .agg(F.sum("size"), F.sum("total"))
-            .toArrow()
-        )
-        leaf, *found_sums = [column.to_numpy() for column in found]
-        sums = np.zeros((2, bounds[-1]))
-        sums[:, leaf] = found_sums
-        nodes = np.concatenate(shapes)
-        nodes["value"] = self._leaf_values(*sums)
-        nodes["gain"] = _gains(nodes, nodes["child"] + bounds[:-1].repeat(np.diff(bounds)), *sums)
-        return np.split(nodes, bounds[1:-1])
-
-    def _leaf_values(self, size: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return self.rate * total / np.maximum(size + self.leaf_penalty, 1)
-
-    def _subsample(self, row_hashes: np.ndarray, number: int) -> np.ndarray | slice:
-        """The rows that one tree sees. Every task finds the same ones from their hashes."""
-        if self.subsample >= 1:
-            return slice(None)
-        multiplier = np.random.SeedSequence([self.seed, number]).generate_state(1, np.uint64) | 1
-        draw = row_hashes.view(np.uint64) * multiplier
-        return np.flatnonzero(draw <= max(int(self.subsample * 2**64), int(draw.min())))
-
-    def _origin(self, train: DataFrame, columns: list[str]) -> str:
-        """A fingerprint of the settings and of the training rows, whatever their order."""
-        id_col, *numbers = columns
-        content = F.xxhash64(id_col, *[F.col(name).cast("float") for name in numbers])
-        rows = tuple(train.agg(F.count("*"), F.bit_xor(content)).first())
-        return hashlib.sha256(repr((self, columns, rows)).encode()).hexdigest()
-
 
 @dataclass(frozen=True)
 class LeafLimitedBoosting(BoostedTrees):
@@ -259,8 +140,128 @@ class HistogramBoosting(LeafLimitedBoosting):
     early_stopping: bool = True
 
 
-def _sum_of(trees: list[np.ndarray], block: np.ndarray) -> np.ndarray:
-    return sum((values_of(tree, block) for tree in trees), np.zeros(block.shape[1]))
+def _stages(learner: BoostedTrees, data: TrainingSet, model: BoostedModel) -> Iterator[BoostedModel]:
+    """The model after each further stage. The last one is ``finished``."""
+    width = len(data.binning.features)
+    stops_early = learner.early_stopping and data.n_rows > _EARLY_STOPPING_ROWS
+    held_back = F.lit(stops_early) & (hash_fraction(f"stop{learner.seed}", "row") < _HELD_BACK_SHARE)
+
+    # The residuals in ``rows`` take account of all the model's trees but the ``recent`` ones.
+    stored, recent = data.rows, model.trees
+    rows = stored.select("row", "bins", (F.col("label") - model.base).alias("residual"))
+    errors = _errors(rows.where(held_back), recent, width) if stops_early else []
+    while data.n_rows and len(model.trees) < learner.trees:
+        if recent:
+            rows = materialize(rows.withColumn("residual", _less_trees(recent, width)))
+            discard(stored)
+            stored = rows
+        first, learning = len(model.trees), rows.where(~held_back)
+        shapes = _grow_shapes(learner, learning, first, data.n_rows, width)
+        recent = _fit_leaves(learner, learning, first, shapes, width)
+        model = replace(model, trees=model.trees + recent)
+        if stops_early:
+            errors += _errors(rows.where(held_back), recent, width)[1:]
+            if (enough := _stopping_point(errors)) is not None:
+                model = replace(model, trees=model.trees[:enough])
+                break
+        if len(model.trees) < learner.trees:
+            yield model
+    discard(stored)
+    yield replace(model, finished=True)
+
+
+def _grow_shapes(
+    learner: BoostedTrees, rows: DataFrame, first: int, n_rows: int, width: int
+) -> list[np.ndarray]:
+    """The splits of a stage's trees, which are numbered from ``first``."""
+    side_by_side = min(max(int(_JOINT_RATE / learner.rate), _MIN_SHARDS), _MAX_SHARDS)
+    end = min(first + side_by_side * learner.trees_per_shard, learner.trees)
+    # A shard's next tree comes after one tree from every shard, so it steps as far as all of them.
+    stride = 1 - (1 - learner.rate) ** side_by_side
+    limits = learner.depth, learner.min_leaf_rows, learner.max_leaves
+    seen_by = partial(_subsample, learner.subsample, learner.seed)
+
+    def boost_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("row")
+        block, residual = as_block(shard["bins"], width), shard["residual"].to_numpy()
+        numbers, shapes = range(first + shard["shard"][0].as_py(), end, side_by_side), []
+        for number in numbers:
+            seen = seen_by(number, shard["row"].to_numpy())
+            tree = grow(np.ascontiguousarray(block[:, seen]), residual[seen], *limits)
+            residual = residual - stride * values_of(tree, block)
+            shapes.append(tree.tobytes())
+        return pa.table({"number": numbers, "shape": shapes})
+
+    shards = max(side_by_side, math.ceil(n_rows / learner.shard_rows))
+    grown = (
+        rows.withColumn("shard", hash_bucket(shards, f"shard{learner.seed}:{first}", "row"))
+        .where(F.col("shard") < min(side_by_side, end - first))
+        .repartitionById(side_by_side, "shard")
+        .groupBy("shard")
+        .applyInArrow(boost_shard, "number long, shape binary")
+    )
+    shapes = {number: np.frombuffer(shape, NODE) for number, shape in grown.collect()}
+    # With very few rows a shard can be empty; its trees are then single leaves.
+    single_leaf = np.array([(0, 0, LEAF, 0, 0.0, 0.0)], NODE)
+    return [shapes.get(number, single_leaf) for number in range(first, end)]
+
+
+def _fit_leaves(
+    learner: BoostedTrees, rows: DataFrame, first: int, shapes: list[np.ndarray], width: int
+) -> list[np.ndarray]:
+    """Give the shapes their leaf values and gains, from the residuals of all rows.
+
+    A tree must learn only what the trees before it leave over, but their values are not known until
+    this scan ends. Each batch stands in for them with the leaf means of its own rows.
+    """
+    bounds = np.cumsum([0, *map(len, shapes)])
+    seen_by = partial(_subsample, learner.subsample, learner.seed)
+    leaf_values = partial(_shrunken_means, learner.rate, learner.leaf_penalty)
+
+    def leaf_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, bounds[-1]))
+        for batch in batches:
+            block, residual = as_block(batch["bins"], width), batch["residual"].to_numpy()
+            for index, shape in enumerate(shapes):
+                leaves = leaves_of(shape, block)
+                seen = seen_by(first + index, batch["row"].to_numpy())
+                size = np.bincount(leaves[seen], minlength=len(shape))
+                total = np.bincount(leaves[seen], residual[seen], len(shape))
+                sums[:, bounds[index] : bounds[index + 1]] += size, total
+                residual = residual - leaf_values(size, total).take(leaves)
+        (leaf,) = sums[0].nonzero()
+        yield pa.record_batch({"leaf": leaf, "size": sums[0, leaf], "total": sums[1, leaf]})
+
+    found = (
+        rows.mapInArrow(leaf_sums, "leaf long, size double, total double")
+        .groupBy("leaf")
+        .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
+        .toArrow()
+    )
+    size, total = [np.bincount(found["leaf"], found[name], bounds[-1]) for name in ("size", "total")]
+    nodes = np.concatenate(shapes)
+    left_children = nodes["child"] + bounds[:-1].repeat(np.diff(bounds))
+    nodes["value"], nodes["gain"] = leaf_values(size, total), _gains(nodes, left_children, size, total)
+    return np.split(nodes, bounds[1:-1])
+
+
+def _shrunken_means(rate: float, penalty: float, size: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return rate * total / np.maximum(size + penalty, 1)
+
+
+def _subsample(share: float, seed: int, tree: int, row_hashes: np.ndarray) -> np.ndarray | slice:
+    """The rows that one tree sees, and at least one. They follow from the hashes in every task."""
+    if share >= 1:
+        return slice(None)
+    multiplier = np.random.SeedSequence([seed, tree]).generate_state(1, np.uint64) | 1
+    draw = row_hashes.view(np.uint64) * multiplier
+    return np.flatnonzero(draw <= max(int(share * 2**64), int(draw.min())))
+
+
+def _fingerprint(learner: BoostedTrees, train: DataFrame, id_col: str, cols: list[str]) -> str:
+    """A digest of the settings and of the training rows, whatever their order."""
+    rows = train.agg(F.count("*"), F.bit_xor(F.xxhash64(id_col, vector(cols, "float")))).first()
+    return hashlib.sha256(repr((learner, cols, *rows)).encode()).hexdigest()
 
 
 def _less_trees(trees: list[np.ndarray], width: int) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from trackcast.functions.hashing import hash_fraction
 from trackcast.functions.scalar import band
 from trackcast.learning.binning import MAX_PARTITIONS, Binning, TrainingSet, as_block
+from trackcast.learning.interface import TreeModel
 from trackcast.learning.trees import MIN_GAIN, NODE, feature_gains, grow, values_of
 from trackcast.operators.columns import union_all
 from trackcast.operators.joins import SALT, Dimension, attach_by_row, salt_hot_keys
@@ -36,7 +37,7 @@ _POISSON_CDF = tuple(accumulate(1 / (math.e * math.factorial(times)) for times i
 
 
 @dataclass(frozen=True)
-class ForestModel:
+class ForestModel(TreeModel):
     """A table of splits for each level of the trunks, and a table of crowns by region and tree."""
 
     binning: Binning
@@ -77,6 +78,10 @@ class ForestModel:
         totals = dict(union_all(parts).groupBy("feature").sum("gain").collect())
         return {name: totals.get(index, 0.0) for index, name in enumerate(self.binning.features)}
 
+    def release(self) -> None:
+        for table in (self.crowns, *[level.table for level in self.trunk]):
+            discard(table)
+
 
 @dataclass(frozen=True)
 class RandomForest:
@@ -171,16 +176,19 @@ class RandomForest:
         )
 
     def _grow_crowns(self, regions: DataFrame, n_regions: int, groves: int, width: int) -> DataFrame:
+        trees, depth, seed = self.trees, self.depth, self.seed
+        resample, random_cuts = self.resample, self.random_cuts
+
         def grow_region(region: pa.Table) -> pa.Table:
             region, node = region.sort_by("row"), region["node"][0].as_py()
             block, label = as_block(region["bins"], width), region["label"].to_numpy()
-            level = (node // groves).bit_length() - 1
+            level, everyone = (node // groves).bit_length() - 1, np.arange(len(label))
             crowns = []
-            for tree in range((node >> level) - groves, self.trees, groves):
-                random = np.random.default_rng([self.seed, tree, node])
-                rows = random.integers(len(label), size=len(label)) if self.resample else slice(None)
-                cuts = random if self.random_cuts else None
-                crown = grow(block[:, rows], label[rows], self.depth - level, random_cuts=cuts)
+            for tree in range((node >> level) - groves, trees, groves):
+                random = np.random.default_rng([seed, tree, node])
+                rows = random.choice(everyone, len(label)) if resample else everyone
+                cuts = random if random_cuts else None
+                crown = grow(block.take(rows, axis=1), label[rows], depth - level, random_cuts=cuts)
                 gains = feature_gains([crown], width)
                 crowns.append({"node": node, "tree": tree, "crown": crown.tobytes(), "gains": gains})
             return pa.Table.from_pylist(crowns)

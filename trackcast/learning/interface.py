@@ -10,6 +10,9 @@ class Model(Protocol):
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Add the model's prediction to every row."""
 
+    def release(self) -> None:
+        """Free what the model keeps in the shared folder. It cannot be used afterwards."""
+
 
 class TreeModel(Model, Protocol):
     def gains(self) -> dict[str, float]:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackcast.functions.arrays import vector
+from trackcast.learning.interface import TreeModel
 
 _FEATURES = "_features"
 
 
 @dataclass(frozen=True)
-class MllibModel:
+class MllibModel(TreeModel):
     model: RegressionModel
     features: list[str]
 

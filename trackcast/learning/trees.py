@@ -10,6 +10,7 @@ import heapq
 import numpy as np
 
 LEAF = 255
+_BINS = LEAF + 1
 NODE = np.dtype(
     [
         ("child", "<i4"),
@@ -23,6 +24,8 @@ NODE = np.dtype(
 
 # A smaller fall in squared error is rounding noise.
 MIN_GAIN = 1e-12
+# Histograms beat sorting once a node has about three rows for every bin.
+_ROWS_FOR_HISTOGRAMS = 3 * _BINS
 # Features are searched in groups of about this many cells, which fit the processor's cache.
 _CELLS_AT_ONCE = 32_768
 
@@ -32,14 +35,17 @@ def grow(
     target: np.ndarray,
     depth: int,
     min_leaf_rows: int = 1,
+    max_leaves: int | None = None,
     random_cuts: np.random.Generator | None = None,
 ) -> np.ndarray:
     """Grow a least-squares tree, splitting all nodes of a level at once.
 
     A node takes its best cut, or, given ``random_cuts``, the best of one random cut per feature.
+    With ``max_leaves``, the tree is the one that always splitting the best leaf next would give.
     """
     levels, n_nodes = [], 0
     node = np.zeros(len(target), np.intp)
+    priority, priorities = np.array([np.inf]), np.zeros(max_leaves or 0)
     for level in range(depth + 1):
         sizes = np.bincount(node)
         means = np.bincount(node, target) / sizes
@@ -52,11 +58,19 @@ def grow(
             break
 
         centred = target - means[node]
-        if random_cuts is None:
-            gain, feature, cut = _best_cuts(block, centred, node, sizes, min_leaf_rows)
+        if random_cuts is not None:
+            gain, feature, cut = _random_cuts(block, centred, sizes, random_cuts)
+        elif sizes.mean() > _ROWS_FOR_HISTOGRAMS:
+            gain, feature, cut = _cuts_by_counting(block, centred, node, sizes, min_leaf_rows)
         else:
-            gain, feature, cut = _best_random_cuts(block, centred, sizes, random_cuts)
+            gain, feature, cut = _cuts_by_sorting(block, centred, node, sizes, min_leaf_rows)
         split = gain > MIN_GAIN
+        if max_leaves:
+            # A split waits for the weakest one above it, and has no chance if enough others lead.
+            priority = np.minimum(priority, gain)
+            priorities = np.sort(np.append(priorities, priority))[-max_leaves:]
+            split &= priority >= priorities[0]
+            priority = priority[split].repeat(2)
         if not split.any():
             break
         left = 2 * (split.cumsum() - 1)
@@ -64,38 +78,26 @@ def grow(
         for field, values in chosen.items():
             nodes[field][split] = values[split]
 
-        # Keep the rows of the nodes that were split, ordered by their new node.
+        # Go on with the rows of the nodes that were split, ordered by their new node.
         rows = np.flatnonzero(split[node])
         parent = node[rows]
-        node = left[parent] + (block[feature[parent], rows] > cut[parent])
-        order = node.argsort(kind="stable")
-        block, target, node = block.take(rows[order], axis=1), target[rows[order]], node[order]
-    return np.concatenate(levels)
-
-
-def limit_leaves(tree: np.ndarray, max_leaves: int) -> np.ndarray:
-    """The part of a tree that splitting the most promising leaf first would have reached."""
-    kept, children, leaves = [0], {}, [(-tree["gain"][0], 0)]
-    while len(leaves) < max_leaves and leaves[0][0] < 0:
-        _, parent = heapq.heappop(leaves)
-        children[parent] = len(kept)
-        for node in tree["child"][kept[parent]] + np.arange(2):
-            heapq.heappush(leaves, (-tree["gain"][node], len(kept)))
-            kept.append(node)
-    pruned, ends = tree[kept], [index for _, index in leaves]
-    pruned["child"] = [children.get(index, index) for index in range(len(kept))]
-    pruned["cut"][ends], pruned["gain"][ends] = LEAF, 0
-    return pruned
+        node = left[parent] + (block.take(feature[parent] * len(target) + rows) > cut[parent])
+        order = node.astype(np.min_scalar_type(2 * len(nodes))).argsort(kind="stable")
+        rows, node = rows[order], node[order]
+        block, target = block.take(rows, axis=1, mode="clip"), target[rows]
+    tree = np.concatenate(levels)
+    return _best_leaf_first(tree, max_leaves) if max_leaves else tree
 
 
 def leaves_of(tree: np.ndarray, block: np.ndarray) -> np.ndarray:
     """The leaf that each row of the block reaches."""
-    cells, row = block.ravel(), np.arange(block.shape[1])
+    row = np.arange(block.shape[1])
     child, cut = tree["child"].astype(np.intp), tree["cut"].copy()
     line = tree["feature"].astype(np.intp) * len(row)
     node = child[0] + (block[tree["feature"][0]] > cut[0])
     for _ in range(1, tree["depth"].max()):
-        node = child.take(node) + (cells.take(line.take(node) + row) > cut.take(node))
+        bins = block.take(line.take(node, mode="clip") + row, mode="clip")
+        node = child.take(node, mode="clip") + (bins > cut.take(node, mode="clip"))
     return node
 
 
@@ -110,16 +112,40 @@ def feature_gains(trees: list[np.ndarray], n_features: int) -> np.ndarray:
     return sum(per_tree, np.zeros(n_features))
 
 
-def _best_cuts(block, centred, node, sizes, min_leaf_rows):
-    """The gain, feature and cut of every node's best split.
+def _gain(left_sum: np.ndarray, n_left: np.ndarray, size: np.ndarray, min_leaf_rows: int):
+    """The fall in squared error from a cut, given the sum of the centred target to its left."""
+    n_right = size - n_left
+    allowed = np.minimum(n_left, n_right) >= min_leaf_rows
+    return left_sum * left_sum * (size * allowed) / np.maximum(n_left * n_right, 1)
+
+
+def _cuts_by_counting(block, centred, node, sizes, min_leaf_rows):
+    """The gain, feature and cut of each node's best split, from histograms. Suits large nodes."""
+    histograms = np.empty((2, len(sizes), len(block), _BINS))
+    first_cell = node * _BINS
+    for feature, bins in enumerate(block):
+        cell = first_cell + bins
+        for histogram, weights in zip(histograms, (None, centred)):
+            histogram[:, feature] = np.bincount(cell, weights, len(sizes) * _BINS).reshape(-1, _BINS)
+    n_left, left_sums = histograms.cumsum(axis=3, out=histograms)
+    gains = _gain(left_sums, n_left, sizes[:, None, None], min_leaf_rows).reshape(len(sizes), -1)
+    feature, cut = np.divmod(gains.argmax(axis=1), _BINS)
+    # Cut in the middle of the bins that the node leaves empty.
+    counts = n_left[np.arange(len(sizes)), feature]
+    gap = (counts == np.take_along_axis(counts, cut[:, None], axis=1)).sum(axis=1)
+    return gains.max(axis=1), feature, cut + gap // 2
+
+
+def _cuts_by_sorting(block, centred, node, sizes, min_leaf_rows):
+    """The same for small nodes, whose histograms would be mostly empty.
 
     Sorting keys of (node, bin, row) lines up all nodes for a feature at once. The target sums to
     zero in every node, so one running sum gives the sum to the left of every possible cut.
     """
     position, starts = np.arange(len(node)), sizes.cumsum() - sizes
     row_bits = len(node).bit_length()
-    tags = (node << (row_bits + 8)) | position
-    tags = tags.astype(np.uint32 if len(sizes) << (row_bits + 8) <= 2**32 else np.uint64)
+    tags = (node * _BINS << row_bits) | position
+    tags = tags.astype(np.uint32 if len(sizes) * _BINS << row_bits <= 2**32 else np.uint64)
 
     sorted_bins, left_sums = np.empty_like(block), np.empty(block.shape, np.float32)
     step = max(1, _CELLS_AT_ONCE // len(node))
@@ -128,13 +154,11 @@ def _best_cuts(block, centred, node, sizes, min_leaf_rows):
         keys = block[some].astype(tags.dtype) << row_bits | tags
         keys.sort()
         sorted_bins[some] = keys >> row_bits
-        left_sums[some] = np.abs(centred.take(keys & (2**row_bits - 1)).cumsum(axis=1))
+        left_sums[some] = np.abs(centred.take(keys & (2**row_bits - 1), mode="clip").cumsum(axis=1))
         left_sums[some, :-1] *= sorted_bins[some, :-1] != sorted_bins[some, 1:]
 
-    n_left = position - starts[node] + 1
-    n_right = sizes[node] - n_left
-    gains = left_sums.max(axis=0).astype(float) ** 2 * sizes[node] / np.maximum(n_left * n_right, 1)
-    gains[np.minimum(n_left, n_right) < min_leaf_rows] = 0
+    strongest = left_sums.max(axis=0).astype(np.float64)
+    gains = _gain(strongest, position - starts[node] + 1, sizes[node], min_leaf_rows)
     gain = np.maximum.reduceat(gains, starts)
     at = np.minimum.reduceat(np.where(gains == gain[node], position, len(node)), starts)
     feature = left_sums[:, at].argmax(axis=0)
@@ -142,14 +166,28 @@ def _best_cuts(block, centred, node, sizes, min_leaf_rows):
     return gain, feature, below + (above - below) // 2
 
 
-def _best_random_cuts(block, centred, sizes, random):
+def _random_cuts(block, centred, sizes, random):
     starts = sizes.cumsum() - sizes
     low = np.minimum.reduceat(block, starts, axis=1)
     high = np.maximum.reduceat(block, starts, axis=1)
     cuts = low + (random.random(low.shape) * (high - low)).astype(np.uint8)
     goes_left = block <= cuts.repeat(sizes, axis=1)
-    n_left = np.add.reduceat(goes_left, starts, axis=1, dtype=np.int64)
-    left_sums = np.add.reduceat(goes_left * centred, starts, axis=1)
-    gains = (high > low) * left_sums**2 * sizes / np.maximum(n_left * (sizes - n_left), 1)
+    n_left = np.add.reduceat(goes_left, starts, axis=1, dtype=np.int32)
+    left_sums = np.array([np.add.reduceat(centred * side, starts) for side in goes_left])
+    gains = _gain(left_sums, n_left, sizes, min_leaf_rows=1)
     best = gains.argmax(axis=0), np.arange(len(sizes))
     return gains[best], best[0], cuts[best]
+
+
+def _best_leaf_first(tree: np.ndarray, max_leaves: int) -> np.ndarray:
+    kept, children, leaves = [0], {}, [(-tree["gain"][0], 0)]
+    while len(leaves) < max_leaves and leaves[0][0] < 0:
+        _, parent = heapq.heappop(leaves)
+        children[parent] = len(kept)
+        for node in tree["child"][kept[parent]] + np.arange(2):
+            heapq.heappush(leaves, (-tree["gain"][node], len(kept)))
+            kept.append(node)
+    pruned, ends = tree[kept], [index for _, index in leaves]
+    pruned["child"] = [children.get(index, index) for index in range(len(kept))]
+    pruned["cut"][ends], pruned["gain"][ends] = LEAF, 0
+    return pruned

@@ -5,8 +5,10 @@ converge side by side on a bounded, weighted sample. One scan then rates all of
 and the best one takes Lloyd steps over all rows until it settles, which needs only a few scans.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.arrays import from_matrix, to_matrix, vector
 from trackcast.functions.hashing import hash_fraction
+from trackcast.functions.sql_text import number, quoted
 from trackcast.operators.columns import drop_incomplete
 from trackcast.operators.groups import group_means
 from trackcast.operators.joins import lookup
@@ -44,19 +47,30 @@ class Clusters:
         """Fit ``k`` centres; see :func:`fit_clusterings`."""
         return fit_clusterings(df, cols, [k], **options)[0]
 
-    def squared_distances(self) -> Column:
-        """An array with the squared distance from a row to each centre."""
-        scores = self.scaler.scaled()
-        sums = [sum((z - c) ** 2 for z, c in zip(scores, centre)) for centre in self.centres]
-        return vector(sums)
+    def measure(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add the distance to each centre in turn, under the given names. A null gives NaN.
+
+        Scores that are computed once and cannot be null keep the generated code short enough for
+        the JVM to compile it.
+        """
+        unknown = F.lit(math.nan)
+        scores = {f"_z{axis}": F.coalesce(z, unknown) for axis, z in enumerate(self.scaler.scaled())}
+        squares = [
+            " + ".join(f"({z} - {c}) * ({z} - {c})" for z, c in zip(scores, map(number, centre)))
+            for centre in self.centres
+        ]
+        distances = [F.expr(f"sqrt({square})") for square in squares] or [unknown]
+        return df.withColumns(scores).withColumns(dict(zip(names, cycle(distances)))).drop(*scores)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the ``cluster_id`` of the nearest centre and the ``distance`` to it."""
-        least = F.array_min("_squared")
-        nearest = (F.array_position("_squared", least) - 1).cast("int")
-        measured = df.withColumn("_squared", self.squared_distances())
-        return measured.withColumns({"cluster_id": nearest, "distance": F.sqrt(least)}).drop(
-            "_squared"
+        names = [f"_distance{cluster}" for cluster in range(max(len(self.centres), 2))]
+        matches = [f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(names)]
+        return (
+            self.measure(df, names)
+            .withColumn("distance", F.least(*names))
+            .withColumn("cluster_id", F.expr(f"CASE distance {' '.join(matches)} END"))
+            .drop(*names)
         )
 
     def centre(self) -> Column:
@@ -77,11 +91,8 @@ def centroid_distances(
 
     With fewer than ``k`` distinct points, centres repeat.
     """
-    clusters = Clusters.fit(df, cols, k, **options)
-    found = max(len(clusters.centres), 1)
-    distances = {f"{prefix}_{i}": F.sqrt(F.get("_squared", i % found)) for i in range(k)}
-    measured = df.withColumn("_squared", clusters.squared_distances())
-    return measured.withColumns(distances).drop("_squared")
+    names = [f"{prefix}_{cluster}" for cluster in range(k)]
+    return Clusters.fit(df, cols, k, **options).measure(df, names)
 
 
 def cluster_groups(
@@ -112,9 +123,10 @@ def fit_clusterings(
         scaler = Scaler.fit(measured, cols)
         if not scaler.n_rows:
             return [Clusters(scaler, []) for _ in ks]
-        sample = _seeding_sample(measured, scaler, id_col, seeding_rows, seed)
+        scores = scaler.transform(measured)
+        sample = _seeding_sample(scores, cols, id_col, seeding_rows / scaler.n_rows, seed)
         seeded = _converge_on_sample(sample, len(cols), ks, starts, seed)
-        points = measured.select(vector(scaler.scaled()).alias("point"))
+        points = scores.select(vector(cols).alias("point"))
         rated = _lloyd_steps(points, seeded)
         best = {
             k: min(rated[i * starts : (i + 1) * starts], key=lambda step: step.cost)
@@ -153,16 +165,17 @@ class _Step:
         return self.member_means
 
 
-def _seeding_sample(df: DataFrame, scaler: Scaler, id_col: str, size: int, seed: int) -> DataFrame:
-    """About ``size`` weighted points. Remote points, which cost k-means most, are favoured.
+def _seeding_sample(
+    scores: DataFrame, cols: Sequence[str], id_col: str, fraction: float, seed: int
+) -> DataFrame:
+    """About that ``fraction`` of the points, with weights. Remote ones, which cost most, are favoured.
 
     This is the lightweight coreset of Bachem, Lucic and Krause (KDD 2018).
     """
-    scores = scaler.scaled()
-    remoteness = sum(z * z for z in scores) / len(scores)
-    chance = F.least((1 + remoteness) * (size / 2 / scaler.n_rows), F.lit(1.0))
-    return df.where(hash_fraction(f"clusters{seed}", id_col) < chance).select(
-        F.xxhash64(id_col).alias("order"), vector(scores).alias("point"), (1 / chance).alias("weight")
+    remoteness = F.expr(" + ".join(f"{z} * {z}" for z in map(quoted, cols))) / len(cols)
+    chance = F.least((1 + remoteness) * (fraction / 2), F.lit(1.0))
+    return scores.where(hash_fraction(f"clusters{seed}", id_col) < chance).select(
+        F.xxhash64(id_col).alias("order"), vector(cols).alias("point"), (1 / chance).alias("weight")
     )
 
 

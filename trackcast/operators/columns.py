@@ -1,12 +1,14 @@
 """Projections and filters. None of them shuffles."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackcast.functions.scalar import finite, flag, is_finite
+from trackcast.functions.scalar import flag
+from trackcast.functions.sql_text import cast_each, number, quoted
 
 
 def floating_columns(df: DataFrame) -> list[str]:
@@ -16,15 +18,19 @@ def floating_columns(df: DataFrame) -> list[str]:
 
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Make null the only kind of missing number."""
-    return df.withColumns({name: finite(name) for name in floating_columns(df)})
+    cleaned = {name: f"IF({_finite_test(name)}, {quoted(name)}, NULL)" for name in floating_columns(df)}
+    return df.withColumns({name: F.expr(text) for name, text in cleaned.items()})
 
 
 def is_complete(df: DataFrame, cols: Sequence[str]) -> Column:
     """True where all of ``cols`` have a value and every number is finite; never null."""
-    floating = floating_columns(df)
-    tests = [F.col(name).isNotNull() for name in cols]
-    tests += [is_finite(name) for name in cols if name in floating]
-    return reduce(lambda left, right: left & right, tests)
+    tests = [f"{quoted(name)} IS NOT NULL" for name in cols]
+    tests += [_finite_test(name) for name in floating_columns(df) if name in cols]
+    return F.expr(" AND ".join(tests))
+
+
+def _finite_test(name: str) -> str:
+    return f"{quoted(name)} > {number(-math.inf)} AND {quoted(name)} < {number(math.inf)}"
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -37,7 +43,7 @@ def select_features(df: DataFrame, features: Sequence[str], keep: Sequence[str])
     leaked = set(features) & set(keep)
     if leaked:
         raise ValueError(f"Not allowed as features: {sorted(leaked)}")
-    return df.select(*keep, *[F.col(name).cast("double") for name in features])
+    return df.selectExpr(*map(quoted, keep), *cast_each(features, "double"))
 
 
 def bool_to_int(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
@@ -54,22 +60,19 @@ def quadrant(x: str, y: str, names: Sequence[str], cut: float = 0.5) -> Column:
 
     ``names`` are those for: both above the cut, neither, only ``y``, only ``x``.
     """
-    both, neither, only_y, only_x = names
-    right, top = F.col(x) > cut, F.col(y) > cut
-    return (
-        F.when(right & top, both)
-        .when(~right & ~top, neither)
-        .when(~right & top, only_y)
-        .when(right & ~top, only_x)
-    )
+    return F.coalesce(*map(F.when, _in_quadrants(x, y, cut), names))
 
 
 def quadrant_flags(
     df: DataFrame, x: str, y: str, names: Sequence[str], cut: float = 0.5
 ) -> DataFrame:
     """One 0/1 column for each :func:`quadrant`."""
-    own = quadrant(x, y, names, cut)
-    return df.withColumns({name: flag(own == name) for name in names})
+    return df.withColumns(dict(zip(names, map(flag, _in_quadrants(x, y, cut)), strict=True)))
+
+
+def _in_quadrants(x: str, y: str, cut: float) -> list[Column]:
+    right, top = F.col(x) > cut, F.col(y) > cut
+    return [right & top, ~right & ~top, ~right & top, right & ~top]
 
 
 def interactions(df: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -98,7 +101,7 @@ def prefix_columns(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame
 
 def melt(df: DataFrame, keep: Sequence[str], cols: Sequence[str], value: str = "value") -> DataFrame:
     """One row per input row and column: ``keep``, the column's name as ``feature``, its value."""
-    doubles = [F.col(name).cast("double").alias(name) for name in cols]
+    doubles = list(map(F.expr, cast_each(cols, "double")))
     return df.unpivot(list(keep), doubles, "feature", value)
 
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackcast.functions.scalar import flag
 from trackcast.operators.groups import global_mean
 from trackcast.operators.joins import attach_group_stats, lookup
-from trackcast.operators.quantiles import rank_values
+from trackcast.workspace import materialize
 
 
 def one_hot(df: DataFrame, col: str, prefix: str, categories: Iterable) -> DataFrame:
@@ -22,8 +22,23 @@ def one_hot(df: DataFrame, col: str, prefix: str, categories: Iterable) -> DataF
 
 def code_list(df: DataFrame, col: str) -> DataFrame:
     """The distinct non-null values of ``col``, each with a ``code`` from 0 in sorted order."""
-    ranked = rank_values(df.select(col).distinct(), [], col)
-    return ranked.select(col, F.col("below").cast("int").alias("code"))
+    # Storing the sorted slices pins each value's slice and its place there.
+    values = materialize(
+        df.select(col)
+        .dropna()
+        .distinct()
+        .repartitionByRange(col)
+        .sortWithinPartitions(col)
+        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
+    earlier = F.sum("size").over(Window.orderBy("slice")) - F.col("size")
+    offset_by_slice = (
+        values.groupBy("slice")
+        .agg(F.count("*").alias("size"), F.min("place").alias("first"))
+        .select("slice", (earlier - F.col("first")).alias("offset"))
+    )
+    code = (F.col("offset") + F.col("place")).cast("int")
+    return values.join(F.broadcast(offset_by_slice), "slice").select(col, code.alias("code"))
 
 
 def label_encode(

@@ -22,6 +22,11 @@ def global_mean(df: DataFrame, col: str) -> float | None:
     return df.agg(F.avg(col)).first()[0]
 
 
+def pooled_mean(groups: DataFrame, mean: str, count: str) -> float | None:
+    """The overall mean from the means and sizes of all groups, which spares a scan of the rows."""
+    return groups.agg(F.try_divide(F.sum(F.col(mean) * F.col(count)), F.sum(count))).first()[0]
+
+
 def group_means(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Per non-null key: ``n_rows`` and a ``<col>_mean`` for each column."""
     means = [F.avg(name).alias(f"{name}_mean") for name in cols]

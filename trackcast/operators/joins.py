@@ -38,8 +38,8 @@ class Dimension:
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> "Dimension":
-        """Compute and measure ``table``. A row with a null key could match nothing, and goes."""
-        stored = materialize(table.where(F.col(key).isNotNull()))
+        """Compute and measure ``table``. A row with a null key matches nothing."""
+        stored = materialize(table)
         return cls(stored, key, measure_bytes(stored))
 
     def attach(self, df: DataFrame, id_col: str = "row_id") -> DataFrame:

@@ -76,15 +76,11 @@ def label_correlations(
     df: DataFrame, label: str, cols: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Pearson's ``r`` between the label and each ``feature``, overall or within groups."""
-    correlations = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.regr_count(label, name).alias("n_pairs"),
-            correlation(name, label).alias("r"),
-        )
-        for name in cols
-    ]
-    return _rows_of(df.groupBy(*keys), correlations)
+    return (
+        melt(df, [*keys, label], cols)
+        .groupBy(*keys, "feature")
+        .agg(F.regr_count(label, "value").alias("n_pairs"), correlation("value", label).alias("r"))
+    )
 
 
 def anova(df: DataFrame, key: str, label: str) -> DataFrame:

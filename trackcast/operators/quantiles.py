@@ -5,8 +5,9 @@ map-side, the distinct values are cut into sorted slices of similar size, and ea
 on its own from the number of rows before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,28 +26,30 @@ def rank_values(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     ``copies`` rows have the value, ``below`` rows of the group have a smaller one, and the group
     has ``n_values`` in all.
     """
-    counts = (
-        df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count("*").alias("copies"))
-    )
+    counts = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count("*").alias("copies"))
     # Storing the slices pins their bounds, which Spark chooses anew for each computation.
     sliced = materialize(
-        counts.repartitionByRange(*keys, col).withColumn("_slice", F.spark_partition_id())
+        counts.repartitionByRange(*keys, col)
+        .sortWithinPartitions(*keys, col)
+        .mapInArrow(_count_earlier_rows, f"{counts.schema.toDDL()}, _earlier long")
+        .withColumn("_slice", F.spark_partition_id())
     )
-    group = Window.partitionBy(F.struct(F.lit(0), *keys))
-    earlier = (Window.unboundedPreceding, -1)
+
+    # A run is the part of one group that lies in one slice. As a struct, it matches null keys too.
     run = F.struct("_slice", *keys).alias("_run")
-    starts = (
+    group = Window.partitionBy(*keys)
+    in_earlier_runs = F.sum("size").over(group.orderBy("_slice")) - F.col("size")
+    runs = (
         sliced.groupBy("_slice", *keys)
-        .agg(F.sum("copies").alias("size"))
+        .agg(F.sum("copies").alias("size"), F.min("_earlier").alias("start"))
         .select(
             run,
-            F.sum("size").over(group.orderBy("_slice").rowsBetween(*earlier)).alias("_start"),
+            (in_earlier_runs - F.col("start")).alias("_offset"),
             F.sum("size").over(group).alias("n_values"),
         )
     )
-    within = F.sum("copies").over(Window.partitionBy("_run").orderBy(col).rowsBetween(*earlier))
-    below = F.coalesce("_start", F.lit(0)) + F.coalesce(within, F.lit(0))
-    ranked = sliced.select("*", run).join(starts, "_run")
+    ranked = attach_group_stats(sliced.select("*", run), runs, "_run", id_col=col)
+    below = F.col("_offset") + F.col("_earlier")
     return ranked.select(*keys, col, "copies", below.alias("below"), "n_values")
 
 
@@ -95,3 +98,12 @@ def box_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, F.greatest(divisor, F.lit(1)))
+
+
+def _count_earlier_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A running total over a slice. A window would shuffle and sort the slice a second time."""
+    seen = 0
+    for batch in batches:
+        copies = batch["copies"].to_numpy()
+        yield batch.append_column("_earlier", pa.array(seen + copies.cumsum() - copies))
+        seen += copies.sum()

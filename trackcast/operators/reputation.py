@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.aggregates import share
 from trackcast.operators.columns import fill_missing, prefix_columns
+from trackcast.operators.groups import pooled_mean
 from trackcast.operators.joins import Dimension
 
 # A label strictly above this is a hit.
@@ -51,7 +52,8 @@ class Reputation:
         cls, df: DataFrame, key: str, label: str, threshold: float = HIT_THRESHOLD
     ) -> "Reputation":
         records = prefix_columns(track_records(df, [key], label, threshold), STATISTICS, key)
-        return cls(Dimension.of(records, key), df.agg(F.avg(label)).first()[0])
+        stored = Dimension.of(records, key)
+        return cls(stored, pooled_mean(stored.table, f"{key}_mean", f"{key}_count"))
 
     @property
     def outputs(self) -> list[str]:

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackcast.functions.aggregates import varies
 from trackcast.functions.arrays import from_matrix, to_matrix, vector
 from trackcast.functions.distributions import normal_quantile
+from trackcast.functions.sql_text import number, quoted
 from trackcast.operators.columns import melt
 from trackcast.operators.quantiles import even_quantiles, rank_values
 from trackcast.operators.sketches import approx_landmarks
@@ -29,16 +31,24 @@ class Scaler:
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str]) -> "Scaler":
-        summaries = [F.array(F.avg(c), F.stddev_pop(c), F.min(c), F.max(c)) for c in cols]
-        n_rows, *found = df.agg(F.count("*"), *summaries).first()
-        means = [least if least == most else mean for mean, _, least, most in found]
-        scales = [1.0 if least == most else spread for _, spread, least, most in found]
-        return cls(list(cols), means, scales, n_rows)
+        value = F.col("value")
+        moments = (
+            melt(df, [], cols)
+            .groupBy("feature")
+            .agg(
+                F.count("*"),
+                F.when(varies(value), F.avg(value)).otherwise(F.min(value)),
+                F.when(varies(value), F.stddev_pop(value)).otherwise(1.0),
+            )
+        )
+        found = {feature: figures for feature, *figures in moments.collect()}
+        counts, means, scales = zip(*[found.get(name, (0, None, 1.0)) for name in cols])
+        return cls(list(cols), list(means), list(scales), counts[0])
 
     def scaled(self) -> list[Column]:
         """The standard score of each column; null if the column had no values to learn from."""
         return [
-            (F.col(name) - F.lit(mean).cast("double")) / scale
+            F.expr(f"({quoted(name)} - {number(mean)}) * {number(1 / scale)}")
             for name, mean, scale in zip(self.cols, self.means, self.scales)
         ]
 

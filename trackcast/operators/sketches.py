@@ -1,11 +1,13 @@
 """Estimates in one pass and bounded memory, for tables on which exact answers cost too much."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackcast.functions.sql_text import quoted
+
 # 2^14 retained hashes: exact up to that many values, and about 0.8% standard error beyond.
 _LG_RETAINED_HASHES = 14
 
@@ -35,23 +37,19 @@ def approx_quantiles(
     """Per group and ``feature`` that has values: an array of ``quantiles``, each within
     ``rank_error`` of its rank, and the exact ``n_values``, ``least`` and ``greatest``.
     """
-    wanted = F.expr(f"array({', '.join(f'{float(p)!r}D' for p in probabilities)})")
+    # One text literal keeps the plan small when there are a thousand probabilities.
+    wanted = f"CAST(split('{','.join(map(str, probabilities))}', ',') AS ARRAY<DOUBLE>)"
     summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("n_values"),
-            F.min(name).alias("least"),
-            F.max(name).alias("greatest"),
-            F.percentile_approx(name, wanted, round(1 / rank_error)).alias("quantiles"),
-        )
-        for name in cols
+        f"struct(count({x}) AS n_values, min({x}) AS least, max({x}) AS greatest,"
+        f" percentile_approx({x}, {wanted}, {round(1 / rank_error)}) AS quantiles)"
+        for x in (f"CAST({quoted(name)} AS DOUBLE)" for name in cols)
     ]
-    doubles: Mapping[str, Column] = {name: F.col(name).cast("double") for name in cols}
+    by_feature = F.map_from_arrays(F.lit(list(cols)), F.expr(f"array({', '.join(summaries)})"))
     return (
-        df.withColumns(doubles)
-        .groupBy(*keys)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(*keys, F.inline("summaries"))
+        df.groupBy(*keys)
+        .agg(by_feature.alias("summaries"))
+        .select(*keys, F.explode("summaries").alias("feature", "summary"))
+        .select(*keys, "feature", "summary.*")
         .where(F.col("n_values") > 0)
     )
 

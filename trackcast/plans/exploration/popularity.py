@@ -13,6 +13,7 @@ from trackcast.plans.songs import (
     AUDIO,
     GENRE,
     LABEL,
+    LABEL_RANGE,
     MOODS,
     SUMMARY_AUDIO,
     UNIT_SCORES,
@@ -22,7 +23,7 @@ from trackcast.plans.songs import (
 from trackcast.sources.schemas import SONG_COLUMNS
 from trackcast.sources.tables import Source, read_catalogue
 
-VALID_RANGES = {LABEL: (0, 100), **dict.fromkeys(UNIT_SCORES, (0, 1))}
+VALID_RANGES = {LABEL: LABEL_RANGE, **dict.fromkeys(UNIT_SCORES, (0, 1))}
 FACTORS = (ARTIST, "album_name", "explicit", "key", "mode", "time_signature")
 
 
@@ -33,7 +34,7 @@ def catalogue_quality_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def popularity_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """The number and share of songs in twenty equal bins of popularity from 0 to 100."""
-    bins = profiling.histogram(named_songs(spark, source), LABEL, *VALID_RANGES[LABEL], bins=20)
+    bins = profiling.histogram(named_songs(spark, source), LABEL, *LABEL_RANGE, bins=20)
     whole_edges = {edge: F.col(edge).cast("int") for edge in ("lower_edge", "upper_edge")}
     return in_song_terms(bins.withColumns(whole_edges))
 

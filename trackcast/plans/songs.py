@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackcast.operators.columns import drop_incomplete, null_non_finite
 from trackcast.sources.tables import Source, read_catalogue
+from trackcast.workspace import stage
 
 ID = "row_id"
 LABEL = "popularity"
+LABEL_RANGE = (0, 100)
 ARTIST = "artists"
 GENRE = "track_genre"
 
@@ -50,8 +52,8 @@ SUMMARY_AUDIO = ("danceability", "energy", "loudness", "acousticness")
 # The catalogue columns that the audio model and the importance report use as they are.
 PLAIN_INPUTS = (*[name for name in AUDIO if name != "liveness"], "explicit")
 
-# What a song must have for a model to predict its popularity.
-MODEL_INPUTS = (*NAMES, GENRE, "explicit", *AUDIO)
+# The columns from which the features of all models are made.
+MODEL_INPUTS = (ARTIST, GENRE, "explicit", *AUDIO)
 
 # Moods by (valence, energy): both high, both low, only energy high, only valence high.
 MOODS = ("happy", "sad", "angry", "chill")
@@ -73,8 +75,12 @@ def named_songs(spark: SparkSession, source: Source, having: Sequence[str] = ())
 
 
 def complete_songs(spark: SparkSession, source: Source) -> DataFrame:
-    """The catalogue rows that a model can learn from."""
-    return drop_incomplete(read_catalogue(spark, source), (*MODEL_INPUTS, LABEL))
+    """The catalogue rows that a model can learn from, with the columns that it learns from.
+
+    Finding them takes nearly every column, so it is done once and not in each later scan.
+    """
+    songs = drop_incomplete(read_catalogue(spark, source), (*NAMES, *MODEL_INPUTS, LABEL))
+    return stage(songs.select(ID, LABEL, *MODEL_INPUTS), ID)
 
 
 def in_song_terms(df: DataFrame) -> DataFrame:

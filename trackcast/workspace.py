@@ -42,6 +42,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame, id_col: str) -> DataFrame:
+    """Store ``df`` in the shared folder as Parquet, for several scans that each need a few columns.
+
+    A table that would leave cores idle is first spread over all of them by ``id_col``. The files
+    are removed when the application ends.
+    """
+    spark, path = df.sparkSession, output_folder(df.sparkSession, None)
+    cores = spark.sparkContext.defaultParallelism
+    if df._jdf.queryExecution().toRdd().getNumPartitions() < cores:
+        df = df.repartition(cores, id_col)
+    df.write.parquet(path)
+    filesystem, location = files.locate(spark, path)
+    filesystem.deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def discard(materialized: DataFrame) -> None:
     """Remove the files that :func:`materialize` wrote for a result that is no longer needed."""
     written = materialized._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
