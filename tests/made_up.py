@@ -21,7 +21,7 @@ HOT_ARTIST = "Everybody"
 # other way round in UTF-16.
 ODD_TEXTS = (
     *("", " ", "NA", "None", "a,b", "a, b,", "a;b", 'say "hi"', '"', "back\\", '\\"', "two\nlines"),
-    *("café", "café", "Café", "café ", "#tag\t", "～", "\U0001f3b5"),
+    *("caf\u00e9", "cafe\u0301", "Caf\u00e9", "caf\u00e9 ", "#tag\t", "\uff5e", "\U0001f3b5"),
 )
 ODD_VALUES = {
     **dict.fromkeys(("artists", "album_name", "track_name", "track_genre"), ODD_TEXTS),
@@ -69,6 +69,7 @@ def odd_song(row_id: int, draw: random.Random) -> dict:
         explicit=draw.random() < 0.2,
         key=draw.randrange(12),
         mode=draw.randrange(2),
+        time_signature=3 + row_id % 3,
         loudness=round(-20 + 15 * scores["energy"] + draw.uniform(0, 4), 3),
         tempo=round(draw.uniform(60, 180), 3),
         **scores,
@@ -112,7 +113,7 @@ def odd_tables(n_songs: int = 900) -> dict[str, list[dict]]:
     ]
     texts = [csv_text(tracks[start : start + 40], draw) for start in range(0, 240, 40)]
     files = [
-        {"file_id": index, "file_name": f"part{index % 6}.csv", "sent_at": moment(), "csv_text": text}
+        {"file_id": index, "file_name": f"{index % 6}.csv", "sent_at": moment(), "csv_text": text}
         for index, text in enumerate([*texts, texts[0], texts[2], None, "", "row_id,artists"])
     ]
     return {
@@ -125,7 +126,7 @@ def odd_tables(n_songs: int = 900) -> dict[str, list[dict]]:
 
 
 def csv_text(songs: list[dict], draw: random.Random) -> str:
-    """A delivery with its own column order and line ends, and a few deliberately damaged records."""
+    """A delivery with its own column order and line ends, and some records damaged on purpose."""
     names = [name for name in [*TRACKS.names, "note"] if name != draw.choice(["key", "note"])]
     draw.shuffle(names)
     text = io.StringIO()
@@ -135,7 +136,7 @@ def csv_text(songs: list[dict], draw: random.Random) -> str:
         damaged = {**row, "duration_ms": "3:41"} if draw.random() < 0.05 else row
         fields = [damaged.get(name) for name in names]
         writer.writerow(draw.choices([fields, fields[1:], [*fields, ""], []], [30, 1, 1, 1])[0])
-    return draw.choice(["", "﻿"]) + text.getvalue()
+    return draw.choice(["", "\ufeff"]) + text.getvalue()
 
 
 def write_part(folder: Path, table: str, rows: list[dict], part: int = 0) -> None:

@@ -76,8 +76,7 @@ def physical_plan(df: DataFrame) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    fractional = [pa.types.is_floating(kind) or pa.types.is_list(kind) for kind in table.schema.types]
-    exact_first = np.argsort(fractional, kind="stable")
+    exact_first = np.argsort(list(map(pa.types.is_floating, table.schema.types)), kind="stable")
     rows = zip(*[values.to_pylist() for values in table.columns])
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in exact_first])
 

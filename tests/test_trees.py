@@ -1,0 +1,62 @@
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from numpy.testing import assert_allclose
+
+from tests.brute_force import tree_outputs
+from trackcast.learning.trees import LEAF, feature_gains, grow, leaves_of, values_of
+
+
+def sample(seed, n, n_bins):
+    random = np.random.default_rng(seed)
+    block = random.integers(n_bins, size=(3, n)).astype(np.uint8)
+    return block, np.sin(block[0] / 3.0) + random.normal(size=n)
+
+
+@settings(max_examples=60, deadline=None, derandomize=True)
+@given(
+    seed=st.integers(0, 1000),
+    n=st.integers(1, 120),
+    n_bins=st.sampled_from([1, 2, 9, 255]),
+    depth=st.integers(0, 6),
+    min_leaf_rows=st.integers(1, 8),
+    max_leaves=st.none() | st.integers(1, 9),
+)
+def test_small_trees_equal_an_exhaustive_search(seed, n, n_bins, depth, min_leaf_rows, max_leaves):
+    block, target = sample(seed, n, n_bins)
+    tree = grow(block, target, depth, min_leaf_rows, max_leaves)
+    expected = tree_outputs(block, target, depth, min_leaf_rows, max_leaves)
+    assert_allclose(values_of(tree, block), expected, atol=1e-5)
+
+
+@pytest.mark.parametrize("limits", [(4, 1, None), (6, 20, 7)])
+def test_large_nodes_equal_an_exhaustive_search(limits):
+    block, target = sample(0, 6000, 40)
+    tree = grow(block, target, *limits)
+    assert_allclose(values_of(tree, block), tree_outputs(block, target, *limits), atol=1e-5)
+
+
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_a_cut_lies_midway_between_the_bins(copies):
+    block = np.array([[10, 20]], np.uint8).repeat(copies, axis=1)
+    assert grow(block, block[0].astype(float), 1)["cut"].tolist() == [15, LEAF, LEAF]
+
+
+@pytest.mark.parametrize("random_cuts", [None, np.random.default_rng(0)])
+def test_deep_trees_predict_leaf_means_and_account_for_their_gains(random_cuts):
+    block, target = sample(1, 30_000, 255)
+    block[2] = 7
+    tree = grow(block, target, 30, random_cuts=random_cuts)
+    leaves = leaves_of(tree, block)
+    means = np.bincount(leaves, target)[leaves] / np.bincount(leaves)[leaves]
+    assert_allclose(values_of(tree, block), means, atol=1e-5)
+    gains = feature_gains([tree], 3)
+    assert gains.sum() == pytest.approx(means.var() * len(means), rel=1e-4)
+    assert gains[2] == 0
+
+
+def test_random_cuts_differ_between_trees():
+    block, target = sample(2, 200, 255)
+    trees = [grow(block, target, 1, random_cuts=np.random.default_rng(seed)) for seed in range(20)]
+    assert len({tree["cut"][0] for tree in trees}) > 10

@@ -16,7 +16,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, parameters = arguments.job, inspect.signature(arguments.job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in parameters}
     if "pace" in parameters:
-        options["pace"] = Pace(files_per_batch=arguments.files_per_batch, interval=arguments.interval)
+        options["pace"] = Pace(arguments.interval, arguments.files_per_batch)
 
     result = job(build_session(arguments.master), **options)
     if arguments.output and "output" not in parameters:

@@ -44,7 +44,7 @@ _PATIENCE = 10
 
 @dataclass(frozen=True)
 class BoostedModel(TreeModel):
-    """The mean training label plus the sum of the trees. ``origin`` identifies data and settings."""
+    """The mean training label plus the sum of the trees. ``origin`` tells which fit made it."""
 
     binning: Binning
     base: float | None
@@ -67,11 +67,11 @@ class BoostedModel(TreeModel):
         features = self.binning.features
         return dict(zip(features, feature_gains(self.trees, len(features)).tolist()))
 
-    def error_curve(self, df: DataFrame, label: str) -> DataFrame:
-        """The ``mse`` on the ``n_rows`` of ``df`` after each number of trees, ``n_trees``, from 0."""
+    def error_curve(self, df: DataFrame, label: str, every: int = 1) -> DataFrame:
+        """The ``mse`` on the ``n_rows`` of ``df`` for the first ``n_trees``: 0, ``every``, ..."""
         residual = F.col(label).cast("double") - self.base
         rows = df.select(self.binning.bins().alias("bins"), residual.alias("residual"))
-        return _error_curve(rows, self.trees, len(self.binning.features))
+        return _error_curve(rows, self.trees, len(self.binning.features), every)
 
 
 @dataclass(frozen=True)
@@ -140,11 +140,14 @@ class HistogramBoosting(LeafLimitedBoosting):
     early_stopping: bool = True
 
 
-def _stages(learner: BoostedTrees, data: TrainingSet, model: BoostedModel) -> Iterator[BoostedModel]:
+def _stages(
+    learner: BoostedTrees, data: TrainingSet, model: BoostedModel
+) -> Iterator[BoostedModel]:
     """The model after each further stage. The last one is ``finished``."""
     width = len(data.binning.features)
     stops_early = learner.early_stopping and data.n_rows > _EARLY_STOPPING_ROWS
-    held_back = F.lit(stops_early) & (hash_fraction(f"stop{learner.seed}", "row") < _HELD_BACK_SHARE)
+    draw = hash_fraction(f"stop{learner.seed}", "row")
+    held_back = draw < _HELD_BACK_SHARE if stops_early else F.lit(False)
 
     # The residuals in ``rows`` take account of all the model's trees but the ``recent`` ones.
     stored, recent = data.rows, model.trees
@@ -238,10 +241,11 @@ def _fit_leaves(
         .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
         .toArrow()
     )
-    size, total = [np.bincount(found["leaf"], found[name], bounds[-1]) for name in ("size", "total")]
+    size, total = [np.bincount(found["leaf"], sums, bounds[-1]) for sums in found.columns[1:]]
     nodes = np.concatenate(shapes)
     left_children = nodes["child"] + bounds[:-1].repeat(np.diff(bounds))
-    nodes["value"], nodes["gain"] = leaf_values(size, total), _gains(nodes, left_children, size, total)
+    nodes["value"] = leaf_values(size, total)
+    nodes["gain"] = _gains(nodes, left_children, size, total)
     return np.split(nodes, bounds[1:-1])
 
 
@@ -277,7 +281,9 @@ def _less_trees(trees: list[np.ndarray], width: int) -> Column:
     return subtract("bins", "residual")
 
 
-def _error_curve(rows: DataFrame, trees: list[np.ndarray], width: int) -> DataFrame:
+def _error_curve(rows: DataFrame, trees: list[np.ndarray], width: int, every: int = 1) -> DataFrame:
+    reported = np.arange(0, len(trees) + 1, every)
+
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = as_block(batch["bins"], width)
@@ -286,8 +292,8 @@ def _error_curve(rows: DataFrame, trees: list[np.ndarray], width: int) -> DataFr
             for tree in trees:
                 residual -= values_of(tree, block)
                 errors.append(residual @ residual)
-            sizes = np.full(len(errors), len(batch))
-            yield pa.record_batch({"n_trees": range(len(errors)), "size": sizes, "error": errors})
+            size, error = np.full(len(reported), len(batch)), np.take(errors, reported)
+            yield pa.record_batch({"n_trees": reported, "size": size, "error": error})
 
     return (
         rows.mapInArrow(squared_errors, "n_trees long, size long, error double")

@@ -55,7 +55,8 @@ class ForestModel(TreeModel):
             block, total = as_block(rows["bins"], width), np.zeros(len(rows))
             for crown in crowns.sort_by("tree")["crown"]:
                 total += values_of(np.frombuffer(crown.as_buffer(), NODE), block)
-            return pa.table({id_col: rows[id_col], "total": total})
+            totals = pa.table({id_col: rows[id_col], "total": total})
+            return totals if len(crowns) else totals.slice(0, 0)
 
         binned = df.select(id_col, self.binning.bins().alias("bins"))
         placed = _descend(_at_roots(materialize(binned), self.groves), self.trunk)
@@ -145,7 +146,8 @@ class RandomForest:
         so_far = whole.orderBy("bin")
         left = {name: F.sum(name).over(so_far) for name in ("rows", "weight", "total")}
         right = {name: F.sum(name).over(whole) - running for name, running in left.items()}
-        gap = F.try_divide(left["total"], left["weight"]) - F.try_divide(right["total"], right["weight"])
+        means = [F.try_divide(side["total"], side["weight"]) for side in (left, right)]
+        gap = means[0] - means[1]
         balance = F.try_divide(left["weight"], left["weight"] + right["weight"]) * right["weight"]
         next_bin = F.lead("bin").over(so_far)
         cut = F.floor((F.col("bin") + next_bin) / 2)
@@ -175,7 +177,10 @@ class RandomForest:
             .select("node", "mean_label", "best.*")
         )
 
-    def _grow_crowns(self, regions: DataFrame, n_regions: int, groves: int, width: int) -> DataFrame:
+    def _grow_crowns(
+        self, regions: DataFrame, n_regions: int, groves: int, width: int
+    ) -> DataFrame:
+        """One row per region and tree, with the crown's nodes and its gains by feature."""
         trees, depth, seed = self.trees, self.depth, self.seed
         resample, random_cuts = self.resample, self.random_cuts
 
@@ -189,11 +194,11 @@ class RandomForest:
                 rows = random.choice(everyone, len(label)) if resample else everyone
                 cuts = random if random_cuts else None
                 crown = grow(block.take(rows, axis=1), label[rows], depth - level, random_cuts=cuts)
-                gains = feature_gains([crown], width)
-                crowns.append({"node": node, "tree": tree, "crown": crown.tobytes(), "gains": gains})
+                grown = {"crown": crown.tobytes(), "gains": feature_gains([crown], width)}
+                crowns.append({"node": node, "tree": tree, **grown})
             return pa.Table.from_pylist(crowns)
 
-        # Growing is heavy for its input size, so regions are spread out rather than packed together.
+        # Growing is heavy for its input size, so regions are spread out, not packed together.
         tasks = min(n_regions, MAX_PARTITIONS)
         return (
             regions.withColumn("task", (F.col("node") % tasks).cast("int"))

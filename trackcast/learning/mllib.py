@@ -20,8 +20,8 @@ class MllibModel(TreeModel):
     features: list[str]
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        predicted = self.model.transform(_assemble(df, self.features), {self.model.predictionCol: out})
-        return predicted.drop(_FEATURES)
+        assembled = _assemble(df, self.features)
+        return self.model.transform(assembled, {self.model.predictionCol: out}).drop(_FEATURES)
 
     def gains(self) -> dict[str, float]:
         return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))

@@ -122,11 +122,11 @@ def _gain(left_sum: np.ndarray, n_left: np.ndarray, size: np.ndarray, min_leaf_r
 def _cuts_by_counting(block, centred, node, sizes, min_leaf_rows):
     """The gain, feature and cut of each node's best split, from histograms. Suits large nodes."""
     histograms = np.empty((2, len(sizes), len(block), _BINS))
-    first_cell = node * _BINS
+    first_cell, n_cells = node * _BINS, len(sizes) * _BINS
     for feature, bins in enumerate(block):
         cell = first_cell + bins
         for histogram, weights in zip(histograms, (None, centred)):
-            histogram[:, feature] = np.bincount(cell, weights, len(sizes) * _BINS).reshape(-1, _BINS)
+            histogram[:, feature] = np.bincount(cell, weights, n_cells).reshape(-1, _BINS)
     n_left, left_sums = histograms.cumsum(axis=3, out=histograms)
     gains = _gain(left_sums, n_left, sizes[:, None, None], min_leaf_rows).reshape(len(sizes), -1)
     feature, cut = np.divmod(gains.argmax(axis=1), _BINS)

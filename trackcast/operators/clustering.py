@@ -54,7 +54,7 @@ class Clusters:
         the JVM to compile it.
         """
         unknown = F.lit(math.nan)
-        scores = {f"_z{axis}": F.coalesce(z, unknown) for axis, z in enumerate(self.scaler.scaled())}
+        scores = {f"_z{i}": F.coalesce(z, unknown) for i, z in enumerate(self.scaler.scaled())}
         squares = [
             " + ".join(f"({z} - {c}) * ({z} - {c})" for z, c in zip(scores, map(number, centre)))
             for centre in self.centres
@@ -168,7 +168,7 @@ class _Step:
 def _seeding_sample(
     scores: DataFrame, cols: Sequence[str], id_col: str, fraction: float, seed: int
 ) -> DataFrame:
-    """About that ``fraction`` of the points, with weights. Remote ones, which cost most, are favoured.
+    """About that ``fraction`` of the points, weighted. Remote ones cost most, and are favoured.
 
     This is the lightweight coreset of Bachem, Lucic and Krause (KDD 2018).
     """

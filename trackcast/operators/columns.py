@@ -18,8 +18,11 @@ def floating_columns(df: DataFrame) -> list[str]:
 
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Make null the only kind of missing number."""
-    cleaned = {name: f"IF({_finite_test(name)}, {quoted(name)}, NULL)" for name in floating_columns(df)}
-    return df.withColumns({name: F.expr(text) for name, text in cleaned.items()})
+    cleaned = {
+        name: F.expr(f"IF({_finite_test(name)}, {quoted(name)}, NULL)")
+        for name in floating_columns(df)
+    }
+    return df.withColumns(cleaned)
 
 
 def is_complete(df: DataFrame, cols: Sequence[str]) -> Column:
@@ -99,7 +102,9 @@ def prefix_columns(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame
     return df.withColumnsRenamed({name: f"{prefix}_{name}" for name in cols})
 
 
-def melt(df: DataFrame, keep: Sequence[str], cols: Sequence[str], value: str = "value") -> DataFrame:
+def melt(
+    df: DataFrame, keep: Sequence[str], cols: Sequence[str], value: str = "value"
+) -> DataFrame:
     """One row per input row and column: ``keep``, the column's name as ``feature``, its value."""
     doubles = list(map(F.expr, cast_each(cols, "double")))
     return df.unpivot(list(keep), doubles, "feature", value)

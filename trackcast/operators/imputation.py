@@ -70,8 +70,8 @@ def knn_impute(
     A gap that cannot be filled becomes null. Filled values never donate.
     """
     estimates = knn_estimates(df, col, features, id_col, k, sentinel, may_donate)
-    estimated = attach_by_row(df, estimates.select(id_col, F.col("estimate").alias("_fill")), id_col)
-    return _fill(estimated, col, sentinel, F.col("_fill")).drop("_fill")
+    fillers = estimates.select(id_col, F.col("estimate").alias("_fill"))
+    return _fill(attach_by_row(df, fillers, id_col), col, sentinel, F.col("_fill")).drop("_fill")
 
 
 def _fill(df: DataFrame, col: str, sentinel: float, filler: Column) -> DataFrame:

@@ -18,9 +18,8 @@ from trackcast.workspace import materialize
 SALT = "_salt"
 
 BROADCAST_BYTES_SETTING = "spark.trackcast.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS_SETTING = "spark.trackcast.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
+_DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 1024 * 1024, HOT_KEY_ROWS_SETTING: 1_000_000}
 
 # Bounds the broadcast list of hot keys to a few megabytes. A key beyond it has at most this
 # fraction of the rows, and is joined like any other.
@@ -47,11 +46,10 @@ class Dimension:
 
         ``id_col`` is any column that tells apart the rows of one key.
         """
-        settings = df.sparkSession.conf
         columns = df.columns + [name for name in self.table.columns if name != self.key]
-        if self.size_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, f"{DEFAULT_BROADCAST_BYTES}")):
+        if self.size_bytes <= _setting(df, BROADCAST_BYTES_SETTING):
             return df.join(F.broadcast(self.table), self.key, "left").select(columns)
-        limit = int(settings.get(HOT_KEY_ROWS_SETTING, f"{DEFAULT_HOT_KEY_ROWS}"))
+        limit = _setting(df, HOT_KEY_ROWS_SETTING)
         rows, side = salt_hot_keys(df, self.table, self.key, id_col, limit)
         return rows.join(side.hint("merge"), [self.key, SALT], "left").select(columns)
 
@@ -118,3 +116,7 @@ def lookup(
 def attach_by_row(df: DataFrame, other: DataFrame, id_col: str = "row_id") -> DataFrame:
     """Left-join on an id that is unique on both sides, so that no key can be hot."""
     return df.join(other, id_col, "left")
+
+
+def _setting(df: DataFrame, name: str) -> int:
+    return int(df.sparkSession.conf.get(name, str(_DEFAULTS[name])))

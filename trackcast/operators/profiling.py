@@ -76,6 +76,10 @@ def label_correlations(
     df: DataFrame, label: str, cols: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Pearson's ``r`` between the label and each ``feature``, overall or within groups."""
+    if not keys:
+        # One row of nulls changes no figure, but gives every feature a row if the table is empty.
+        blank = df.sparkSession.range(1, numPartitions=1).select()
+        df = df.unionByName(blank, allowMissingColumns=True)
     return (
         melt(df, [*keys, label], cols)
         .groupBy(*keys, "feature")
@@ -128,10 +132,11 @@ def segment_profile(df: DataFrame, key: str, label: str, cols: Sequence[str]) ->
     means = [F.avg(name).alias(name) for name in cols]
     n_rows, *overall = df.agg(F.count("*"), *means).first()
     overall_means = F.map_from_arrays(F.lit(list(cols)), F.lit(overall).cast("array<double>"))
+    row_share = (F.count("*") / n_rows).alias("row_share")
     segments = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg((F.count("*") / n_rows).alias("row_share"), F.avg(label).alias(f"mean_{label}"), *means)
+        .agg(row_share, F.avg(label).alias(f"mean_{label}"), *means)
     )
     highest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last("deviation_pct"), "feature")
     return (

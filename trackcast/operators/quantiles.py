@@ -57,7 +57,7 @@ def even_quantiles(ranked: DataFrame, keys: Sequence[str], col: str, steps: Colu
     """The quantiles at 0, 1/steps, ... 1 of each group of :func:`rank_values`, one per ``step``.
 
     Quantile p is interpolated at the zero-based position p * (n - 1). Positions are handled as
-    multiples of 1/steps, in whole numbers, so a quantile inside a run of ties is exactly that value.
+    multiples of 1/steps, in whole numbers, so a quantile inside a run of ties is exact.
     """
     last = F.col("n_values") - 1
     # A value bears on the positions less than one away from its own run.

@@ -42,7 +42,7 @@ def extreme_groups(
     """The ``k`` groups with the highest mean label (``side`` 'top') and the lowest ('bottom').
 
     Each comes with its ``rank``, ``n_rows`` and the means of the label and of ``cols``. Spark
-    applies the limit on the rank in every task, so only ``k`` groups per side and task are shuffled.
+    applies the limit on the rank in every task, so a task passes on only ``k`` groups per side.
     """
     mean_label = F.col(f"mean_{label}")
     groups = (

@@ -130,7 +130,7 @@ class _ShuffledOrder:
             .where(F.col("step").isin(*steps_back))
         )
         keys = {
-            (row.range, row.step): F.struct(F.lit(row.draw).alias("draw"), F.lit(row.id).alias("id"))
-            for row in found.collect()
+            (hash_range, step): F.struct(F.lit(draw).alias("draw"), F.lit(row_id).alias("id"))
+            for hash_range, step, draw, row_id in found.collect()
         }
         return [keys[place] for place in places]

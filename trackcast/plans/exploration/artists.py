@@ -22,7 +22,7 @@ def as_artist_table(records: DataFrame) -> DataFrame:
 
 
 def prolific_artists(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether output brings popularity: the fifteen artists with the most songs, thirty at least."""
+    """Whether output brings popularity: the 15 artists with the most songs, 30 at least."""
     leaders = prolific_leaders(named_songs(spark, source), ARTIST, LABEL, min_rows=30, pool=15, k=3)
     return in_song_terms(leaders).withColumnRenamed("is_leader", "is_top_three")
 

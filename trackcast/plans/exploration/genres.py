@@ -23,7 +23,7 @@ from trackcast.workspace import materialize
 
 
 def genre_popularity_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Per genre: songs, distinct artists, mean and median popularity, and the little-known share."""
+    """Per genre: songs, artists, mean and median popularity, and the little-known share."""
     songs = named_songs(spark, source, having=[GENRE])
     # Counted apart, or the median's state would be shuffled once for every artist of a genre.
     artists = songs.groupBy(GENRE).agg(F.count_distinct(ARTIST).alias("n_artists"))
@@ -44,7 +44,7 @@ def genre_audio_means(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def genre_correlations(spark: SparkSession, source: Source) -> DataFrame:
-    """How each measurement moves with popularity inside a genre, where the overall rule may fail."""
+    """How each measurement moves with popularity in a genre, where the overall rule may fail."""
     songs = named_songs(spark, source, having=[GENRE])
     return profiling.label_correlations(songs, LABEL, AUDIO, keys=[GENRE])
 
@@ -111,7 +111,7 @@ def approx_distinct_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_genre_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated quartiles and top-decile cuts per genre, for box plots of a very large catalogue."""
+    """Estimated quartiles and top-decile cuts per genre, for box plots of a huge catalogue."""
     wanted = {"q1": 0.25, "q2": 0.5, "q3": 0.75, "p90": 0.9}
     summaries = approx_quantiles(
         named_songs(spark, source, having=[GENRE]),

@@ -40,7 +40,7 @@ def headline_figures(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def exploratory_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the table behind each of the ``FINDINGS`` under its name; return the headline figures."""
+    """Store the table behind each finding under its name, and return the headline figures."""
     catalogue, folder = read_catalogue(spark, source), output_folder(spark, output)
 
     def store(job) -> DataFrame:

@@ -22,7 +22,7 @@ from trackcast.workspace import output_folder
 
 
 def stable_splits_and_folds(spark: SparkSession, source: Source) -> DataFrame:
-    """Each song's place in every study. It follows from the id, and holds as the catalogue grows."""
+    """Each song's split in every study and its fold, which hold as the catalogue grows."""
     places = named_songs(spark, source).select(
         ID,
         stable_split(ID, (1 - MARKET_HOLDOUT, MARKET_HOLDOUT)).alias("market_split"),
@@ -39,7 +39,7 @@ def holdout_split(spark: SparkSession, source: Source, output: str | None = None
 
 
 def three_way_split(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Exactly 70% training songs in three folds, 15% validation and 15% test, stored as ``sets``."""
+    """Store ``sets`` of exactly 70% training songs in three folds, 15% validation, 15% test."""
     songs = exact_three_way_split(named_songs(spark, source), ID, 0.3, 0.5, FOLDS)
     return _store_sets(songs, output).select(ID, "split", "fold")
 

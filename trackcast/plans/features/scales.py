@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackcast.operators.columns import bool_to_int
@@ -23,7 +23,7 @@ def standardized_audio(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quantile_normalized_audio(spark: SparkSession, source: Source) -> DataFrame:
-    """Skewed and heavily tied columns as normal scores, by exact quantiles of the training songs."""
+    """Skewed and tied columns as normal scores, by exact quantiles of the training songs."""
     songs = holdout_split(bool_to_int(named_songs(spark, source), "explicit"), ID, MARKET_HOLDOUT)
     normal = quantile_normalize(songs, PLAIN_INPUTS, fit_on=in_split(songs, TRAIN))
     return normal.select(ID, "split", *_suffixed(PLAIN_INPUTS, "normal"))
@@ -32,7 +32,10 @@ def quantile_normalized_audio(spark: SparkSession, source: Source) -> DataFrame:
 def approx_quantile_landmarks(spark: SparkSession, source: Source) -> DataFrame:
     """The 1,000 quantiles per measurement that normalization needs, estimated in bounded memory."""
     return approx_landmarks(named_songs(spark, source), AUDIO).select(
-        "feature", F.col("step").alias("landmark"), "n_values", F.col("value").alias("landmark_value")
+        "feature",
+        F.col("step").alias("landmark"),
+        "n_values",
+        F.col("value").alias("landmark_value"),
     )
 
 
@@ -53,5 +56,5 @@ def approx_normalized_new_tracks(
     return normalize_releases(spark, source, map_path)
 
 
-def _suffixed(cols: Sequence[str], suffix: str) -> list:
+def _suffixed(cols: Sequence[str], suffix: str) -> list[Column]:
     return [F.col(name).alias(f"{name}_{suffix}") for name in cols]

@@ -70,7 +70,7 @@ NEIGHBOURS = 10
 
 
 def named_songs(spark: SparkSession, source: Source, having: Sequence[str] = ()) -> DataFrame:
-    """The catalogue rows that have all ``NAMES`` and ``having``, with null for non-finite numbers."""
+    """The songs that have all ``NAMES`` and ``having``, with null for non-finite numbers."""
     return null_non_finite(drop_incomplete(read_catalogue(spark, source), (*NAMES, *having)))
 
 

@@ -8,7 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # The spellings of a missing value in incoming files.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "None", "null", "NULL")
@@ -52,7 +60,9 @@ def read_csv(
     that the schema lacks. A value that does not fit its type becomes null. A file whose header
     disagrees with the others fails the read, so that values never land in the wrong column.
     """
-    raw = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
+    header = spark.read.csv(path, multiLine=True, **{**_DIALECT, "header": False}).first()
+    texts = StructType([StructField(name or "", StringType()) for name in header])
+    raw = spark.read.csv(path, texts, multiLine=True, enforceSchema=False, **_DIALECT)
     typed = [
         parse_field(present(raw[field.name], missing), field.dataType).alias(field.name)
         for field in schema
@@ -62,7 +72,7 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers. Null and empty text both become empty fields."""
+    """Write a new folder of CSV files with headers. Null and empty text become empty fields."""
     df.write.csv(path, emptyValue="", lineSep="\n", **_DIALECT)
 
 

@@ -84,15 +84,22 @@ class AppendTable:
     path: str
     schema: StructType | str
 
+    def exists(self) -> bool:
+        return bool(self._parts.versions())
+
     def append(self, rows: DataFrame, version: int) -> None:
-        if not VersionedFolder(self.spark, self.path).has(version):
-            write_table(rows, self.path, version)
+        if not self._parts.has(version):
+            write_table(rows, self._parts.path, version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """All parts, or those up to ``version``."""
-        parts = _up_to(VersionedFolder(self.spark, self.path).versions(), version)
+        parts = _up_to(self._parts.versions(), version)
         return self.spark.read.schema(self.schema).parquet(*parts.values())
 
+    @property
+    def _parts(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/parts")
+
 
 @dataclass(frozen=True)
 class KeyedTable:

@@ -1,14 +1,16 @@
 """Finding and reading the inputs of a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackcast.sources import files
-from trackcast.sources.csv import read_csv
+from trackcast.sources.csv import MISSING_TOKENS, read_csv
 from trackcast.sources.deliveries import read_delivery_folder
 from trackcast.sources.schemas import SCHEMAS, TRACKS
-from trackcast.sources.store import KeyedTable, VersionedFolder, read_table
-from trackcast.workspace import materialize
+from trackcast.sources.store import AppendTable, KeyedTable, VersionedFolder
+from trackcast.workspace import stage
 
 Source = str | DataFrame
 
@@ -41,26 +43,37 @@ def read_catalogue(spark: SparkSession, source: Source) -> DataFrame:
         return read_input(spark, source, "tracks")
     if files.exists(spark, f"{source}/tracks.csv"):
         return _read_csv_catalogue(spark, f"{source}/tracks.csv")
-    if source.lower().endswith((".csv", ".csv.gz")) or files.find(spark, source, "*.{csv,csv.gz}"):
+    if _is_csv(spark, source):
         return _read_csv_catalogue(spark, source)
     merged = KeyedTable(spark, source, ["row_id"])
     if merged.version() is not None:
         return _conform(merged.read())
+    appended = AppendTable(spark, source, TRACKS)
+    if appended.exists():
+        return appended.read()
     stored = VersionedFolder(spark, source)
-    if stored.versions():
-        return _conform(read_table(spark, source))
-    return spark.read.schema(TRACKS).parquet(source)
+    path = stored.latest() if stored.versions() else source
+    if _is_csv(spark, path):
+        return _read_csv_catalogue(spark, path, missing=[""])
+    return spark.read.schema(TRACKS).parquet(path)
+
+
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    named_so = path.lower().endswith((".csv", ".csv.gz"))
+    return named_so or bool(files.find(spark, path, "*.{csv,csv.gz}"))
 
 
-def _read_csv_catalogue(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv_catalogue(
+    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """Parse the text once, because jobs scan the catalogue several times.
 
     Storing the rows also pins the ids that are given to a file without any.
     """
-    songs = read_csv(spark, path, TRACKS)
+    songs = read_csv(spark, path, TRACKS, missing)
     if "row_id" not in songs.columns:
         songs = songs.withColumn("row_id", F.monotonically_increasing_id())
-    return materialize(_conform(songs).hint("rebalance", "row_id"))
+    return stage(_conform(songs), "row_id")
 
 
 def _conform(songs: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from trackcast.workspace import output_folder
 def stream_csv_ingest(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append arriving deliveries to ``catalogue`` and ``quarantine``; a file sent again counts once.
+    """Append arriving deliveries to ``catalogue`` and ``quarantine``.
 
-    Only each file's name and a digest of its text are remembered.
+    A file that is sent again counts once. Only its name and a digest of its text are remembered.
     """
     folder = output_folder(spark, output)
     records = song_records(

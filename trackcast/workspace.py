@@ -66,7 +66,7 @@ def discard(materialized: DataFrame) -> None:
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
-    """The results of independent jobs, which are submitted at once so that they share the cluster."""
+    """The results of independent jobs, submitted at once so that they share the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
