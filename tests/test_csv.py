@@ -54,7 +54,9 @@ def test_quoting_and_line_ends(spark):
     ]
 
 
-def test_very_long_fields_and_files(spark):
+@pytest.mark.parametrize("large_file_bytes", [1000, 10**9])
+def test_very_long_fields_and_files(spark, monkeypatch, large_file_bytes):
+    monkeypatch.setattr("trackcast.sources.deliveries.LARGE_FILE_BYTES", large_file_bytes)
     title = 'la "la", \n' * 50_000
     text = "track_name\n" + '"' + title.replace('"', '""') + '"\n' + "short\n" * 20_000
     assert Counter(parse(spark, text, "track_name")) == {(title,): 1, ("short",): 20_000}

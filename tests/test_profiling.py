@@ -53,8 +53,8 @@ def test_analysis_of_variance(spark, request, data):
     ],
 )
 def test_a_zero_divisor_gives_null(spark, rows, expected):
-    table = spark.createDataFrame(rows, "key string, y int").coalesce(1)
-    assert rows_of(anova(table, "key", "y")) == [expected]
+    table = spark.createDataFrame(rows, "key string, y int")
+    assert rows_of(anova(table, ["key"], "y")) == [("key", *expected)]
 
 
 def test_the_report_stores_every_finding(spark, odd_data, tmp_path):

@@ -16,8 +16,8 @@ from trackcast.workspace import discard, materialize
 MAX_BINS = 255
 
 # Partitions depend on the number of rows alone, so a model is the same on any cluster.
-_ROWS_PER_PARTITION = 500_000
-_MIN_PARTITIONS, MAX_PARTITIONS = 8, 200_000
+_SMALL_PARTITION_ROWS, _FULL_PARTITION_ROWS = 5_000, 500_000
+MAX_PARTITIONS = 200_000
 
 
 @dataclass(frozen=True)
@@ -74,14 +74,13 @@ class TrainingSet:
         """Shuffle and bin the labelled rows, by the given ``binning`` or else by their own."""
         train = train.where(F.col(label).isNotNull())
         n_rows, label_mean = train.agg(F.count("*"), F.avg(label)).first()
-        partitions = min(max(n_rows // _ROWS_PER_PARTITION, _MIN_PARTITIONS), MAX_PARTITIONS)
         shuffled = materialize(
             train.select(
                 F.xxhash64(id_col).alias("_row"),
                 F.col(label).cast("double").alias("_label"),
                 *map(F.expr, cast_each(features, "float")),
             )
-            .repartition(partitions, "_row")
+            .repartition(_partitions_for(n_rows), "_row")
             .sortWithinPartitions("_row")
         )
         binning = binning or Binning.fit(shuffled, features)
@@ -101,6 +100,12 @@ def as_block(bins: pa.Array | pa.ChunkedArray, n_features: int) -> np.ndarray:
     return np.ascontiguousarray(to_matrix(bins, n_features).T, np.uint8)
 
 
+def _partitions_for(n_rows: int) -> int:
+    """Up to eight small partitions, and more only when those are full."""
+    few = min(1 + n_rows // _SMALL_PARTITION_ROWS, 8)
+    return min(max(few, n_rows // _FULL_PARTITION_ROWS), MAX_PARTITIONS)
+
+
 def _edges(quantiles: Sequence[float]) -> np.ndarray:
     values = np.unique(quantiles)
     if len(values) > MAX_BINS:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackcast.functions.scalar import flag
-from trackcast.operators.groups import global_mean
-from trackcast.operators.joins import attach_group_stats, lookup
+from trackcast.operators.columns import fill_missing
+from trackcast.operators.groups import pooled_mean
+from trackcast.operators.joins import Dimension, attach_group_stats, lookup
 from trackcast.workspace import materialize
 
 
@@ -52,8 +53,10 @@ def target_encode(
     df: DataFrame, key: str, label: str, fit_on: DataFrame, out: str, id_col: str = "row_id"
 ) -> DataFrame:
     """Add the key's mean label in ``fit_on``, or the overall mean there if it has none."""
-    means = fit_on.groupBy(key).agg(F.avg(label).alias(out))
-    return lookup(df, means, key, out, global_mean(fit_on, label), id_col)
+    groups = fit_on.groupBy(key).agg(F.avg(label).alias(out), F.count(label).alias("_count"))
+    means = Dimension.of(groups, key)
+    overall_mean = pooled_mean(means.table, out, "_count")
+    return fill_missing(means.attach(df, id_col).drop("_count"), {out: overall_mean})
 
 
 def target_encode_in_sample(

@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from trackcast.functions.aggregates import correlation, score_quantile, share
+from trackcast.functions.aggregates import correlation, score_quantile, share, varies
 from trackcast.functions.distributions import f_upper_tail
 from trackcast.functions.scalar import band, bin_index, finite, is_finite, percent_change
-from trackcast.operators.columns import floating_columns, melt, union_all
+from trackcast.functions.sql_text import cast_each
+from trackcast.operators.columns import floating_columns, melt
 from trackcast.operators.ranking import extreme_groups
 
 TOP, REST = "top", "rest"
@@ -76,32 +77,42 @@ def label_correlations(
     df: DataFrame, label: str, cols: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Pearson's ``r`` between the label and each ``feature``, overall or within groups."""
-    if not keys:
-        # One row of nulls changes no figure, but gives every feature a row if the table is empty.
-        blank = df.sparkSession.range(1, numPartitions=1).select()
-        df = df.unionByName(blank, allowMissingColumns=True)
     return (
-        melt(df, [*keys, label], cols)
+        melt(df if keys else _with_blank_row(df), [*keys, label], cols)
         .groupBy(*keys, "feature")
         .agg(F.regr_count(label, "value").alias("n_pairs"), correlation("value", label).alias("r"))
     )
 
 
-def anova(df: DataFrame, key: str, label: str) -> DataFrame:
-    """One-way analysis of variance of the label by ``key``, as one row.
+def anova(df: DataFrame, factors: Sequence[str], label: str) -> DataFrame:
+    """One-way analysis of variance of the label, with one row for each ``factor``.
 
-    Two stacked aggregations do it, so the key may have any number of groups.
+    All factors share two stacked aggregations, so each may have any number of groups.
     """
-    used = df.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-    groups = used.groupBy(key).agg(
-        F.count("*").alias("size"), F.avg(label).alias("mean"), F.var_pop(label).alias("variance")
+    levels = list(map(F.expr, cast_each(factors, "string")))
+    groups = (
+        _with_blank_row(df)
+        .unpivot(label, levels, "factor", "level")
+        .withColumn(label, F.when(F.col("level").isNotNull(), F.col(label)))
+        .groupBy("factor", "level")
+        .agg(
+            F.count(label).alias("size"),
+            F.avg(label).alias("mean"),
+            F.when(varies(label), F.var_pop(label)).alias("variance"),
+        )
     )
-    gap = F.col("mean") - used.agg(F.avg(label)).scalar()
-    sums = groups.withColumn("squared_gap", gap * gap).agg(
-        F.coalesce(F.sum("size"), F.lit(0)).alias("n_rows"),
-        F.count("*").alias("n_groups"),
-        F.coalesce(F.sum(F.col("size") * F.col("squared_gap")), F.lit(0.0)).alias("ss_between"),
-        F.coalesce(F.sum(F.col("size") * F.col("variance")), F.lit(0.0)).alias("ss_within"),
+    # Measured from near the grand mean, the squares are too small to cancel each other's digits.
+    size, gap = F.col("size"), F.col("gap")
+    spread = F.sum(size * gap * gap) - F.try_divide(F.sum(size * gap) ** 2, F.sum(size))
+    sums = (
+        groups.withColumn("gap", F.col("mean") - df.agg(F.avg(label)).scalar())
+        .groupBy("factor")
+        .agg(
+            F.sum(size).alias("n_rows"),
+            F.count("mean").alias("n_groups"),
+            F.when(varies("mean"), spread).otherwise(0.0).alias("ss_between"),
+            F.coalesce(F.sum(size * F.col("variance")), F.lit(0.0)).alias("ss_within"),
+        )
     )
     between, within = F.col("ss_between"), F.col("ss_within")
     df_between, df_within = F.col("n_groups") - 1, F.col("n_rows") - F.col("n_groups")
@@ -116,13 +127,6 @@ def anova(df: DataFrame, key: str, label: str) -> DataFrame:
     )
 
 
-def anova_by_factor(df: DataFrame, factors: Sequence[str], label: str) -> DataFrame:
-    """One :func:`anova` row per ``factor``. Each scans only its own column and the label."""
-    return union_all(
-        [anova(df, name, label).select(F.lit(name).alias("factor"), "*") for name in factors]
-    )
-
-
 def segment_profile(df: DataFrame, key: str, label: str, cols: Sequence[str]) -> DataFrame:
     """What sets each segment apart: one row per non-null key and ``feature`` with values.
 
@@ -272,6 +276,12 @@ def _total(count: Column) -> Column:
     return F.sum(count).over(Window.partitionBy())
 
 
+def _with_blank_row(df: DataFrame) -> DataFrame:
+    """A row of nulls changes no figure, but gives an empty table's report its rows."""
+    blank = df.sparkSession.range(1, numPartitions=1).select()
+    return df.unionByName(blank, allowMissingColumns=True)
+
+
 def _contrast(col: str, is_top: Column, other: str) -> list[Column]:
     top, rest = F.avg(F.when(is_top, F.col(col))), F.avg(F.when(~is_top, F.col(col)))
     return [top.alias("top_mean"), rest.alias(other), percent_change(top, rest).alias("diff_pct")]

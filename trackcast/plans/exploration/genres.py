@@ -51,7 +51,7 @@ def genre_correlations(spark: SparkSession, source: Source) -> DataFrame:
 
 def genre_anova(spark: SparkSession, source: Source) -> DataFrame:
     """Whether genre affects popularity, and how much of the variance it explains."""
-    return in_song_terms(profiling.anova(named_songs(spark, source), GENRE, LABEL))
+    return in_song_terms(profiling.anova(named_songs(spark, source), [GENRE], LABEL)).drop("factor")
 
 
 def extreme_genres(spark: SparkSession, source: Source) -> DataFrame:

@@ -46,7 +46,7 @@ def popularity_correlations(spark: SparkSession, source: Source) -> DataFrame:
 
 def factor_anova(spark: SparkSession, source: Source) -> DataFrame:
     """How much of the variance in popularity the artist, album and other categories explain."""
-    return in_song_terms(profiling.anova_by_factor(named_songs(spark, source), FACTORS, LABEL))
+    return in_song_terms(profiling.anova(named_songs(spark, source), FACTORS, LABEL))
 
 
 def zero_popularity_audit(spark: SparkSession, source: Source) -> DataFrame:

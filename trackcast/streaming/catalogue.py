@@ -10,8 +10,15 @@ from trackcast.plans.upkeep.changes import StoredCatalogue
 from trackcast.plans.upkeep.loading import accepted, rejected, song_records
 from trackcast.sources.store import AppendTable, KeyedTable, empty_table
 from trackcast.sources.tables import read_catalogue
-from trackcast.streaming.runner import CATCH_UP, Pace, read_delivery_feed, read_feed, run_stream
-from trackcast.workspace import output_folder
+from trackcast.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_arrivals,
+    read_delivery_feed,
+    read_feed,
+    run_stream,
+)
+from trackcast.workspace import discard, materialize, output_folder
 
 
 def stream_csv_ingest(
@@ -22,19 +29,18 @@ def stream_csv_ingest(
     A file that is sent again counts once. Only its name and a digest of its text are remembered.
     """
     folder = output_folder(spark, output)
-    records = song_records(
-        read_delivery_feed(spark, source, pace)
-        .withColumn("digest", F.sha2("csv_text", 256))
-        .dropDuplicates(["file_name", "digest"])
-    )
-    catalogue = AppendTable(spark, f"{folder}/catalogue", accepted(records, "file_name").schema)
-    quarantine = AppendTable(spark, f"{folder}/quarantine", rejected(records).schema)
+    feed = read_delivery_feed(spark, source, pace).withColumn("digest", F.sha2("csv_text", 256))
+    layout = song_records(empty_table(spark, feed.schema))
+    catalogue = AppendTable(spark, f"{folder}/catalogue", accepted(layout, "file_name").schema)
+    quarantine = AppendTable(spark, f"{folder}/quarantine", rejected(layout).schema)
 
-    def load(batch: DataFrame, version: int) -> None:
-        quarantine.append(rejected(batch), version)
-        catalogue.append(accepted(batch, "file_name"), version)
+    def load(deliveries: DataFrame, version: int) -> None:
+        records = materialize(song_records(deliveries))
+        quarantine.append(rejected(records), version)
+        catalogue.append(accepted(records, "file_name"), version)
+        discard(records)
 
-    run_stream(records, load, folder, pace)
+    run_stream(first_arrivals(feed, ["file_name", "digest"]), load, folder, pace)
     return catalogue.read()
 
 

@@ -10,7 +10,7 @@ from trackcast.operators.reputation import Reputation
 from trackcast.plans.songs import ARTIST, ID, LABEL, NAMES, named_songs
 from trackcast.sources.models import fit_once
 from trackcast.sources.store import AppendTable, KeyedTable, empty_table
-from trackcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from trackcast.streaming.runner import CATCH_UP, Pace, first_arrivals, read_feed, run_stream
 from trackcast.workspace import output_folder
 
 FIRST_WEEK = "INTERVAL 168 HOURS"
@@ -28,7 +28,7 @@ def stream_daily_label_audit(
     days = (
         read_feed(spark, source, "popularity_readings", pace)
         .select("reading_id", F.to_date("read_at").alias("read_day"), LABEL)
-        .dropDuplicates(["reading_id"])
+        .transform(first_arrivals, ["reading_id"])
         .groupBy("read_day")
         .agg(
             F.count("*").alias("n_readings"),
@@ -95,13 +95,13 @@ def _first_week_pairs(spark: SparkSession, source: str, pace: Pace) -> DataFrame
     releases = (
         drop_incomplete(read_feed(spark, source, "new_tracks", pace), NAMES)
         .select(ID, "released_at", ARTIST)
-        .dropDuplicates([ID])
+        .transform(first_arrivals, [ID])
         .withColumn("salt", F.explode(F.lit(list(range(_READING_SALTS)))))
     )
     readings = (
         drop_sentinel_rows(read_feed(spark, source, "popularity_readings", pace), LABEL)
         .select("reading_id", ID, "read_at", LABEL)
-        .dropDuplicates(["reading_id"])
+        .transform(first_arrivals, ["reading_id"])
         .withColumn("salt", hash_bucket(_READING_SALTS, "reading", "reading_id"))
     )
     released, read = F.col("released_at"), F.col("read_at")

@@ -14,6 +14,10 @@ from trackcast.sources import files
 
 MAX_PARALLEL_JOBS = 6
 
+# How much of a Parquet table is worth a task of its own, and how much Spark gives one by default.
+_LEAST_TASK_BYTES = 512 * 1024
+_FULL_TASK_BYTES = 128 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -50,8 +54,9 @@ def stage(df: DataFrame, id_col: str) -> DataFrame:
     """
     spark, path = df.sparkSession, output_folder(df.sparkSession, None)
     cores = spark.sparkContext.defaultParallelism
-    if df._jdf.queryExecution().toRdd().getNumPartitions() < cores:
-        df = df.repartition(cores, id_col)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if 2 * _LEAST_TASK_BYTES <= size < cores * _FULL_TASK_BYTES:
+        df = df.repartition(min(cores, size // _LEAST_TASK_BYTES), id_col)
     df.write.parquet(path)
     filesystem, location = files.locate(spark, path)
     filesystem.deleteOnExit(location)
