@@ -19,12 +19,13 @@ from trackcast.learning.evaluation import (
     model_leaderboard,
     predictions_by_model,
 )
-from trackcast.learning.forest import RandomForest, RandomizedForest
+from trackcast.learning.forest import ForestModel, RandomForest, RandomizedForest
 from trackcast.learning.interface import Model
 from trackcast.learning.mllib import MllibLearner
 from trackcast.learning.stacking import Stack
 from trackcast.learning.trees import LEAF, grow, leaves_of, values_of
 from trackcast.operators.splits import TRAIN, VAL, holdout_split, in_split
+from trackcast.sources.models import load_model, save_model
 
 FEATURES = ["wave", "slope", "level", "noise", "constant"]
 
@@ -83,7 +84,9 @@ def test_stages_learn_about_as_fast_as_one_tree_at_a_time_on_all_rows(matrix, tr
 
 
 @pytest.mark.parametrize("region_rows", [1, 900, 10_000])
-def test_trunk_and_crowns_make_up_the_exact_tree(train, as_if_large, region_rows):
+def test_trunk_and_crowns_make_up_the_exact_tree(train, as_if_large, monkeypatch, region_rows):
+    monkeypatch.setattr("trackcast.learning.trunks._HISTOGRAMS_PER_TASK", 1)
+    monkeypatch.setattr("trackcast.learning.forest._SCORED_ROWS_PER_GROUP", 200)
     learner = RandomForest(trees=1, depth=3, resample=False, region_rows=region_rows)
     model = learner.fit(train, FEATURES, "y")
     expected = tree_outputs(block_of(model.binning, train), frame(train)["y"].values, depth=3)
@@ -99,7 +102,15 @@ def test_a_hot_group_of_copies_becomes_a_leaf_of_the_trunk(spark):
     predicted = predictions(model, rows)
     assert_allclose(predicted[:2000], 0.5)
     assert_allclose(predicted[2000:], 9.5, atol=0.05)
-    assert len(model.trunk) == 2
+    assert len(model.trunks.levels) == 1
+
+
+def test_a_forest_can_be_saved_and_loaded(spark, matrix, train, tmp_path):
+    model = RandomizedForest(4, 6, region_rows=2000).fit(train, FEATURES, "y")
+    save_model(spark, model, str(tmp_path))
+    expected = predictions(model, matrix)
+    model.release()
+    assert_allclose(predictions(load_model(spark, ForestModel, str(tmp_path)), matrix), expected)
 
 
 @pytest.mark.parametrize(

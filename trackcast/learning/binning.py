@@ -100,6 +100,12 @@ def as_block(bins: pa.Array | pa.ChunkedArray, n_features: int) -> np.ndarray:
     return np.ascontiguousarray(to_matrix(bins, n_features).T, np.uint8)
 
 
+def row_draws(row_hashes: np.ndarray, *purpose: int) -> np.ndarray:
+    """A number from 0 to 1 for each row, which every task finds alike for the same ``purpose``."""
+    multiplier = np.random.SeedSequence(purpose).generate_state(1, np.uint64) | 1
+    return row_hashes.view(np.uint64) * multiplier / 2.0**64
+
+
 def _partitions_for(n_rows: int) -> int:
     """Up to eight small partitions, and more only when those are full."""
     few = min(1 + n_rows // _SMALL_PARTITION_ROWS, 8)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.arrays import vector
 from trackcast.functions.hashing import hash_bucket, hash_fraction
-from trackcast.learning.binning import Binning, TrainingSet, as_block, bin_inputs
+from trackcast.learning.binning import Binning, TrainingSet, as_block, bin_inputs, row_draws
 from trackcast.learning.interface import TreeModel
 from trackcast.learning.trees import LEAF, NODE, feature_gains, grow, leaves_of, values_of
 from trackcast.operators.splits import SEED
@@ -254,12 +254,11 @@ def _shrunken_means(rate: float, penalty: float, size: np.ndarray, total: np.nda
 
 
 def _subsample(share: float, seed: int, tree: int, row_hashes: np.ndarray) -> np.ndarray | slice:
-    """The rows that one tree sees, and at least one. They follow from the hashes in every task."""
+    """The rows that one tree sees, and at least one."""
     if share >= 1:
         return slice(None)
-    multiplier = np.random.SeedSequence([seed, tree]).generate_state(1, np.uint64) | 1
-    draw = row_hashes.view(np.uint64) * multiplier
-    return np.flatnonzero(draw <= max(int(share * 2**64), int(draw.min())))
+    draws = row_draws(row_hashes, seed, tree)
+    return np.flatnonzero(draws <= max(share, draws.min()))
 
 
 def _fingerprint(learner: BoostedTrees, train: DataFrame, id_col: str, cols: list[str]) -> str:

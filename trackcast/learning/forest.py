@@ -1,50 +1,41 @@
-"""Forests of deep regression trees, kept as tables rather than in the memory of one process.
+"""Forests of deep regression trees, kept as a table rather than in the memory of one process.
 
 The trees are divided into *groves*, whose members share their top levels, the *trunk* (after
-Gieseke and Igel, "Training big random forests with little resources", KDD 2018). A trunk grows by
-one aggregation over the rows per level, until each of its ends, a *region*, has few enough rows for
-one task. The rows are then shuffled to their regions, once per grove rather than once per tree,
-and every tree of the grove grows its own *crown* there. No row is left out.
+Gieseke and Igel, "Training big random forests with little resources", KDD 2018). A trunk grows
+until each of its ends, a *region*, has few enough rows for one task. The rows are then shuffled to
+their regions, once per grove rather than once per tree, and every tree of the grove grows its own
+*crown* there. No row is left out.
 
 With as many groves as trees, the trees share nothing.
-
-The roots of g groves are the nodes g to 2g - 1, and node n has the children 2n and 2n + 1.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackcast.functions.hashing import hash_fraction
-from trackcast.functions.scalar import band
 from trackcast.learning.binning import MAX_PARTITIONS, Binning, TrainingSet, as_block
 from trackcast.learning.interface import TreeModel
-from trackcast.learning.trees import MIN_GAIN, NODE, feature_gains, grow, values_of
-from trackcast.operators.columns import union_all
-from trackcast.operators.joins import SALT, Dimension, attach_by_row, salt_hot_keys
+from trackcast.learning.trees import NODE, feature_gains, grow, values_of
+from trackcast.learning.trunks import Trunks, grow_trunks
+from trackcast.operators.joins import SALT, attach_by_row, salt_hot_keys
 from trackcast.operators.splits import SEED
 from trackcast.workspace import discard, materialize
 
 _SCORED_ROWS_PER_GROUP = 500_000
-# How often a resample takes a row follows Poisson(1); these are the chances of at most 0, 1, ... 7.
-_POISSON_CDF = tuple(accumulate(1 / (math.e * math.factorial(times)) for times in range(8)))
 
 
 @dataclass(frozen=True)
 class ForestModel(TreeModel):
-    """A table of splits for each level of the trunks, and a table of crowns by region and tree."""
+    """The trunks, and a table with one ``crown`` for each of their ends and each ``tree``."""
 
     binning: Binning
-    trunk: list[Dimension]
+    trunks: Trunks
     crowns: DataFrame
     trees: int
-    groves: int
     id_col: str
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
@@ -58,8 +49,8 @@ class ForestModel(TreeModel):
             totals = pa.table({id_col: rows[id_col], "total": total})
             return totals if len(crowns) else totals.slice(0, 0)
 
-        binned = df.select(id_col, self.binning.bins().alias("bins"))
-        placed = _descend(_at_roots(materialize(binned), self.groves), self.trunk)
+        binned = materialize(df.select(id_col, self.binning.bins().alias("bins")))
+        placed = self.trunks.place(binned)
         rows, crowns = salt_hot_keys(
             placed, self.crowns.drop("gains"), "node", id_col, _SCORED_ROWS_PER_GROUP
         )
@@ -73,15 +64,15 @@ class ForestModel(TreeModel):
         return attach_by_row(df, predictions, id_col)
 
     def gains(self) -> dict[str, float]:
-        parts = [self.crowns.select(F.posexplode("gains").alias("feature", "gain"))]
-        shared = (F.col("gain") * self.trees / self.groves).alias("gain")
-        parts += [level.table.select("feature", shared) for level in self.trunk]
-        totals = dict(union_all(parts).groupBy("feature").sum("gain").collect())
-        return {name: totals.get(index, 0.0) for index, name in enumerate(self.binning.features)}
+        features = self.binning.features
+        in_crowns = self.crowns.select(F.posexplode("gains")).groupBy("pos").sum("col").collect()
+        totals = self.trunks.gains.copy()
+        for feature, gain in in_crowns:
+            totals[feature] += gain
+        return dict(zip(features, totals.tolist()))
 
     def release(self) -> None:
-        for table in (self.crowns, *[level.table for level in self.trunk]):
-            discard(table)
+        discard(self.crowns)
 
 
 @dataclass(frozen=True)
@@ -100,88 +91,21 @@ class RandomForest:
         self, train: DataFrame, features: Sequence[str], label: str, id_col: str = "row_id"
     ) -> ForestModel:
         data = TrainingSet.of(train, features, label, id_col)
-        groves, width = min(self.groves, self.trees), len(features)
-        rows = _at_roots(data.rows, groves)
-        trunk, n_regions = self._grow_trunks(rows, groves)
-        crowns = self._grow_crowns(_regions(rows, trunk, width), n_regions, groves, width)
-        model = ForestModel(data.binning, trunk, materialize(crowns), self.trees, groves, id_col)
-        discard(data.rows)
-        return model
-
-    def _grow_trunks(self, rows: DataFrame, groves: int) -> tuple[list[Dimension], int]:
-        """Split the roots, and then every node with too many rows. Also counts the regions."""
-        trunk, n_regions = [], groves
-        for level in range(self.depth + 1):
-            splits = Dimension.of(self._best_splits(rows, may_split=level < self.depth), "node")
-            trunk.append(splits)
-            larger_child = F.greatest("left_rows", "right_rows")
-            n_splits, most_rows = splits.table.agg(F.count("feature"), F.max(larger_child)).first()
-            n_regions += n_splits
-            if not n_splits or most_rows <= self.region_rows:
-                break
-            own_rows = F.when(_goes_right(), F.col("right_rows")).otherwise(F.col("left_rows"))
-            crowded = splits.attach(rows, "row").where(own_rows > self.region_rows)
-            rows = crowded.withColumn("node", _next_node()).select(rows.columns)
-        return trunk, n_regions
-
-    def _best_splits(self, rows: DataFrame, may_split: bool) -> DataFrame:
-        """Per node: its mean ``label``, and its best split if any split lowers the error."""
-        weight = F.lit(1)
-        if self.resample:
-            draw = hash_fraction(f"resample{self.seed}", "row", "node")
-            weight = band(draw, _POISSON_CDF, range(len(_POISSON_CDF) + 1))
-        histograms = (
-            rows.withColumn("weight", weight)
-            .select("node", "label", "weight", F.posexplode("bins").alias("feature", "bin"))
-            .groupBy("node", "feature", "bin")
-            .agg(
-                F.count("*").alias("rows"),
-                F.sum("label").alias("labels"),
-                F.sum("weight").alias("weight"),
-                F.sum(F.col("weight") * F.col("label")).alias("total"),
-            )
-        )
-
-        whole = Window.partitionBy("node", "feature")
-        so_far = whole.orderBy("bin")
-        left = {name: F.sum(name).over(so_far) for name in ("rows", "weight", "total")}
-        right = {name: F.sum(name).over(whole) - running for name, running in left.items()}
-        means = [F.try_divide(side["total"], side["weight"]) for side in (left, right)]
-        gap = means[0] - means[1]
-        balance = F.try_divide(left["weight"], left["weight"] + right["weight"]) * right["weight"]
-        next_bin = F.lead("bin").over(so_far)
-        cut = F.floor((F.col("bin") + next_bin) / 2)
-        if self.random_cuts:
-            low, high = F.min("bin").over(whole), F.max("bin").over(whole)
-            cut = low + F.floor(hash_fraction(f"cut{self.seed}", "node", "feature") * (high - low))
-        candidates = histograms.select(
-            "node",
-            "rows",
-            "labels",
-            cut.between(F.col("bin"), next_bin - 1).alias("cuts_here"),
-            F.struct(
-                (gap * gap * balance).cast("float").alias("gain"),
-                "feature",
-                cut.alias("cut"),
-                left["rows"].alias("left_rows"),
-                right["rows"].alias("right_rows"),
-            ).alias("split"),
-        )
-        useful = F.lit(may_split) & F.col("cuts_here") & (F.col("split.gain") > MIN_GAIN)
-        return (
-            candidates.groupBy("node")
-            .agg(
-                (F.sum("labels") / F.sum("rows")).alias("mean_label"),
-                F.max(F.when(useful, F.col("split"))).alias("best"),
-            )
-            .select("node", "mean_label", "best.*")
+        trunks, regions = grow_trunks(
+            data,
+            count=min(self.groves, self.trees),
+            depth=self.depth,
+            region_rows=self.region_rows,
+            resample_seed=self.seed if self.resample else None,
+            random_cut_seed=self.seed if self.random_cuts else None,
         )
+        crowns = materialize(self._grow_crowns(regions, trunks, len(features)))
+        discard(data.rows)
+        return ForestModel(data.binning, trunks, crowns, self.trees, id_col)
 
-    def _grow_crowns(
-        self, regions: DataFrame, n_regions: int, groves: int, width: int
-    ) -> DataFrame:
+    def _grow_crowns(self, regions: DataFrame, trunks: Trunks, width: int) -> DataFrame:
         """One row per region and tree, with the crown's nodes and its gains by feature."""
-        trees, depth, seed = self.trees, self.depth, self.seed
+        trees, groves, depth, seed = self.trees, trunks.count, self.depth, self.seed
         resample, random_cuts = self.resample, self.random_cuts
 
         def grow_region(region: pa.Table) -> pa.Table:
@@ -199,7 +123,7 @@ class RandomForest:
             return pa.Table.from_pylist(crowns)
 
         # Growing is heavy for its input size, so regions are spread out, not packed together.
-        tasks = min(n_regions, MAX_PARTITIONS)
+        tasks = min(trunks.n_ends, MAX_PARTITIONS)
         return (
             regions.withColumn("task", (F.col("node") % tasks).cast("int"))
             .repartitionById(tasks, "task")
@@ -214,41 +138,3 @@ class RandomizedForest(RandomForest):
 
     resample: bool = False
     random_cuts: bool = True
-
-
-def _at_roots(rows: DataFrame, groves: int) -> DataFrame:
-    roots = F.lit(list(range(groves, 2 * groves))).cast("array<long>")
-    return rows.withColumn("node", F.explode(roots))
-
-
-def _goes_right() -> Column:
-    return F.get("bins", "feature") > F.col("cut")
-
-
-def _next_node() -> Column:
-    return F.coalesce(2 * F.col("node") + _goes_right().cast("long"), "node")
-
-
-def _descend(rows: DataFrame, trunk: Sequence[Dimension]) -> DataFrame:
-    """Move rows, whose first column tells them apart, from the roots to their regions."""
-    columns = rows.columns
-    for splits in trunk:
-        rows = splits.attach(rows, columns[0]).withColumn("node", _next_node()).select(columns)
-    return rows
-
-
-def _regions(rows: DataFrame, trunk: Sequence[Dimension], width: int) -> DataFrame:
-    """The training rows by region.
-
-    A trunk node that could not be split may have any number of rows, such as a hot group of copies.
-    It is a leaf, so a single row with its mean label stands in for them.
-    """
-    columns, leaves = rows.columns, []
-    for splits in trunk:
-        is_leaf = F.col("mean_label").isNotNull() & F.col("feature").isNull()
-        leaves.append(splits.table.where(is_leaf))
-        moving = splits.attach(rows, "row").where(~is_leaf)
-        rows = moving.withColumn("node", _next_node()).select(columns)
-    stand_in = {"row": F.lit(0), "bins": F.lit([0] * width).cast("array<smallint>")}
-    stand_ins = union_all(leaves).select("node", F.col("mean_label").alias("label"))
-    return rows.unionByName(stand_ins.withColumns(stand_in))

@@ -1,0 +1,199 @@
+"""The top levels of a forest, grown from all rows by one aggregation per level.
+
+The roots of g trunks are the nodes g to 2g - 1, and node n has the children 2n and 2n + 1.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from trackcast.functions.arrays import to_matrix
+from trackcast.functions.hashing import hash_fraction
+from trackcast.learning.binning import MAX_BINS, TrainingSet, as_block, row_draws
+from trackcast.learning.trees import MIN_GAIN
+
+# How many nodes' histograms a task holds at once.
+_HISTOGRAMS_PER_TASK = 400
+# Per bin: its rows and their labels, and the same two counted as often as the resample takes them.
+_KEYS, _SUMS = ["node", "feature", "bin"], ["rows", "labels", "weight", "total"]
+# How often a resample takes a row follows Poisson(1); these are the chances of at most 0, 1, ... 7.
+_POISSON_CDF = tuple(accumulate(1 / (math.e * math.factorial(times)) for times in range(8)))
+
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class Level:
+    """The splits at one depth, in the order of their nodes."""
+
+    nodes: np.ndarray
+    features: np.ndarray
+    cuts: np.ndarray
+
+
+@dataclass(frozen=True)
+class Trunks:
+    """The splits of ``count`` trunks, which travel to the tasks, and their gains by feature.
+
+    There is about one split per region. Whatever the data, a trunk has fewer than 2^depth of them,
+    so ten trunks of depth 20 never exceed 120 MB.
+    """
+
+    count: int
+    levels: list[Level]
+    gains: np.ndarray
+
+    @property
+    def n_ends(self) -> int:
+        return self.count + sum(len(level.nodes) for level in self.levels)
+
+    def place(self, rows: DataFrame, wanted: Callable | None = None) -> DataFrame:
+        """Repeat each row for each trunk, with the ``node`` at which its ``bins`` leave that trunk.
+
+        ``wanted`` may pick nodes, by mapping an array of them to a mask.
+        """
+        return rows.mapInArrow(self.placer(wanted), f"{rows.schema.toDDL()}, node long")
+
+    def placer(self, wanted: Callable | None) -> Callable[[Batches], Batches]:
+        """What :meth:`place` does within a task."""
+        roots, levels, width = range(self.count, 2 * self.count), self.levels, len(self.gains)
+
+        def place(batches: Batches) -> Batches:
+            for batch in batches:
+                block = as_block(batch["bins"], width)
+                for root in roots:
+                    node = _descend(block, root, levels)
+                    placed = batch.append_column("node", pa.array(node))
+                    yield placed.filter(wanted(node)) if wanted else placed
+
+        return place
+
+
+def grow_trunks(
+    data: TrainingSet,
+    count: int,
+    depth: int,
+    region_rows: int,
+    resample_seed: int | None,
+    random_cut_seed: int | None,
+) -> tuple[Trunks, DataFrame]:
+    """Split the roots, and then every node with more than ``region_rows`` rows.
+
+    Returns the trunks and the training rows of each of their ends. A node that cannot be split may
+    have any number of rows, as when it is a hot group of copies. It is a leaf, so one row with its
+    mean label stands in for them.
+    """
+    width, leaves = len(data.binning.features), []
+    trunks, crowded = Trunks(count, [], np.zeros(width)), np.arange(count, 2 * count)
+    while len(crowded):
+        histograms = _histograms(data.rows, trunks, crowded, resample_seed)
+        found = _best_splits(histograms, len(trunks.levels) < depth, random_cut_seed).toArrow()
+        leaves.append(found.filter(found["gain"].is_null()).select(["node", "label"]))
+        splits = found.drop_null().sort_by("node")
+        if not len(splits):
+            break
+        level = Level(*[splits[name].to_numpy() for name in ("node", "feature", "cut")])
+        gains = trunks.gains + np.bincount(level.features, splits["gain"], width)
+        trunks = Trunks(count, [*trunks.levels, level], gains)
+        children = np.array([2 * level.nodes, 2 * level.nodes + 1])
+        crowded = children[np.array([splits["left_rows"], splits["right_rows"]]) > region_rows]
+
+    leaves = pa.concat_tables(leaves)
+    is_region = partial(np.isin, test_elements=leaves["node"].to_numpy(), invert=True)
+    anywhere = {"row": F.lit(0), "bins": F.array_repeat(F.lit(0).cast("smallint"), width)}
+    stand_ins = data.rows.sparkSession.createDataFrame(leaves).withColumns(anywhere)
+    return trunks, trunks.place(data.rows, is_region).unionByName(stand_ins)
+
+
+def _histograms(rows: DataFrame, trunks: Trunks, nodes: np.ndarray, seed: int | None) -> DataFrame:
+    """The ``_SUMS`` in each bin of each feature, for the given nodes."""
+    wanted = partial(np.isin, test_elements=nodes)
+    add_up = partial(_partial_histograms, width=len(trunks.gains), seed=seed)
+    schema = ", ".join([f"{key} long" for key in _KEYS] + [f"{name} double" for name in _SUMS])
+    if len(nodes) <= _HISTOGRAMS_PER_TASK:
+        place = trunks.placer(wanted)
+        partial_sums = rows.mapInArrow(lambda batches: add_up(place(batches)), schema)
+    else:
+        # With so many nodes a task would meet each one too rarely to add anything up. Ranges bring
+        # a node's rows together, and still divide a large node among many tasks.
+        by_node = trunks.place(rows, wanted).repartitionByRange("node", "row")
+        partial_sums = by_node.sortWithinPartitions("node").mapInArrow(add_up, schema)
+    return partial_sums.groupBy(_KEYS).agg(*[F.sum(name).alias(name) for name in _SUMS])
+
+
+def _best_splits(histograms: DataFrame, may_split: bool, random_cut_seed: int | None) -> DataFrame:
+    """Per node: its mean ``label``, and its best split if any split lowers the error."""
+    bins = Window.partitionBy("node", "feature").orderBy("bin")
+    so_far = bins.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left = {name: F.sum(name).over(so_far) for name in ("rows", "weight", "total")}
+    right = {name: F.sum(name).over(whole) - running for name, running in left.items()}
+    means = [F.try_divide(side["total"], side["weight"]) for side in (left, right)]
+    balance = F.try_divide(left["weight"], left["weight"] + right["weight"]) * right["weight"]
+    next_bin = F.lead("bin").over(bins)
+    cut = F.floor((F.col("bin") + next_bin) / 2)
+    if random_cut_seed is not None:
+        low, high = F.min("bin").over(whole), F.max("bin").over(whole)
+        draw = hash_fraction(f"cut{random_cut_seed}", "node", "feature")
+        cut = low + F.floor(draw * (high - low))
+    split = F.struct(
+        ((means[0] - means[1]) ** 2 * balance).cast("float").alias("gain"),
+        F.col("feature").cast("short").alias("feature"),
+        cut.cast("short").alias("cut"),
+        left["rows"].alias("left_rows"),
+        right["rows"].alias("right_rows"),
+    )
+    cuts_here = cut.between(F.col("bin"), next_bin - 1)
+    useful = F.lit(may_split) & F.col("cuts_here") & (F.col("split.gain") > MIN_GAIN)
+    return (
+        histograms.withColumns({"split": split, "cuts_here": cuts_here})
+        .groupBy("node")
+        .agg(
+            (F.sum("labels") / F.sum("rows")).alias("label"),
+            F.max(F.when(useful, F.col("split"))).alias("best"),
+        )
+        .select("node", "label", "best.*")
+    )
+
+
+def _partial_histograms(batches: Batches, width: int, seed: int | None) -> Batches:
+    """Add up a task's placed rows by node, feature and bin. Given a seed, they are resampled."""
+    held: dict[int, np.ndarray] = {}
+
+    def hand_over(node: int) -> pa.RecordBatch:
+        sums = held.pop(node)
+        (cell,) = sums[0].nonzero()
+        keys = np.full(len(cell), node), *np.divmod(cell, MAX_BINS)
+        return pa.record_batch([*keys, *sums[:, cell]], _KEYS + _SUMS)
+
+    for batch in batches:
+        cells = to_matrix(batch["bins"], width) + np.arange(width) * MAX_BINS
+        nodes, labels, hashes = [batch[name].to_numpy() for name in ("node", "label", "row")]
+        for node in np.unique(nodes).tolist():
+            rows = np.flatnonzero(nodes == node)
+            weight = once = np.ones(len(rows))
+            if seed is not None:
+                weight = np.searchsorted(_POISSON_CDF, row_draws(hashes[rows], seed, node)) * once
+            cell, addends = cells[rows].ravel(), (once, labels[rows], weight, weight * labels[rows])
+            sums = [np.bincount(cell, values.repeat(width), width * MAX_BINS) for values in addends]
+            held[node] = held.get(node, 0) + np.array(sums)
+            if len(held) > _HISTOGRAMS_PER_TASK:
+                yield hand_over(next(iter(held)))
+    yield from map(hand_over, list(held))
+
+
+def _descend(block: np.ndarray, root: int, levels: list[Level]) -> np.ndarray:
+    node, moving = np.full(block.shape[1], root), np.arange(block.shape[1])
+    for level in levels:
+        at = np.searchsorted(level.nodes, node[moving]).clip(max=len(level.nodes) - 1)
+        is_split = level.nodes[at] == node[moving]
+        moving, at = moving[is_split], at[is_split]
+        node[moving] = 2 * node[moving] + (block[level.features[at], moving] > level.cuts[at])
+    return node

@@ -15,8 +15,6 @@ from trackcast.workspace import output_folder
 
 FIRST_WEEK = "INTERVAL 168 HOURS"
 
-# Over how many state partitions the readings of one song are spread. The checkpoint depends on it.
-_READING_SALTS = 16
 _DAILY_SUMS = "release_day date, n_songs long, n_pairs long, absolute_error double, error double"
 
 
@@ -45,9 +43,17 @@ def stream_daily_label_audit(
 
 
 def stream_forecast_error(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    salts: int = 8,
 ) -> DataFrame:
-    """Keep the ``daily_error`` of forecasting a release's first week from its artist's record."""
+    """Keep the ``daily_error`` of forecasting a release's first week from its artist's record.
+
+    A hit is read far more often than other songs, so each song's readings are spread over ``salts``
+    tasks. That number must stay the same for one ``output``.
+    """
     folder = output_folder(spark, output)
     artists = fit_once(
         spark,
@@ -77,7 +83,7 @@ def stream_forecast_error(
         sums = [F.sum(name).alias(name) for name in so_far.columns if name != "release_day"]
         daily.commit(so_far.unionByName(added.drop(ID)).groupBy("release_day").agg(*sums), version)
 
-    run_stream(_first_week_pairs(spark, source, pace), add_pairs, folder, pace)
+    run_stream(_first_week_pairs(spark, source, pace, salts), add_pairs, folder, pace)
     return daily.read().select(
         "release_day",
         "n_songs",
@@ -87,22 +93,19 @@ def stream_forecast_error(
     )
 
 
-def _first_week_pairs(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """Each release with each measured reading of its first week, once, whichever arrives first.
-
-    A hit is read far more often than other songs, so the join is salted by reading.
-    """
+def _first_week_pairs(spark: SparkSession, source: str, pace: Pace, salts: int) -> DataFrame:
+    """Each release with each measured reading of its first week, once, whichever arrives first."""
     releases = (
         drop_incomplete(read_feed(spark, source, "new_tracks", pace), NAMES)
         .select(ID, "released_at", ARTIST)
         .transform(first_arrivals, [ID])
-        .withColumn("salt", F.explode(F.lit(list(range(_READING_SALTS)))))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     readings = (
         drop_sentinel_rows(read_feed(spark, source, "popularity_readings", pace), LABEL)
         .select("reading_id", ID, "read_at", LABEL)
         .transform(first_arrivals, ["reading_id"])
-        .withColumn("salt", hash_bucket(_READING_SALTS, "reading", "reading_id"))
+        .withColumn("salt", hash_bucket(salts, "reading", "reading_id"))
     )
     released, read = F.col("released_at"), F.col("read_at")
     in_first_week = (read >= released) & (read < released + F.expr(FIRST_WEEK))

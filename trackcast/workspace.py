@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ MAX_PARALLEL_JOBS = 6
 _LEAST_TASK_BYTES = 512 * 1024
 _FULL_TASK_BYTES = 128 * 1024 * 1024
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -43,7 +46,9 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage. Partitions are kept."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _written[stored] = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return stored
 
 
 def stage(df: DataFrame, id_col: str) -> DataFrame:
@@ -64,10 +69,11 @@ def stage(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def discard(materialized: DataFrame) -> None:
-    """Remove the files that :func:`materialize` wrote for a result that is no longer needed."""
-    written = materialized._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    filesystem, path = files.locate(materialized.sparkSession, written)
-    filesystem.delete(path, True)
+    """Remove the files that :func:`materialize` wrote for a result. Other tables are left alone."""
+    written = _written.pop(materialized, None)
+    if written:
+        filesystem, path = files.locate(materialized.sparkSession, written)
+        filesystem.delete(path, True)
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
