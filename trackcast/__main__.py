@@ -1,4 +1,4 @@
-"""Entry point for ``python -m trackcast`` and for ``spark-submit``."""
+"""Entry point for ``python -m trackcast``."""
 
 from trackcast.cli import main
 
