@@ -3,8 +3,7 @@
 import pytest
 
 from tests.made_up import odd_tables, write_tables
-from tests.support import data_dir
-from trackcast.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from tests.support import data_dir, large_table_settings
 from trackcast.session import build_session
 
 
@@ -15,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
+        # On tables this small, the JVM's optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     return build_session("local[*]", settings)
 
@@ -36,15 +37,5 @@ def odd_data(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths of a large table: no broadcasts, salted hot keys, many shuffle partitions."""
-    settings = {
-        BROADCAST_BYTES_SETTING: "0",
-        HOT_KEY_ROWS_SETTING: "25",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with large_table_settings(spark):
+        yield

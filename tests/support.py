@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from trackcast.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from trackcast.plans.songs import MODEL_INPUTS, NAMES
 from trackcast.sources.schemas import SCHEMAS
 
@@ -19,6 +21,24 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def large_table_settings(spark):
+    """Take the paths of a large table: no broadcasts, salted hot keys, many shuffle partitions."""
+    settings = {
+        BROADCAST_BYTES_SETTING: "0",
+        HOT_KEY_ROWS_SETTING: "25",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def duckdb_result(sql: str, folder: str) -> pa.Table:
     """Run SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

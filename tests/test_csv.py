@@ -115,6 +115,15 @@ def test_a_new_export_supersedes_the_earlier_one(spark, tmp_path):
     assert column(read_catalogue(spark, f"{tmp_path}/without_zeros"), "row_id") == [2]
 
 
+def test_an_imputed_export_serves_as_a_catalogue(spark, tmp_path):
+    labels = [0, 10, 11, 11]
+    songs = [song(row_id, popularity=label, artists="NA") for row_id, label in enumerate(labels)]
+    exports.export_knn_imputed(spark, spark.createDataFrame(songs, TRACKS), str(tmp_path))
+    catalogue = read_catalogue(spark, f"{tmp_path}/knn_imputed")
+    assert column(catalogue, "popularity") == [11, 10, 11, 11]
+    assert column(catalogue, "artists") == ["NA"] * 4
+
+
 def test_jobs_take_a_csv_catalogue_in_any_column_order(spark, small_data, tmp_path):
     songs = songs_having(small_data).reset_index()
     songs = songs[~songs[["artists", "album_name", "track_name"]].map(len).lt(5).any(axis=1)]

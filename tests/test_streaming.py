@@ -81,6 +81,7 @@ def test_deliveries_may_arrive_in_a_folder(spark, tmp_path):
         (inbox / f"{name}.csv").write_text(f"artists,album_name,track_name\nx,y,{name}\n")
         loaded = catalogue.stream_csv_ingest(spark, str(inbox), f"{tmp_path}/out")
     assert rows_of(loaded, "file_name", "track_name") == [("a.csv", "a"), ("b.csv", "b")]
+    assert list(tmp_path.glob("out/checkpoint/state/**/*.sst")), "state belongs in RocksDB"
 
 
 def test_streamed_scores_are_those_of_the_saved_model(spark, run_with_restarts, odd_data, tmp_path):

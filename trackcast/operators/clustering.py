@@ -20,7 +20,7 @@ from trackcast.functions.hashing import hash_fraction
 from trackcast.functions.sql_text import number, quoted
 from trackcast.operators.columns import drop_incomplete
 from trackcast.operators.groups import group_means
-from trackcast.operators.joins import lookup
+from trackcast.operators.joins import Dimension
 from trackcast.operators.scaling import Scaler
 from trackcast.operators.splits import SEED
 from trackcast.workspace import materialize
@@ -95,17 +95,15 @@ def centroid_distances(
     return Clusters.fit(df, cols, k, **options).measure(df, names)
 
 
-def cluster_groups(
-    df: DataFrame, key: str, cols: Sequence[str], k: int, out: str, id_col: str = "row_id"
-) -> DataFrame:
-    """Cluster groups by their means, each counting once, and give every row its group's cluster.
+def cluster_groups(df: DataFrame, key: str, cols: Sequence[str], k: int, out: str) -> Dimension:
+    """Cluster groups by their means, each counting once. The result attaches ``out`` to any rows.
 
-    It is null for a null key, and for a group that has no mean in one of the columns.
+    A null key, and a group that has no mean in one of the columns, are in no cluster.
     """
     means = [f"{name}_mean" for name in cols]
     groups = materialize(drop_incomplete(group_means(df, key, cols), means))
-    clustered = cluster_rows(groups, means, k, id_col=key).select(key, "cluster_id")
-    return lookup(df, clustered, key, out, id_col=id_col)
+    clustered = cluster_rows(groups, means, k, id_col=key, tolerance=1e-9)
+    return Dimension.of(clustered.select(key, F.col("cluster_id").alias(out)), key)
 
 
 def fit_clusterings(
@@ -116,6 +114,7 @@ def fit_clusterings(
     seed: int = SEED,
     id_col: str = "row_id",
     seeding_rows: int = SEEDING_ROWS,
+    tolerance: float = TOLERANCE,
 ) -> list[Clusters]:
     """One clustering for each of ``ks``, all from the same scans. No value may be missing."""
     measured = df.select(id_col, *cols).persist()
@@ -133,10 +132,11 @@ def fit_clusterings(
             for i, k in enumerate(ks)
         }
         for _ in range(MAX_STEPS):
-            moving = {k: step.next_centres(k) for k, step in best.items() if not step.settled(k)}
+            moving = [k for k in ks if best[k].shift > tolerance or best[k].lacks_centres(k)]
             if not moving:
                 break
-            best.update(zip(moving, _lloyd_steps(points, list(moving.values()))))
+            moved = [best[k].next_centres(k) for k in moving]
+            best.update(zip(moving, _lloyd_steps(points, moved)))
         return [Clusters(scaler, sorted(best[k].centres.tolist())) for k in ks]
     finally:
         measured.unpersist()
@@ -155,9 +155,9 @@ class _Step:
     def lacks_centres(self, k: int) -> bool:
         return len(self.centres) < k and self.farthest_gap > 1e-12
 
-    def settled(self, k: int) -> bool:
-        shift = np.linalg.norm(self.member_means - self.centres, axis=1).max()
-        return shift <= TOLERANCE and not self.lacks_centres(k)
+    @property
+    def shift(self) -> float:
+        return np.linalg.norm(self.member_means - self.centres, axis=1).max()
 
     def next_centres(self, k: int) -> np.ndarray:
         if self.lacks_centres(k):

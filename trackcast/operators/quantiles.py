@@ -77,7 +77,7 @@ def even_quantiles(ranked: DataFrame, keys: Sequence[str], col: str, steps: Colu
 def box_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Box-plot figures per group: ``n_values``, quartiles, whisker ends and ``n_outliers``."""
     values = df.withColumn(col, F.col(col).cast("double"))
-    ranked = materialize(rank_values(values, keys, col).withColumn("_box", F.struct(*keys)))
+    ranked = rank_values(values, keys, col).withColumn("_box", F.struct(*keys))
     quartiles = (
         even_quantiles(ranked, ["_box"], col, F.lit(4))
         .groupBy("_box")

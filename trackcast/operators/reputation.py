@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from trackcast.functions.aggregates import share
 from trackcast.operators.columns import fill_missing, prefix_columns
 from trackcast.operators.groups import pooled_mean
 from trackcast.operators.joins import Dimension
+from trackcast.workspace import in_parallel
 
 # A label strictly above this is a hit.
 HIT_THRESHOLD = 70
@@ -74,8 +76,9 @@ def with_reputation(
     id_col: str = "row_id",
 ) -> DataFrame:
     """Give every row the track record that each of its ``keys`` has in ``fit_on``."""
-    for key in keys:
-        df = Reputation.fit(fit_on, key, label, threshold).transform(df, id_col)
+    fit = partial(Reputation.fit, fit_on, label=label, threshold=threshold)
+    for reputation in in_parallel(df.sparkSession, fit, keys):
+        df = reputation.transform(df, id_col)
     return df
 
 

@@ -6,8 +6,8 @@ from trackcast.operators.clustering import cluster_rows
 from trackcast.operators.components import PrincipalComponents, pca_project
 from trackcast.plans.features.audio import (
     PROFILE_DISTANCES,
+    fit_super_genres,
     with_profile_distances,
-    with_super_genre,
 )
 from trackcast.plans.features.market import SOUND_CLUSTERS
 from trackcast.plans.songs import GENRE, ID, SOUND, SOUND_AND_TEMPO, named_songs
@@ -28,7 +28,8 @@ def audio_profile_distances(spark: SparkSession, source: Source) -> DataFrame:
 
 def super_genres(spark: SparkSession, source: Source) -> DataFrame:
     """Each song's super-genre, one of twelve groups of genres that sound alike."""
-    return with_super_genre(named_songs(spark, source)).select(ID, GENRE, "super_genre")
+    songs = named_songs(spark, source)
+    return fit_super_genres(songs).attach(songs.select(ID, GENRE))
 
 
 def pca_projection(spark: SparkSession, source: Source) -> DataFrame:

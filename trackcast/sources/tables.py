@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
 from trackcast.sources import files
 from trackcast.sources.csv import MISSING_TOKENS, read_csv
 from trackcast.sources.deliveries import read_delivery_folder
-from trackcast.sources.schemas import SCHEMAS, TRACKS
+from trackcast.sources.schemas import SCHEMAS, SONG_COLUMNS, TRACKS
 from trackcast.sources.store import AppendTable, KeyedTable, VersionedFolder
-from trackcast.workspace import stage
+from trackcast.workspace import materialize, stage
 
 Source = str | DataFrame
 
@@ -55,7 +56,7 @@ def read_catalogue(spark: SparkSession, source: Source) -> DataFrame:
     path = stored.latest() if stored.versions() else source
     if _is_csv(spark, path):
         return _read_csv_catalogue(spark, path, missing=[""])
-    return spark.read.schema(TRACKS).parquet(path)
+    return _conform(spark.read.parquet(path))
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
@@ -68,14 +69,20 @@ def _read_csv_catalogue(
 ) -> DataFrame:
     """Parse the text once, because jobs scan the catalogue several times.
 
-    Storing the rows also pins the ids that are given to a file without any.
+    Tools that fill or skip values write whole numbers as decimals, so these are read and rounded.
     """
-    songs = read_csv(spark, path, TRACKS, missing)
-    if "row_id" not in songs.columns:
-        songs = songs.withColumn("row_id", F.monotonically_increasing_id())
-    return stage(_conform(songs), "row_id")
+    whole = [name for name in SONG_COLUMNS if isinstance(TRACKS[name].dataType, IntegralType)]
+    lenient = [StructField(f.name, DoubleType()) if f.name in whole else f for f in TRACKS]
+    songs = read_csv(spark, path, StructType(lenient), missing)
+    rounded = {n: F.rint(n).try_cast(TRACKS[n].dataType) for n in whole if n in songs.columns}
+    return stage(_conform(songs.withColumns(rounded)), "row_id")
 
 
 def _conform(songs: DataFrame) -> DataFrame:
-    """Exactly the catalogue's columns and types, with nulls for the columns that are absent."""
+    """Exactly the catalogue's columns and types, with nulls for the columns that are absent.
+
+    Songs without ids get some, and are stored so that every later scan sees the same ones.
+    """
+    if "row_id" not in songs.columns:
+        songs = materialize(songs.withColumn("row_id", F.monotonically_increasing_id()))
     return songs.to(TRACKS)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from trackcast.functions.aggregates import share
 from trackcast.functions.hashing import hash_bucket
 from trackcast.operators.columns import drop_incomplete, drop_sentinel_rows
+from trackcast.operators.joins import attach_by_row
 from trackcast.operators.reputation import Reputation
 from trackcast.plans.songs import ARTIST, ID, LABEL, NAMES, named_songs
 from trackcast.sources.models import fit_once
 from trackcast.sources.store import AppendTable, KeyedTable, empty_table
 from trackcast.streaming.runner import CATCH_UP, Pace, first_arrivals, read_feed, run_stream
-from trackcast.workspace import output_folder
+from trackcast.workspace import discard, materialize, output_folder
 
 FIRST_WEEK = "INTERVAL 168 HOURS"
 
@@ -77,11 +78,12 @@ def stream_forecast_error(
             )
         )
         earlier = counted.read(version - 1).withColumn("n_songs", F.lit(0))
-        added = songs.join(earlier, ID, "left").fillna(1, ["n_songs"])
+        added = materialize(attach_by_row(songs, earlier, ID).fillna(1, ["n_songs"]))
         counted.append(added.where(F.col("n_songs") == 1).select(ID), version)
         so_far = daily.read(version - 1)
         sums = [F.sum(name).alias(name) for name in so_far.columns if name != "release_day"]
         daily.commit(so_far.unionByName(added.drop(ID)).groupBy("release_day").agg(*sums), version)
+        discard(added)
 
     run_stream(_first_week_pairs(spark, source, pace, salts), add_pairs, folder, pace)
     return daily.read().select(
