@@ -21,7 +21,7 @@ from trackcast.learning.binning import MAX_PARTITIONS, Binning, TrainingSet, as_
 from trackcast.learning.interface import TreeModel
 from trackcast.learning.trees import NODE, feature_gains, grow, values_of
 from trackcast.learning.trunks import Trunks, grow_trunks
-from trackcast.operators.joins import SALT, attach_by_row, salt_hot_keys
+from trackcast.operators.joins import attach_by_row, bounded_cogroup
 from trackcast.operators.splits import SEED
 from trackcast.workspace import discard, materialize
 
@@ -50,13 +50,9 @@ class ForestModel(TreeModel):
             return totals if len(crowns) else totals.slice(0, 0)
 
         binned = materialize(df.select(id_col, self.binning.bins().alias("bins")))
-        placed = self.trunks.place(binned)
-        rows, crowns = salt_hot_keys(
-            placed, self.crowns.drop("gains"), "node", id_col, _SCORED_ROWS_PER_GROUP
-        )
+        placed, crowns = self.trunks.place(binned), self.crowns.drop("gains")
         predictions = (
-            rows.groupBy("node", SALT)
-            .cogroup(crowns.groupBy("node", SALT))
+            bounded_cogroup(placed, crowns, "node", id_col, binned.count(), _SCORED_ROWS_PER_GROUP)
             .applyInArrow(sum_crowns, f"{df.select(id_col).schema.toDDL()}, total double")
             .groupBy(id_col)
             .agg((F.sum("total") / self.trees).alias(out))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trackcast.operators.columns import drop_incomplete, sentinel_to_null
 from trackcast.operators.groups import global_mean
@@ -44,16 +45,17 @@ def knn_estimates(
     donors = measurable.where(F.col(col).isNotNull())
     if may_donate is not None:
         donors = donors.where(may_donate)
+    if donors.isEmpty():
+        nobody = F.array().cast(ArrayType(df.schema[id_col].dataType)).alias("donor_ids")
+        return gaps.select(id_col, nobody, F.lit(None).cast("double").alias("estimate"))
+
     coordinates = Scaler.fit(measurable, features).scaled()
     nearest_first = F.sort_array(F.collect_list(F.struct("neighbour_rank", "donor_id")))
-    estimates = (
+    return (
         nearest_neighbours(gaps, donors, coordinates, col, k, id_col, reach)
         .groupBy(id_col)
         .agg(nearest_first["donor_id"].alias("donor_ids"), F.avg("donor_value").alias("estimate"))
     )
-    return attach_by_row(gaps.select(id_col), estimates, id_col).withColumn(
-        "donor_ids", F.coalesce("donor_ids", F.array())
-    )
 
 
 def knn_impute(

@@ -8,7 +8,7 @@ its hot keys salted.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from trackcast.functions.hashing import hash_bucket
@@ -29,7 +29,7 @@ _ROW_OVERHEAD_BYTES = 32
 
 @dataclass(frozen=True)
 class Dimension:
-    """A stored table with one row per key, and its measured size."""
+    """A stored table with one row, or just a few, per key, and its measured size."""
 
     table: DataFrame
     key: str
@@ -82,7 +82,7 @@ def salt_hot_keys(
     hot = F.broadcast(materialize(hot))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(df: DataFrame, salt) -> DataFrame:
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
         marked = df.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
         return marked.select(*df.columns, salt.alias(SALT))
 
@@ -92,6 +92,19 @@ def salt_hot_keys(
     )
 
 
+def bounded_cogroup(
+    rows: DataFrame, side: DataFrame, key: str, id_col: str, n_ids: int, limit: int
+) -> PandasCogroupedOps:
+    """Bring ``rows`` together with ``side`` by key, in groups of about ``limit`` rows at most.
+
+    Each of the ``n_ids`` ids comes at most once under a key, so with few ids no key can be hot.
+    """
+    if n_ids <= limit:
+        return rows.groupBy(key).cogroup(side.groupBy(key))
+    rows, side = salt_hot_keys(rows, side, key, id_col, limit)
+    return rows.groupBy(key, SALT).cogroup(side.groupBy(key, SALT))
+
+
 def attach_group_stats(
     df: DataFrame, stats: DataFrame, key: str, id_col: str = "row_id"
 ) -> DataFrame:
