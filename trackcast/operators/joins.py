@@ -41,6 +41,10 @@ class Dimension:
         stored = materialize(table)
         return cls(stored, key, measure_bytes(stored))
 
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
+
     def attach(self, df: DataFrame, id_col: str = "row_id") -> DataFrame:
         """Add the table's columns to every row of ``df``; they are null for an unknown key.
 
