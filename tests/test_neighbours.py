@@ -4,7 +4,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tests.brute_force import distances
-from tests.support import frame, rows_of, songs_having, standardized
+from tests.support import frame, physical_plan, rows_of, songs_having, standardized
 from trackcast.operators import neighbours
 from trackcast.operators.imputation import knn_estimates, knn_impute
 from trackcast.plans.models.zeros import approx_knn_imputation, imputed_popularity_histogram
@@ -46,6 +46,7 @@ def test_the_search_is_exact_through_several_tiers(spark, as_if_large, monkeypat
         k=4,
         cell_rows=80,
     )
+    assert "NestedLoopJoin" not in physical_plan(found)
     found = frame(found, ["row_id", "neighbour_rank"])
     gaps = distances(queries, donors).round(12)
     assert found["donor_id"].tolist() == gaps.argsort(kind="stable")[:, :4].ravel().tolist()
