@@ -21,8 +21,8 @@ BROADCAST_BYTES_SETTING = "spark.trackcast.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.trackcast.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 1024 * 1024, HOT_KEY_ROWS_SETTING: 1_000_000}
 
-# Bounds the broadcast list of hot keys to a few megabytes. A key beyond it has at most this
-# fraction of the rows, and is joined like any other.
+# Bounds the broadcast list of hot keys to a few megabytes. A key that misses the list has less
+# than a 250,000th of the rows, and is joined like any other.
 _MAX_HOT_KEYS = 250_000
 _ROW_OVERHEAD_BYTES = 32
 

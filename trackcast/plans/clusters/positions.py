@@ -11,6 +11,7 @@ from trackcast.plans.features.audio import (
 )
 from trackcast.plans.features.market import SOUND_CLUSTERS
 from trackcast.plans.songs import GENRE, ID, SOUND, SOUND_AND_TEMPO, named_songs
+from trackcast.sources.store import small_table
 from trackcast.sources.tables import Source
 
 
@@ -48,4 +49,4 @@ def pca_loadings(spark: SparkSession, source: Source) -> DataFrame:
         for feature, loading in zip(SOUND_AND_TEMPO, axis)
     ]
     schema = "component int, feature string, loading double, variance_share double"
-    return spark.createDataFrame(rows, schema)
+    return small_table(spark, rows, schema)

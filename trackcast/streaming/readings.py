@@ -77,6 +77,8 @@ def stream_forecast_error(
                 F.sum(error).alias("error"),
             )
         )
+        # A song adds to its day's count only in the first batch that pairs it. Reading the earlier
+        # versions makes a replayed batch come out the same.
         earlier = counted.read(version - 1).withColumn("n_songs", F.lit(0))
         added = materialize(attach_by_row(songs, earlier, ID).fillna(1, ["n_songs"]))
         counted.append(added.where(F.col("n_songs") == 1).select(ID), version)
