@@ -76,6 +76,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows as a table. Sent through Arrow, they need no Python task to be read."""
     fields = StructType.fromDDL(schema)
+    if not rows:
+        return empty_table(spark, fields)
     return spark.createDataFrame(pa.table(list(zip(*rows)), fields.names), fields).coalesce(1)
 
 
