@@ -99,20 +99,26 @@ def running_total(df: DataFrame, order: Sequence[str], value: str) -> tuple[Data
 
 
 def tiles(
-    queries: DataFrame, rows: DataFrame, id_col: str, most_queries: int, most_rows: int
+    queries: DataFrame,
+    rows: DataFrame,
+    id_col: str,
+    most_queries: int,
+    most_rows: int,
+    cost: Column | int = 1,
 ) -> DataFrame:
     """Bring each query together with all rows of its ``cell``, in groups of bounded size.
 
     Both sides of a cell are hashed into blocks of about the given sizes, however large the cell
-    is. The columns in ``TILE`` name a pair of blocks, and ``is_query`` tells the sides apart.
+    is. A row counts as ``cost`` rows. The columns in ``TILE`` name a pair of blocks, and
+    ``is_query`` tells the sides apart.
     """
     both = queries.withColumn("is_query", F.lit(True)).unionByName(
         rows.withColumn("is_query", F.lit(False)), allowMissingColumns=True
     )
     is_query = F.col("is_query")
     grids = both.groupBy("cell").agg(
-        F.ceil(F.count_if(is_query) / most_queries).cast("int").alias("query_blocks"),
-        F.ceil(F.count_if(~is_query) / most_rows).cast("int").alias("row_blocks"),
+        F.ceil(F.sum(F.when(is_query, cost)) / most_queries).cast("int").alias("query_blocks"),
+        F.ceil(F.sum(F.when(~is_query, cost)) / most_rows).cast("int").alias("row_blocks"),
     )
     grids = store(grids.where("query_blocks > 0 AND row_blocks > 0"), narrow=True)
 

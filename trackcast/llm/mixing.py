@@ -85,11 +85,11 @@ def apply_mix(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """The rows of ``docs``, each as often as their :func:`plan_mix` says, numbered as ``copy``."""
-    keys = _keys(id_col, text_col, source_col)
-    taken = plan.where("copies > 0").select(*keys, F.col("copies").alias("copy")).distinct()
-    numbers = F.explode(F.sequence(F.lit(1), "copy"))
-    return attach(docs, store(taken, narrow=True), keys).withColumn("copy", numbers)
+    """The rows of ``docs`` unchanged, each as often as their :func:`plan_mix` says."""
+    keys, copies = _keys(id_col, text_col, source_col), unused_name(docs)
+    taken = plan.where("copies > 0").select(*keys, F.col("copies").alias(copies)).distinct()
+    counted = attach(docs, store(taken, narrow=True), keys)
+    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
 def share_budget(

@@ -6,15 +6,26 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackcast.llm.frames import text_of
+from trackcast.llm.licenses import scan_licenses
+from trackcast.llm.maxscore import quantize, top_k_by_maxscore
 from trackcast.llm.mixing import plan_mix
+from trackcast.llm.near_duplicates import near_duplicate_classes
+from trackcast.llm.nearest import build_index
 from trackcast.llm.packing import pack_along_curve
 from trackcast.llm.quality import QualityModel, fit_quality_model
+from trackcast.llm.repeats import bytes_outside, find_repeats
 from trackcast.llm.sharding import assign_shards
+from trackcast.llm.toxicity import fit_toxicity_model
 from trackcast.sources.tables import input_path
 
 # A classifier predicts label 1 from this score on.
 DECISION_SCORE = 0.3
 
+# Both searches ask for the neighbours of every twentieth vector.
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
 SHARDS = 256
 
 # Sources take these weights in turn, by the order of their names.
@@ -28,6 +39,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(input_path(data_dir, table))
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others found with the largest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(_search_queries(vectors), NEIGHBOURS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -48,6 +65,46 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(scored, _held_out_from_quality())
 
 
+def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty highest inner products in whole 64ths, exactly."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", quantize(F.col("embedding"), 64).alias("entries"))
+    return top_k_by_maxscore(vectors, _search_queries(vectors), NEIGHBOURS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic and the evidence, with a quarter of labels held out."""
+    docs, held_out = read_corpus_table(spark, data_dir), _fold(4) == 2
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return _decisions(fit_toxicity_model(docs, labels).score(docs), held_out, "evidence")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the least id and the number of its exact and near copies."""
+    classes = near_duplicate_classes(read_corpus_table(spark, data_dir))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur twice in the corpus."""
+    found = find_repeats(read_corpus_table(spark, data_dir), min_bytes=400)
+    text, spans = text_of("text"), F.col("repeats")
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return found.select(
+        "doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(bytes_outside(text, spans), 256).alias("kept_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, and the sentences that say so."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir))
+    return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens, with a checksum of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -73,6 +130,10 @@ def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return pack_along_curve(docs, tokenizer_file, END_ID, sequence_length=2048)
 
 
+def _search_queries(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
