@@ -7,5 +7,5 @@ from pathlib import Path
 
 def equivalent_sql(job: Callable) -> str | None:
     """A DuckDB query over the input tables that returns what ``job`` does, if there is one."""
-    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    statement = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.exists() else None

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackcast.sources import files
 
-MAX_PARALLEL_JOBS = 6
+MAX_PARALLEL_JOBS = 12
 
 # How much of a Parquet table is worth a task of its own, and how much Spark gives one by default.
 _LEAST_TASK_BYTES = 512 * 1024
 _FULL_TASK_BYTES = 128 * 1024 * 1024
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,42 +49,81 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage. Partitions are kept."""
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
-    _written[stored] = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    return stored
+    return _noted(stored, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
 
 
 def stage(df: DataFrame, id_col: str) -> DataFrame:
     """Store ``df`` in the shared folder as Parquet, for several scans that each need a few columns.
 
-    A table that would leave cores idle is first spread over all of them by ``id_col``. The files
-    are removed when the application ends.
+    A table that would leave cores idle is first spread over all of them by ``id_col``.
     """
-    spark, path = df.sparkSession, output_folder(df.sparkSession, None)
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if 2 * _LEAST_TASK_BYTES <= size < cores * _FULL_TASK_BYTES:
         df = df.repartition(min(cores, size // _LEAST_TASK_BYTES), id_col)
-    df.write.parquet(path)
+    return write_scratch(df)
+
+
+def write_scratch(df: DataFrame, **options) -> DataFrame:
+    """Write ``df`` to a new Parquet folder, which goes with the application at the latest."""
+    spark, path = df.sparkSession, output_folder(df.sparkSession, None)
+    df.write.options(**options).parquet(path)
     filesystem, location = files.locate(spark, path)
     filesystem.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(path)
+    return _noted(spark.read.schema(df.schema).parquet(path), path)
+
+
+def discard(*intermediates: DataFrame) -> None:
+    """Remove the files that this module wrote for these results. Other tables are left alone."""
+    for table in intermediates:
+        if written := _written.pop(table, None):
+            _remove(table.sparkSession, written)
+
 
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job remove the intermediate results that it wrote, all but the one that it returns.
 
-def discard(materialized: DataFrame) -> None:
-    """Remove the files that :func:`materialize` wrote for a result. Other tables are left alone."""
-    written = _written.pop(materialized, None)
-    if written:
-        filesystem, path = files.locate(materialized.sparkSession, written)
-        filesystem.delete(path, True)
+    The job must return a stored table, or something else that does not read them any more.
+    """
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        folders = []
+        outer = _scratch.set(folders)
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _scratch.reset(outer)
+        for folder in folders:
+            if folder == _written.get(result):
+                _noted(result, folder)
+            else:
+                _remove(result.sparkSession, folder)
+        return result
+
+    return run
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """The results of independent jobs, submitted at once so that they share the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
         return [future.result() for future in running]
 
 
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """``[job(item) for item in items]``, run :func:`together`."""
     return together(spark, *[partial(job, item) for item in items])
+
+
+def _noted(table: DataFrame, folder: str) -> DataFrame:
+    _written[table] = folder
+    if (folders := _scratch.get()) is not None:
+        folders.append(folder)
+    return table
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    filesystem, location = files.locate(spark, folder)
+    filesystem.delete(location, True)
