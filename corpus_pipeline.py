@@ -7,7 +7,7 @@ All but the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackcast.llm.frames import release, store, unused_name
+from trackcast.llm.frames import store, unused_name
 from trackcast.llm.mixing import apply_mix
 from trackcast.llm.near_duplicates import drop_near_duplicates
 from trackcast.llm.queries import (
@@ -18,6 +18,7 @@ from trackcast.llm.queries import (
     read_corpus_table,
 )
 from trackcast.llm.repeats import remove_repeats
+from trackcast.workspace import discard, tidy
 
 # Fifty words of prose are longer than this, and a stock line or two is shorter.
 REPEAT_BYTES = 200
@@ -59,11 +60,12 @@ STAGES = [
 ]
 
 
+@tidy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next."""
-    docs, spent = read_corpus_table(spark, sf_dir), []
+    docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-        release(*spent)
-        spent = [docs]
+        kept = store(stage(spark, docs, sf_dir))
+        discard(docs)
+        docs = kept
     return docs

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackcast.llm.frames import release, store
+from trackcast.llm.frames import store
+from trackcast.workspace import discard
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lower = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         moved = ~to_parent | F.col("above").isNotNull()
         following = store(_as_edges(ends, lower, F.coalesce("above", "root"), moved), narrow=True)
-        release(links, parents)
+        discard(links, parents)
         links = following
     return links.drop("moved")
 

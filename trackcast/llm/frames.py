@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -11,42 +10,25 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.hashing import hash_bucket
 from trackcast.functions.sql_text import quoted
-from trackcast.sources import files
 from trackcast.sources.store import small_table
-from trackcast.workspace import output_folder
+from trackcast.workspace import write_scratch
 
 TILE = ["cell", "query_block", "row_block"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 16 * 1024 * 1024
 
-_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
 
 def store(df: DataFrame, narrow: bool = False) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, which outlives any executor.
 
     A ``narrow`` table, one of ids and counts, is written as a file per core. The shuffle files
-    behind the table are freed at once, and the table by :func:`release` or with the application.
+    behind the table are freed at once.
     """
     spark = df.sparkSession
-    folder = output_folder(spark, None)
     rows = df.coalesce(spark.sparkContext.defaultParallelism) if narrow else df
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
-        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(folder, compression="zstd")
-    filesystem, location = files.locate(spark, folder)
-    filesystem.deleteOnExit(location)
-    stored = spark.read.schema(df.schema).parquet(folder)
-    _folders[stored] = folder
-    return stored
-
-
-def release(*tables: DataFrame) -> None:
-    """Remove the files that :func:`store` wrote for these tables."""
-    for table in tables:
-        filesystem, location = files.locate(table.sparkSession, _folders.pop(table))
-        filesystem.delete(location, True)
+        return write_scratch(rows, compression="zstd", **{"parquet.block.size": _ROW_GROUP_BYTES})
 
 
 def text_of(text_col: str) -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackcast.functions.hashing import hash_fraction
-from trackcast.llm.frames import attach, release, running_total, store, text_of
+from trackcast.llm.frames import attach, running_total, store, text_of, unused_name
 from trackcast.sources.store import small_table
+from trackcast.workspace import discard
 
 # Each source has a row in memory and in a broadcast table. With more, mixing is refused.
 MAX_SOURCES = 200_000
@@ -72,7 +73,7 @@ def plan_mix(
     for source, target in share_budget(source_sizes, weights, total, max_copies).items():
         balances[source].aim_at(target, max_copies)
     _solve(histogram, balances, max_copies)
-    release(histogram)
+    discard(histogram)
     return _round_to_copies(sizes, balances, max_copies).select(
         "doc_id", "source", "size", "source_size", "target", "rate", "copies", *keys
     )

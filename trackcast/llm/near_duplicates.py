@@ -26,7 +26,6 @@ from trackcast.llm.frames import (
     TILE,
     attach,
     map_groups,
-    release,
     store,
     text_of,
     tiles,
@@ -34,6 +33,7 @@ from trackcast.llm.frames import (
 )
 from trackcast.llm.shingle_sketches import Sketching, sketch_texts
 from trackcast.llm.weighted_minhash import Shingler, weighted_jaccard
+from trackcast.workspace import tidy
 
 # In a tile, a long text counts as one more row for so many words.
 _WORDS_PER_ROW = 4_000
@@ -86,6 +86,7 @@ def _digest(text_col: str) -> Column:
     return F.unhex(F.md5(text_of(text_col)))
 
 
+@tidy
 def _classes_of_texts(
     docs: DataFrame,
     threshold: float,
@@ -112,9 +113,7 @@ def _classes_of_texts(
         "class_size",
         (F.col("first.digest") == F.col("digest")).alias("is_keeper"),
     )
-    classes = store(classes, narrow=True)
-    release(sketches, heads)
-    return classes
+    return store(classes, narrow=True)
 
 
 def _roots(
@@ -158,9 +157,7 @@ def _roots(
         judge.screen,
         unscreened.schema.toDDL(),
     )
-    roots = connected_components(roots.union(verified(screened)))
-    release(leaders, members, suspects, rest)
-    return roots
+    return connected_components(roots.union(verified(screened)))
 
 
 def _with_root(df: DataFrame, roots: DataFrame, node_col: str, out: str) -> DataFrame:

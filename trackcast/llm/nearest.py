@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trackcast.functions.hashing import hash_fraction
 from trackcast.llm import ragged
 from trackcast.llm.dimension_scan import DimensionScan
-from trackcast.llm.frames import TILE, map_groups, release, store, tiles
+from trackcast.llm.frames import TILE, map_groups, store, tiles
 from trackcast.llm.vector_search import (
     HITS,
     best_per_query,
@@ -27,6 +27,7 @@ from trackcast.llm.vector_search import (
     split_tile,
     squared_length,
 )
+from trackcast.workspace import discard
 
 _PAIR = ["query_id", "vec_id"]
 _LLOYD_STEPS = 10
@@ -100,7 +101,7 @@ class VectorIndex:
             .withColumn("bar", F.coalesce("bar", no_bar))
             .withColumn("cell", F.explode(F.slice("cells", 2, len(means))))
         )
-        release(asked)
+        discard(asked)
         return best_per_query(first.drop("rank").union(hits(other_lists)), k)
 
     def recall_of(
@@ -173,7 +174,7 @@ def build_index(
         return pa.array(_closest(_matrix(batch, width), centres))
 
     rows = store(usable.withColumn("cell", list_of("vector")))
-    release(usable)
+    discard(usable)
     sizes = np.zeros(len(centres), np.int64)
     for cell, size in rows.groupBy("cell").count().collect():
         sizes[cell] = size

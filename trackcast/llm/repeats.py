@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from trackcast.functions.hashing import hash_bucket
 from trackcast.llm import ragged
 from trackcast.llm.anchors import AnchorFinder
-from trackcast.llm.frames import attach, map_groups, release, store, text_of, unused_name
+from trackcast.llm.frames import attach, map_groups, store, text_of, unused_name
 from trackcast.llm.suffix_sort import repeats_around
 from trackcast.llm.words import chunks
 from trackcast.operators.columns import union_all
+from trackcast.workspace import discard
 
 _DOCUMENT = ["id_key", "text_key"]
 _PIECE = [*_DOCUMENT, "offset"]
@@ -57,14 +58,14 @@ def find_repeats(
     for level, (reach, most_rows) in enumerate(_levels(min_bytes, bucket_rows)):
         anchors = store(_anchors(pieces, min_bytes, reach, level))
         levels.append(store(_matches(pieces, anchors, min_bytes, most_rows)))
-        release(anchors)
+        discard(anchors)
         pieces = levels[-1].where("bytes IS NOT NULL").withColumnRenamed("start", "offset")
         pieces = pieces.select(*_PIECE, "bytes")
         if not pieces.count():
             break
 
     spans = store(_merge_spans(union_all(levels).where("end > start")), narrow=True)
-    release(*levels)
+    discard(*levels)
     found = attach(docs, spans.withColumnRenamed("spans", out), keys)
     return found.withColumn(out, F.coalesce(out, F.array().cast(_SPANS)))
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.arrays import from_matrix
 from trackcast.llm import ragged
-from trackcast.llm.frames import map_groups, release, store
+from trackcast.llm.frames import map_groups, store
 from trackcast.llm.weighted_minhash import Shingler, WeightedSampler
 from trackcast.llm.words import LETTER, Tokens, byte_kinds, chunks, scramble
+from trackcast.workspace import discard
 
 _BLOCK_BYTES = 4 * 1024 * 1024
 _BUCKET_SHINGLES = 500_000
@@ -76,7 +77,7 @@ def sketch_texts(texts: DataFrame, sketching: Sketching) -> DataFrame:
             "weights binary, rarity double, bands array<long>, signature binary",
         )
     )
-    release(blocks, frequencies)
+    discard(blocks, frequencies)
     return sketches
 
 

@@ -3,7 +3,8 @@
 A toxic text differs from a clean one in a few words in a hundred, so over all words its neighbours
 would share its topic rather than its tone. As usual for nearest-neighbour text classification (Yang
 and Pedersen, 1997), the vectors are therefore made of the terms that go with the label. Terms are
-words in lower case and their beginnings, which stand in for stems in any language.
+words in lower case and their beginnings, which stand in for stems in any language. One further
+term stands for the text's words at large, so that a stray insult points another way than a tirade.
 """
 
 from collections.abc import Iterator
@@ -19,12 +20,16 @@ from trackcast.functions.arrays import from_matrix, to_matrix
 from trackcast.functions.hashing import hash_bucket
 from trackcast.llm import ragged
 from trackcast.llm.block_max import BlockMaxIndex
-from trackcast.llm.frames import release, store, text_of, with_fields
+from trackcast.llm.frames import store, text_of, with_fields
 from trackcast.llm.labelled import fit_calibration, labelled_sample, sigmoid
 from trackcast.llm.words import GAP, Tokens, byte_kinds, chunks
+from trackcast.workspace import discard
 
 _STEM_BYTES = (4, 6)
 
+# What the term for all words has in place of an inverse document frequency.
+_BACKGROUND_WEIGHT = 2.0
+
 # A neighbour at cosine distance d weighs 1 / (d + this), less the weight at distance 1.
 _DISTANCE_OFFSET = 0.1
 
@@ -48,8 +53,7 @@ class Examples:
 
     def poll(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Per text: the log weight of votes for and against, then 1; and the voters."""
-        vectors = _tf_idf(*_count_terms(texts, self.terms), self.idf)
-        rows, cosines = self.index.nearest(*vectors, self.neighbours)
+        rows, cosines = self.index.nearest(*_vectors(texts, self.terms, self.idf), self.neighbours)
         found = cosines > 0
         rows, cosines, bounds = rows[found], cosines[found], ragged.bounds_of(found.sum(axis=1))
         weights = 1 / (1 - cosines + _DISTANCE_OFFSET) - 1 / (1 + _DISTANCE_OFFSET)
@@ -92,17 +96,18 @@ def fit_toxicity_model(
     label_col: str = "toxic",
     max_labelled_rows: int = 20_000,
     max_terms: int = 2_000,
-    min_association: float = 10.83,
-    neighbours: int = 10,
+    min_lift: float = 8.0,
+    min_association: float = 15.14,
+    neighbours: int = 15,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Index up to ``max_labelled_rows`` labelled texts; document frequencies are of all ``docs``.
 
-    The vocabulary has up to ``max_terms`` terms that are more common under label 1 with a
-    G-statistic of ``min_association``, by default significance at 0.1%. The two bounds also bound
-    the model. Null labels are ignored and equal texts count once. Without telling terms, every
-    score is the smoothed share of label 1, and without labels it is 0.5.
+    The vocabulary has up to ``max_terms`` terms that are ``min_lift`` times as common under label
+    1, with a G-statistic of ``min_association``: by default, significance at 0.01%. The two bounds
+    also bound the model. Null labels are ignored and equal texts count once. Without telling terms,
+    every score is the smoothed share of label 1, and without labels it is 0.5.
     """
     sample = store(
         labelled_sample(docs, labels, label_col, max_labelled_rows, id_col, text_col)
@@ -110,9 +115,9 @@ def fit_toxicity_model(
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("aside", hash_bucket(_CALIBRATION_EVERY, "calibration", "text") == 0)
     )
-    presence = store(_term_presence(sample), narrow=True)
+    uses = store(_term_uses(sample), narrow=True)
     trial_terms, terms = (
-        _telling_terms(presence.where(rows), sample.where(rows), max_terms, min_association)
+        _telling_terms(uses.where(rows), max_terms, min_lift, min_association)
         for rows in ("NOT aside", "true")
     )
     both = np.union1d(trial_terms, terms)
@@ -121,80 +126,91 @@ def fit_toxicity_model(
     def examples(rows: DataFrame, vocabulary: np.ndarray) -> Examples:
         return _index_examples(rows, vocabulary, idf[both.searchsorted(vocabulary)], neighbours)
 
-    calibration = _calibrate(examples(sample.where("NOT aside"), trial_terms), sample.where("aside"))
-    model = ToxicityModel(examples(sample, terms), calibration)
-    release(sample, presence)
+    trial = examples(sample.where("NOT aside"), trial_terms)
+    model = ToxicityModel(examples(sample, terms), _calibrate(trial, sample.where("aside")))
+    discard(sample, uses)
     return model
 
 
-def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every occurrence of a term, and the number of its text."""
-    tokens = Tokens(pc.utf8_lower(texts), byte_kinds(GAP))
-    owners = ragged.owners(tokens.bounds)
-    stems = [(tokens.hashes(size), tokens.lengths > size) for size in _STEM_BYTES]
-    hashes = np.concatenate([tokens.hashes(), *[stem[longer] for stem, longer in stems]])
-    return hashes.view(np.int64), np.concatenate([owners, *[owners[longer] for _, longer in stems]])
+def _words(texts: pa.Array) -> Tokens:
+    return Tokens(pc.utf8_lower(texts), byte_kinds(GAP))
+
+
+def _terms_of(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every occurrence of a term, and the number of its word. Whole words come first."""
+    longer = [np.flatnonzero(words.lengths > size) for size in _STEM_BYTES]
+    stems = [words.hashes(size)[own] for size, own in zip(_STEM_BYTES, longer)]
+    hashes = np.concatenate([words.hashes(), *stems]).view(np.int64)
+    return hashes, np.concatenate([np.arange(len(words.lengths)), *longer])
 
 
-def _count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+def _count_terms(words: Tokens, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each text's terms by their number in the ordered ``vocabulary``, their counts and bounds."""
-    hashes, owners = _terms_of(texts)
+    hashes, places = _terms_of(words)
     mask = (1 << _FILTER_BITS) - 1
     maybe_known = np.zeros(mask + 1, bool)
     maybe_known[vocabulary & mask] = True
     known = np.flatnonzero(maybe_known[hashes & mask])
     known = known[np.isin(hashes[known], vocabulary)]
-    known = known[np.argsort(owners[known], kind="stable")]
-    bounds = ragged.bounds_of(np.bincount(owners[known], minlength=len(texts)))
+    known = known[np.argsort(places[known], kind="stable")]
+    bounds = places[known].searchsorted(words.bounds)
     return ragged.tally(vocabulary.searchsorted(hashes[known]), bounds)
 
 
-def _tf_idf(
-    terms: np.ndarray, counts: np.ndarray, bounds: np.ndarray, idf: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    weights = (1 + np.log(counts)) * idf[terms]
+def _vectors(texts: pa.Array, vocabulary: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The terms, weights and bounds of unit vectors. A text without a telling term has none."""
+    words = _words(texts)
+    terms, counts, bounds = _count_terms(words, vocabulary)
+    telling = np.diff(bounds) > 0
+    terms = np.insert(terms, bounds[1:][telling], len(vocabulary))
+    counts = np.insert(counts, bounds[1:][telling], np.diff(words.bounds)[telling])
+    bounds = bounds + ragged.bounds_of(telling)
+    weights = (1 + np.log(counts)) * np.r_[idf, _BACKGROUND_WEIGHT][terms]
     lengths = np.sqrt(ragged.sums(weights**2, bounds))
     return terms, weights / np.repeat(lengths, np.diff(bounds)), bounds
 
 
-def _term_presence(sample: DataFrame) -> DataFrame:
-    """In how many ``texts`` of each ``label`` and side each ``term`` is."""
+def _term_uses(sample: DataFrame) -> DataFrame:
+    """The ``uses`` of each ``term`` by ``label`` and side. A text uses each of its words once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                hashes, owners = _terms_of(batch["text"][rows])
-                found = pa.table({"term": hashes, "row": owners})
-                found = found.group_by(["term", "row"], use_threads=False).aggregate([])
+                words = _words(batch["text"][rows])
+                hashes, places = _terms_of(words)
+                owners = ragged.owners(words.bounds)[places]
+                found = pa.table({"term": hashes, "word": hashes[places], "row": owners})
+                found = found.group_by(found.column_names, use_threads=False).aggregate([])
                 for name in ("label", "aside"):
                     found = found.append_column(name, batch[name][rows].take(found["row"]))
                 groups = found.group_by(["term", "label", "aside"], use_threads=False)
                 counted = groups.aggregate([([], "count_all")])
-                yield from counted.rename_columns({"count_all": "texts"}).to_batches()
+                yield from counted.rename_columns({"count_all": "uses"}).to_batches()
 
-    counts = sample.mapInArrow(count, "term long, label int, aside boolean, texts long")
-    return counts.groupBy("term", "label", "aside").agg(F.sum("texts").alias("texts"))
+    counts = sample.mapInArrow(count, "term long, label int, aside boolean, uses long")
+    return counts.groupBy("term", "label", "aside").agg(F.sum("uses").alias("uses"))
 
 
 def _telling_terms(
-    presence: DataFrame, sample: DataFrame, most: int, min_association: float
+    term_uses: DataFrame, most: int, min_lift: float, min_association: float
 ) -> np.ndarray:
     """The ordered hashes of the terms that go most with label 1."""
-    n_texts, n_ones = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    texts, ones = F.col("texts"), F.col("ones")
+    uses, ones = F.col("uses"), F.col("ones")
+    sums = F.sum(uses).alias("uses"), F.sum(uses * F.col("label")).alias("ones")
+    all_uses, all_ones = (F.lit(float(total or 0)) for total in term_uses.agg(*sums).first())
+    zeros, all_zeros = uses - ones, all_uses - all_ones
 
     def information(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
 
     association = 2 * (
-        information(ones, texts - ones, n_ones - ones, n_texts - n_ones - texts + ones)
-        - information(texts, n_texts - texts, F.lit(n_ones), F.lit(n_texts - n_ones))
-        + information(F.lit(n_texts))
+        information(ones, zeros, all_ones - ones, all_zeros - zeros, all_uses)
+        - information(uses, all_uses - uses, all_ones, all_zeros)
     )
     chosen = (
-        presence.groupBy("term")
-        .agg(F.sum(texts).alias("texts"), F.sum(texts * F.col("label")).alias("ones"))
-        .where((ones * n_texts > texts * n_ones) & (association >= min_association))
+        term_uses.groupBy("term")
+        .agg(*sums)
+        .where((ones * all_zeros > min_lift * zeros * all_ones) & (association >= min_association))
         .orderBy(association.desc(), "term")
         .limit(most)
     )
@@ -209,7 +225,7 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray
         for batch in batches:
             totals[-1] += len(batch)
             for rows in chunks(batch["text"]):
-                np.add.at(totals, _count_terms(batch["text"][rows], vocabulary)[0], 1)
+                np.add.at(totals, _count_terms(_words(batch["text"][rows]), vocabulary)[0], 1)
         yield pa.record_batch({"term": np.arange(len(totals)), "texts": totals})
 
     totals = np.ones(len(vocabulary) + 1)
@@ -227,17 +243,18 @@ def _index_examples(
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                terms, weights, bounds = _tf_idf(*_count_terms(batch["text"][rows], vocabulary), idf)
+                terms, weights, bounds = _vectors(batch["text"][rows], vocabulary, idf)
                 entries = batch[rows].select(["doc_id", "label"]).take(ragged.owners(bounds))
                 yield entries.append_column("term", terms).append_column("weight", weights)
 
     entries = sample.mapInArrow(vectorize, "doc_id long, label int, term long, weight double")
     entries = entries.toArrow().to_pandas().sort_values(["weight", "term"])
-    entries["heaviest"] = entries.groupby("doc_id").term.transform("last")
+    telling = entries.term.where(entries.term < len(vocabulary))
+    entries["heaviest"] = telling.groupby(entries.doc_id).transform("last")
     entries = entries.sort_values(["label", "heaviest", "doc_id", "term"])
     ids, labels, terms, weights, _ = (values.to_numpy() for _, values in entries.items())
     firsts = np.flatnonzero(~entries.doc_id.duplicated())
-    index = BlockMaxIndex.of(terms, weights, np.r_[firsts, len(ids)], len(vocabulary))
+    index = BlockMaxIndex.of(terms, weights, np.r_[firsts, len(ids)], len(vocabulary) + 1)
     return Examples(vocabulary, idf, index, ids[firsts], labels[firsts], neighbours)
 
 
