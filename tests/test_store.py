@@ -1,16 +1,20 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.made_up import START, song, write_tables
 from tests.support import assert_same_rows, duckdb_result, rows_of
 from trackcast import workspace
 from trackcast.plans.statements import equivalent_sql
 from trackcast.plans.upkeep import changes
+from trackcast.plans.upkeep.current import current_catalogue
+from trackcast.sources.keyed import DELETED, KeyedTable
 from trackcast.sources.schemas import TRACKS
-from trackcast.sources.store import DELETED, AppendTable, KeyedTable, read_table, write_table
+from trackcast.sources.store import AppendTable, read_table, write_table
 from trackcast.sources.tables import read_catalogue, read_input
 
 
@@ -36,11 +40,10 @@ def test_a_part_is_appended_once(spark, tmp_path):
     for version in (1, 2, 2):
         table.append(spark.range(version), version)
     assert rows_of(table.read()) == [(0,), (0,), (1,)]
-    assert rows_of(table.read(1)) == [(0,)]
 
 
 def test_a_keyed_table_keeps_its_history_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], part_rows=1)
     table.create(spark.createDataFrame([("a", 0), ("b", 0)], "key string, value int"))
     schema = f"key string, value int, {DELETED} boolean"
     commits = [
@@ -56,7 +59,28 @@ def test_a_keyed_table_keeps_its_history_across_snapshots(spark, tmp_path):
         {"a": 1, "c": 1},
         {"b": 3, "c": 1},
     ]
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    assert dict(table.changed(3).collect()) == {"b": 3}
+
+
+def test_a_small_commit_reads_and_rewrites_little_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], part_rows=1_000)
+    table.create(spark.range(10_000).withColumn("value", F.lit(0)))
+
+    def rows_written(version):
+        written = tmp_path.glob(f"commits/v{version:09d}-*/*/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in written)
+
+    for version in range(1, 9):
+        table.commit(spark.sql(f"SELECT id, {version} AS value FROM range({version})"), version)
+        assert rows_written(version) == version
+    found = table.lookup(spark.range(3, 4))
+    assert rows_of(found) == [(3, 8)]
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert len(found.inputFiles()) <= 4
+
+    table.commit(spark.range(2_000, 10_000).withColumn("value", F.lit(9)), 9)
+    assert rows_written(9) == 10_000
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 1_992), (8, 8), (9, 8_000)]
 
 
 @pytest.mark.parametrize("job", [changes.catalogue_upsert, changes.artist_reputation_update])
@@ -92,6 +116,39 @@ def test_refreshed_labels_are_stored_as_a_catalogue(spark, odd_data, tmp_path):
     assert rows_of(stored, *names) == rows_of(read_catalogue(spark, odd_data), *names)
 
 
+def test_the_current_catalogue_takes_deliveries_then_changes_then_readings(spark, tmp_path):
+    records = ["1,a,b,known", "3,a,b,twice", "3,a,b,twice", "4,a,b,this", "4,a,b,that"]
+    text = "\n".join(["row_id,artists,album_name,track_name", *records, ",a,b,no id", "5"])
+    data = write_tables(
+        tmp_path,
+        tracks=[song(row_id, track_name="old", popularity=10) for row_id in (1, 2)],
+        track_files=[{"file_id": 1, "file_name": "a.csv", "csv_text": text}],
+        track_changes=[
+            song(1, change_id=1, changed_at=START, album_name=None),
+            song(2, change_id=2, changed_at=START, track_name="changed", popularity=20),
+            song(6, change_id=3, changed_at=START, track_name="added", popularity=0),
+        ],
+        popularity_readings=[
+            {"reading_id": row_id, "row_id": row_id, "read_at": START, "popularity": value}
+            for row_id, value in [(2, 0), (3, 30), (4, 40), (6, 60)]
+        ],
+    )
+    songs = current_catalogue(spark, data, f"{tmp_path}/out")
+    assert rows_of(songs, "row_id", "track_name", "popularity") == [
+        (1, "old", 10),
+        (2, "changed", 20),
+        (3, "twice", 30),
+        (6, "added", 60),
+    ]
+    set_aside = ["deliveries/quarantine", "unusable_records", "incomplete_changes"]
+    tables = [read_table(spark, f"{tmp_path}/out/{name}") for name in set_aside]
+    assert [rows_of(table, "reason") for table in tables] == [
+        [("wrong_width",)],
+        [("conflicting_records",), ("conflicting_records",), ("no_id",)],
+        [("no album_name",)],
+    ]
+
+
 def test_intermediate_results_go_to_the_shared_folder_until_discarded(spark):
     shared = Path(workspace.shared_folder(spark))
     before = set(shared.glob("*/rdd-*"))
@@ -101,6 +158,20 @@ def test_intermediate_results_go_to_the_shared_folder_until_discarded(spark):
     assert not written.exists()
 
 
+def test_a_tidy_job_leaves_only_its_result(spark):
+    shared = Path(workspace.shared_folder(spark))
+
+    @workspace.tidy
+    def job():
+        steps = [workspace.materialize, workspace.write_scratch]
+        first, second = workspace.in_parallel(spark, lambda step: step(spark.range(2)), steps)
+        return workspace.write_scratch(first.union(second))
+
+    before = {*shared.glob("*/rdd-*"), *shared.glob("*")}
+    assert job().count() == 4
+    assert len({*shared.glob("*/rdd-*"), *shared.glob("*")} - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

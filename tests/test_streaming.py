@@ -1,16 +1,18 @@
 """Streams give the batch answer whatever the order, the batch sizes and the restarts."""
 
+from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.made_up import odd_tables, write_part
+from tests.made_up import START, odd_tables, song, write_part
 from tests.support import assert_same_rows, duckdb_result, rows_of
 from trackcast.learning.boosting import BoostedTrees
 from trackcast.plans.models.releases import score_releases
 from trackcast.plans.statements import equivalent_sql
 from trackcast.plans.upkeep.loading import accepted, rejected, song_records
+from trackcast.sources.keyed import KeyedTable
 from trackcast.sources.store import AppendTable
 from trackcast.sources.tables import read_input
 from trackcast.streaming import catalogue, readings, releases, runner
@@ -64,6 +66,20 @@ def test_streams_with_an_equivalent_in_sql(run_with_restarts, odd_data, job, fee
     assert_same_rows(run_with_restarts(job, *feeds), duckdb_result(equivalent_sql(job), odd_data))
 
 
+def test_a_forecast_batch_writes_only_the_days_that_it_touches(spark, tmp_path):
+    days = [START + timedelta(days=day) for day in range(3)]
+    write_part(tmp_path, "tracks", [song(99, popularity=40)])
+    write_part(tmp_path, "new_tracks", [song(n, released_at=day) for n, day in enumerate(days)])
+    for part, ids in enumerate([(0, 1, 2), (1,)]):
+        alike = {"read_at": days[2], "popularity": 50}
+        seen = [{"reading_id": 9 * part + row_id, "row_id": row_id, **alike} for row_id in ids]
+        write_part(tmp_path, "popularity_readings", seen, part)
+        errors = readings.stream_forecast_error(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [row[1:] for row in rows_of(errors)] == [(1, n, 10, -10) for n in (1, 2, 1)]
+    daily = KeyedTable(spark, f"{tmp_path}/out/daily_error", ["release_day"])
+    assert rows_of(daily.changed(2), "release_day") == [(days[1].date(),)]
+
+
 def test_each_delivery_is_loaded_once(spark, run_with_restarts, odd_data, tmp_path):
     deliveries = read_input(spark, odd_data, "track_files")
     records = song_records(deliveries.dropDuplicates(["file_name", "csv_text"])).checkpoint()
@@ -85,7 +101,7 @@ def test_deliveries_may_arrive_in_a_folder(spark, tmp_path):
 
 
 def test_streamed_scores_are_those_of_the_saved_model(spark, run_with_restarts, odd_data, tmp_path):
-    job = partial(releases.stream_score_new_tracks, learner=BoostedTrees(20, 4, 0.2))
+    job = partial(releases.stream_score_new_tracks, learner=BoostedTrees(3, 4, 0.2))
     streamed = run_with_restarts(job, "new_tracks")
     assert_same_rows(streamed, score_releases(spark, odd_data, f"{tmp_path}/out/model"))
     assert len(list((tmp_path / "out" / "model").iterdir())) == 1

@@ -1,16 +1,19 @@
 """Cleaned copies of the catalogue as CSV, for research with other tools."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackcast.operators.columns import drop_sentinel_rows
 from trackcast.operators.imputation import knn_impute
 from trackcast.plans.songs import ID, LABEL, NEIGHBOURS, SOUND_AND_TEMPO, named_songs
+from trackcast.sources import files
 from trackcast.sources.csv import read_written_csv, write_csv
-from trackcast.sources.store import VersionedFolder
 from trackcast.sources.tables import Source
-from trackcast.workspace import output_folder
+from trackcast.workspace import output_folder, tidy
 
 
+@tidy
 def export_without_zeros(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -18,6 +21,7 @@ def export_without_zeros(
     return _export(drop_sentinel_rows(named_songs(spark, source), LABEL), output, "without_zeros")
 
 
+@tidy
 def export_knn_imputed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export all songs as ``knn_imputed``; the unrated borrow from the ten that sound closest."""
     songs = knn_impute(named_songs(spark, source), LABEL, SOUND_AND_TEMPO, k=NEIGHBOURS)
@@ -25,8 +29,15 @@ def export_knn_imputed(spark: SparkSession, source: Source, output: str | None =
 
 
 def _export(songs: DataFrame, output: str | None, name: str) -> DataFrame:
-    """Write a CSV folder that supersedes the earlier export, and return what it reads back as."""
-    spark = songs.sparkSession
-    with VersionedFolder(spark, f"{output_folder(spark, output)}/{name}").publish() as folder:
-        write_csv(songs, folder)
-    return read_written_csv(spark, folder, songs.schema)
+    """Make the folder ``name`` hold just this export, and return what it reads back as.
+
+    It takes the place of an earlier export only once it is complete. That one is kept in
+    ``_other_exports``, a name that Spark's and Hadoop's readers pass over.
+    """
+    spark, folder = songs.sparkSession, output_folder(songs.sparkSession, output)
+    export, aside = f"{folder}/{name}", f"{folder}/_other_exports/{name}-{uuid.uuid4().hex[:12]}"
+    write_csv(songs, f"{aside}-unfinished")
+    if files.exists(spark, export):
+        files.move(spark, export, f"{aside}-earlier")
+    files.move(spark, f"{aside}-unfinished", export)
+    return read_written_csv(spark, export, songs.schema)

@@ -18,6 +18,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from trackcast.sources import files
+
+WRONG_WIDTH, BAD_VALUE = "wrong_width", "bad_value"
+
 # The spellings of a missing value in incoming files.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "None", "null", "NULL")
 
@@ -28,6 +32,13 @@ _SYNTAX = {
     BooleanType: r"(?i)\A(true|false)\z",
 }
 
+_NON_FINITE = r"(?i)\A[+-]?(nan|inf|infinity)\z"
+
+_CORRUPT = "_corrupt_record"
+
+# Marks a folder that this module wrote. There, "NA" and the like are ordinary text.
+_OWN_MARK = "_ONLY_EMPTY_FIELDS_ARE_NULL"
+
 # RFC 4180: a quote is escaped by doubling it, and white space is part of a field.
 _DIALECT = {
     "header": True,
@@ -51,29 +62,44 @@ def parse_field(text: Column, kind: DataType) -> Column:
     return text.try_cast(kind)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, missing: Sequence[str] = MISSING_TOKENS
-) -> DataFrame:
-    """Read a CSV file or folder by column name.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV file or folder by column name, with a ``reason`` for each record that is damaged.
 
     Columns come in the order of ``schema``. Those that the header lacks are left out, as are those
-    that the schema lacks. A value that does not fit its type becomes null. A file whose header
-    disagrees with the others fails the read, so that values never land in the wrong column.
+    that the schema lacks. A record with too many or too few fields is ``WRONG_WIDTH``, and one with
+    a value that does not fit its type ``BAD_VALUE``; ``record`` then holds what was read. A file
+    whose header disagrees with the others fails the read. So no value lands in the wrong column.
     """
-    header = spark.read.csv(path, multiLine=True, **{**_DIALECT, "header": False}).first()
-    texts = StructType([StructField(name or "", StringType()) for name in header])
-    raw = spark.read.csv(path, texts, multiLine=True, enforceSchema=False, **_DIALECT)
-    typed = [
-        parse_field(present(raw[field.name], missing), field.dataType).alias(field.name)
-        for field in schema
-        if field.name in raw.columns
-    ]
-    return raw.select(typed)
+    header = list(spark.read.csv(path, multiLine=True, **{**_DIALECT, "header": False}).first())
+    texts = StructType([StructField(name or "", StringType()) for name in [*header, _CORRUPT]])
+    raw = spark.read.option("columnPruning", False).csv(
+        path,
+        texts,
+        multiLine=_has_open_quotes(spark, path),
+        enforceSchema=False,
+        columnNameOfCorruptRecord=_CORRUPT,
+        **_DIALECT,
+    )
+    missing = [""] if files.exists(spark, f"{path}/{_OWN_MARK}") else MISSING_TOKENS
+    values, unfit = [], F.lit(False)
+    for field in schema:
+        if field.name in header:
+            text = present(raw[field.name], missing)
+            if isinstance(field.dataType, FractionalType):
+                text = F.when(~text.rlike(_NON_FINITE), text)
+            values.append(parse_field(text, field.dataType).alias(field.name))
+            unfit |= text.isNotNull() & values[-1].isNull()
+
+    reason = F.when(F.col(_CORRUPT).isNotNull(), WRONG_WIDTH).when(unfit, BAD_VALUE)
+    as_read = F.to_json(F.struct(*[raw[name] for name in schema.names if name in header]))
+    record = F.coalesce(_CORRUPT, F.when(F.col("reason").isNotNull(), as_read))
+    return raw.withColumn("reason", reason).select(*values, "reason", record.alias("record"))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers. Null and empty text become empty fields."""
     df.write.csv(path, emptyValue="", lineSep="\n", **_DIALECT)
+    files.write_bytes(df.sparkSession, f"{path}/{_OWN_MARK}", b"")
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -82,3 +108,10 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return reader.csv(
         path, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST", **_DIALECT
     )
+
+
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a record may span lines. If none does, Spark can divide a file among tasks."""
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    field = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+    return not lines.where(~F.col("value").rlike(rf"\A{field}(?:,{field})*+\z")).isEmpty()

@@ -23,6 +23,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in filesystem.globStatus(location) or [])
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (filesystem, location), (_, target) = locate(spark, path), locate(spark, to)
+    if filesystem.exists(target) or not filesystem.rename(location, target):
+        raise OSError(f"Could not move {path} to {to}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. It is an error if the file exists."""
     filesystem, location = locate(spark, path)

@@ -13,14 +13,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackcast.operators.ranking import latest_per_key
 from trackcast.sources import files
 
-DELETED = "_deleted"
-
 _MARKER = "_PUBLISHED"
 _FILE_OF_VERSION = r"/v([0-9]+)-[0-9a-f]+/[^/]+$"
 
@@ -100,78 +96,9 @@ class AppendTable:
         if not self._parts.has(version):
             write_table(rows, self._parts.path, version)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """All parts, or those up to ``version``."""
-        parts = _up_to(self._parts.versions(), version)
-        return self.spark.read.schema(self.schema).parquet(*parts.values())
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self._parts.versions().values())
 
     @property
     def _parts(self) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/parts")
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the rows that have changed since.
-
-    A commit writes only the changed rows. Every ``max_deltas`` commits they are folded into a new
-    snapshot, which keeps reads cheap.
-    """
-
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    max_deltas: int = 24
-
-    def version(self) -> int | None:
-        """The number of the latest commit: 0 after :meth:`create`, and ``None`` before it."""
-        return max([*self._snapshots.versions(), *self._deltas.versions()], default=None)
-
-    def create(self, rows: DataFrame) -> None:
-        """Start the table from ``rows``, unless it has been started already."""
-        if self.version() is None:
-            write_table(rows, self._snapshots.path, 0)
-
-    def commit(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``, or remove those for which a ``DELETED`` column is true.
-
-        Committing a version again has no effect, so a batch can be replayed after a stop.
-        """
-        if self._deltas.has(version):
-            return
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        write_table(rows, self._deltas.path, version)
-        if version - max(self._snapshots.versions()) >= self.max_deltas:
-            write_table(self.read(version), self._snapshots.path, version)
-
-    def changed(self, version: int) -> DataFrame:
-        """The rows that one commit inserted or replaced."""
-        delta = self.spark.read.parquet(self._deltas.versions()[version])
-        return delta.where(~F.col(DELETED)).drop(DELETED)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the given commit."""
-        start, snapshot = max(_up_to(self._snapshots.versions(), version).items())
-        rows = self.spark.read.parquet(snapshot)
-        commits = _up_to(self._deltas.versions(), version)
-        pending = [folder for number, folder in commits.items() if number > start]
-        if not pending:
-            return rows
-        number = F.regexp_extract("_metadata.file_path", _FILE_OF_VERSION, 1).cast("long")
-        deltas = self.spark.read.parquet(*pending).withColumn("_version", number)
-        current = latest_per_key(deltas, self.keys, ["_version"]).where(~F.col(DELETED))
-        untouched = rows.join(deltas, list(self.keys), "left_anti")
-        return untouched.unionByName(current.select(rows.columns))
-
-    @property
-    def _snapshots(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.path}/snapshots")
-
-    @property
-    def _deltas(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.path}/deltas")
-
-
-def _up_to(versions: dict[int, str], last: int | None) -> dict[int, str]:
-    return {number: path for number, path in versions.items() if last is None or number <= last}

@@ -1,20 +1,26 @@
 """Finding and reading the inputs of a job."""
 
-from collections.abc import Sequence
+import warnings
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
+from trackcast.operators.joins import attach_group_stats
 from trackcast.sources import files
-from trackcast.sources.csv import MISSING_TOKENS, read_csv
+from trackcast.sources.csv import read_csv
 from trackcast.sources.deliveries import read_delivery_folder
+from trackcast.sources.keyed import KeyedTable
 from trackcast.sources.schemas import SCHEMAS, SONG_COLUMNS, TRACKS
-from trackcast.sources.store import AppendTable, KeyedTable, VersionedFolder
-from trackcast.workspace import materialize, stage
+from trackcast.sources.store import AppendTable, VersionedFolder, write_table
+from trackcast.workspace import write_scratch
 
 Source = str | DataFrame
 
+# What has been read as a catalogue, and need not be checked again when one job hands it to another.
+_catalogues: WeakSet[DataFrame] = WeakSet()
+
 
 def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -32,31 +38,36 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     return read_delivery_folder(spark, source)
 
 
-def read_catalogue(spark: SparkSession, source: Source) -> DataFrame:
-    """The song catalogue, with the columns of ``TRACKS``.
+def read_catalogue(spark: SparkSession, source: Source, quarantine: str | None = None) -> DataFrame:
+    """The song catalogue, with the columns of ``TRACKS`` and a unique ``row_id``.
 
     ``source`` is a DataFrame, a data folder with a ``tracks`` table, a CSV file or folder, a table
-    that another job has stored, or a Parquet file or folder.
+    that another job has stored, or a Parquet file or folder. A row whose id is null or taken gets a
+    new one. Damaged CSV records are left out with a warning, and stored at ``quarantine`` if given.
     """
+    if isinstance(source, DataFrame) and source in _catalogues:
+        return source
+    catalogue = _open_catalogue(spark, source, quarantine)
+    _catalogues.add(catalogue)
+    return catalogue
+
+
+def _open_catalogue(spark: SparkSession, source: Source, quarantine: str | None) -> DataFrame:
     if isinstance(source, DataFrame):
         return _conform(source)
     if files.exists(spark, input_path(source, "tracks")):
         return read_input(spark, source, "tracks")
-    if files.exists(spark, f"{source}/tracks.csv"):
-        return _read_csv_catalogue(spark, f"{source}/tracks.csv")
-    if _is_csv(spark, source):
-        return _read_csv_catalogue(spark, source)
+    for path in (f"{source}/tracks.csv", source):
+        if files.exists(spark, path) and _is_csv(spark, path):
+            return _conform(_read_csv_catalogue(spark, path, quarantine))
     merged = KeyedTable(spark, source, ["row_id"])
     if merged.version() is not None:
-        return _conform(merged.read())
+        return merged.read().to(TRACKS)
     appended = AppendTable(spark, source, TRACKS)
     if appended.exists():
-        return appended.read()
+        return _conform(appended.read())
     stored = VersionedFolder(spark, source)
-    path = stored.latest() if stored.versions() else source
-    if _is_csv(spark, path):
-        return _read_csv_catalogue(spark, path, missing=[""])
-    return _conform(spark.read.parquet(path))
+    return _conform(spark.read.parquet(stored.latest() if stored.versions() else source))
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
@@ -64,25 +75,38 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
     return named_so or bool(files.find(spark, path, "*.{csv,csv.gz}"))
 
 
-def _read_csv_catalogue(
-    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS
-) -> DataFrame:
+def _read_csv_catalogue(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
     """Parse the text once, because jobs scan the catalogue several times.
 
     Tools that fill or skip values write whole numbers as decimals, so these are read and rounded.
     """
     whole = [name for name in SONG_COLUMNS if isinstance(TRACKS[name].dataType, IntegralType)]
     lenient = [StructField(f.name, DoubleType()) if f.name in whole else f for f in TRACKS]
-    songs = read_csv(spark, path, StructType(lenient), missing)
-    rounded = {n: F.rint(n).try_cast(TRACKS[n].dataType) for n in whole if n in songs.columns}
-    return stage(_conform(songs.withColumns(rounded)), "row_id")
+    records = read_csv(spark, path, StructType(lenient))
+    rounded = {n: F.rint(n).try_cast(TRACKS[n].dataType) for n in whole if n in records.columns}
+    records = write_scratch(records.withColumns(rounded))
+    damaged = records.select("reason", "record").dropna(subset="reason")
+    if quarantine:
+        damaged = write_table(damaged, quarantine)
+    if n_damaged := damaged.count():
+        warnings.warn(f"Left out {n_damaged} damaged records of {path}", stacklevel=2)
+    return records.where(F.col("reason").isNull())
 
 
 def _conform(songs: DataFrame) -> DataFrame:
-    """Exactly the catalogue's columns and types, with nulls for the columns that are absent.
-
-    Songs without ids get some, and are stored so that every later scan sees the same ones.
-    """
-    if "row_id" not in songs.columns:
-        songs = materialize(songs.withColumn("row_id", F.monotonically_increasing_id()))
-    return songs.to(TRACKS)
+    """Exactly the catalogue's columns and types, with nulls for those absent, and unique ids."""
+    songs, row_id = songs.to(TRACKS), F.col("row_id")
+    figures = songs.agg(F.count("*") - F.count_distinct(row_id), F.min(row_id), F.max(row_id))
+    n_clashing, lowest, highest = figures.first()
+    if not n_clashing:
+        return songs
+
+    # Stored with their places, so that every later scan gives a row the same new id.
+    placed = write_scratch(songs.withColumn("_place", F.monotonically_increasing_id() + 1))
+    place = F.col("_place")
+    holders = placed.groupBy("row_id").agg(F.when(F.count("*") > 1, F.min(place)).alias("_holder"))
+    lowest, highest = lowest or 0, highest or 0
+    new_id = highest + place if highest < 2**62 else lowest - place
+    keeps_id = row_id.isNotNull() & (place == F.coalesce("_holder", place))
+    marked = attach_group_stats(placed, holders.dropna(), "row_id", "_place")
+    return marked.withColumn("row_id", F.when(keeps_id, row_id).otherwise(new_id)).to(TRACKS)

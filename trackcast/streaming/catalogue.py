@@ -8,16 +8,10 @@ from trackcast.operators.reputation import track_records
 from trackcast.plans.songs import ARTIST, GENRE, ID, LABEL, NAMES
 from trackcast.plans.upkeep.changes import StoredCatalogue
 from trackcast.plans.upkeep.loading import accepted, rejected, song_records
-from trackcast.sources.store import AppendTable, KeyedTable, empty_table
+from trackcast.sources.keyed import KeyedTable
+from trackcast.sources.store import AppendTable, empty_table
 from trackcast.sources.tables import read_catalogue
-from trackcast.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    first_arrivals,
-    read_delivery_feed,
-    read_feed,
-    run_stream,
-)
+from trackcast.streaming.runner import CATCH_UP, Pace, read_delivery_feed, read_feed, run_stream
 from trackcast.workspace import discard, materialize, output_folder
 
 
@@ -40,7 +34,7 @@ def stream_csv_ingest(
         catalogue.append(accepted(records, "file_name"), version)
         discard(records)
 
-    run_stream(first_arrivals(feed, ["file_name", "digest"]), load, folder, pace)
+    run_stream(feed.dropDuplicates(["file_name", "digest"]), load, folder, pace)
     return catalogue.read()
 
 

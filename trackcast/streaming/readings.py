@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from trackcast.functions.aggregates import share
 from trackcast.functions.hashing import hash_bucket
 from trackcast.operators.columns import drop_incomplete, drop_sentinel_rows
-from trackcast.operators.joins import attach_by_row
 from trackcast.operators.reputation import Reputation
 from trackcast.plans.songs import ARTIST, ID, LABEL, NAMES, named_songs
+from trackcast.sources.keyed import KeyedTable
 from trackcast.sources.models import fit_once
-from trackcast.sources.store import AppendTable, KeyedTable, empty_table
+from trackcast.sources.store import empty_table
 from trackcast.streaming.runner import CATCH_UP, Pace, first_arrivals, read_feed, run_stream
 from trackcast.workspace import discard, materialize, output_folder
 
@@ -64,30 +64,30 @@ def stream_forecast_error(
     )
     daily = KeyedTable(spark, f"{folder}/daily_error", ["release_day"])
     daily.create(empty_table(spark, _DAILY_SUMS))
-    counted = AppendTable(spark, f"{folder}/counted_songs", f"{ID} long")
 
-    def add_pairs(pairs: DataFrame, version: int) -> None:
-        error = F.col("artists_mean") - F.col(LABEL)
-        songs = (
-            artists.transform(pairs, id_col="reading_id")
-            .groupBy(ID, F.to_date("released_at").alias("release_day"))
+    def add_to_days(events: DataFrame, version: int) -> None:
+        error, is_pair = F.col("artists_mean") - F.col(LABEL), F.col("pair").isNotNull()
+        added = materialize(
+            artists.transform(events, id_col="reading_id")
+            .groupBy(F.to_date("released_at").alias("release_day"))
             .agg(
-                F.count("*").alias("n_pairs"),
-                F.sum(F.abs(error)).alias("absolute_error"),
-                F.sum(error).alias("error"),
+                F.count_if(~is_pair).alias("n_songs"),
+                F.count_if(is_pair).alias("n_pairs"),
+                F.sum(F.when(is_pair, F.abs(error))).alias("absolute_error"),
+                F.sum(F.when(is_pair, error)).alias("error"),
             )
         )
-        # A song adds to its day's count only in the first batch that pairs it. Reading the earlier
-        # versions makes a replayed batch come out the same.
-        earlier = counted.read(version - 1).withColumn("n_songs", F.lit(0))
-        added = materialize(attach_by_row(songs, earlier, ID).fillna(1, ["n_songs"]))
-        counted.append(added.where(F.col("n_songs") == 1).select(ID), version)
-        so_far = daily.read(version - 1)
-        sums = [F.sum(name).alias(name) for name in so_far.columns if name != "release_day"]
-        daily.commit(so_far.unionByName(added.drop(ID)).groupBy("release_day").agg(*sums), version)
+        sums = [F.sum(name).alias(name) for name in added.columns[1:]]
+        daily.commit(daily.lookup(added).union(added).groupBy("release_day").agg(*sums), version)
         discard(added)
 
-    run_stream(_first_week_pairs(spark, source, pace, salts), add_pairs, folder, pace)
+    # Each pair also announces its song, under a null. The stream's state lets the first through.
+    events = (
+        _first_week_pairs(spark, source, pace, salts)
+        .withColumn("pair", F.explode(F.array("reading_id", F.lit(None))))
+        .transform(first_arrivals, [ID, "pair"])
+    )
+    run_stream(events, add_to_days, folder, pace)
     return daily.read().select(
         "release_day",
         "n_songs",
