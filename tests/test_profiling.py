@@ -2,12 +2,17 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import write_tables
 from tests.support import assert_same_rows, frame, rows_of, songs_having
+from trackcast.operators import profiling
+from trackcast.operators.cells import condense
 from trackcast.operators.profiling import anova
+from trackcast.operators.quantiles import box_stats
+from trackcast.operators.ranking import extreme_groups, prolific_leaders
 from trackcast.plans.exploration import genres, hits, popularity, report
-from trackcast.plans.songs import AUDIO
+from trackcast.plans.songs import AUDIO, SOUND_AND_TEMPO
 from trackcast.sources.store import read_table
 
 
@@ -57,6 +62,72 @@ def test_a_zero_divisor_gives_null(spark, rows, expected):
     assert rows_of(anova(table, ["key"], "y")) == [("key", *expected)]
 
 
+@pytest.mark.parametrize("data", ["odd_data", "small_data"])
+def test_effects_of_feature_pairs(spark, request, data):
+    folder = request.getfixturevalue(data)
+    songs = songs_having(folder, ["popularity", *SOUND_AND_TEMPO])
+    labels, places = songs["popularity"], np.arange(1, 10) * (len(songs) - 1) // 10
+
+    def explained(*names):
+        bands = [np.sort(songs[name])[places].searchsorted(songs[name]) for name in names]
+        return labels.groupby(bands).transform("mean").var() / labels.var()
+
+    found = frame(popularity.feature_pair_effects(spark, folder), ["feature_a", "feature_b"])
+    assert len(found) == 21
+    for (a, b), row in found.iterrows():
+        shares = [explained(a), explained(b), explained(a, b)]
+        assert a < b
+        assert list(row) == pytest.approx([len(songs), *shares, shares[2] - max(shares[:2])])
+
+
+@pytest.fixture(params=["rows", "cells"])
+def by_hand(spark, request):
+    """Makes a table of a key, a label y and a measurement x, as rows or condensed by key and y."""
+
+    def table(*rows):
+        plain = spark.createDataFrame(list(rows), "key string, y int, x double").coalesce(1)
+        cells = condense(plain, ["key", "y"], ["x"], [F.col("x") > 2])
+        return plain if request.param == "rows" else cells
+
+    return table
+
+
+def test_ties_at_the_cut_are_all_top(by_hand):
+    songs = by_hand(*[("a", 1, 1.0)] * 7, ("a", 9, 2.0), ("b", 9, 4.0), ("b", 9, None))
+    contrast = profiling.top_quantile_contrast(songs, "y", ["x"])
+    assert rows_of(contrast) == [("x", 9, 3, 7, 3, 1, 200)]
+    assert rows_of(profiling.rule_coverage(songs, "y", {"high": F.col("x") > 2})) == [
+        ("rest", "high", 0, 0, None),
+        ("top", "high", 1, 1 / 3, 9),
+    ]
+    bands = rows_of(profiling.bucket_summary(songs, "x", [2.5], ["low", "more"], "y"))
+    assert bands == [("low", 8, 2, 2 - 3.4, 1 / 3), ("more", 1, 9, 9 - 3.4, 1 / 3)]
+
+
+def test_a_constant_label_leaves_the_rest_empty(by_hand):
+    songs = by_hand(("a", 5, 1.0), ("b", 5, 3.0), ("b", None, 8.0))
+    contrast = profiling.top_quantile_contrast(songs, "y", ["x"])
+    assert rows_of(contrast) == [("x", 5, 2, 0, 2, None, None)]
+    coverage = profiling.rule_coverage(songs, "y", {"any": F.lit(True)})
+    assert rows_of(coverage) == [("rest", "any", 0, None, None), ("top", "any", 2, 1, 5)]
+    boxes = box_stats(profiling.with_cohort(songs, "y"), ["cohort"], "x")
+    assert rows_of(boxes) == [("top", 2, 1.5, 2, 2.5, 1, 3, 0)]
+    audit = profiling.sentinel_audit(songs, "y", ["x"])
+    assert rows_of(audit) == [("rated", 2, 2 / 3, 2), ("unknown", 1, 1 / 3, 8)]
+    assert rows_of(profiling.label_correlations(songs, "y", ["x"])) == [("x", 2, None)]
+
+
+def test_tied_groups_are_ranked_by_name(by_hand):
+    songs = by_hand(("d", 2, 8.0), ("c", 2, 4.0), ("b", 7, 9.0), ("a", 6, 1.0), ("a", 8, 3.0))
+    extremes = extreme_groups(songs, "key", "y", [], k=1)
+    assert rows_of(extremes, "side", "key") == [("bottom", "c"), ("top", "a")]
+    contrast = profiling.extreme_group_contrast(songs, "key", "y", ["x"], k=1)
+    assert rows_of(contrast) == [("x", 2, 4, -50)]
+    leaders = prolific_leaders(songs, "key", "y", min_rows=1, pool=2, k=1)
+    assert rows_of(leaders) == [("a", 2, 7, 1, 1, True), ("b", 1, 7, 2, 2, False)]
+    assert rows_of(prolific_leaders(songs, "key", "y", min_rows=3)) == []
+
+
 def test_the_report_stores_every_finding(spark, odd_data, tmp_path):
     report.exploratory_report(spark, odd_data, str(tmp_path))
     for job in report.FINDINGS:
@@ -74,3 +145,5 @@ def test_reports_keep_their_rows_for_an_empty_catalogue(spark, tmp_path):
     assert rows_of(popularity.catalogue_quality_report(spark, empty), "n_rows") == [(0,)] * 19
     assert rows_of(hits.hit_formula_coverage(spark, empty), "cohort_share") == [(None,)] * 6
     assert rows_of(hits.top_decile_contrast(spark, empty), "n_top") == [(0,)] * 10
+    effects = popularity.feature_pair_effects(spark, empty)
+    assert rows_of(effects, "n_songs", "eta_a", "gain") == [(0, None, None)] * 21

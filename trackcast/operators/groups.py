@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.aggregates import score_quantile
 from trackcast.functions.scalar import round_half_even
+from trackcast.operators.cells import Aggregates
 from trackcast.operators.joins import Dimension
 
 
 def table_counts(df: DataFrame, distinct: Mapping[str, str]) -> DataFrame:
     """One row: ``n_rows``, and the exact number of values of each column that a name maps to."""
     counts = [F.count_distinct(col).alias(name) for name, col in distinct.items()]
-    return df.agg(F.count("*").alias("n_rows"), *counts)
+    return df.agg(Aggregates(df).count().alias("n_rows"), *counts)
 
 
 def global_mean(df: DataFrame, col: str) -> float | None:

@@ -1,7 +1,7 @@
 """Exploratory statistics: how a label is distributed, and what goes along with it.
 
 Every operator aggregates first. Shares and overall figures then come from windows over the few
-aggregated rows, or from scalar subqueries.
+aggregated rows, or from scalar subqueries. Those built on ``Aggregates`` also take condensed rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from trackcast.functions.aggregates import correlation, score_quantile, share, varies
+from trackcast.functions.aggregates import varies
 from trackcast.functions.distributions import f_upper_tail
 from trackcast.functions.scalar import band, bin_index, finite, is_finite, percent_change
 from trackcast.functions.sql_text import cast_each
+from trackcast.operators.cells import Aggregates
 from trackcast.operators.columns import floating_columns, melt
 from trackcast.operators.ranking import extreme_groups
 
@@ -43,14 +44,14 @@ def column_quality(
 
 def distribution_summary(df: DataFrame, col: str, below: float = 25) -> DataFrame:
     """One row about a score: mean, median, top-decile cut, zeros, and the share below a mark."""
-    score = F.col(col)
+    score, of = F.col(col), Aggregates(df)
     return df.agg(
-        F.avg(score).alias(f"mean_{col}"),
-        score_quantile(score, 0.5).alias(f"median_{col}"),
-        score_quantile(score, 0.9).alias("top_decile_cut"),
-        F.count_if(score == 0).alias("n_zero"),
-        share(score == 0).alias("zero_share"),
-        share(score < below).alias(f"share_below_{below}"),
+        of.mean(col).alias(f"mean_{col}"),
+        of.quantile(col, 0.5).alias(f"median_{col}"),
+        of.quantile(col, 0.9).alias("top_decile_cut"),
+        of.count(score == 0).alias("n_zero"),
+        of.share(score == 0).alias("zero_share"),
+        of.share(score < below).alias(f"share_below_{below}"),
     )
 
 
@@ -60,7 +61,7 @@ def histogram(df: DataFrame, col: str, lo: float, hi: float, bins: int) -> DataF
     counted = (
         df.where(F.col(col).between(lo, hi))
         .groupBy(bin_index((F.col(col) - lo) / width, bins).alias("bin"))
-        .count()
+        .agg(Aggregates(df).count().alias("count"))
     )
     every_bin = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     n_rows = F.coalesce("count", F.lit(0))
@@ -77,11 +78,16 @@ def label_correlations(
     df: DataFrame, label: str, cols: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Pearson's ``r`` between the label and each ``feature``, overall or within groups."""
-    return (
-        melt(df if keys else _with_blank_row(df), [*keys, label], cols)
-        .groupBy(*keys, "feature")
-        .agg(F.regr_count(label, "value").alias("n_pairs"), correlation("value", label).alias("r"))
-    )
+    of = Aggregates(df)
+    figures = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            of.count_values(name, F.col(label).isNotNull()).alias("n_pairs"),
+            of.correlation(name, label).alias("r"),
+        )
+        for name in cols
+    ]
+    return _rows_of(df.groupBy(*keys), figures)
 
 
 def anova(df: DataFrame, factors: Sequence[str], label: str) -> DataFrame:
@@ -89,23 +95,23 @@ def anova(df: DataFrame, factors: Sequence[str], label: str) -> DataFrame:
 
     All factors share two stacked aggregations, so each may have any number of groups.
     """
-    levels = list(map(F.expr, cast_each(factors, "string")))
+    levels, of = list(map(F.expr, cast_each(factors, "string"))), Aggregates(df)
     groups = (
         _with_blank_row(df)
-        .unpivot(label, levels, "factor", "level")
+        .unpivot(df.drop(*factors).columns, levels, "factor", "level")
         .withColumn(label, F.when(F.col("level").isNotNull(), F.col(label)))
         .groupBy("factor", "level")
         .agg(
-            F.count(label).alias("size"),
-            F.avg(label).alias("mean"),
-            F.when(varies(label), F.var_pop(label)).alias("variance"),
+            of.count_values(label).alias("size"),
+            of.mean(label).alias("mean"),
+            F.when(varies(label), of.variance(label)).alias("variance"),
         )
     )
     # Measured from near the grand mean, the squares are too small to cancel each other's digits.
     size, gap = F.col("size"), F.col("gap")
     spread = F.sum(size * gap * gap) - F.try_divide(F.sum(size * gap) ** 2, F.sum(size))
     sums = (
-        groups.withColumn("gap", F.col("mean") - df.agg(F.avg(label)).scalar())
+        groups.withColumn("gap", F.col("mean") - df.agg(of.mean(label)).scalar())
         .groupBy("factor")
         .agg(
             F.sum(size).alias("n_rows"),
@@ -161,10 +167,13 @@ def interaction_grid(df: DataFrame, axes: Mapping[str, Column], value: str) -> D
 def with_cohort(df: DataFrame, label: str, q: float = 0.9) -> DataFrame:
     """The labelled rows, with the label's ``q`` quantile as ``cut`` and their ``cohort``.
 
-    Rows at or above the cut are 'top' and the others 'rest'.
+    Rows at or above the cut are 'top' and the others 'rest'. Rows that have been through this
+    before keep their cohort, so several reports can share one cut.
     """
+    if {"cut", "cohort"} <= set(df.columns):
+        return df
     labelled = df.where(F.col(label).isNotNull())
-    cut = F.lit(labelled.agg(score_quantile(label, q)).first()[0]).cast("double")
+    cut = F.lit(labelled.agg(Aggregates(df).quantile(label, q)).first()[0]).cast("double")
     cohort = F.when(F.col(label) >= cut, TOP).otherwise(REST)
     return labelled.withColumns({"cut": cut, "cohort": cohort})
 
@@ -173,14 +182,14 @@ def top_quantile_contrast(
     df: DataFrame, label: str, cols: Sequence[str], q: float = 0.9
 ) -> DataFrame:
     """Per ``feature``, the mean of the top cohort against that of the rest."""
-    is_top = F.col("cohort") == TOP
+    is_top, of = F.col("cohort") == TOP, Aggregates(df)
     contrasts = [
         F.struct(
             F.lit(name).alias("feature"),
             F.max("cut").alias(f"{label}_cut"),
-            F.count_if(is_top).alias("n_top"),
-            F.count_if(~is_top).alias("n_rest"),
-            *_contrast(name, is_top, "rest_mean"),
+            of.count(is_top).alias("n_top"),
+            of.count(~is_top).alias("n_rest"),
+            *_contrast(of, name, is_top, "rest_mean"),
         )
         for name in cols
     ]
@@ -191,18 +200,20 @@ def extreme_group_contrast(
     df: DataFrame, key: str, label: str, cols: Sequence[str], k: int = 15, min_rows: int = 1
 ) -> DataFrame:
     """Per ``feature``, the ``k`` best groups against the ``k`` worst. Each group counts once."""
-    is_top = F.col("side") == TOP
+    groups = extreme_groups(df, key, label, cols, k, min_rows)
+    is_top, of = F.col("side") == TOP, Aggregates(groups)
     contrasts = [
-        F.struct(F.lit(name).alias("feature"), *_contrast(f"mean_{name}", is_top, "bottom_mean"))
-        for name in cols
+        F.struct(F.lit(col).alias("feature"), *_contrast(of, f"mean_{col}", is_top, "bottom_mean"))
+        for col in cols
     ]
-    return _rows_of(extreme_groups(df, key, label, cols, k, min_rows).groupBy(), contrasts)
+    return _rows_of(groups.groupBy(), contrasts)
 
 
 def rule_coverage(
     df: DataFrame, label: str, rules: Mapping[str, Column], q: float = 0.9
 ) -> DataFrame:
     """For both cohorts and each rule: the rows that meet it, their share and their mean label."""
+    of = Aggregates(df)
 
     def coverage(cohort: str, name: str) -> Column:
         member = F.col("cohort") == cohort
@@ -210,9 +221,9 @@ def rule_coverage(
         return F.struct(
             F.lit(cohort).alias("cohort"),
             F.lit(name).alias("rule_name"),
-            F.count_if(meets).alias("n_rows"),
-            F.try_divide(F.count_if(meets), F.count_if(member)).alias("cohort_share"),
-            F.avg(F.when(meets, F.col(label))).alias(f"mean_{label}"),
+            of.count(meets).alias("n_rows"),
+            F.try_divide(of.count(meets), of.count(member)).alias("cohort_share"),
+            of.mean(label, meets).alias(f"mean_{label}"),
         )
 
     rows = [coverage(cohort, name) for cohort in (TOP, REST) for name in rules]
@@ -231,13 +242,14 @@ def bucket_summary(
 
     Rows without ``col`` are in no band, but count towards the overall figures.
     """
+    of = Aggregates(df)
     bands = (
         with_cohort(df, label, q)
         .groupBy(band(col, edges, names).alias("band"))
         .agg(
-            F.count("*").alias("n_rows"),
-            F.sum(label).alias("total"),
-            F.count_if(F.col("cohort") == TOP).alias("n_top"),
+            of.count().alias("n_rows"),
+            of.total(label).alias("total"),
+            of.count(F.col("cohort") == TOP).alias("n_top"),
         )
     )
     mean = F.col("total") / F.col("n_rows")
@@ -256,11 +268,11 @@ def sentinel_audit(df: DataFrame, col: str, cols: Sequence[str], sentinel: float
 
     If their means hardly differ, the sentinel is more likely a gap in the data than a measurement.
     """
-    value = F.col(col)
+    value, of = F.col(col), Aggregates(df)
     cohort = F.when(value.isNull(), "unknown").when(value == sentinel, "zero").otherwise("rated")
     means = [f"{name}_mean" for name in cols]
     cohorts = df.groupBy(cohort.alias("cohort")).agg(
-        F.count("*").alias("n_rows"), *[F.avg(name).alias(out) for name, out in zip(cols, means)]
+        of.count().alias("n_rows"), *[of.mean(name).alias(out) for name, out in zip(cols, means)]
     )
     return cohorts.select(
         "cohort", "n_rows", share_of_total(F.col("n_rows")).alias("row_share"), *means
@@ -282,8 +294,8 @@ def _with_blank_row(df: DataFrame) -> DataFrame:
     return df.unionByName(blank, allowMissingColumns=True)
 
 
-def _contrast(col: str, is_top: Column, other: str) -> list[Column]:
-    top, rest = F.avg(F.when(is_top, F.col(col))), F.avg(F.when(~is_top, F.col(col)))
+def _contrast(of: Aggregates, col: str, is_top: Column, other: str) -> list[Column]:
+    top, rest = of.mean(col, is_top), of.mean(col, ~is_top)
     return [top.alias("top_mean"), rest.alias(other), percent_change(top, rest).alias("diff_pct")]
 
 

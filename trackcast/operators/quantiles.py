@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackcast.operators.columns import melt
 from trackcast.operators.joins import attach_group_stats
 from trackcast.workspace import materialize
 
@@ -74,6 +75,19 @@ def even_quantiles(ranked: DataFrame, keys: Sequence[str], col: str, steps: Colu
     )
 
 
+def band_cuts(df: DataFrame, cols: Sequence[str], bands: int) -> dict[str, list[float]]:
+    """For each column, the values that cut it into equal ``bands``, without interpolation.
+
+    Cut k lies at the zero-based position k * (n - 1) / bands, rounded down.
+    """
+    ranked = rank_values(melt(df, [], cols), ["feature"], "value")
+    positions = [_quotient(k * (F.col("n_values") - 1), F.lit(bands)) for k in range(1, bands)]
+    first, last = F.col("below"), F.col("below") + F.col("copies") - 1
+    own = F.filter(F.array(*positions), lambda position: position.between(first, last))
+    found = sorted(ranked.select("feature", "value", F.explode(own)).collect())
+    return {name: [value for feature, value, _ in found if feature == name] for name in cols}
+
+
 def box_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Box-plot figures per group: ``n_values``, quartiles, whisker ends and ``n_outliers``."""
     values = df.withColumn(col, F.col(col).cast("double"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackcast.operators.cells import Aggregates
+
 
 def top_k(
     df: DataFrame, by: str, k: int, tiebreak: str, rank: str = "rank", lowest: bool = False
@@ -44,13 +46,13 @@ def extreme_groups(
     Each comes with its ``rank``, ``n_rows`` and the means of the label and of ``cols``. Spark
     applies the limit on the rank in every task, so a task passes on only ``k`` groups per side.
     """
-    mean_label = F.col(f"mean_{label}")
+    mean_label, of = F.col(f"mean_{label}"), Aggregates(df)
     groups = (
         df.where(F.col(key).isNotNull() & F.col(label).isNotNull())
         .groupBy(key)
         .agg(
-            F.count("*").alias("n_rows"),
-            *[F.avg(name).alias(f"mean_{name}") for name in (label, *cols)],
+            of.count().alias("n_rows"),
+            *[of.mean(name).alias(f"mean_{name}") for name in (label, *cols)],
         )
         .where(F.col("n_rows") >= min_rows)
     )
@@ -66,9 +68,10 @@ def prolific_leaders(
     df: DataFrame, key: str, label: str, min_rows: int = 30, pool: int = 15, k: int = 3
 ) -> DataFrame:
     """The ``pool`` largest groups of at least ``min_rows``; ``is_leader`` marks the ``k`` best."""
+    of = Aggregates(df)
     groups = (
         df.groupBy(key)
-        .agg(F.count("*").alias("n_rows"), F.avg(label).alias(f"mean_{label}"))
+        .agg(of.count().alias("n_rows"), of.mean(label).alias(f"mean_{label}"))
         .where(F.col("n_rows") >= min_rows)
     )
     largest = top_k(groups, "n_rows", pool, key, rank="size_rank")

@@ -9,6 +9,9 @@ from trackcast.operators.reputation import STATISTICS, track_records
 from trackcast.plans.songs import ARTIST, LABEL, in_song_terms, named_songs
 from trackcast.sources.tables import Source
 
+# The measurements by which the most and the least popular artists are compared.
+CONTRASTED = ("loudness", "danceability", "energy", "instrumentalness")
+
 
 def artist_reputation(spark: SparkSession, source: Source) -> DataFrame:
     """Each artist's track record: number of songs, mean popularity, consistency and hit rate."""
@@ -29,5 +32,4 @@ def prolific_artists(spark: SparkSession, source: Source) -> DataFrame:
 
 def extreme_artist_contrast(spark: SparkSession, source: Source) -> DataFrame:
     """How the fifteen most popular artists sound beside the fifteen least popular."""
-    features = ["loudness", "danceability", "energy", "instrumentalness"]
-    return extreme_group_contrast(named_songs(spark, source), ARTIST, LABEL, features, k=15)
+    return extreme_group_contrast(named_songs(spark, source), ARTIST, LABEL, CONTRASTED, k=15)

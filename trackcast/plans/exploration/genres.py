@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.aggregates import score_quantile, share
 from trackcast.operators import profiling
+from trackcast.operators.cells import Aggregates
 from trackcast.operators.groups import group_means
 from trackcast.operators.quantiles import box_stats
 from trackcast.operators.ranking import extreme_groups, top_k
@@ -19,7 +20,10 @@ from trackcast.plans.songs import (
     named_songs,
 )
 from trackcast.sources.tables import Source
-from trackcast.workspace import materialize
+from trackcast.workspace import materialize, tidy
+
+# The measurements by which the most and the least popular genres are compared.
+CONTRASTED = ("loudness", "energy")
 
 
 def genre_popularity_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,7 +61,8 @@ def genre_anova(spark: SparkSession, source: Source) -> DataFrame:
 def extreme_genres(spark: SparkSession, source: Source) -> DataFrame:
     """The ten most and ten least popular genres, with their loudness and energy."""
     songs = named_songs(spark, source)
-    return extreme_groups(songs, GENRE, LABEL, ["loudness", "energy"], k=10).select(
+    overall = songs.agg(Aggregates(songs).mean(LABEL)).scalar()
+    return extreme_groups(songs, GENRE, LABEL, CONTRASTED, k=10).select(
         "side",
         F.col("rank").alias("genre_rank"),
         GENRE,
@@ -65,15 +70,17 @@ def extreme_genres(spark: SparkSession, source: Source) -> DataFrame:
         "mean_popularity",
         "mean_loudness",
         "mean_energy",
-        (F.col("mean_popularity") - songs.agg(F.avg(LABEL)).scalar()).alias("gap_to_overall"),
+        (F.col("mean_popularity") - overall).alias("gap_to_overall"),
     )
 
 
+@tidy
 def top_genre_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Box-plot figures of popularity for the five most popular genres."""
     songs = named_songs(spark, source, having=[GENRE, LABEL])
     best = top_k(group_means(songs, GENRE, [LABEL]), "popularity_mean", 5, tiebreak=GENRE)
-    return box_stats(songs.join(F.broadcast(best), GENRE, "left_semi"), [GENRE], LABEL)
+    of_the_best = songs.join(F.broadcast(best), GENRE, "left_semi")
+    return materialize(box_stats(of_the_best, [GENRE], LABEL))
 
 
 def genre_profiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """What sets the most popular tenth of songs apart from the rest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackcast.operators import profiling
@@ -8,6 +8,7 @@ from trackcast.operators.columns import melt
 from trackcast.operators.quantiles import box_stats
 from trackcast.plans.songs import AUDIO, LABEL, in_song_terms, named_songs
 from trackcast.sources.tables import Source
+from trackcast.workspace import materialize, tidy
 
 # Bands of song length, and the milliseconds at which one gives way to the next.
 LENGTH_BANDS = ("under_2", "2_to_3", "3_to_4", "4_to_5", "5_to_6", "6_plus")
@@ -19,14 +20,15 @@ def top_decile_contrast(spark: SparkSession, source: Source) -> DataFrame:
     return profiling.top_quantile_contrast(named_songs(spark, source), LABEL, AUDIO)
 
 
+def formula_conditions() -> list[Column]:
+    """What hits are said to be: sung, loud and danceable."""
+    return [F.col("instrumentalness") < 0.1, F.col("loudness") > -6, F.col("danceability") > 0.6]
+
+
 def hit_formula_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many top songs, and how many others, have vocals, or are also loud and danceable."""
-    vocals = F.col("instrumentalness") < 0.1
-    rules = {
-        "any": F.lit(True),
-        "vocals": vocals,
-        "formula": (F.col("loudness") > -6) & (F.col("danceability") > 0.6) & vocals,
-    }
+    vocals, loud, danceable = formula_conditions()
+    rules = {"any": F.lit(True), "vocals": vocals, "formula": vocals & loud & danceable}
     return in_song_terms(profiling.rule_coverage(named_songs(spark, source), LABEL, rules))
 
 
@@ -38,8 +40,9 @@ def duration_bands(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@tidy
 def cohort_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Box-plot figures of loudness and danceability for the top tenth and for the rest."""
     songs = profiling.with_cohort(named_songs(spark, source), LABEL)
     values = melt(songs, ["cohort"], ["loudness", "danceability"])
-    return box_stats(values, ["cohort", "feature"], "value")
+    return materialize(box_stats(values, ["cohort", "feature"], "value"))

@@ -1,5 +1,7 @@
 """How popularity is distributed, how far it can be trusted, and what it goes along with."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from trackcast.functions.scalar import bin_index
 from trackcast.operators import profiling
 from trackcast.operators.columns import quadrant
 from trackcast.operators.groups import segment_summary
+from trackcast.operators.quantiles import band_cuts
 from trackcast.operators.ranking import top_categories_per_group
 from trackcast.plans.songs import (
     ARTIST,
@@ -15,13 +18,16 @@ from trackcast.plans.songs import (
     LABEL,
     LABEL_RANGE,
     MOODS,
+    SOUND_AND_TEMPO,
     SUMMARY_AUDIO,
     UNIT_SCORES,
     in_song_terms,
     named_songs,
 )
 from trackcast.sources.schemas import SONG_COLUMNS
+from trackcast.sources.store import small_table
 from trackcast.sources.tables import Source, read_catalogue
+from trackcast.workspace import tidy
 
 VALID_RANGES = {LABEL: LABEL_RANGE, **dict.fromkeys(UNIT_SCORES, (0, 1))}
 FACTORS = (ARTIST, "album_name", "explicit", "key", "mode", "time_signature")
@@ -49,6 +55,36 @@ def factor_anova(spark: SparkSession, source: Source) -> DataFrame:
     return in_song_terms(profiling.anova(named_songs(spark, source), FACTORS, LABEL))
 
 
+@tidy
+def feature_pair_effects(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether two measurements together explain more of popularity than the better one alone.
+
+    Each is cut into tenths. ``eta`` is the share of the variance that such bands explain.
+    """
+    songs = named_songs(spark, source, having=[LABEL, *SOUND_AND_TEMPO])
+    bands = {
+        name: sum([(F.col(name) > cut).cast("int") for cut in cuts], F.lit(0))
+        for name, cuts in band_cuts(songs, SOUND_AND_TEMPO, bands=10).items()
+    }
+    pairs = {f"{a}_with_{b}": (a, b) for a, b in combinations(sorted(bands), 2)}
+    cells = {pair: 10 * F.col(a) + F.col(b) for pair, (a, b) in pairs.items()}
+    banded = songs.select(LABEL, *bands).withColumns(bands).withColumns(cells)
+    analysis = profiling.anova(banded, [*bands, *pairs], LABEL)
+    explained = {row.factor: row for row in analysis.collect()}
+
+    def effects(pair: str) -> tuple:
+        *alone, together = [explained[factor].eta_squared for factor in (*pairs[pair], pair)]
+        gain = None if together is None else max(together - max(alone), 0.0)
+        return *pairs[pair], explained[pair].n_rows, *alone, together, gain
+
+    return small_table(
+        spark,
+        list(map(effects, pairs)),
+        "feature_a string, feature_b string, n_songs long, "
+        "eta_a double, eta_b double, eta_pair double, gain double",
+    )
+
+
 def zero_popularity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether songs with zero popularity sound like the rest, in which case zero means missing."""
     return in_song_terms(profiling.sentinel_audit(named_songs(spark, source), LABEL, AUDIO))

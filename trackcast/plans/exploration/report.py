@@ -3,47 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackcast.functions.scalar import band
+from trackcast.operators.cells import condense
 from trackcast.operators.groups import table_counts
-from trackcast.operators.profiling import distribution_summary
+from trackcast.operators.profiling import distribution_summary, with_cohort
 from trackcast.plans.exploration import artists, genres, hits, popularity
-from trackcast.plans.songs import ARTIST, GENRE, LABEL, in_song_terms, named_songs
+from trackcast.plans.songs import ARTIST, AUDIO, GENRE, LABEL, in_song_terms, named_songs
 from trackcast.sources.store import write_table
 from trackcast.sources.tables import Source, read_catalogue
-from trackcast.workspace import in_parallel, output_folder
-
-FINDINGS = (
-    popularity.popularity_histogram,
-    popularity.popularity_correlations,
-    genres.genre_anova,
-    genres.extreme_genres,
-    hits.top_decile_contrast,
-    hits.hit_formula_coverage,
-    hits.duration_bands,
-    artists.prolific_artists,
-    artists.extreme_artist_contrast,
-    popularity.zero_popularity_audit,
-)
+from trackcast.workspace import in_parallel, output_folder, tidy, write_scratch
+
+# Each finding, with the summary of the songs that is enough for it.
+FINDINGS = {
+    popularity.popularity_histogram: "by_traits",
+    popularity.popularity_correlations: "by_traits",
+    genres.genre_anova: "by_genre",
+    genres.extreme_genres: "by_genre",
+    hits.top_decile_contrast: "by_cohort",
+    hits.hit_formula_coverage: "by_cohort",
+    hits.duration_bands: "by_cohort",
+    artists.prolific_artists: "by_artist",
+    artists.extreme_artist_contrast: "by_artist",
+    popularity.zero_popularity_audit: "by_traits",
+}
 
 
 def headline_figures(spark: SparkSession, source: Source) -> DataFrame:
     """One row: the size of the catalogue and the outline of its popularity."""
     catalogue = read_catalogue(spark, source)
     songs = named_songs(spark, catalogue)
-    sizes = in_song_terms(table_counts(songs, {"n_genres": GENRE, "n_artists": ARTIST}))
-    outline = distribution_summary(songs, LABEL, below=25)
-    return outline.withColumns(
-        {
-            "n_raw": catalogue.agg(F.count("*")).scalar(),
-            "sizes": sizes.select(F.struct(*sizes.columns)).scalar(),
-        }
-    ).select("n_raw", "sizes.*", *outline.columns)
+    return _headlines(catalogue, songs, songs)
 
 
+@tidy
 def exploratory_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the table behind each finding under its name, and return the headline figures."""
+    """Store the table behind each finding under its name, and return the headline figures.
+
+    The songs are scanned three times, each time into a summary that serves several findings.
+    """
     catalogue, folder = read_catalogue(spark, source), output_folder(spark, output)
+    songs = named_songs(spark, catalogue)
+    traits = [band("duration_ms", hits.LENGTH_EDGES, hits.LENGTH_BANDS), *hits.formula_conditions()]
+    plans = {
+        "by_traits": condense(songs, [LABEL], AUDIO, traits),
+        "by_genre": condense(songs, [GENRE, LABEL], genres.CONTRASTED),
+        "by_artist": condense(songs, [ARTIST], [LABEL, *artists.CONTRASTED], [F.isnull(LABEL)]),
+    }
+    summaries = dict(zip(plans, in_parallel(spark, write_scratch, plans.values())))
+    summaries["by_cohort"] = with_cohort(summaries["by_traits"], LABEL)
 
     def store(job) -> DataFrame:
-        return write_table(job(spark, catalogue), f"{folder}/{job.__name__}")
+        return write_table(job(spark, summaries[FINDINGS[job]]), f"{folder}/{job.__name__}")
 
-    return in_parallel(spark, store, [headline_figures, *FINDINGS])[0]
+    in_parallel(spark, store, FINDINGS)
+    headlines = _headlines(catalogue, summaries["by_genre"], summaries["by_artist"])
+    return write_table(headlines, f"{folder}/headline_figures")
+
+
+def _headlines(catalogue: DataFrame, with_genres: DataFrame, with_artists: DataFrame) -> DataFrame:
+    sizes = in_song_terms(table_counts(with_genres, {"n_genres": GENRE}))
+    outline = distribution_summary(with_genres, LABEL, below=25)
+    return outline.withColumns(
+        {
+            "n_raw": catalogue.agg(F.count("*")).scalar(),
+            "sizes": sizes.select(F.struct(*sizes.columns)).scalar(),
+            "n_artists": with_artists.agg(F.count_distinct(ARTIST)).scalar(),
+        }
+    ).select("n_raw", "sizes.*", "n_artists", *outline.columns)

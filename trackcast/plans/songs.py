@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackcast.operators.cells import is_condensed
 from trackcast.operators.columns import drop_incomplete, null_non_finite
 from trackcast.sources.tables import Source, read_catalogue
 from trackcast.workspace import stage
@@ -70,7 +71,12 @@ NEIGHBOURS = 10
 
 
 def named_songs(spark: SparkSession, source: Source, having: Sequence[str] = ()) -> DataFrame:
-    """The songs that have all ``NAMES`` and ``having``, with null for non-finite numbers."""
+    """The songs that have all ``NAMES`` and ``having``, with null for non-finite numbers.
+
+    Songs that have been condensed for several reports were named before, and are passed on.
+    """
+    if isinstance(source, DataFrame) and is_condensed(source):
+        return source
     return null_non_finite(drop_incomplete(read_catalogue(spark, source), (*NAMES, *having)))
 
 
