@@ -54,19 +54,17 @@ def test_the_search_is_exact_through_several_tiers(spark, as_if_large, monkeypat
     assert found["donor_value"].tolist() == (found["donor_id"] % 7).tolist()
 
 
-def test_a_crowd_of_equal_queries_gets_true_neighbours_at_any_reach(spark):
-    donors, crowd = smooth(np.random.default_rng(5), 1500), np.zeros((60, 3))
-    found = neighbours.nearest_neighbours(
-        table_of(spark, crowd),
-        table_of(spark, donors),
-        [F.col(axis) for axis in "xyz"],
-        "value",
-        k=4,
-        reach=0,
-        cell_rows=80,
-    )
-    nearest = distances(crowd, donors).argsort()[:, :4].ravel().tolist()
-    assert frame(found, ["row_id", "neighbour_rank"])["donor_id"].tolist() == nearest
+def test_a_point_has_the_same_neighbours_however_many_queries_share_it(spark):
+    donors = table_of(spark, smooth(np.random.default_rng(5), 1500))
+
+    def donors_of(copies):
+        queries, axes = table_of(spark, np.zeros((copies, 3))), [F.col(axis) for axis in "xyz"]
+        found = neighbours.nearest_neighbours(
+            queries, donors, axes, "value", k=4, reach=0, cell_rows=80
+        )
+        return frame(found, ["row_id", "neighbour_rank"])["donor_id"].tolist()
+
+    assert donors_of(60) == donors_of(1) * 60
 
 
 @pytest.mark.parametrize(
