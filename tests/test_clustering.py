@@ -23,16 +23,21 @@ def cluster_sizes(spark, points, k, **options):
     return sorted(size for _, size in assigned.groupBy("cluster_id").count().collect())
 
 
-def test_planted_clouds_are_found_from_a_small_sample(spark):
+def test_a_small_cloud_is_found_among_many_rows(spark):
     random = np.random.default_rng(2)
-    sizes = {(0, 0): 900, (9, 0): 90, (0, 9): 10}
+    sizes = {(0, 0): 81_000, (9, 0): 9_000, (0, 90): 10}
     clouds = [random.normal(centre, 0.3, (size, 2)) for centre, size in sizes.items()]
-    assert cluster_sizes(spark, np.vstack(clouds), 3, seeding_rows=60) == [10, 90, 900]
+    assert cluster_sizes(spark, np.vstack(clouds), 3) == [10, 9_000, 81_000]
 
 
-def test_a_point_that_the_sample_misses_still_gets_its_cluster(spark):
+def test_a_single_point_among_copies_gets_its_cluster(spark):
     points = [(0, 0)] * 1000 + [(9, 9)] * 1000 + [(4, 5)]
-    assert cluster_sizes(spark, points, 3, seeding_rows=30) == [1, 1000, 1000]
+    assert cluster_sizes(spark, points, 3) == [1, 1000, 1000]
+
+
+def test_a_fit_that_does_not_settle_says_so(spark):
+    with pytest.warns(RuntimeWarning, match="2 of 2 k-means starts did not settle"):
+        cluster_sizes(spark, np.random.default_rng(3).random((500, 2)), 6, starts=2, max_steps=2)
 
 
 def test_fewer_points_than_clusters(spark):
@@ -43,11 +48,11 @@ def test_fewer_points_than_clusters(spark):
 
 def test_centres_settle_on_all_rows_whatever_the_partitioning(spark, small_data):
     songs = named_songs(spark, small_data, having=SOUND)
-    first = Clusters.fit(songs, SOUND, 5, seeding_rows=150)
+    first = Clusters.fit(songs, SOUND, 5)
     points = standardized(songs_having(small_data, SOUND)[list(SOUND)])
     assert_good_centres(points.values, first.centres)
     shuffled = songs.repartition(5).sortWithinPartitions(F.desc("tempo"))
-    assert_allclose(Clusters.fit(shuffled, SOUND, 5, seeding_rows=150).centres, first.centres)
+    assert_allclose(Clusters.fit(shuffled, SOUND, 5).centres, first.centres)
 
 
 def test_audio_clusters(spark, odd_data):

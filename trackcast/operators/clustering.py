@@ -1,35 +1,28 @@
-"""K-means on standardized columns, as the best of several starts.
-
-Running MLlib's k-means once per start would scan the table hundreds of times. Here the starts
-converge side by side on a bounded, weighted sample. One scan then rates all of them on all rows,
-and the best one takes Lloyd steps over all rows until it settles, which needs only a few scans.
-"""
+"""K-means on standardized columns, as the best of several MLlib fits on all rows."""
 
 import math
-from collections.abc import Iterator, Sequence
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import batched, cycle, product
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackcast.functions.arrays import from_matrix, to_matrix, vector
-from trackcast.functions.hashing import hash_fraction
-from trackcast.functions.sql_text import number, quoted
+from trackcast.functions.sql_text import number
 from trackcast.operators.columns import drop_incomplete
 from trackcast.operators.groups import group_means
 from trackcast.operators.joins import Dimension
 from trackcast.operators.scaling import Scaler
 from trackcast.operators.splits import SEED
-from trackcast.workspace import materialize
+from trackcast.operators.vectors import feature_array, feature_vector, fixed_layout
+from trackcast.workspace import discard, in_parallel, materialize
 
 STARTS = 10
 MAX_STEPS = 300
-# A fit has settled when every centre is this close to the mean of its members.
-TOLERANCE = 0.02
-SEEDING_ROWS = 20_000
+# A start has settled when no centre moves further than this in a step.
+TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -113,154 +106,30 @@ def fit_clusterings(
     starts: int = STARTS,
     seed: int = SEED,
     id_col: str = "row_id",
-    seeding_rows: int = SEEDING_ROWS,
     tolerance: float = TOLERANCE,
+    max_steps: int = MAX_STEPS,
 ) -> list[Clusters]:
-    """One clustering for each of ``ks``, all from the same scans. No value may be missing."""
-    measured = df.select(id_col, *cols).persist()
-    try:
-        scaler = Scaler.fit(measured, cols)
-        if not scaler.n_rows:
-            return [Clusters(scaler, []) for _ in ks]
-        scores = scaler.transform(measured)
-        sample = _seeding_sample(scores, cols, id_col, seeding_rows / scaler.n_rows, seed)
-        seeded = _converge_on_sample(sample, len(cols), ks, starts, seed)
-        points = scores.select(vector(cols).alias("point"))
-        rated = _lloyd_steps(points, seeded)
-        best = {
-            k: min(rated[i * starts : (i + 1) * starts], key=lambda step: step.cost)
-            for i, k in enumerate(ks)
-        }
-        for _ in range(MAX_STEPS):
-            moving = [k for k in ks if best[k].shift > tolerance or best[k].lacks_centres(k)]
-            if not moving:
-                break
-            moved = [best[k].next_centres(k) for k in moving]
-            best.update(zip(moving, _lloyd_steps(points, moved)))
-        return [Clusters(scaler, sorted(best[k].centres.tolist())) for k in ks]
-    finally:
-        measured.unpersist()
-
-
-@dataclass(frozen=True)
-class _Step:
-    """What a scan found out about some centres. Centres without members are left out."""
-
-    centres: np.ndarray
-    member_means: np.ndarray
-    cost: float
-    farthest_gap: float
-    farthest_point: list[float]
-
-    def lacks_centres(self, k: int) -> bool:
-        return len(self.centres) < k and self.farthest_gap > 1e-12
-
-    @property
-    def shift(self) -> float:
-        return np.linalg.norm(self.member_means - self.centres, axis=1).max()
+    """One clustering for each of ``ks``. No value may be missing.
 
-    def next_centres(self, k: int) -> np.ndarray:
-        if self.lacks_centres(k):
-            return np.vstack([self.member_means, self.farthest_point])
-        return self.member_means
-
-
-def _seeding_sample(
-    scores: DataFrame, cols: Sequence[str], id_col: str, fraction: float, seed: int
-) -> DataFrame:
-    """About that ``fraction`` of the points, weighted. Remote ones cost most, and are favoured.
-
-    This is the lightweight coreset of Bachem, Lucic and Krause (KDD 2018).
+    Every start runs on all rows until it settles, and only then is the cheapest chosen. A warning
+    tells of starts that used up ``max_steps``.
     """
-    remoteness = F.expr(" + ".join(f"{z} * {z}" for z in map(quoted, cols))) / len(cols)
-    chance = F.least((1 + remoteness) * (fraction / 2), F.lit(1.0))
-    return scores.where(hash_fraction(f"clusters{seed}", id_col) < chance).select(
-        F.xxhash64(id_col).alias("order"), vector(cols).alias("point"), (1 / chance).alias("weight")
-    )
-
-
-def _converge_on_sample(
-    sample: DataFrame, width: int, ks: Sequence[int], starts: int, seed: int
-) -> list[np.ndarray]:
-    """The centres that every start reaches on the sample, ordered by ``k`` and then by start."""
-
-    def run_start(rows: pa.Table) -> pa.Table:
-        rows, start = rows.sort_by("order"), rows["start"][0].as_py()
-        points, weights = to_matrix(rows["point"], width), rows["weight"].to_numpy()
-        random = [np.random.default_rng([seed, start, k]) for k in ks]
-        centres = [_weighted_kmeans(points, weights, k, r).tolist() for k, r in zip(ks, random)]
-        return pa.table({"run": np.arange(len(ks)) * starts + start, "centres": centres})
-
-    runs = (
-        sample.withColumn("start", F.explode(F.lit(list(range(starts)))))
-        .repartitionById(starts, "start")
-        .groupBy("start")
-        .applyInArrow(run_start, "run long, centres array<array<double>>")
-    )
-    return [np.array(centres) for _, centres in sorted(runs.collect())]
-
-
-def _lloyd_steps(points: DataFrame, runs: Sequence[np.ndarray]) -> list[_Step]:
-    """Assign all points under each set of centres, in one scan."""
-    width = runs[0].shape[1]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = to_matrix(batch["point"], width)
-            for run, centres in enumerate(runs):
-                k, (nearest, gaps) = len(centres), _nearest(block, centres)
-                sums = [np.bincount(nearest, column, k) for column in (None, gaps, *block.T)]
-                yield pa.record_batch(
-                    {
-                        "run": np.full(k, run),
-                        "cluster": np.arange(k),
-                        "sums": from_matrix(np.column_stack(sums)),
-                        "farthest": [[gaps.max(), *block[gaps.argmax()]]] * k,
-                    }
-                )
-
-    schema = "run long, cluster long, sums array<double>, farthest array<double>"
-    totals = (
-        points.mapInArrow(partial_sums, schema)
-        .where(F.col("sums")[0] > 0)
-        .groupBy("run", "cluster")
-        .agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(width + 2)]), F.max("farthest"))
-        .collect()
-    )
-
-    def step(run: int) -> _Step:
-        _, clusters, sums, farthest = zip(*sorted(row for row in totals if row.run == run))
-        sums, (gap, *point) = np.array(sums), max(farthest)
-        means = sums[:, 2:] / sums[:, :1]
-        return _Step(runs[run][list(clusters)], means, sums[:, 1].sum(), gap, point)
-
-    return [step(run) for run in range(len(runs))]
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, and the squared distance to it."""
-    nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-    offsets = points - centres[nearest]
-    return nearest, np.einsum("ij,ij->i", offsets, offsets)
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ seeding, then Lloyd steps until the centres stop moving."""
-    centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
-    cost = weights * _nearest(points, centres)[1]
-    while len(centres) < k and cost.any():
-        candidates = points[random.choice(len(points), 2 + int(np.log(k)), p=cost / cost.sum())]
-        costs = [np.minimum(cost, weights * _nearest(points, c[None])[1]) for c in candidates]
-        chosen = np.argmin(np.sum(costs, axis=1))
-        centres, cost = np.vstack([centres, candidates[chosen]]), costs[chosen]
-
-    weighted = (points * weights[:, None]).T.copy()
-    for _ in range(MAX_STEPS):
-        nearest, _ = _nearest(points, centres)
-        mass, *sums = [np.bincount(nearest, column) for column in (weights, *weighted)]
-        previous, centres = centres, np.column_stack(sums)[mass > 0] / mass[mass > 0, None]
-        if previous.shape == centres.shape and np.abs(centres - previous).max() < TOLERANCE / 10:
-            break
-    return centres
+    scaler = Scaler.fit(df, cols)
+    scores = scaler.transform(df)
+    if scores.where(F.exists(feature_array(cols), lambda score: score != 0)).isEmpty():
+        # MLlib needs two distinct points.
+        return [Clusters(scaler, [[0.0] * len(cols)] if scaler.n_rows else []) for _ in ks]
+    points = fixed_layout(scores, scaler.n_rows, id_col, feature_vector(cols).alias("features"))
+
+    def run(job: tuple[int, int]) -> tuple[float, list[list[float]], int]:
+        k, start = job
+        model = KMeans(k=k, seed=seed + start, maxIter=max_steps, tol=tolerance).fit(points)
+        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        return model.summary.trainingCost, centres, model.summary.numIter
+
+    runs = in_parallel(df.sparkSession, run, product(ks, range(starts)))
+    discard(points)
+    if unsettled := sum(steps >= max_steps for _, _, steps in runs):
+        message = f"{unsettled} of {len(runs)} k-means starts did not settle in {max_steps} steps"
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
+    return [Clusters(scaler, min(own)[1]) for own in batched(runs, starts)]
