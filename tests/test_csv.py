@@ -6,15 +6,19 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import csv_records
 from tests.made_up import ODD_TEXTS, odd_tables, song, write_tables
-from tests.support import assert_same_rows, column, rows_of, songs_having
+from tests.support import assert_same_rows, column, frame, rows_of, songs_having
+from trackcast.learning.forest import RandomForest
 from trackcast.plans.exploration.report import headline_figures
+from trackcast.plans.models.baseline import baseline_study
 from trackcast.plans.upkeep import exports, loading
+from trackcast.sources.csv import read_csv
 from trackcast.sources.deliveries import LOADED, REJECTIONS
 from trackcast.sources.schemas import SCHEMAS, TRACKS
-from trackcast.sources.store import VersionedFolder, read_table
+from trackcast.sources.store import VersionedFolder, read_table, write_table
 from trackcast.sources.tables import read_catalogue
 
 HEADER = "artists,album_name,track_name,popularity,energy,explicit"
@@ -103,7 +107,7 @@ def test_an_export_keeps_odd_text_for_spark_and_for_other_readers(spark, tmp_pat
     data = write_tables(tmp_path, tracks=songs)
     exported = exports.export_without_zeros(spark, data, f"{tmp_path}/out")
     assert column(exported, "track_name") == column(exported, "track_genre") == titles
-    (part,) = tmp_path.glob("out/without_zeros/*/*.csv")
+    (part,) = tmp_path.glob("out/without_zeros/*.csv")
     with open(part, newline="", encoding="utf-8") as lines:
         assert [row["track_genre"] for row in csv.DictReader(lines)] == titles
 
@@ -113,6 +117,8 @@ def test_a_new_export_supersedes_the_earlier_one(spark, tmp_path):
         songs = spark.createDataFrame([song(row_id)], TRACKS)
         exports.export_without_zeros(spark, songs, str(tmp_path))
     assert column(read_catalogue(spark, f"{tmp_path}/without_zeros"), "row_id") == [2]
+    plainly = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)
+    assert column(plainly, "row_id") == ["2"]
 
 
 def test_an_imputed_export_serves_as_a_catalogue(spark, tmp_path):
@@ -150,6 +156,38 @@ def test_a_csv_catalogue_without_ids_gets_some(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("title", ["c", '"two\nlines"'])
+def test_a_csv_catalogue_sets_damaged_records_aside_and_keeps_ids_unique(spark, tmp_path, title):
+    # Made-up records, some of them damaged on purpose.
+    damaged = ["2,a,b,c,extra,5,0,true", "3,a,b,c,5", "x4,a,b,c,5,0,true", "5,a,b,c,3:41,0,true"]
+    sound = [f"1,a,b,{title},10,0.5,true", "1,a,b,c,20,inf,true", ",a,b,c,30,0.5,true"]
+    (tmp_path / "songs.csv").write_text("\n".join([f"row_id,{HEADER}", *sound, *damaged]))
+    with pytest.warns(UserWarning, match="4 damaged records"):
+        songs = loading.clean_catalogue(spark, f"{tmp_path}/songs.csv", f"{tmp_path}/out")
+    labels, ids = zip(*rows_of(songs, "popularity", "row_id"))
+    assert labels == (10, 20, 30) and ids[0] == 1 and len(set(ids) - {None}) == 3
+    quarantine = rows_of(read_table(spark, f"{tmp_path}/out/quarantine"))
+    assert [reason for reason, _ in quarantine[:2]] == ["bad_value"] * 2
+    assert quarantine[2:] == [("wrong_width", record) for record in damaged[:2]]
+
+
+def test_a_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "songs.csv").write_text(HEADER + '\n"a, ""b""",12" mix,c,5,0.5,true' * 300_000)
+    records = read_csv(spark, f"{tmp_path}/songs.csv", TRACKS)
+    by_task = rows_of(records.groupBy("artists", "album_name", F.spark_partition_id()).count())
+    assert len(by_task) > 1 and {row[:2] for row in by_task} == {('a, "b"', '12" mix')}
+
+
+def test_loaded_deliveries_with_repeated_ids_serve_other_jobs(spark, small_data, tmp_path):
+    loaded = loading.csv_catalogue_load(spark, small_data, str(tmp_path))
+    write_table(loaded.union(loaded), f"{tmp_path}/catalogue")
+    baseline_study(spark, f"{tmp_path}/catalogue", str(tmp_path), {"forest": RandomForest(3, 4)})
+    predicted = frame(read_table(spark, f"{tmp_path}/predictions"))
+    assert predicted["prediction"].mean() == pytest.approx(predicted["label"].mean(), rel=0.3)
+    exported = frame(exports.export_knn_imputed(spark, f"{tmp_path}/catalogue"))
+    assert len(exported) == 2 * loaded.count()
+
+
 def test_cleaning_drops_nameless_songs_and_non_finite_numbers(spark):
     songs = spark.createDataFrame([song(1, energy=math.nan), song(2, album_name=None)], TRACKS)
     assert rows_of(loading.clean_catalogue(spark, songs), "row_id", "energy") == [(1, None)]

@@ -1,29 +1,24 @@
 """The learners on a made-up problem with a known answer."""
 
+import re
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.brute_force import tree_outputs
 from tests.support import frame, rows_of
-from trackcast.learning import boosting
-from trackcast.learning.binning import Binning
+from trackcast.learning import resumable
 from trackcast.learning.boosting import BoostedTrees, HistogramBoosting, LeafLimitedBoosting
-from trackcast.learning.evaluation import (
-    feature_importance,
-    model_leaderboard,
-    predictions_by_model,
-)
-from trackcast.learning.forest import ForestModel, RandomForest, RandomizedForest
+from trackcast.learning.evaluation import feature_importance
+from trackcast.learning.forest import RandomForest, RandomizedForest
 from trackcast.learning.interface import Model
-from trackcast.learning.mllib import MllibLearner
+from trackcast.learning.mllib import with_outputs
+from trackcast.learning.resumable import ResumableBoosting
 from trackcast.learning.stacking import Stack
-from trackcast.learning.trees import LEAF, grow, leaves_of, values_of
 from trackcast.operators.splits import TRAIN, VAL, holdout_split, in_split
 from trackcast.sources.models import load_model, save_model
 
@@ -53,81 +48,66 @@ def predictions(model, rows):
     return frame(model.predict(rows))["prediction"]
 
 
-def block_of(binning, rows):
-    return np.stack(frame(rows.withColumn("bins", binning.bins()))["bins"]).T.astype(np.uint8)
-
-
-def test_accuracy_is_on_a_par_with_mllib(matrix):
-    exact_forest = RandomForestRegressor(numTrees=20, maxDepth=8, featureSubsetStrategy="all")
-    learners = {
-        "mllib_forest": MllibLearner(exact_forest.setSeed(1)),
-        "mllib_boosted": MllibLearner(GBTRegressor(maxIter=40, maxDepth=4, stepSize=0.1, seed=1)),
-        "forest": RandomForest(20, 8, region_rows=1000),
-        "randomized": RandomizedForest(20, 14, region_rows=2000),
-        "boosted": BoostedTrees(120, 5, 0.05, subsample=0.8, shard_rows=400),
-    }
-    predicted = predictions_by_model(matrix, FEATURES, "y", learners)
-    errors = frame(model_leaderboard(predicted, ["model"], "y"), "model")["mae"]
-    assert errors[["forest", "randomized"]].max() < 1.1 * errors["mllib_forest"]
-    assert errors["boosted"] < 1.1 * errors["mllib_boosted"]
-
-
-def test_stages_learn_about_as_fast_as_one_tree_at_a_time_on_all_rows(matrix, train):
-    model = BoostedTrees(40, 4, 0.1).fit(train, FEATURES, "y")
-    rows, block = frame(model.predict(matrix)), block_of(model.binning, matrix)
-    y, seen = rows["y"].values, (rows["split"] == TRAIN).values
-    sequential = np.full(len(y), y[seen].mean())
-    for _ in range(40):
-        sequential += 0.1 * values_of(grow(block[:, seen], (y - sequential)[seen], 4), block)
-    staged = rows["prediction"].values
-    assert np.abs(staged - y)[~seen].mean() < 1.05 * np.abs(sequential - y)[~seen].mean()
-
-
-@pytest.mark.parametrize("region_rows", [1, 900, 10_000])
-def test_trunk_and_crowns_make_up_the_exact_tree(train, as_if_large, monkeypatch, region_rows):
-    monkeypatch.setattr("trackcast.learning.trunks._HISTOGRAMS_PER_TASK", 1)
-    monkeypatch.setattr("trackcast.learning.forest._SCORED_ROWS_PER_GROUP", 200)
-    learner = RandomForest(trees=1, depth=3, resample=False, region_rows=region_rows)
-    model = learner.fit(train, FEATURES, "y")
-    expected = tree_outputs(block_of(model.binning, train), frame(train)["y"].values, depth=3)
-    assert_allclose(predictions(model, train), expected, atol=1e-5)
-    assert sum(model.gains().values()) == pytest.approx(expected.var() * len(expected), rel=1e-5)
-
-
-def test_a_hot_group_of_copies_becomes_a_leaf_of_the_trunk(spark):
-    rows = spark.sql(
-        "SELECT id AS row_id, int(id >= 2000) AS x, x * 9 + id % 2 AS y FROM range(3000)"
-    )
-    model = RandomForest(trees=7, depth=10, groves=3, region_rows=1500).fit(rows, ["x"], "y")
-    predicted = predictions(model, rows)
-    assert_allclose(predicted[:2000], 0.5)
-    assert_allclose(predicted[2000:], 9.5, atol=0.05)
-    assert len(model.trunks.levels) == 1
+def trees_of(forest):
+    return [tree for part in forest.parts for tree in part.trees]
+
+
+@pytest.mark.parametrize("learner", [BoostedTrees(3, 3, 0.3), ResumableBoosting(3, 3, 0.3)])
+def test_each_round_is_the_best_tree_for_the_residuals_of_all_rows(train, learner):
+    steps = train.withColumns({name: F.rint(F.col(name) * 20) for name in FEATURES})
+    rows = frame(learner.fit(steps, FEATURES, "y").predict(steps))
+    block, y = rows[FEATURES].values.T, rows["y"].values
+    expected = np.full(len(y), y.mean())
+    for rate in (1.0 if isinstance(learner, BoostedTrees) else 0.3, 0.3, 0.3):
+        expected += rate * tree_outputs(block, y - expected, depth=3)
+    assert_allclose(rows["prediction"], expected, atol=1e-9)
+
+
+def test_every_tree_of_a_forest_has_its_own_resample(matrix, train):
+    model = RandomForest(12, 1).fit(train, FEATURES, "y")
+    outputs = np.stack(frame(with_outputs(matrix, FEATURES, trees_of(model), "all"))["all"])
+    assert len(np.unique(outputs[0])) == 12
+    assert_allclose(predictions(model, matrix), outputs.mean(axis=1))
+
+
+def test_every_randomized_tree_has_its_own_thresholds_and_all_rows(train):
+    trees = trees_of(RandomizedForest(8, 1).fit(train, FEATURES, "y"))
+    assert len({re.search(r"<= (.*)\)", tree.toDebugString)[1] for tree in trees}) == 8
+    rows = frame(with_outputs(train, FEATURES, trees, "all"))
+    for outputs in np.stack(rows["all"]).T:
+        assert_allclose(outputs, rows["y"].groupby(outputs).transform("mean"))
 
 
-def test_a_forest_can_be_saved_and_loaded(spark, matrix, train, tmp_path):
-    model = RandomizedForest(4, 6, region_rows=2000).fit(train, FEATURES, "y")
-    save_model(spark, model, str(tmp_path))
-    expected = predictions(model, matrix)
-    model.release()
-    assert_allclose(predictions(load_model(spark, ForestModel, str(tmp_path)), matrix), expected)
+@pytest.fixture(scope="class")
+def model(train, learner):
+    return learner.fit(train, FEATURES, "y")
 
 
 @pytest.mark.parametrize(
     "learner",
-    [RandomForest(6, 6), RandomizedForest(6, 6), BoostedTrees(12, 3, 0.2, subsample=0.7)],
+    [RandomForest(4, 5), RandomizedForest(4, 5), BoostedTrees(5, 3, 0.2, subsample=0.7)],
     ids=["forest", "randomized", "boosted"],
+    scope="class",
 )
 class TestEveryLearner:
-    def test_partitioning_changes_nothing(self, matrix, train, learner):
-        model = learner.fit(train, FEATURES, "y")
+    def test_partitioning_changes_nothing(self, matrix, train, learner, model):
         other = learner.fit(train.repartition(3).sortWithinPartitions("noise"), FEATURES, "y")
         assert_allclose(predictions(other, matrix.repartition(5)), predictions(model, matrix))
 
-    def test_importance(self, spark, train, learner):
-        ranking = frame(feature_importance(spark, learner.fit(train, FEATURES, "y")), "feature")
+    def test_repeated_ids_change_no_prediction(self, matrix, model):
+        clashing = matrix.union(matrix).withColumn("row_id", F.lit(7))
+        expected = sorted(rows_of(model.predict(matrix), "prediction") * 2)
+        assert rows_of(model.predict(clashing), "prediction") == expected
+
+    def test_a_saved_model_predicts_alike(self, spark, matrix, model, tmp_path):
+        save_model(spark, model, str(tmp_path))
+        loaded = load_model(spark, type(model), str(tmp_path))
+        assert_allclose(predictions(loaded, matrix), predictions(model, matrix))
+
+    def test_importance(self, train, model):
+        ranking = frame(feature_importance(model, train, "y"), "feature")
         assert ranking["importance"].sum() == pytest.approx(1)
-        assert ranking.loc["wave", "importance_rank"] == 1
+        assert ranking.loc["wave", "importance"] > 0.8
         assert ranking.loc["constant", "importance"] == 0
 
     @pytest.mark.parametrize("labels", [[], [3.0], [3.0] * 9 + [None]], ids=len)
@@ -137,70 +117,51 @@ class TestEveryLearner:
         model = learner.fit(train, ["x"], "y")
         unseen = spark.createDataFrame([(1, 99.0), (2, None)], "row_id long, x double")
         assert rows_of(model.predict(unseen), "prediction") == [(3.0 if labels else None,)] * 2
+        assert rows_of(feature_importance(model, train, "y")) == [(1, "x", 0.0)]
 
 
-def test_bins_keep_few_values_apart_and_many_values_even(spark):
-    rows = spark.sql(
-        "SELECT id AS row_id, id % 200 AS code, exp(id / 2000) AS size FROM range(20000)"
-    )
-    codes, sizes = block_of(Binning.fit(rows, ["code", "size"]), rows)
-    assert codes.tolist() == [row_id % 200 for row_id in range(20_000)]
-    assert sizes.max() == 254 and np.bincount(sizes).max() < 2 * 20_000 / 255
-
-
-def test_leaf_values_come_from_all_rows_although_shards_are_small(train):
-    model = BoostedTrees(1, 2, rate=1.0, leaf_penalty=0, shard_rows=100).fit(train, FEATURES, "y")
-    found = frame(model.predict(train))
-    assert found["prediction"].nunique() == 4
-    leaf_means = found.groupby("prediction")["y"].transform("mean")
-    assert_allclose(found["prediction"], leaf_means, atol=1e-5)
+def test_all_values_of_a_code_can_be_told_apart(spark):
+    rows = spark.sql("SELECT id AS row_id, id % 120 AS code, int(code = 77) AS y FROM range(1200)")
+    found = frame(BoostedTrees(1, 2, 0.1).fit(rows, ["code"], "y").predict(rows))
+    assert_allclose(found["prediction"], found["y"])
 
 
 def test_the_leaf_budget_holds(train):
-    model = LeafLimitedBoosting(30, 8, 0.1).fit(train, FEATURES, "y")
-    block = block_of(model.binning, train)
-    assert len(model.trees) == 30
-    assert max((tree["cut"] == LEAF).sum() for tree in model.trees) == 31
-    for tree in model.trees:
-        assert np.unique_counts(leaves_of(tree, block)).counts.min() >= 20
-        assert tree["depth"].max() <= 8
+    trees = LeafLimitedBoosting(4, 8, 0.1).fit(train, FEATURES, "y").booster.trees
+    for outputs in np.stack(frame(with_outputs(train, FEATURES, trees, "all"))["all"]).T:
+        leaf_sizes = np.unique_counts(outputs).counts
+        assert 8 < len(leaf_sizes) <= 31 and leaf_sizes.min() >= 20
 
 
 def test_boosting_stops_early_only_above_ten_thousand_rows(spark, train):
-    learner = HistogramBoosting(200, 6, 0.3)
-    assert len(learner.fit(train, FEATURES, "y").trees) == 200
-    assert 10 < len(learner.fit(problem(spark, 10_500), FEATURES, "y").trees) < 150
+    learner = HistogramBoosting(12, 2, 0.5)
+    assert learner.fit(train, ["noise"], "y").booster.getNumTrees == 12
+    assert learner.fit(problem(spark, 10_500), ["noise"], "y").booster.getNumTrees < 12
 
 
 class TestResuming:
-    learner = BoostedTrees(30, 3, 0.1, subsample=0.9, trees_per_shard=5)
+    learner = ResumableBoosting(8, 2, 0.1)
 
-    @pytest.fixture
-    def stages(self, monkeypatch):
-        """The first tree of each stage that is started. The third stage to start fails."""
-        started, grow_shapes = [], boosting._grow_shapes
+    def test_neither_a_stop_nor_the_interval_changes_the_model(self, train, tmp_path, monkeypatch):
+        saved = []
 
-        def watched(learner, rows, first, *rest):
-            started.append(first)
-            if len(started) == 3:
+        def save_then_stop_once(spark, rounds, path):
+            save_model(spark, rounds, path)
+            saved.append(len(rounds.trees))
+            if len(saved) == 1:
                 raise InterruptedError
-            return grow_shapes(learner, rows, first, *rest)
-
-        monkeypatch.setattr(boosting, "_grow_shapes", watched)
-        return started
 
-    def test_a_stopped_fit_continues_to_the_same_model(self, train, tmp_path, stages):
+        monkeypatch.setattr(resumable, "save_model", save_then_stop_once)
         with pytest.raises(InterruptedError):
-            self.learner.fit(train, FEATURES, "y", save_to=str(tmp_path))
-        resumed = self.learner.fit(train, FEATURES, "y", save_to=str(tmp_path))
-        finished = self.learner.fit(train, FEATURES, "y", save_to=str(tmp_path))
-        assert stages == [0, 10, 20, 20]
-        unbroken = np.concatenate(self.learner.fit(train, FEATURES, "y").trees)
-        assert np.array_equal(np.concatenate(resumed.trees), unbroken)
-        assert np.array_equal(np.concatenate(finished.trees), unbroken)
+            self.learner.fit(train, FEATURES, "y", save_to=str(tmp_path), save_every=3)
+        unbroken = predictions(self.learner.fit(train, FEATURES, "y"), train)
+        for _ in ("continued", "finished"):
+            model = self.learner.fit(train, FEATURES, "y", save_to=str(tmp_path), save_every=4)
+            assert predictions(model, train).equals(unbroken)
+        assert saved == [3, 4, 1]
 
     def test_a_model_of_other_rows_is_not_continued(self, train, tmp_path):
-        learner = replace(self.learner, trees=4)
+        learner = replace(self.learner, trees=1)
         first = learner.fit(train, FEATURES, "y", save_to=str(tmp_path))
         changed = train.withColumn("y", F.col("y") + 5)
         second = learner.fit(changed, FEATURES, "y", save_to=str(tmp_path))
@@ -223,10 +184,12 @@ class Memorizer(Model):
 def test_a_stack_learns_only_from_rows_that_its_bases_have_not_seen(matrix):
     matrix = matrix.where("row_id < 800")
     bases = {"memory": Memorizer(), "forest": RandomForest(10, 8)}
-    stack = Stack(bases, BoostedTrees(30, 3, 0.2)).fit(in_split(matrix, TRAIN), FEATURES, "y")
-    assert stack.meta.binning.features == ["memory", "forest"]
+    stack, out_of_fold = Stack(bases, BoostedTrees(10, 3, 0.2)).fit_showing_folds(
+        in_split(matrix, TRAIN), FEATURES, "y"
+    )
+    assert stack.meta.features == ["memory", "forest"]
 
-    out_of_fold, predicted = frame(stack.out_of_fold), frame(stack.predict(matrix))
+    out_of_fold, predicted = frame(out_of_fold), frame(stack.predict(matrix))
     assert out_of_fold.index.equals(predicted.index[predicted["split"] == TRAIN])
     assert (out_of_fold["memory"] == 0).all()
     assert predicted["memory"].equals((predicted["split"] == TRAIN).astype(float))

@@ -1,7 +1,4 @@
-"""Tree ensembles for regression, fitted and applied as Spark jobs.
+"""Tree ensembles for regression on MLlib, and ways to combine and judge them.
 
-MLlib runs one job for every level of every boosted tree, and holds a whole forest in one process.
-That rules out a thousand boosted trees, or a hundred trees of depth 20, and it has neither leaf
-budgets nor random thresholds. The learners here need a few dozen scans for such models. Any MLlib
-regressor can stand in for them through :class:`trackcast.learning.mllib.MllibLearner`.
+Every split of every tree is searched on all of the tree's rows, at one scan per level of a tree.
 """

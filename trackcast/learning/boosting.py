@@ -1,85 +1,67 @@
-"""Gradient-boosted trees for squared error, fitted in stages of many trees.
+"""Gradient-boosted trees for squared error, one round after another on all rows."""
 
-A stage takes three scans, however many trees it adds and however deep they are:
-
-1. *Shapes.* The rows are dealt anew into random shards of bounded size. Several shards each boost
-   a run of trees on their own residuals, side by side. Only the splits of these trees are kept.
-2. *Values.* All rows are sent through the shapes, and Spark sums their residuals per leaf. The sums
-   give the leaf values, and the gains by which features are ranked.
-3. *Residuals.* The finished trees are taken off every row's residual, and the rows are stored.
-
-So, as in stochastic gradient boosting (Friedman, 2002), each tree's splits come from a random part
-of the rows, but what it predicts comes from all of them.
-"""
-
-import hashlib
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackcast.functions.arrays import vector
-from trackcast.functions.hashing import hash_bucket, hash_fraction
-from trackcast.learning.binning import Binning, TrainingSet, as_block, bin_inputs, row_draws
+from trackcast.functions.hashing import hash_fraction
 from trackcast.learning.interface import TreeModel
-from trackcast.learning.trees import LEAF, NODE, feature_gains, grow, leaves_of, values_of
+from trackcast.learning.mllib import (
+    COLUMNS,
+    FEATURES,
+    MAX_BINS,
+    OUTPUT,
+    TARGET,
+    training_set,
+    with_outputs,
+)
+from trackcast.operators.columns import drop_incomplete
 from trackcast.operators.splits import SEED
-from trackcast.sources.models import has_model, load_model, save_model
-from trackcast.workspace import discard, materialize
+from trackcast.operators.vectors import feature_vector
 
-# Trees grown side by side cannot learn from each other, so their rates add up to this at most.
-_JOINT_RATE = 0.25
-_MIN_SHARDS, _MAX_SHARDS = 2, 8
-
-# Early stopping: from how many rows on, on what share of them, and after how many idle trees.
+# Early stopping: above how many rows, and on what share of them.
 _EARLY_STOPPING_ROWS = 10_000
 _HELD_BACK_SHARE = 0.1
-_PATIENCE = 10
 
 
 @dataclass(frozen=True)
 class BoostedModel(TreeModel):
-    """The mean training label plus the sum of the trees. ``origin`` tells which fit made it."""
+    """The mean training label plus MLlib's model. Without rows to learn from, there is neither."""
 
-    binning: Binning
+    features: list[str]
     base: float | None
-    trees: list[np.ndarray]
-    origin: str = ""
-    finished: bool = False
+    booster: GBTRegressionModel | None
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Add the prediction, without a shuffle."""
-        edges, trees = self.binning.edges, self.trees
-
-        @F.arrow_udf("double")
-        def sum_of_trees(inputs: pa.Array) -> pa.Array:
-            block = bin_inputs(inputs, edges)
-            return pa.array(sum((values_of(tree, block) for tree in trees), np.zeros(len(inputs))))
-
-        return df.withColumn(out, sum_of_trees(self.binning.inputs()) + self.base)
+        scored = with_outputs(df, self.features, [self.booster] if self.booster else [], OUTPUT)
+        return scored.withColumn(out, F.get(OUTPUT, 0) + self.base).drop(OUTPUT)
 
-    def gains(self) -> dict[str, float]:
-        features = self.binning.features
-        return dict(zip(features, feature_gains(self.trees, len(features)).tolist()))
+    def gains(self, train: DataFrame, label: str) -> dict[str, float]:
+        """What each round took off the error, shared out as the round's own splits earned it.
 
-    def error_curve(self, df: DataFrame, label: str, every: int = 1) -> DataFrame:
-        """The ``mse`` on the ``n_rows`` of ``df`` for the first ``n_trees``: 0, ``every``, ..."""
-        residual = F.col(label).cast("double") - self.base
-        rows = df.select(self.binning.bins().alias("bins"), residual.alias("residual"))
-        return _error_curve(rows, self.trees, len(self.binning.features), every)
+        MLlib's importances would credit a round with all that its tree could have taken off.
+        """
+        totals = np.zeros(len(self.features))
+        if self.booster:
+            rows = drop_incomplete(train, [*self.features, label]).withColumns(
+                {FEATURES: feature_vector(self.features), TARGET: F.col(label) - self.base}
+            )
+            errors = self.booster.evaluateEachIteration(rows, "squared")
+            drops = -np.diff(errors, prepend=rows.agg(F.var_pop(TARGET)).first()[0])
+            for drop, tree in zip(drops.clip(min=0), self.booster.trees):
+                totals += drop * tree.featureImportances.toArray()
+        return dict(zip(self.features, totals.tolist()))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees grown to a fixed depth, each added at the learning ``rate``.
+    """A tree fitted to the label, then trees fitted to the residuals and added at ``rate``.
 
-    A tree sees the share ``subsample`` of the rows, and ``leaf_penalty`` pulls the values of small
-    leaves towards 0. A shard has up to ``shard_rows`` rows and shapes ``trees_per_shard`` trees.
+    Each tree draws the share ``subsample`` of the rows. ``bins`` defaults to what features need.
     """
 
     trees: int
@@ -88,239 +70,48 @@ class BoostedTrees:
     subsample: float = 1.0
     max_leaves: int | None = None
     min_leaf_rows: int = 1
-    leaf_penalty: float = 1.0
+    bins: int | None = None
     early_stopping: bool = False
     seed: int = SEED
-    shard_rows: int = 250_000
-    trees_per_shard: int = 25
 
     def fit(
-        self,
-        train: DataFrame,
-        features: Sequence[str],
-        label: str,
-        id_col: str = "row_id",
-        save_to: str | None = None,
+        self, train: DataFrame, features: Sequence[str], label: str, id_col: str = "row_id"
     ) -> BoostedModel:
-        """Fit the model. Given ``save_to``, save it there after every stage, and resume from there.
-
-        Only a model of the same rows and settings is resumed. The result is then the same as that
-        of an unbroken fit.
-        """
-        spark, origin, model = train.sparkSession, "", None
-        if save_to:
-            origin = _fingerprint(self, train, id_col, [label, *features])
-            if has_model(spark, save_to):
-                saved = load_model(spark, BoostedModel, save_to)
-                model = saved if saved.origin == origin else None
-        if model and model.finished:
-            return model
-
-        data = TrainingSet.of(train, features, label, id_col, model.binning if model else None)
-        start = model or BoostedModel(data.binning, data.label_mean, [], origin)
-        for model in _stages(self, data, start):
-            if save_to:
-                save_model(spark, model, save_to)
-        return model
+        with training_set(train, features, label, id_col) as data:
+            regressor, base = self._regressor(self.bins or data.bins), data.label.mean
+            rows = data.vectors().withColumn(TARGET, F.col(TARGET) - base)
+            if self.early_stopping and data.n_rows > _EARLY_STOPPING_ROWS:
+                held_back = hash_fraction(f"stop{self.seed}", "_row") < _HELD_BACK_SHARE
+                rows = rows.withColumn("_held_back", held_back)
+                regressor.setParams(validationIndicatorCol="_held_back", validationTol=0.0)
+            return BoostedModel(list(features), base, regressor.fit(rows) if data.n_rows else None)
+
+    def _regressor(self, bins: int) -> GBTRegressor:
+        """MLlib grows whole levels, and its gradient of squared error is twice the residual."""
+        affordable = self.max_leaves.bit_length() - 1 if self.max_leaves else self.depth
+        return GBTRegressor(
+            maxIter=self.trees,
+            maxDepth=min(self.depth, affordable),
+            stepSize=self.rate / 2,
+            subsamplingRate=self.subsample,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=bins,
+            seed=self.seed,
+            **COLUMNS,
+        )
 
 
 @dataclass(frozen=True)
 class LeafLimitedBoosting(BoostedTrees):
-    """Boosting in which a tree spends a fixed budget of leaves on its most useful splits."""
+    """Boosting with small trees: as many whole levels as a budget of leaves allows."""
 
     max_leaves: int | None = 31
     min_leaf_rows: int = 20
-    leaf_penalty: float = 0.0
 
 
 @dataclass(frozen=True)
 class HistogramBoosting(LeafLimitedBoosting):
-    """Leaf-limited boosting that, above 10,000 rows, holds a tenth back to know when to stop."""
+    """Small trees on fine bins. Above 10,000 rows, a tenth is held back to know when to stop."""
 
+    bins: int | None = MAX_BINS
     early_stopping: bool = True
-
-
-def _stages(
-    learner: BoostedTrees, data: TrainingSet, model: BoostedModel
-) -> Iterator[BoostedModel]:
-    """The model after each further stage. The last one is ``finished``."""
-    width = len(data.binning.features)
-    stops_early = learner.early_stopping and data.n_rows > _EARLY_STOPPING_ROWS
-    draw = hash_fraction(f"stop{learner.seed}", "row")
-    held_back = draw < _HELD_BACK_SHARE if stops_early else F.lit(False)
-
-    # The residuals in ``rows`` take account of all the model's trees but the ``recent`` ones.
-    stored, recent = data.rows, model.trees
-    rows = stored.select("row", "bins", (F.col("label") - model.base).alias("residual"))
-    errors = _errors(rows.where(held_back), recent, width) if stops_early else []
-    while data.n_rows and len(model.trees) < learner.trees:
-        if recent:
-            rows = materialize(rows.withColumn("residual", _less_trees(recent, width)))
-            discard(stored)
-            stored = rows
-        first, learning = len(model.trees), rows.where(~held_back)
-        shapes = _grow_shapes(learner, learning, first, data.n_rows, width)
-        recent = _fit_leaves(learner, learning, first, shapes, width)
-        model = replace(model, trees=model.trees + recent)
-        if stops_early:
-            errors += _errors(rows.where(held_back), recent, width)[1:]
-            if (enough := _stopping_point(errors)) is not None:
-                model = replace(model, trees=model.trees[:enough])
-                break
-        if len(model.trees) < learner.trees:
-            yield model
-    discard(stored)
-    yield replace(model, finished=True)
-
-
-def _grow_shapes(
-    learner: BoostedTrees, rows: DataFrame, first: int, n_rows: int, width: int
-) -> list[np.ndarray]:
-    """The splits of a stage's trees, which are numbered from ``first``."""
-    side_by_side = min(max(int(_JOINT_RATE / learner.rate), _MIN_SHARDS), _MAX_SHARDS)
-    end = min(first + side_by_side * learner.trees_per_shard, learner.trees)
-    # A shard's next tree comes after one tree from every shard, so it steps as far as all of them.
-    stride = 1 - (1 - learner.rate) ** side_by_side
-    limits = learner.depth, learner.min_leaf_rows, learner.max_leaves
-    seen_by = partial(_subsample, learner.subsample, learner.seed)
-
-    def boost_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("row")
-        block, residual = as_block(shard["bins"], width), shard["residual"].to_numpy()
-        numbers, shapes = range(first + shard["shard"][0].as_py(), end, side_by_side), []
-        for number in numbers:
-            seen = seen_by(number, shard["row"].to_numpy())
-            tree = grow(np.ascontiguousarray(block[:, seen]), residual[seen], *limits)
-            residual = residual - stride * values_of(tree, block)
-            shapes.append(tree.tobytes())
-        return pa.table({"number": numbers, "shape": shapes})
-
-    shards = max(side_by_side, math.ceil(n_rows / learner.shard_rows))
-    grown = (
-        rows.withColumn("shard", hash_bucket(shards, f"shard{learner.seed}:{first}", "row"))
-        .where(F.col("shard") < min(side_by_side, end - first))
-        .repartitionById(side_by_side, "shard")
-        .groupBy("shard")
-        .applyInArrow(boost_shard, "number long, shape binary")
-    )
-    shapes = {number: np.frombuffer(shape, NODE) for number, shape in grown.collect()}
-    # With very few rows a shard can be empty; its trees are then single leaves.
-    single_leaf = np.array([(0, 0, LEAF, 0, 0.0, 0.0)], NODE)
-    return [shapes.get(number, single_leaf) for number in range(first, end)]
-
-
-def _fit_leaves(
-    learner: BoostedTrees, rows: DataFrame, first: int, shapes: list[np.ndarray], width: int
-) -> list[np.ndarray]:
-    """Give the shapes their leaf values and gains, from the residuals of all rows.
-
-    A tree must learn only what the trees before it leave over, but their values are not known until
-    this scan ends. Each batch stands in for them with the leaf means of its own rows.
-    """
-    bounds = np.cumsum([0, *map(len, shapes)])
-    seen_by = partial(_subsample, learner.subsample, learner.seed)
-    leaf_values = partial(_shrunken_means, learner.rate, learner.leaf_penalty)
-
-    def leaf_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, bounds[-1]))
-        for batch in batches:
-            block, residual = as_block(batch["bins"], width), batch["residual"].to_numpy()
-            for index, shape in enumerate(shapes):
-                leaves = leaves_of(shape, block)
-                seen = seen_by(first + index, batch["row"].to_numpy())
-                size = np.bincount(leaves[seen], minlength=len(shape))
-                total = np.bincount(leaves[seen], residual[seen], len(shape))
-                sums[:, bounds[index] : bounds[index + 1]] += size, total
-                residual = residual - leaf_values(size, total).take(leaves)
-        (leaf,) = sums[0].nonzero()
-        yield pa.record_batch({"leaf": leaf, "size": sums[0, leaf], "total": sums[1, leaf]})
-
-    found = (
-        rows.mapInArrow(leaf_sums, "leaf long, size double, total double")
-        .groupBy("leaf")
-        .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
-        .toArrow()
-    )
-    size, total = [np.bincount(found["leaf"], sums, bounds[-1]) for sums in found.columns[1:]]
-    nodes = np.concatenate(shapes)
-    left_children = nodes["child"] + bounds[:-1].repeat(np.diff(bounds))
-    nodes["value"] = leaf_values(size, total)
-    nodes["gain"] = _gains(nodes, left_children, size, total)
-    return np.split(nodes, bounds[1:-1])
-
-
-def _shrunken_means(rate: float, penalty: float, size: np.ndarray, total: np.ndarray) -> np.ndarray:
-    return rate * total / np.maximum(size + penalty, 1)
-
-
-def _subsample(share: float, seed: int, tree: int, row_hashes: np.ndarray) -> np.ndarray | slice:
-    """The rows that one tree sees, and at least one."""
-    if share >= 1:
-        return slice(None)
-    draws = row_draws(row_hashes, seed, tree)
-    return np.flatnonzero(draws <= max(share, draws.min()))
-
-
-def _fingerprint(learner: BoostedTrees, train: DataFrame, id_col: str, cols: list[str]) -> str:
-    """A digest of the settings and of the training rows, whatever their order."""
-    rows = train.agg(F.count("*"), F.bit_xor(F.xxhash64(id_col, vector(cols, "float")))).first()
-    return hashlib.sha256(repr((learner, cols, *rows)).encode()).hexdigest()
-
-
-def _less_trees(trees: list[np.ndarray], width: int) -> Column:
-    """The ``residual`` less each tree in turn, so that it does not matter where stages end."""
-
-    @F.arrow_udf("double")
-    def subtract(bins: pa.Array, residuals: pa.Array) -> pa.Array:
-        block, residual = as_block(bins, width), residuals.to_numpy().copy()
-        for tree in trees:
-            residual -= values_of(tree, block)
-        return pa.array(residual)
-
-    return subtract("bins", "residual")
-
-
-def _error_curve(rows: DataFrame, trees: list[np.ndarray], width: int, every: int = 1) -> DataFrame:
-    reported = np.arange(0, len(trees) + 1, every)
-
-    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = as_block(batch["bins"], width)
-            residual = batch["residual"].to_numpy(zero_copy_only=False, writable=True)
-            errors = [residual @ residual]
-            for tree in trees:
-                residual -= values_of(tree, block)
-                errors.append(residual @ residual)
-            size, error = np.full(len(reported), len(batch)), np.take(errors, reported)
-            yield pa.record_batch({"n_trees": reported, "size": size, "error": error})
-
-    return (
-        rows.mapInArrow(squared_errors, "n_trees long, size long, error double")
-        .groupBy("n_trees")
-        .agg(F.sum("size").alias("n_rows"), (F.sum("error") / F.sum("size")).alias("mse"))
-    )
-
-
-def _errors(rows: DataFrame, trees: list[np.ndarray], width: int) -> list[float]:
-    return _error_curve(rows, trees, width).toArrow().sort_by("n_trees")["mse"].to_pylist()
-
-
-def _stopping_point(errors: list[float]) -> int | None:
-    """The number of trees with the least error, once ``_PATIENCE`` more have failed to beat it."""
-    best = 0
-    for n_trees, error in enumerate(errors):
-        if error < errors[best]:
-            best = n_trees
-        elif n_trees - best >= _PATIENCE:
-            return best
-    return None
-
-
-def _gains(nodes: np.ndarray, left: np.ndarray, size: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The fall in squared error at every node, given the ``size`` and ``total`` of the leaves."""
-    inner = nodes["cut"] != LEAF
-    right = left + inner
-    for _ in range(nodes["depth"].max()):
-        size, total = [np.where(inner, sums[left] + sums[right], sums) for sums in (size, total)]
-    explained = total**2 / np.maximum(size, 1)
-    return inner * np.maximum(explained[left] + explained[right] - explained, 0)

@@ -1,136 +1,122 @@
-"""Forests of deep regression trees, kept as a table rather than in the memory of one process.
+"""Forests of independent regression trees.
 
-The trees are divided into *groves*, whose members share their top levels, the *trunk* (after
-Gieseke and Igel, "Training big random forests with little resources", KDD 2018). A trunk grows
-until each of its ends, a *region*, has few enough rows for one task. The rows are then shuffled to
-their regions, once per grove rather than once per tree, and every tree of the grove grows its own
-*crown* there. No row is left out.
-
-With as many groves as trees, the trees share nothing.
+MLlib keeps a whole forest in memory, at about 150 bytes a node. A tree has fewer than
+``2 ** (depth + 1)`` nodes, and fewer than two per row.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackcast.learning.binning import MAX_PARTITIONS, Binning, TrainingSet, as_block
+from trackcast.functions.sql_text import number
 from trackcast.learning.interface import TreeModel
-from trackcast.learning.trees import NODE, feature_gains, grow, values_of
-from trackcast.learning.trunks import Trunks, grow_trunks
-from trackcast.operators.joins import attach_by_row, bounded_cogroup
+from trackcast.learning.mllib import (
+    COLUMNS,
+    MAX_BINS,
+    OUTPUT,
+    Spread,
+    TrainingSet,
+    training_set,
+    weighted_sum,
+    with_outputs,
+)
 from trackcast.operators.splits import SEED
-from trackcast.workspace import discard, materialize
+from trackcast.workspace import in_parallel
 
-_SCORED_ROWS_PER_GROUP = 500_000
+# A forest is fitted as several smaller ones side by side, which is enough to keep a cluster busy.
+# Fitting several forests at once would only multiply the memory that they take.
+_TREES_PER_PART = 9
+_one_forest_at_a_time = Lock()
 
 
 @dataclass(frozen=True)
 class ForestModel(TreeModel):
-    """The trunks, and a table with one ``crown`` for each of their ends and each ``tree``."""
+    """The trees, in ``parts``, and the range of the labels that they learned."""
 
-    binning: Binning
-    trunks: Trunks
-    crowns: DataFrame
-    trees: int
-    id_col: str
+    features: list[str]
+    parts: list[RandomForestRegressionModel]
+    lowest: float | None
+    highest: float | None
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Add the mean of all trees. Rows travel to their regions' crowns, and back by their id."""
-        id_col, width = self.id_col, len(self.binning.features)
-
-        def sum_crowns(rows: pa.Table, crowns: pa.Table) -> pa.Table:
-            block, total = as_block(rows["bins"], width), np.zeros(len(rows))
-            for crown in crowns.sort_by("tree")["crown"]:
-                total += values_of(np.frombuffer(crown.as_buffer(), NODE), block)
-            totals = pa.table({id_col: rows[id_col], "total": total})
-            return totals if len(crowns) else totals.slice(0, 0)
-
-        binned = materialize(df.select(id_col, self.binning.bins().alias("bins")))
-        placed, crowns = self.trunks.place(binned), self.crowns.drop("gains")
-        predictions = (
-            bounded_cogroup(placed, crowns, "node", id_col, binned.count(), _SCORED_ROWS_PER_GROUP)
-            .applyInArrow(sum_crowns, f"{df.select(id_col).schema.toDDL()}, total double")
-            .groupBy(id_col)
-            .agg((F.sum("total") / self.trees).alias(out))
-        )
-        return attach_by_row(df, predictions, id_col)
+        """Add the mean of all trees, or null if there was nothing to learn from."""
+        mean = weighted_sum(OUTPUT, self._shares()) if self.parts else F.lit(None).cast("double")
+        in_range = F.least(F.greatest(mean, F.lit(self.lowest)), F.lit(self.highest))
+        scored = with_outputs(df, self.features, self.parts, OUTPUT)
+        return scored.withColumn(out, in_range).drop(OUTPUT)
 
-    def gains(self) -> dict[str, float]:
-        features = self.binning.features
-        in_crowns = self.crowns.select(F.posexplode("gains")).groupBy("pos").sum("col").collect()
-        totals = self.trunks.gains.copy()
-        for feature, gain in in_crowns:
-            totals[feature] += gain
-        return dict(zip(features, totals.tolist()))
+    def gains(self, train: DataFrame, label: str) -> dict[str, float]:
+        """Each tree's shares, as noted while it grew, averaged over the trees."""
+        totals = np.zeros(len(self.features))
+        for share, part in zip(self._shares(), self.parts):
+            totals += share * part.featureImportances.toArray()
+        return dict(zip(self.features, totals.tolist()))
 
-    def release(self) -> None:
-        discard(self.crowns)
+    def _shares(self) -> list[float]:
+        sizes = [part.getNumTrees for part in self.parts]
+        return [size / sum(sizes) for size in sizes]
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Trees on resamples of the rows, with every feature open to every split."""
+    """Each tree on its own resample of all rows, with every feature open to every split."""
 
     trees: int
     depth: int
-    resample: bool = True
-    random_cuts: bool = False
     seed: int = SEED
-    groves: int = 10
-    region_rows: int = 250_000
 
     def fit(
         self, train: DataFrame, features: Sequence[str], label: str, id_col: str = "row_id"
     ) -> ForestModel:
-        data = TrainingSet.of(train, features, label, id_col)
-        trunks, regions = grow_trunks(
-            data,
-            count=min(self.groves, self.trees),
-            depth=self.depth,
-            region_rows=self.region_rows,
-            resample_seed=self.seed if self.resample else None,
-            random_cut_seed=self.seed if self.random_cuts else None,
-        )
-        crowns = materialize(self._grow_crowns(regions, trunks, len(features)))
-        discard(data.rows)
-        return ForestModel(data.binning, trunks, crowns, self.trees, id_col)
-
-    def _grow_crowns(self, regions: DataFrame, trunks: Trunks, width: int) -> DataFrame:
-        """One row per region and tree, with the crown's nodes and its gains by feature."""
-        trees, groves, depth, seed = self.trees, trunks.count, self.depth, self.seed
-        resample, random_cuts = self.resample, self.random_cuts
-
-        def grow_region(region: pa.Table) -> pa.Table:
-            region, node = region.sort_by("row"), region["node"][0].as_py()
-            block, label = as_block(region["bins"], width), region["label"].to_numpy()
-            level, everyone = (node // groves).bit_length() - 1, np.arange(len(label))
-            crowns = []
-            for tree in range((node >> level) - groves, trees, groves):
-                random = np.random.default_rng([seed, tree, node])
-                rows = random.choice(everyone, len(label)) if resample else everyone
-                cuts = random if random_cuts else None
-                crown = grow(block.take(rows, axis=1), label[rows], depth - level, random_cuts=cuts)
-                grown = {"crown": crown.tobytes(), "gains": feature_gains([crown], width)}
-                crowns.append({"node": node, "tree": tree, **grown})
-            return pa.Table.from_pylist(crowns)
-
-        # Growing is heavy for its input size, so regions are spread out, not packed together.
-        tasks = min(trunks.n_ends, MAX_PARTITIONS)
-        return (
-            regions.withColumn("task", (F.col("node") % tasks).cast("int"))
-            .repartitionById(tasks, "task")
-            .groupBy("task", "node")
-            .applyInArrow(grow_region, "node long, tree long, crown binary, gains array<double>")
+        with _one_forest_at_a_time, training_set(train, features, label, id_col) as data:
+            parts = self._fit_parts(data) if data.n_rows else []
+        return ForestModel(list(features), parts, data.label.lowest, data.label.highest)
+
+    def _fit_parts(self, data: TrainingSet) -> list[RandomForestRegressionModel]:
+        def fit_from(first: int) -> RandomForestRegressionModel:
+            size = min(_TREES_PER_PART, self.trees - first)
+            return self._regressor(first, numTrees=size, maxBins=data.bins).fit(data.vectors())
+
+        return in_parallel(data.rows.sparkSession, fit_from, range(0, self.trees, _TREES_PER_PART))
+
+    def _regressor(self, part: int, **settings) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            maxDepth=self.depth,
+            featureSubsetStrategy="all",
+            cacheNodeIds=True,
+            seed=int(np.random.default_rng([self.seed, part]).integers(2**31)),
+            **COLUMNS,
+            **settings,
         )
 
 
 @dataclass(frozen=True)
 class RandomizedForest(RandomForest):
-    """Extremely randomized trees: all rows, and the best of one random cut per feature."""
+    """Each tree on all rows, choosing its splits among thresholds drawn for it alone."""
+
+    def _fit_parts(self, data: TrainingSet) -> list[RandomForestRegressionModel]:
+        def fit_tree(tree: int) -> RandomForestRegressionModel:
+            inputs = _on_random_grid(data.features, np.random.default_rng([self.seed, tree]))
+            regressor = self._regressor(tree, numTrees=1, bootstrap=False, maxBins=MAX_BINS)
+            return regressor.fit(data.vectors(inputs))
+
+        return in_parallel(data.rows.sparkSession, fit_tree, range(self.trees))
+
+
+def _on_random_grid(features: Sequence[Spread], random: np.random.Generator) -> Column:
+    """Move each input to the middle of its cell in a grid of random width and position.
 
-    resample: bool = False
-    random_cuts: bool = True
+    MLlib splits halfway between values, which is on the grid's lines. So the tree can be applied to
+    inputs as they are. A cell is about a third of a standard deviation wide, or one step of a code.
+    """
+    middles = []
+    for index, spread in enumerate(features):
+        width = random.uniform(0.5, 1.5) * (1.0 if spread.codes else spread.deviation / 3 or 1.0)
+        origin, width = number(spread.lowest + random.random() * width), number(width)
+        middles.append(f"{origin} + {width} * rint((_inputs[{index}] - {origin}) / {width})")
+    return F.expr(f"array({', '.join(middles)})")

@@ -8,19 +8,16 @@ from pyspark.sql import DataFrame
 
 class Model(Protocol):
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Add the model's prediction to every row."""
-
-    def release(self) -> None:
-        """Free what the model keeps in the shared folder. It cannot be used afterwards."""
+        """Add the model's prediction to every row, from that row alone."""
 
 
 class TreeModel(Model, Protocol):
-    def gains(self) -> dict[str, float]:
-        """For each feature, by how much its splits reduce the squared error."""
+    def gains(self, train: DataFrame, label: str) -> dict[str, float]:
+        """For each feature, how much its splits reduce the squared error on the training rows."""
 
 
 class Learner(Protocol):
     def fit(
         self, train: DataFrame, features: Sequence[str], label: str, id_col: str = "row_id"
     ) -> Model:
-        """Learn from rows that have a label and a unique id."""
+        """Learn from the rows that have a label and all features."""

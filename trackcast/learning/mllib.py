@@ -1,45 +1,103 @@
-"""MLlib's regressors behind the same interface as the other learners."""
+"""What the learners need to fit and apply MLlib's regressors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RegressionModel, Regressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackcast.functions.arrays import vector
-from trackcast.learning.interface import TreeModel
+from trackcast.functions.sql_text import number
+from trackcast.operators.columns import drop_incomplete
+from trackcast.operators.vectors import feature_array, feature_vector, fixed_layout
+from trackcast.workspace import discard
 
-_FEATURES = "_features"
+FEATURES, TARGET, OUTPUT = "_features", "_target", "_output"
+COLUMNS = {"featuresCol": FEATURES, "labelCol": TARGET, "predictionCol": OUTPUT}
 
+# A feature of whole numbers with at most ``MAX_BINS`` steps is taken for a code, such as a genre's.
+DEFAULT_BINS, MAX_BINS = 32, 255
 
-@dataclass(frozen=True)
-class MllibModel(TreeModel):
-    model: RegressionModel
-    features: list[str]
 
-    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        assembled = _assemble(df, self.features)
-        return self.model.transform(assembled, {self.model.predictionCol: out}).drop(_FEATURES)
+@dataclass(frozen=True)
+class Spread:
+    """How the values of one column lie. ``codes`` is their number of steps, or 0 if not a code."""
 
-    def gains(self) -> dict[str, float]:
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
+    lowest: float | None = None
+    highest: float | None = None
+    mean: float | None = None
+    deviation: float = 0.0
+    codes: int = 0
 
 
 @dataclass(frozen=True)
-class MllibLearner:
-    """Any MLlib regressor. ``GBTRegressor``, for one, searches every split on all rows."""
+class TrainingSet:
+    """Stored ``rows`` with the features as array ``_inputs``, and the label as ``TARGET``."""
+
+    rows: DataFrame
+    n_rows: int
+    features: list[Spread]
+    label: Spread
+
+    @property
+    def bins(self) -> int:
+        """Enough bins per feature for a tree to tell all values of a code apart."""
+        return max(DEFAULT_BINS, *[feature.codes for feature in self.features])
+
+    def vectors(self, inputs: Column | None = None) -> DataFrame:
+        """The rows with ``FEATURES``, made from ``inputs`` or else from ``_inputs``."""
+        return self.rows.withColumn(
+            FEATURES, array_to_vector(F.col("_inputs") if inputs is None else inputs)
+        )
+
+
+@contextmanager
+def training_set(
+    train: DataFrame, features: Sequence[str], label: str, id_col: str
+) -> Iterator[TrainingSet]:
+    """The complete rows of ``train``, stored for as long as the block lasts."""
+    complete = drop_incomplete(train, [*features, label])
+    n_rows, target = complete.count(), F.col(label).cast("double").alias(TARGET)
+    rows = fixed_layout(complete, n_rows, id_col, feature_array(features).alias("_inputs"), target)
+    try:
+        *spreads, label_spread = _spreads(rows) or [Spread()] * (len(features) + 1)
+        yield TrainingSet(rows, n_rows, spreads, label_spread)
+    finally:
+        discard(rows)
+
+
+def with_outputs(
+    df: DataFrame, features: Sequence[str], models: Sequence[RegressionModel], out: str
+) -> DataFrame:
+    """Add the array of all models' predictions, by a projection. A null counts as a high value."""
+    names = [f"{OUTPUT}{index}" for index in range(len(models))]
+    scored = df.withColumn(FEATURES, feature_vector(features))
+    for model, name in zip(models, names):
+        scored = model.transform(scored, {model.predictionCol: name})
+    return scored.withColumn(out, F.array(*names).cast("array<double>")).drop(FEATURES, *names)
 
-    regressor: Regressor
 
-    def fit(
-        self, train: DataFrame, features: Sequence[str], label: str, id_col: str = "row_id"
-    ) -> MllibModel:
-        columns = {self.regressor.featuresCol: _FEATURES, self.regressor.labelCol: label}
-        labelled = _assemble(train.where(F.col(label).isNotNull()), features)
-        return MllibModel(self.regressor.fit(labelled, columns), list(features))
+def weighted_sum(outputs: str, weights: Sequence[float]) -> Column:
+    """The sum over an array column, with one weight for each of its first elements."""
+    terms = [f"{number(weight)} * {outputs}[{index}]" for index, weight in enumerate(weights)]
+    return F.expr(" + ".join([number(0), *terms]))
 
 
-def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return df.withColumn(_FEATURES, array_to_vector(vector(features)))
+def _spreads(rows: DataFrame) -> list[Spread]:
+    value = F.col("col")
+    steps = F.max(value) - F.min(value) + 1
+    codes = F.when(F.bool_and(value == F.rint(value)) & (steps <= MAX_BINS), steps).otherwise(0)
+    figures = (
+        rows.select(F.posexplode(F.array_append("_inputs", F.col(TARGET))))
+        .groupBy("pos")
+        .agg(
+            F.min(value),
+            F.max(value),
+            F.avg(value),
+            F.stddev_pop(value).cast("float"),
+            codes.cast("int"),
+        )
+    )
+    return [Spread(*spread) for _, *spread in sorted(figures.collect())]

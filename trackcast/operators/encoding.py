@@ -1,6 +1,7 @@
 """Turning categories into numbers."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,14 +50,29 @@ def label_encode(
     return lookup(df, codes or code_list(df, col), col, out, id_col=id_col)
 
 
+@dataclass(frozen=True)
+class TargetEncoding:
+    """Each key's mean label, and the ``overall`` mean for keys that have none."""
+
+    means: Dimension
+    out: str
+    overall: float | None
+
+    @classmethod
+    def fit(cls, df: DataFrame, key: str, label: str, out: str) -> "TargetEncoding":
+        groups = df.groupBy(key).agg(F.avg(label).alias(out), F.count(label).alias("_count"))
+        means = Dimension.of(groups, key)
+        return cls(means, out, pooled_mean(means.table, out, "_count"))
+
+    def transform(self, df: DataFrame, id_col: str = "row_id") -> DataFrame:
+        return fill_missing(self.means.attach(df, id_col).drop("_count"), {self.out: self.overall})
+
+
 def target_encode(
     df: DataFrame, key: str, label: str, fit_on: DataFrame, out: str, id_col: str = "row_id"
 ) -> DataFrame:
     """Add the key's mean label in ``fit_on``, or the overall mean there if it has none."""
-    groups = fit_on.groupBy(key).agg(F.avg(label).alias(out), F.count(label).alias("_count"))
-    means = Dimension.of(groups, key)
-    overall_mean = pooled_mean(means.table, out, "_count")
-    return fill_missing(means.attach(df, id_col).drop("_count"), {out: overall_mean})
+    return TargetEncoding.fit(fit_on, key, label, out).transform(df, id_col)
 
 
 def target_encode_in_sample(

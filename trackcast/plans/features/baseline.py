@@ -18,8 +18,19 @@ from trackcast.sources.tables import Source
 BASELINE_FEATURES = (*SOUND_AND_TEMPO, "duration_ms", "genre_encoded")
 
 
+def baseline_songs(songs: DataFrame) -> DataFrame:
+    """Add the ``split`` that all baseline models share."""
+    return holdout_split(songs, ID, BASELINE_HOLDOUT)
+
+
+def baseline_features(
+    songs: DataFrame, keep: list[str], codes: DataFrame | None = None
+) -> DataFrame:
+    """The ``keep`` columns and the features, by the given genre ``codes`` or the songs' own."""
+    coded = label_encode(songs, GENRE, "genre_encoded", codes)
+    return select_features(coded, BASELINE_FEATURES, keep)
+
+
 def baseline_feature_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The baseline study's nine features. Genres get their codes before the songs are split."""
-    songs = label_encode(complete_songs(spark, source), GENRE, "genre_encoded")
-    split = holdout_split(songs, ID, BASELINE_HOLDOUT)
-    return select_features(split, BASELINE_FEATURES, [ID, "split", LABEL])
+    return baseline_features(baseline_songs(complete_songs(spark, source)), [ID, "split", LABEL])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackcast.operators.encoding import code_list, label_encode, out_of_fold_encode, target_encode
+from trackcast.operators.encoding import TargetEncoding, code_list, label_encode, out_of_fold_encode
 from trackcast.operators.groups import group_relative
 from trackcast.operators.imputation import mean_impute
 from trackcast.operators.reputation import STATISTICS, with_reputation
@@ -64,15 +64,16 @@ def with_mean_filled_label(songs: DataFrame) -> DataFrame:
     return mean_impute(songs, "label", in_split(songs, TRAIN), only=F.col("split") != TEST)
 
 
-def with_genre_mean(songs: DataFrame) -> DataFrame:
-    """Add ``genre_encoded``, the mean ``label`` of the genre's training songs."""
-    return target_encode(songs, GENRE, "label", in_split(songs, TRAIN), "genre_encoded")
+def fit_genre_means(songs: DataFrame) -> TargetEncoding:
+    """What adds ``genre_encoded``, the mean ``label`` of the genre's training songs."""
+    return TargetEncoding.fit(in_split(songs, TRAIN), GENRE, "label", "genre_encoded")
 
 
 def genre_target_encoding(spark: SparkSession, source: Source) -> DataFrame:
     """Fill zero labels with the training mean, then express each genre as its mean label."""
-    songs = with_genre_mean(with_mean_filled_label(named_songs(spark, source)))
-    return songs.select(ID, "split", "label", "imputed", "genre_encoded")
+    songs = with_mean_filled_label(named_songs(spark, source))
+    encoded = fit_genre_means(songs).transform(songs)
+    return encoded.select(ID, "split", "label", "imputed", "genre_encoded")
 
 
 def out_of_fold_encoding(spark: SparkSession, source: Source) -> DataFrame:

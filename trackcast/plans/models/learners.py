@@ -2,6 +2,7 @@
 
 from trackcast.learning.boosting import BoostedTrees, HistogramBoosting, LeafLimitedBoosting
 from trackcast.learning.forest import RandomForest, RandomizedForest
+from trackcast.learning.resumable import ResumableBoosting
 from trackcast.learning.stacking import Stack
 from trackcast.plans.songs import FOLDS
 
@@ -10,6 +11,8 @@ BASELINE_LEARNERS = {
     "boosted": BoostedTrees(trees=100, depth=6, rate=0.1),
 }
 
+RESUMABLE_LEARNER = ResumableBoosting(trees=100, depth=6, rate=0.1)
+
 MARKET_LEARNERS = {
     "forest": RandomForest(trees=100, depth=15),
     "boosted": BoostedTrees(trees=1000, depth=8, rate=0.03),
