@@ -96,7 +96,9 @@ def test_the_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     matrix = matrix[np.argsort(matrix.argmax(axis=1))]
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
     visits, score = [], BlockMaxIndex._block_scores
-    monkeypatch.setattr(BlockMaxIndex, "_block_scores", lambda *a: visits.extend(a[-1]) or score(*a))
+    monkeypatch.setattr(
+        BlockMaxIndex, "_block_scores", lambda *call: visits.extend(call[-1]) or score(*call)
+    )
     index, queries = BlockMaxIndex.of(*sparse(matrix), 40), matrix[::10]
     rows, cosines = index.nearest(*sparse(queries), 5)
     truth = (queries @ matrix.T).round(9)

@@ -44,7 +44,8 @@ def test_a_query_meets_each_row_of_a_hot_cell_once_in_small_tiles(spark):
 
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     try:
-        met = rows_of(map_groups(tiles(queries, rows, "id", 20, 50), TILE, meetings, "id long, met long"))
+        tiled = tiles(queries, rows, "id", 20, 50)
+        met = rows_of(map_groups(tiled, TILE, meetings, "id long, met long"))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     totals, sizes = Counter(), Counter(cell for _, cell in rows_of(rows))

@@ -15,6 +15,8 @@ BSD = """/* Copyright (c) 2001 Vrellow Ltd. All rights reserved.
 """
 ENDORSEMENT = """ * 3. The name of the holder may not be used to endorse or promote products
  *    derived from this software without specific prior written permission."""
+GPL = """You may use it under the terms of the GNU General Public License as published by the Free
+Software Foundation; either version 2 of the License, or (at your option) any later version."""
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included. "
 
@@ -25,10 +27,7 @@ NOTICES = {
     MIT_NOTICE + MIT_GRANT: ["Unknown"],
     MIT_GRANT + "Except on Sundays. " + MIT_NOTICE: ["Unknown"],
     "# LICENCED UNDER THE\n# APACHE LICENCE, V2.0": ["Apache-2.0"],
-    "You may use it under the terms of the GNU General Public License as published by\nthe Free "
-    "Software Foundation; either version 2 of the License, or (at your option) any later version.": [
-        "GPL-2.0-or-later"
-    ],
+    GPL: ["GPL-2.0-or-later"],
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "// SPDX-License-Identifier: LGPL-2.1+": ["LGPL-2.1-or-later"],
     "License: GPLv3": ["GPL-3.0"],

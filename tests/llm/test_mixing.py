@@ -5,21 +5,21 @@ import pytest
 
 from tests.llm.made_up import DOCUMENTS, corpus, odd_corpus, odd_rows, prose, table
 from tests.support import assert_same_rows, rows_of
-from trackcast.llm import mixing
-from trackcast.llm.mixing import apply_mix, plan_mix, share_budget
+from trackcast.llm.mixing import apply_mix, plan_mix
 from trackcast.llm.queries import read_corpus_table, source_mix
 
 
-def test_what_a_source_cannot_supply_is_reshared_until_none_is_over():
-    sizes, weights = {"a": 10, "b": 30, "c": 100, None: 0}, {"a": 5, "b": 2, "c": 1, None: 5}
-    assert share_budget(sizes, weights, 210, 2) == {"a": 20, "b": 60, "c": 130, None: 0}
-    assert share_budget(sizes, {"a": 1}, 210, 2) == {"a": 20, "b": 0, "c": 0, None: 0}
+def test_what_a_source_cannot_supply_is_reshared_until_none_is_over(spark):
+    sizes = {"Z": 10, "a": 30, "é": 100, None: 0}
+    rows = [(n, prose(n, size), source) for n, (source, size) in enumerate(sizes.items())]
+    plan = plan_mix(table(spark, rows, DOCUMENTS), [5, 2, 1], budget=1.5)
+    assert dict(rows_of(plan, "source", "target")) == {"Z": 20, "a": 60, "é": 130, None: 0}
 
 
 def test_rates_are_tilted_onto_the_targets_and_copies_stay_near(spark, medium_data):
     mix = source_mix(spark, medium_data).toPandas()
-    texts = dict(rows_of(read_corpus_table(spark, medium_data), "doc_id", "text"))
-    assert dict(zip(mix.doc_id, mix["size"])) == {n: len(t.encode().split()) for n, t in texts.items()}
+    texts = rows_of(read_corpus_table(spark, medium_data), "doc_id", "text")
+    assert dict(zip(mix.doc_id, mix["size"])) == {n: len(t.encode().split()) for n, t in texts}
     assert mix.groupby("source").target.first().sum() == pytest.approx(1.5 * mix["size"].sum())
     assert ((mix.copies - mix.rate).abs() < 1).all() and mix.copies.max() == 2
     for _, docs in mix.groupby("source"):
@@ -28,7 +28,8 @@ def test_rates_are_tilted_onto_the_targets_and_copies_stay_near(spark, medium_da
         assert docs.rate @ docs["size"] == pytest.approx(target, rel=1e-6)
         assert abs(docs.taken.sum() - target) <= docs["size"].max() / 2
         free = docs[(docs.rate < 2) & (docs["size"] > 0)]
-        assert (np.log(free.rate) / free["size"]).round(12).nunique() <= 1
+        tilts = np.log(free.rate) / free["size"]
+        assert ((tilts - tilts.mean()).abs() < 1e-6).all()
 
 
 def test_a_hot_source_is_rounded_alike_on_any_partitions(spark, as_if_large):
@@ -55,9 +56,3 @@ def test_odd_rows_are_copied_as_planned(spark):
 def test_an_empty_corpus_has_an_empty_mix(spark):
     docs = corpus(spark, [])
     assert apply_mix(docs, plan_mix(docs, {"web": 1})).count() == 0
-
-
-def test_too_many_sources_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="sources"):
-        plan_mix(odd_corpus(spark), {})

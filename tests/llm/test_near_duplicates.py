@@ -72,7 +72,8 @@ def test_odd_rows(spark):
     docs = odd_corpus(spark, "digest", "class_id", "node")
     classes = rows_of(near_duplicate_classes(docs), "doc_id", "class_id", "class_size")
     assert len(classes) == len(odd_rows())
-    assert [row for row in classes if row[2] > 1] == [(1, 1, 3), (2, 1, 3), (3, 1, 3), *[(5, 5, 2)] * 2]
+    copies = [row for row in classes if row[2] > 1]
+    assert copies == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (5, 5, 2), (5, 5, 2)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(n,) for n in (None, -9, 1, 4, 5, 6, 6, 2**62)]

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.made_up import corpus, edited, odd_corpus, prose, table
+from tests.llm.made_up import corpus, edited, odd_corpus, table
 from tests.support import rows_of
 from trackcast.llm.frames import store
 from trackcast.llm.queries import read_corpus_table

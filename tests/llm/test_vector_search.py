@@ -61,7 +61,8 @@ def test_neighbours_have_exact_scores_and_high_recall(spark, medium_data):
     truth = best_by_brute_force(vectors, range(0, len(vectors), 20), 20)
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert recall(found, truth) >= 0.95
-    assert [row[3] for row in found] == pytest.approx([vectors[q] @ vectors[v] for q, _, v, _ in found])
+    products = [vectors[query] @ vectors[row] for query, _, row, _ in found]
+    assert [score for *_, score in found] == pytest.approx(products, rel=1e-12)
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
 
 
@@ -73,8 +74,9 @@ def test_recall_holds_with_unequal_lengths_and_a_hot_vector(spark, as_if_large):
     index, queries = build_index(rows, sample_rows=500), rows.where("vec_id % 10 = 0")
     found = index.search(queries, 10, pilot_queries=60, tile_rows=100, tile_queries=40)
     truth = best_by_brute_force(vectors.astype(float), range(0, 1_500, 10), 10)
-    assert index.recall_of(found, queries, 10) == pytest.approx(recall(rows_of(found), truth), abs=0.02)
-    assert recall(rows_of(found), truth) >= 0.9
+    reached = recall(rows_of(found), truth)
+    assert reached >= 0.9
+    assert index.recall_of(found, queries, 10) == pytest.approx(reached, abs=0.02)
 
 
 def test_most_far_candidates_are_abandoned_on_the_first_block():
@@ -100,7 +102,9 @@ def test_odd_vectors_take_no_part_in_the_approximate_search(spark):
 
 
 @settings(deadline=None)
-@given(arrays(np.int64, (30, 8), elements=st.sampled_from([0, 0, 0, 1, 2, 9, -3])), st.integers(1, 35))
+@given(
+    arrays(np.int64, (30, 8), elements=st.sampled_from([0, 0, 0, 1, 2, 9, -3])), st.integers(1, 35)
+)
 def test_a_shard_finds_the_exact_top(matrix, k):
     rows, scores = shard_of(matrix).top(list(range(8)), matrix[0].tolist(), k)
     expected = np.argsort(-matrix @ matrix[0], kind="stable")[:k]
@@ -111,7 +115,7 @@ def test_a_shard_finds_the_exact_top(matrix, k):
 def test_a_common_weak_term_is_only_probed_for_a_few_rows(monkeypatch):
     matrix = np.c_[np.ones(1_000, np.int64), (np.arange(1_000) % 100 == 0) * 50]
     probed, probe = [], Postings.probe
-    monkeypatch.setattr(Postings, "probe", lambda self, rows: probed.extend(rows) or probe(self, rows))
+    monkeypatch.setattr(Postings, "probe", lambda *call: probed.extend(call[-1]) or probe(*call))
     assert shard_of(matrix).top([0, 1], [1, 1], 3)[0].tolist() == [0, 100, 200]
     assert set(probed) == set(range(0, 1_000, 100))
 
@@ -127,7 +131,8 @@ def test_shards_merge_exactly_among_ties_and_copies(spark, as_if_large):
     vectors[::3] = vectors[0]
     rows = table(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
     rows = rows.withColumn("entries", quantize(F.col("embedding"), 1))
-    found = top_k_by_maxscore(rows, rows.where("vec_id % 7 = 0"), 15, shard_rows=50, block_queries=20)
+    queries = rows.where("vec_id % 7 = 0")
+    found = top_k_by_maxscore(rows, queries, 15, shard_rows=50, block_queries=20)
     assert rows_of(found) == best_by_brute_force(vectors, range(0, 600, 7), 15)
 
 

@@ -22,11 +22,12 @@ _ROW_GROUP_BYTES = 16 * 1024 * 1024
 def store(df: DataFrame, narrow: bool = False) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, which outlives any executor.
 
-    A ``narrow`` table, one of ids and counts, is written as a file per core. The shuffle files
-    behind the table are freed at once.
+    A ``narrow`` table, one of ids and counts, is written as fewer files. The shuffle files behind
+    the table are freed at once.
     """
     spark = df.sparkSession
-    rows = df.coalesce(spark.sparkContext.defaultParallelism) if narrow else df
+    fewer = max(spark.sparkContext.defaultParallelism, shuffle_partitions(df) // 16)
+    rows = df.coalesce(fewer) if narrow else df
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         return write_scratch(rows, compression="zstd", **{"parquet.block.size": _ROW_GROUP_BYTES})
 
@@ -147,9 +148,13 @@ def map_groups(
         for batch in unfinished:
             yield from work(batch, bounds_of(batch))
 
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    # A stated number keeps Spark from merging partitions that are small in bytes but much work.
+    grouped = df.repartition(shuffle_partitions(df), *keys).sortWithinPartitions(*keys)
+    return grouped.mapInArrow(run, schema)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

@@ -60,11 +60,12 @@ _GPL = f"{_GRANT} (?:gnu )?(?:general public license|gpl){_PUBLISHED}"
 _LGPL = f"{_GRANT} (?:gnu )?(?:(?:lesser|library) general public license|lgpl){_PUBLISHED}"
 _AGPL = f"{_GRANT} (?:gnu )?(?:affero general public license|agpl){_PUBLISHED}"
 _LATER = "or (?:at your option )?(?:any )?later"
+_PUBLIC = "(?:in|into|to) the public domain"
 _CC_BY = f"{_GRANT} (?:cc by|creative commons attribution)"
 
 # Phrases of well-known licences and notices. Of two that overlap, the earlier in this list wins.
 SENTENCES = (
-    Sentence("DENIAL", f"(?:not|never|no longer) (?:\\w+ ){{0,2}}(?:{_UNDER}|in the public domain)"),
+    Sentence("DENIAL", f"(?:not|never|no longer) (?:\\w+ ){{0,2}}(?:{_UNDER}|{_PUBLIC})"),
     Sentence("APACHE_2", f"{_GRANT} apache (?:software )?(?:license )?2"),
     Sentence("MIT_NAME", f"{_GRANT} (?:mit|expat)"),
     Sentence("MIT_GRANT", "permission is hereby granted free of charge to any person obtaining"),
@@ -93,7 +94,7 @@ SENTENCES = (
     Sentence("SHARE_ALIKE", "(?:sa|share ?alike)"),
     Sentence("CC_ZERO", f"{_GRANT} (?:creative commons )?(?:cc0|zero)"),
     Sentence("UNLICENSE", f"(?:{_GRANT} unlicense|free and unencumbered software released into)"),
-    Sentence("PUBLIC_DOMAIN", "(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain"),
+    Sentence("PUBLIC_DOMAIN", f"(?:is|are|placed|released|dedicated) {_PUBLIC}"),
     Sentence("RESERVED", "all rights reserved"),
     Sentence("OTHER_TERMS", f"(?:(?<=licensed ){_UNDER}|{_TAG})"),
 )

@@ -4,29 +4,26 @@ Of all sampling rates that give each source its target of tokens, the mix takes
 relative entropy to taking every document once. The convex dual has one multiplier per source, its
 ``tilt``, and the solution is ``rate = min(exp(tilt * size), max_copies)``. Newton's method finds
 the tilts, with one aggregation for the gradient and the diagonal Hessian of each step. The rates
-are then rounded to whole copies, in a way that keeps the totals.
+are then rounded to whole copies, in a way that keeps the totals. Sources stay in a table
+throughout, so there may be any number of them.
 """
 
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackcast.functions.hashing import hash_fraction
 from trackcast.llm.frames import attach, running_total, store, text_of, unused_name
+from trackcast.operators.joins import Dimension, measure_bytes
 from trackcast.sources.store import small_table
-from trackcast.workspace import discard
-
-# Each source has a row in memory and in a broadcast table. With more, mixing is refused.
-MAX_SOURCES = 200_000
+from trackcast.workspace import tidy
 
 _MAX_STEPS = 100
 _TOLERANCE = 1e-7
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+Weights = Mapping[str | None, float] | Sequence[float]
 
 
 def word_count(text: Column) -> Column:
@@ -46,8 +43,8 @@ def plan_mix(
 ) -> DataFrame:
     """Per document: ``size``, its source's ``source_size`` and ``target``, ``rate`` and ``copies``.
 
-    The sources share ``budget`` times the size of the corpus by their ``weights``: a mapping, or a
-    function that makes one from the sources in code point order, null last. No target exceeds
+    The sources share ``budget`` times the size of the corpus by their ``weights``: given by name,
+    or taken in turn from a list by the sources in code point order, null last. No target exceeds
     ``max_copies`` times its source's size, and the excess goes to the other sources. The copies of
     a source miss its target by half a document at most, and are the same in every run.
 
@@ -56,25 +53,18 @@ def plan_mix(
     number of copies, so they are rounded as one. Other columns are ignored; an empty table gives
     an empty plan.
     """
-    keys = _keys(id_col, text_col, source_col)
+    keys, source = _keys(id_col, text_col, source_col), F.col(source_col).cast("string")
     sizes = store(
         docs.select(
             *[key.alias(name) for name, key in keys.items()],
             F.col(id_col).alias("doc_id"),
-            F.col(source_col).cast("string").alias("source"),
+            source.alias("source"),
+            _group(source),
             size_of(text_of(text_col)).alias("size"),
         )
     )
-    histogram = store(sizes.groupBy("source", "size").count(), narrow=True)
-    balances = _source_balances(histogram)
-    source_sizes = {source: balance.size for source, balance in balances.items()}
-    weights = weights(list(balances)) if callable(weights) else weights
-    total = budget * sum(source_sizes.values())
-    for source, target in share_budget(source_sizes, weights, total, max_copies).items():
-        balances[source].aim_at(target, max_copies)
-    _solve(histogram, balances, max_copies)
-    discard(histogram)
-    return _round_to_copies(sizes, balances, max_copies).select(
+    sources = _balance(sizes, weights, budget, max_copies)
+    return _round_to_copies(sizes, sources, max_copies).select(
         "doc_id", "source", "size", "source_size", "target", "rate", "copies", *keys
     )
 
@@ -89,63 +79,10 @@ def apply_mix(
     """The rows of ``docs`` unchanged, each as often as their :func:`plan_mix` says."""
     keys, copies = _keys(id_col, text_col, source_col), unused_name(docs)
     taken = plan.where("copies > 0").select(*keys, F.col("copies").alias(copies)).distinct()
-    counted = attach(docs, store(taken, narrow=True), keys)
+    counted = attach(docs, store(taken), keys)
     return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
-def share_budget(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_copies: int
-) -> dict[Source, float]:
-    """Share ``total`` by weight, and what a source cannot supply among the others."""
-    targets = dict.fromkeys(sizes, 0.0)
-    wanted = [source for source in sizes if weights.get(source, 0) > 0]
-    weight_left = math.fsum(weights[source] for source in wanted)
-    for source in sorted(wanted, key=lambda source: sizes[source] / weights[source]):
-        share = total * weights[source] / max(weight_left, weights[source])
-        targets[source] = float(min(share, max_copies * sizes[source]))
-        total -= targets[source]
-        weight_left -= weights[source]
-    return targets
-
-
-@dataclass
-class _Balance:
-    """The dual problem of one source. The tilt that solves it lies from ``low`` to ``high``.
-
-    At the present tilt, the rounded-down rates take ``whole`` tokens, and the documents that can
-    still be rounded up have ``open`` tokens.
-    """
-
-    size: int
-    squares: float
-    target: float = 0.0
-    tilt: float = 0.0
-    low: float = 0.0
-    high: float = 0.0
-    whole: int = 0
-    open: int = 0
-
-    def aim_at(self, target: float, max_copies: int) -> None:
-        self.target, self.high = target, math.log(max_copies)
-        if target == 0:
-            self.tilt = -math.inf
-        elif target >= max_copies * self.size:
-            self.tilt = math.inf
-        else:
-            log_ratio = math.log(target / self.size)
-            self.tilt, self.low = log_ratio * self.size / self.squares, min(log_ratio, 0.0)
-
-    def step(self, tokens: float, curvature: float) -> bool:
-        """Take a Newton step, or halve the bracket if it leads outside. False once on target."""
-        gradient = tokens - self.target
-        if abs(gradient) <= _TOLERANCE * self.target:
-            return False
-        self.low, self.high = (self.low, self.tilt) if gradient > 0 else (self.tilt, self.high)
-        newton = self.tilt - gradient / curvature if curvature else math.nan
-        self.tilt = newton if self.low < newton < self.high else (self.low + self.high) / 2
-        return True
-
-
 def _keys(id_col: str, text_col: str, source_col: str) -> dict[str, Column]:
     """What tells a row from all but its repeats, even if ids are null or shared."""
     return {
@@ -154,69 +91,116 @@ def _keys(id_col: str, text_col: str, source_col: str) -> dict[str, Column]:
     }
 
 
-def _source_balances(histogram: DataFrame) -> dict[Source, _Balance]:
-    tokens = F.col("size") * F.col("count")
-    totals = histogram.groupBy("source").agg(F.sum(tokens), F.sum(tokens * 1.0 * F.col("size")))
-    rows = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"Cannot mix more than {MAX_SOURCES:,} sources; group them first.")
-    return {source: _Balance(size, squares) for source, size, squares in rows}
+def _group(source: Column) -> Column:
+    """A name for the source that is never null, and sorts null last."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit("null")).alias("group")
+
 
+@tidy
+def _balance(sizes: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
+    """Each source with its ``tilt``.
 
-def _solve(histogram: DataFrame, balances: Mapping[Source, _Balance], max_copies: int) -> None:
-    rate, tokens = _rate(max_copies), F.col("size") * F.col("count")
-    sums = [
-        F.sum(tokens * rate),
-        F.sum(F.when(rate < max_copies, tokens * rate * F.col("size")).otherwise(0.0)),
-        F.sum(tokens * F.floor(rate)),
-        F.sum(F.when(rate > F.floor(rate), tokens).otherwise(0)),
-    ]
+    Rounded down, its rates take ``whole`` tokens, and its documents that can be rounded up have
+    ``open`` tokens.
+    """
+    histogram = store(sizes.groupBy("group", "size").count(), narrow=True)
+    rate, size, tokens = _rate(max_copies), F.col("size"), F.col("size") * F.col("count")
+    sources = histogram.groupBy("group").agg(
+        F.sum(tokens).alias("source_size"), F.sum(tokens * 1.0 * size).alias("squares")
+    )
+    sources = _with_targets(store(_with_weights(sources, weights), narrow=True), budget, max_copies)
+    sources = _first_guess(sources, max_copies)
+    state, size_bytes = sources.columns, measure_bytes(sources)
+    sums = {
+        "gradient": F.sum(tokens * rate) - F.col("target"),
+        "curvature": F.sum(F.when(rate < max_copies, tokens * rate * size)),
+        "whole": F.sum(tokens * F.floor(rate)),
+        "open": F.sum(F.when(rate > F.floor(rate), tokens).otherwise(0)),
+    }
     for _ in range(_MAX_STEPS):
-        tilts = [(source, balance.tilt) for source, balance in balances.items()]
-        totals = _by_source(histogram, tilts, "tilt double").groupBy("source").agg(*sums)
-        moved = False
-        for source, taken, curvature, whole, open_tokens in totals.collect():
-            balance = balances[source]
-            balance.whole, balance.open = whole, open_tokens
-            moved |= balance.step(taken, curvature)
-        if not moved:
-            return
+        tilted = Dimension(sources.select(state), "group", size_bytes).attach(histogram, "size")
+        slopes = tilted.groupBy(state).agg(*[total.alias(name) for name, total in sums.items()])
+        sources = store(_newton_step(slopes), narrow=True)
+        if not sources.where("NOT settled").count():
+            return sources
     raise RuntimeError(f"The sampling rates did not settle in {_MAX_STEPS} Newton steps.")
 
 
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        rows = [(source, float(weight)) for source, weight in weights.items()]
+        given = small_table(sources.sparkSession, rows, "source string, weight double")
+        return sources.join(given.select(_group(given.source), "weight"), "group", "left").fillna(0)
+    ranked, _ = running_total(sources.withColumn("one", F.lit(1)), ["group"], "one")
+    turn = ((F.col("through") - 1) % len(weights)).cast("int")
+    return ranked.withColumn("weight", F.get(F.lit(list(map(float, weights))), turn))
+
+
+def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
+    """Raise the tokens per unit of weight until no source's excess is left to be shared out."""
+    weight, supply, level = F.col("weight"), max_copies * F.col("source_size"), 0.0
+    while True:
+        exhausted = weight * level >= supply
+        total, supplied, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(exhausted, supply).otherwise(0)),
+            F.sum(F.when(~exhausted, weight)),
+        ).first()
+        if not open_weight or (raised := (budget * total - supplied) / open_weight) <= level:
+            return sources.withColumn("target", F.least(weight * level, supply))
+        level = raised
+
+
+def _first_guess(sources: DataFrame, max_copies: int) -> DataFrame:
+    """A ``tilt`` to start from. The right one is infinite, or lies from ``low`` to ``high``."""
+    ratio = F.try_divide("target", "source_size")
+    tilt = (
+        F.when(F.col("target") == 0, -math.inf)
+        .when(ratio >= max_copies, math.inf)
+        .otherwise(F.log(ratio) * F.col("source_size") / F.col("squares"))
+    )
+    bracket = {"low": F.least(F.log(ratio), F.lit(0.0)), "high": F.lit(math.log(max_copies))}
+    return sources.select("group", "source_size", "target", tilt.alias("tilt")).withColumns(bracket)
+
+
+def _newton_step(slopes: DataFrame) -> DataFrame:
+    """Narrow each bracket and move its tilt: to the middle, if Newton's step leads outside."""
+    tilt, gradient = F.col("tilt"), F.col("gradient")
+    low = F.when(gradient < 0, tilt).otherwise(F.col("low"))
+    high = F.when(gradient > 0, tilt).otherwise(F.col("high"))
+    newton = tilt - F.try_divide(gradient, "curvature")
+    settled = F.abs(gradient) <= _TOLERANCE * F.col("target")
+    moved = F.when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
+    tilt = F.when(settled, tilt).otherwise(moved)
+    return slopes.withColumns({"tilt": tilt, "low": low, "high": high, "settled": settled})
+
+
 def _rate(max_copies: int) -> Column:
     tilted = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
     return F.when(F.col("size") > 0, tilted).otherwise(1.0)
 
 
-def _round_to_copies(
-    sizes: DataFrame, balances: Mapping[Source, _Balance], max_copies: int
-) -> DataFrame:
+def _round_to_copies(sizes: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
     """Pareto sampling (Rosén, 1997): documents queue by their odds of a further copy.
 
     They get one as long as it brings their source nearer to its target. The queues of all sources
-    are sorted as one, so that a large source is spread over many tasks.
+    are sorted as one, so that a large source is spread over many tasks. A last row in each queue
+    takes the running total back to 0.
     """
-    sources, queued = [], 0
-    for number, (source, balance) in enumerate(balances.items()):
-        cutoff = queued + balance.target - balance.whole
-        sources.append((source, number, balance.size, balance.target, balance.tilt, cutoff))
-        queued += balance.open
-    columns = "number int, source_size long, target double, tilt double, cutoff double"
+    figures = sources.select("group", "source_size", "target", "tilt", "whole")
     rate, draw = F.col("rate"), hash_fraction("mix", "id_key", "content_key")
     fraction = rate - F.floor(rate)
-    queue = (
-        _by_source(sizes, sources, columns)
+    queues = (
+        Dimension(figures, "group", measure_bytes(figures))
+        .attach(sizes, "id_key")
         .withColumn("rate", _rate(max_copies))
         .withColumn("turn", F.try_divide(draw * (1 - fraction), (1 - draw) * fraction))
         .withColumn("open", F.when(fraction > 0, F.col("size")).otherwise(0))
     )
-    queue, _ = running_total(queue, ["number", "turn", "id_key"], "open")
-    further = (fraction > 0) & (F.col("through") - F.col("size") / 2 <= F.col("cutoff"))
-    return queue.withColumn("copies", (F.floor(rate) + further.cast("int")).cast("int"))
-
-
-def _by_source(df: DataFrame, rows: list[tuple], columns: str) -> DataFrame:
-    """Add ``columns`` from ``rows``, each of which starts with its source."""
-    table = F.broadcast(small_table(df.sparkSession, rows, f"name string, {columns}"))
-    return df.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    ends = sources.select("group", F.lit(math.inf).alias("turn"), (-F.col("open")).alias("open"))
+    queue, _ = running_total(
+        queues.unionByName(ends, allowMissingColumns=True), ["group", "turn", "id_key"], "open"
+    )
+    halfway = F.col("whole") + F.col("through") - F.col("size") / 2
+    further = ((fraction > 0) & (halfway <= F.col("target"))).cast("int")
+    return queue.dropna(subset="size").withColumn("copies", F.floor(rate).cast("int") + further)

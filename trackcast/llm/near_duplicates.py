@@ -104,9 +104,10 @@ def _classes_of_texts(
     sketches = sketch_texts(texts, sketching)
     roots = _roots(sketches, threshold, sketching, tile_rows)
 
-    nodes = _with_root(sketches.select("node", "digest", "first_id", "copies"), roots, "node", "root")
+    nodes = _with_root(sketches, roots, "node", "root")
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest")).alias("first")
-    heads = store(nodes.groupBy("root").agg(first, F.sum("copies").alias("class_size")), narrow=True)
+    size = F.sum("copies").alias("class_size")
+    heads = store(nodes.groupBy("root").agg(first, size), narrow=True)
     classes = nodes.join(heads, "root").select(
         "digest",
         F.col("first.first_id").alias("class_id"),
@@ -123,8 +124,8 @@ def _roots(
     cost = (1 + F.col("n_words") / _WORDS_PER_ROW).cast("int").alias("cost")
     banded = sketches.select("node", "rarity", cost, F.explode("bands").alias("cell"))
     leader = F.when(F.count("*") > 1, F.min_by("node", "rarity")).alias("leader")
-    leaders = store(banded.groupBy("cell").agg(leader).dropna(), narrow=True)
-    members = store(banded.drop("rarity").join(leaders, "cell"), narrow=True)
+    leaders = store(banded.groupBy("cell").agg(leader).dropna())
+    members = store(banded.drop("rarity").join(leaders, "cell"))
     suspects = store(
         sketches.select("node", "bands", "signature", "words", "weights").join(
             members.select("node").distinct(), "node", "semi"

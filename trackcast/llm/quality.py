@@ -1,6 +1,5 @@
 """A quality classifier: pooled word vectors, a two-layer network, and a calibrating temperature."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -1,7 +1,6 @@
 """The corpus operators at their production settings, over the tables of a data folder."""
 
 import os
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +47,9 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
+    rate = F.round("rate", 6).alias("rate")
     return mix_plan_of(read_corpus_table(spark, data_dir)).select(
-        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+        "doc_id", "size", "source_size", "target", taken, "source", rate, "copies"
     )
 
 
@@ -73,7 +73,7 @@ def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being toxic and the evidence, with a quarter of labels held out."""
+    """Every document's chance of being toxic, and why, with a quarter of labels held out."""
     docs, held_out = read_corpus_table(spark, data_dir), _fold(4) == 2
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     return _decisions(fit_toxicity_model(docs, labels).score(docs), held_out, "evidence")
@@ -114,9 +114,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_plan_of(docs: DataFrame) -> DataFrame:
-    return plan_mix(
-        docs, lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))), budget=1.5, max_copies=2
-    )
+    return plan_mix(docs, SOURCE_WEIGHTS, budget=1.5, max_copies=2)
 
 
 def quality_model_of(docs: DataFrame, data_dir: str) -> QualityModel:

@@ -136,7 +136,7 @@ def _anchors(pieces: DataFrame, min_bytes: int, reach: int, seed: int) -> DataFr
 def _matches(pieces: DataFrame, anchors: DataFrame, min_bytes: int, most_rows: float) -> DataFrame:
     """Repeated spans, which may be empty. Those with ``bytes`` are the pieces of the next level."""
     searching = anchors.where("NOT periodic")
-    shared_keys = store(searching.groupBy("key").count().where("count > 1"), narrow=True)
+    shared_keys = store(searching.groupBy("key").count().where("count > 1"))
     wanted = (
         searching.join(shared_keys, "key")
         .groupBy(_PIECE)

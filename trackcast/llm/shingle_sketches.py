@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.arrays import from_matrix
 from trackcast.llm import ragged
-from trackcast.llm.frames import map_groups, store
+from trackcast.llm.frames import map_groups, shuffle_partitions, store
 from trackcast.llm.weighted_minhash import Shingler, WeightedSampler
 from trackcast.llm.words import LETTER, Tokens, byte_kinds, chunks, scramble
 from trackcast.workspace import discard
@@ -60,7 +60,7 @@ def sketch_texts(texts: DataFrame, sketching: Sketching) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     n_texts, n_words = blocks.agg(F.count("*"), F.sum(F.col("n_words") + 1)).first()
-    buckets = (n_words or 0) // _BUCKET_SHINGLES + texts.sparkSession.sparkContext.defaultParallelism
+    buckets = max((n_words or 0) // _BUCKET_SHINGLES, 4 * shuffle_partitions(texts))
     frequencies = store(_shared_shingles(blocks, Shingler(sketching.shingle_words), buckets))
 
     def sketch(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,7 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_shingles(blocks: DataFrame, shingler: Shingler, buckets: int) -> DataFrame:
-    """For each ``block``, rows of its ``shingles`` that are in several texts, with their ``counts``."""
+    """For each ``block``, rows of its ``shingles`` that several texts have, with ``counts``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -33,8 +33,8 @@ class BatchEncoder:
         self.works_by_word = bool(word_end) and self._ignores_context()
         if self.works_by_word:
             vocabulary = self.tokenizer.get_vocab()
-            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(word_end)]] = True
+            ends = [number for token, number in vocabulary.items() if token.endswith(word_end)]
+            self._ends_word = np.isin(np.arange(max(vocabulary.values()) + 1), ends)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one chunk of rows after another: the rows, their ids, and the bounds of each row."""

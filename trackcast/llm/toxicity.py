@@ -137,7 +137,7 @@ def _words(texts: pa.Array) -> Tokens:
 
 
 def _terms_of(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every occurrence of a term, and the number of its word. Whole words come first."""
+    """The hash of every term, whole words first, and the number of the word that it is from."""
     longer = [np.flatnonzero(words.lengths > size) for size in _STEM_BYTES]
     stems = [words.hashes(size)[own] for size, own in zip(_STEM_BYTES, longer)]
     hashes = np.concatenate([words.hashes(), *stems]).view(np.int64)

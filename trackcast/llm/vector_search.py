@@ -10,7 +10,7 @@ HITS = "query_id long, vec_id long, score {}"
 
 
 def one_per_id(df: DataFrame, id_col: str, vector: Column) -> DataFrame:
-    """``vec_id`` and ``vector``, without nulls. Of several vectors of one id, the greatest stays."""
+    """``vec_id`` and ``vector``, without nulls. Of one id's vectors, the greatest stays."""
     rows = df.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"))
     return rows.groupBy("vec_id").agg(F.max("vector").alias("vector")).dropna()
 

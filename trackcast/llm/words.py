@@ -39,7 +39,7 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 class Tokens:
-    """The ``starts`` and ``lengths`` of all tokens in ``data``, with the ``bounds`` of each text."""
+    """The ``starts`` and ``lengths`` of the tokens in ``data``, and the ``bounds`` of each text."""
 
     def __init__(self, texts: pa.Array, kinds: bytes):
         self.data, text_bounds = ragged.unpack(texts)
