@@ -7,7 +7,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -57,6 +57,7 @@ def test_the_curve_visits_every_cell_in_steps_of_one(dimensions, bits):
 
 
 @settings(deadline=None, max_examples=300)
+@example(["İ. \u0958! J\u030c, Ab."])
 @given(
     st.lists(
         st.lists(st.sampled_from([*TRICKY, "<|endoftext|>"]) | st.text(max_size=2)).map("".join),

@@ -20,9 +20,9 @@ _WORDS_PER_CALL = 256
 class BatchEncoder:
     """Gives the ids that a ``tokenizers`` definition gives, without added special tokens.
 
-    A tokenizer that drops white space and marks word ends treats a word alike wherever it stands.
-    It is asked once about each distinct word of a batch, which is about five times faster. Any
-    other tokenizer is given the whole texts.
+    A tokenizer that drops case and white space and marks word ends treats a word alike wherever it
+    stands. It is asked once about each distinct word of a batch, which is about five times faster.
+    Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -61,19 +61,26 @@ class BatchEncoder:
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their number per word. Letters and the signs after them are encoded apart."""
         stems = pc.ascii_rtrim(words, _CLOSING_SIGNS)
-        is_plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
+        is_plain = np.asarray(pc.utf8_is_alpha(stems)) & self._ends_before_signs(stems)
         data, bounds = ragged.unpack(words)
         cuts = np.repeat(bounds, 2)[:-1]
         cuts[1::2] += pc.binary_length(stems).to_numpy() * is_plain
         halves = ragged.pack(data, cuts).view(pa.string())
-        heads, tails = halves[0::2].dictionary_encode(), halves[1::2].dictionary_encode()
+        heads = pc.ascii_lower(halves[0::2]).dictionary_encode()
+        tails = halves[1::2].dictionary_encode()
 
         encoded = [self._joined(some) for some in self._portions(heads.dictionary)]
         encoded += [self._each(some) for some in self._portions(tails.dictionary)]
         ids, lengths = map(np.concatenate, zip(self._each([]), *encoded))
         entries = np.c_[heads.indices, tails.indices.to_numpy() + len(heads.dictionary)]
-        positions = ragged.ranges(ragged.bounds_of(lengths)[entries.flat], lengths[entries.flat])
-        return ids[positions], lengths[entries].sum(axis=1)
+        starts, lengths = ragged.bounds_of(lengths)[entries], lengths[entries]
+        return ids[ragged.ranges(starts.ravel(), lengths.ravel())], lengths.sum(axis=1)
+
+    def _ends_before_signs(self, stems: pa.Array) -> np.ndarray:
+        """Whether a sign leaves the last letter alone. "İ", for one, sheds a dot that joins it."""
+        last = pc.utf8_slice_codeunits(stems, -1).dictionary_encode()
+        letters = last.dictionary.to_pylist()
+        return np.array([self._agree([f"{x}."], [x, "."]) for x in letters], bool)[last.indices]
 
     def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode runs of letters as one text, and part them again at the word ends."""
@@ -93,8 +100,11 @@ class BatchEncoder:
 
     def _ignores_context(self) -> bool:
         together = " One\ttwo \n" + " ".join(f"é{sign}" for sign in _CLOSING_SIGNS)
-        apart = ["One", "two", *chain(*[("é", sign) for sign in _CLOSING_SIGNS])]
-        return np.array_equal(self._each([together])[0], self._each(apart)[0])
+        apart = ["one", "two", *chain(*[("é", sign) for sign in _CLOSING_SIGNS])]
+        return self._agree([together], apart)
+
+    def _agree(self, texts: list[str], others: list[str]) -> bool:
+        return np.array_equal(self._each(texts)[0], self._each(others)[0])
 
     @staticmethod
     def _portions(words: pa.Array) -> Iterator[list[str]]:
