@@ -126,11 +126,10 @@ def _roots(
     leader = F.when(F.count("*") > 1, F.min_by("node", "rarity")).alias("leader")
     leaders = store(banded.groupBy("cell").agg(leader).dropna())
     members = store(banded.drop("rarity").join(leaders, "cell"))
-    suspects = store(
-        sketches.select("node", "bands", "signature", "words", "weights").join(
-            members.select("node").distinct(), "node", "semi"
-        )
-    )
+    # Hashing the few ids spares the wide sketches a sort.
+    in_a_bucket = members.select("node").distinct().hint("shuffle_hash")
+    suspects = sketches.join(in_a_bucket, "node", "semi")
+    suspects = store(suspects.select("node", "bands", "signature", "words", "weights"))
     judge = _Judge(threshold, sketching)
 
     def verified(tiled: DataFrame) -> DataFrame:
