@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from trackcast.jobs import all_jobs
+from trackcast.plans.features.labels import LABEL_POLICIES
 from trackcast.session import build_session
 from trackcast.sources.store import write_table
 from trackcast.streaming.runner import Pace
@@ -43,6 +44,13 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     for name in parameters:
         if name.endswith("_path"):
             command.add_argument(name, help="where an earlier job saved it")
+    if "label_policy" in parameters:
+        command.add_argument(
+            "--label-policy",
+            choices=LABEL_POLICIES,
+            default=parameters["label_policy"].default,
+            help="what to do with a popularity of 0",
+        )
     if "pace" in parameters:
         command.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
         command.add_argument("--files-per-batch", type=int, help="at most this many files at once")
