@@ -75,35 +75,18 @@ def assert_good_centres(points: np.ndarray, centres: np.ndarray, slack: float =
     return nearest
 
 
-def best_split(block: np.ndarray, target: np.ndarray, min_leaf_rows: int = 1):
-    """The greatest fall in squared error from one cut, and the rows that then go left."""
-
-    def error(values: np.ndarray) -> float:
-        return values.var() * len(values)
-
-    options = [(0.0, None)]
-    for bins in block:
-        for left in (bins <= cut for cut in np.unique(bins)):
-            if min(left.sum(), (~left).sum()) >= min_leaf_rows:
-                options.append((error(target) - error(target[left]) - error(target[~left]), left))
-    return max(options, key=lambda option: option[0])
-
-
-def tree_outputs(block, target, depth, min_leaf_rows=1, max_leaves=None) -> np.ndarray:
-    """What a tree that always splits its best leaf next predicts for its own training rows."""
-
-    def leaf(rows: np.ndarray, level: int) -> tuple:
-        split = best_split(block[:, rows], target[rows], min_leaf_rows)
-        return (*(split if level < depth else (0.0, None)), rows, level)
-
-    leaves = [leaf(np.arange(len(target)), 0)]
-    while len(leaves) != max_leaves and leaves[-1][0] > 1e-9:
-        _, left, rows, level = leaves.pop()
-        leaves += [leaf(rows[left], level + 1), leaf(rows[~left], level + 1)]
-        leaves.sort(key=lambda candidate: candidate[0])
-    outputs = np.empty(len(target))
-    for _, _, rows, _ in leaves:
-        outputs[rows] = target[rows].mean()
+def tree_outputs(columns: np.ndarray, target: np.ndarray, depth: int) -> np.ndarray:
+    """What a tree that tries every cut of every column predicts for its own training rows."""
+
+    def error(left: np.ndarray) -> float:
+        return sum(side.var() * len(side) for side in (target[left], target[~left]))
+
+    cuts = [values <= cut for values in columns for cut in np.unique(values)[:-1]]
+    outputs = np.full(len(target), target.mean())
+    if depth and cuts:
+        left = min(cuts, key=error)
+        for side in (left, ~left):
+            outputs[side] = tree_outputs(columns[:, side], target[side], depth - 1)
     return outputs
 
 

@@ -123,7 +123,14 @@ class TestEveryLearner:
 def test_all_values_of_a_code_can_be_told_apart(spark):
     rows = spark.sql("SELECT id AS row_id, id % 120 AS code, int(code = 77) AS y FROM range(1200)")
     found = frame(BoostedTrees(1, 2, 0.1).fit(rows, ["code"], "y").predict(rows))
-    assert_allclose(found["prediction"], found["y"])
+    assert_allclose(found["prediction"], found["y"], atol=1e-12)
+
+
+def test_rows_with_a_missing_feature_are_learned_from(spark):
+    rows = spark.sql("SELECT id row_id, nullif(id % 3, 0) x, int(x IS NULL) y FROM range(30)")
+    for learner in (BoostedTrees(1, 1, 0.1), RandomizedForest(1, 1)):
+        found = frame(learner.fit(rows, ["x"], "y").predict(rows))
+        assert_allclose(found["prediction"], found["y"], atol=1e-12)
 
 
 def test_the_leaf_budget_holds(train):

@@ -47,7 +47,7 @@ class BoostedModel(TreeModel):
         """
         totals = np.zeros(len(self.features))
         if self.booster:
-            rows = drop_incomplete(train, [*self.features, label]).withColumns(
+            rows = drop_incomplete(train, [label]).withColumns(
                 {FEATURES: feature_vector(self.features), TARGET: F.col(label) - self.base}
             )
             errors = self.booster.evaluateEachIteration(rows, "squared")

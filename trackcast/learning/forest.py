@@ -116,7 +116,8 @@ def _on_random_grid(features: Sequence[Spread], random: np.random.Generator) ->
     """
     middles = []
     for index, spread in enumerate(features):
-        width = random.uniform(0.5, 1.5) * (1.0 if spread.codes else spread.deviation / 3 or 1.0)
-        origin, width = number(spread.lowest + random.random() * width), number(width)
+        typical = spread.deviation / 3 if spread.deviation and not spread.codes else 1.0
+        width = random.uniform(0.5, 1.5) * typical
+        origin, width = number(random.random() * width), number(width)
         middles.append(f"{origin} + {width} * rint((_inputs[{index}] - {origin}) / {width})")
     return F.expr(f"array({', '.join(middles)})")

@@ -20,4 +20,4 @@ class Learner(Protocol):
     def fit(
         self, train: DataFrame, features: Sequence[str], label: str, id_col: str = "row_id"
     ) -> Model:
-        """Learn from the rows that have a label and all features."""
+        """Learn from the rows that have a label. A missing feature counts as a high value."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.sql_text import number
 from trackcast.operators.columns import drop_incomplete
-from trackcast.operators.vectors import feature_array, feature_vector, fixed_layout
+from trackcast.operators.vectors import MISSING, feature_array, feature_vector, fixed_layout
 from trackcast.workspace import discard
 
 FEATURES, TARGET, OUTPUT = "_features", "_target", "_output"
@@ -28,7 +28,7 @@ class Spread:
     lowest: float | None = None
     highest: float | None = None
     mean: float | None = None
-    deviation: float = 0.0
+    deviation: float | None = None
     codes: int = 0
 
 
@@ -57,10 +57,10 @@ class TrainingSet:
 def training_set(
     train: DataFrame, features: Sequence[str], label: str, id_col: str
 ) -> Iterator[TrainingSet]:
-    """The complete rows of ``train``, stored for as long as the block lasts."""
-    complete = drop_incomplete(train, [*features, label])
-    n_rows, target = complete.count(), F.col(label).cast("double").alias(TARGET)
-    rows = fixed_layout(complete, n_rows, id_col, feature_array(features).alias("_inputs"), target)
+    """The labelled rows of ``train``, stored for as long as the block lasts."""
+    labelled = drop_incomplete(train, [label])
+    n_rows, target = labelled.count(), F.col(label).cast("double").alias(TARGET)
+    rows = fixed_layout(labelled, n_rows, id_col, feature_array(features).alias("_inputs"), target)
     try:
         *spreads, label_spread = _spreads(rows) or [Spread()] * (len(features) + 1)
         yield TrainingSet(rows, n_rows, spreads, label_spread)
@@ -86,7 +86,7 @@ def weighted_sum(outputs: str, weights: Sequence[float]) -> Column:
 
 
 def _spreads(rows: DataFrame) -> list[Spread]:
-    value = F.col("col")
+    value = F.nullif("col", F.lit(MISSING))
     steps = F.max(value) - F.min(value) + 1
     codes = F.when(F.bool_and(value == F.rint(value)) & (steps <= MAX_BINS), steps).otherwise(0)
     figures = (

@@ -7,18 +7,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackcast.functions.sql_text import quoted
+from trackcast.functions.sql_text import number, quoted
 from trackcast.workspace import materialize
 
+# MLlib refuses NaN. This is above every single-precision number, so a tree can split it off.
+MISSING = 1e39
+
 _SMALL_PARTITION_ROWS, _FULL_PARTITION_ROWS = 20_000, 1_000_000
 
 
 def feature_array(cols: Sequence[str]) -> Column:
-    """Numeric columns as an array of doubles, with NaN for null.
+    """Numeric columns as an array of doubles, with ``MISSING`` for null and non-finite values.
 
     They pass through single precision, which hides rounding noise from earlier sums.
     """
-    values = [f"coalesce(double(float({quoted(name)})), double('NaN'))" for name in cols]
+    singles, missing = [f"float({quoted(name)})" for name in cols], number(MISSING)
+    values = [f"IF(abs({value}) < {missing}, {value}, {missing})" for value in singles]
     return F.expr(f"array({', '.join(values)})")
 
 
