@@ -17,7 +17,7 @@ from trackcast.llm.words import LETTER, Tokens, byte_kinds
 @given(st.lists(st.text("ab é\n", max_size=40), min_size=2, max_size=6))
 def test_tokens_are_the_words_of_each_text_and_hash_by_content(texts):
     tokens = Tokens(pa.array(texts)[1:], byte_kinds(LETTER))
-    words = tokens.strings().to_pylist()
+    words = [word.rstrip() for word in tokens.strings().to_pylist()]
     split = [words[start:end] for start, end in zip(tokens.bounds, tokens.bounds[1:])]
     assert split == [text.split() for text in texts[1:]]
     hashes = tokens.hashes().tolist()

@@ -20,7 +20,6 @@ from trackcast.llm.hilbert import hilbert_keys
 from trackcast.llm.tokenizing import BatchEncoder
 from trackcast.llm.words import chunks, scramble
 
-_HASH_BUCKETS = 1 << 16
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -54,15 +53,15 @@ def pack_along_curve(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BatchEncoder(definition)
-        projection = np.random.default_rng(seed).normal(size=(_HASH_BUCKETS, dimensions))
-        buckets = scramble(np.arange(largest_id + 1, dtype=np.uint64)) % _HASH_BUCKETS
+        buckets = scramble(np.arange(largest_id + 1, dtype=np.uint64)).astype(np.uint16)
+        projection = np.random.default_rng(seed).standard_normal((dimensions, 2**16), np.float32)
         for batch in batches:
             for rows, ids, bounds in encoder.encode(batch["text"]):
                 ended = np.insert(ids, bounds[1:], end_id).astype(id_type)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][rows],
-                        "key": _curve_keys(buckets[ids], bounds, projection),
+                        "key": _curve_keys(buckets.take(ids), bounds, projection),
                         "doc_tokens": np.diff(bounds) + 1,
                         "ids": ragged.pack(ended, bounds + np.arange(len(bounds))),
                     }
@@ -122,12 +121,12 @@ class SequenceLayout:
 def _curve_keys(buckets: np.ndarray, bounds: np.ndarray, projection: np.ndarray) -> np.ndarray:
     buckets, counts, bounds = ragged.tally(buckets, bounds)
     norms = np.sqrt(np.maximum(ragged.sums(counts, bounds), 1))
-    weighted = projection.take(buckets, axis=0) * np.sqrt(counts)[:, None]
-    points = ragged.sums(weighted, bounds) / norms[:, None]
+    weights = np.sqrt(counts, dtype=np.float32)
+    points = [ragged.sums(axis.take(buckets) * weights, bounds) / norms for axis in projection]
 
     # A unit vector projects to standard normal coordinates, which this curve spreads about evenly.
-    bits = min(62 // projection.shape[1], 30)
-    return hilbert_keys((2**bits - 1) * (1 + np.tanh(0.85 * points)) / 2, bits)
+    bits = min(62 // len(projection), 30)
+    return hilbert_keys((2**bits - 1) * (1 + np.tanh(0.85 * np.transpose(points))) / 2, bits)
 
 
 def _pieces(docs: pa.RecordBatch, id_type: np.dtype, layout: SequenceLayout) -> pa.RecordBatch:

@@ -22,9 +22,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def tally(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values of each list in order, their counts and bounds. Values are below 2³²."""
-    pairs, counts = np.unique(owners(bounds) << 32 | values.astype(np.int64), return_counts=True)
-    return pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs, np.arange(len(bounds)) << 32)
+    """The distinct values of each list in order, their counts and bounds. None is negative."""
+    bits = int(values.max(initial=0)).bit_length()
+    kind = np.uint32 if len(bounds) << bits < 2**32 else np.uint64
+    lists = np.arange(len(bounds), dtype=kind) << bits
+    pairs = np.repeat(lists[:-1], np.diff(bounds)) | values.astype(kind, copy=False)
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return (pairs & (1 << bits) - 1).astype(np.int64), counts, pairs.searchsorted(lists)
 
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

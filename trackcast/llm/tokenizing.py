@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from trackcast.llm import ragged
-from trackcast.llm.words import LETTER, Tokens, byte_kinds, chunks
+from trackcast.llm.words import LETTER, WHITE_SPACE, Tokens, byte_kinds, chunks
 
 # An apostrophe can belong to the letters after it.
 _CLOSING_SIGNS = string.punctuation.replace("'", "")
@@ -29,6 +30,9 @@ class BatchEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Words of the letters a to z need neither normalizing nor a splitting pattern.
+        self._bare = Tokenizer(self.tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
         word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.works_by_word = bool(word_end) and self._ignores_context()
         if self.works_by_word:
@@ -55,12 +59,13 @@ class BatchEncoder:
         starts, entries = ragged.bounds_of(lengths), words.indices.to_numpy()
         for rows, bounds in zip(parts, word_bounds):
             own, entries = entries[: bounds[-1]], entries[bounds[-1] :]
-            counts = lengths[own]
-            yield rows, ids[ragged.ranges(starts[own], counts)], ragged.bounds_of(counts)[bounds]
+            counts = lengths.take(own)
+            positions = ragged.ranges(starts.take(own), counts)
+            yield rows, ids.take(positions), ragged.bounds_of(ragged.sums(counts, bounds))
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their number per word. Letters and the signs after them are encoded apart."""
-        stems = pc.ascii_rtrim(words, _CLOSING_SIGNS)
+        stems = pc.ascii_rtrim(words, _CLOSING_SIGNS + WHITE_SPACE.decode())
         is_plain = np.asarray(pc.utf8_is_alpha(stems)) & self._ends_before_signs(stems)
         data, bounds = ragged.unpack(words)
         cuts = np.repeat(bounds, 2)[:-1]
@@ -69,10 +74,13 @@ class BatchEncoder:
         heads = pc.ascii_lower(halves[0::2]).dictionary_encode()
         tails = halves[1::2].dictionary_encode()
 
-        encoded = [self._joined(some) for some in self._portions(heads.dictionary)]
+        ascii_last = np.argsort(pc.string_is_ascii(heads.dictionary), kind="stable")
+        places = np.empty_like(ascii_last)
+        places[ascii_last] = np.arange(len(places))
+        encoded = [self._joined(some) for some in self._portions(heads.dictionary.take(ascii_last))]
         encoded += [self._each(some) for some in self._portions(tails.dictionary)]
         ids, lengths = map(np.concatenate, zip(self._each([]), *encoded))
-        entries = np.c_[heads.indices, tails.indices.to_numpy() + len(heads.dictionary)]
+        entries = np.c_[places[heads.indices], tails.indices.to_numpy() + len(places)]
         starts, lengths = ragged.bounds_of(lengths)[entries], lengths[entries]
         return ids[ragged.ranges(starts.ravel(), lengths.ravel())], lengths.sum(axis=1)
 
@@ -84,7 +92,9 @@ class BatchEncoder:
 
     def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode runs of letters as one text, and part them again at the word ends."""
-        ids, _ = self._each([" ".join(words)])
+        text = " ".join(words)
+        tokenizer = self._bare if text.isascii() else self.tokenizer
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "u4")
         ends = np.flatnonzero(self._ends_word[ids])
         if len(ends) != len(words) or "" in words:
             return self._each(words)
@@ -101,7 +111,9 @@ class BatchEncoder:
     def _ignores_context(self) -> bool:
         together = " One\ttwo \n" + " ".join(f"é{sign}" for sign in _CLOSING_SIGNS)
         apart = ["one", "two", *chain(*[("é", sign) for sign in _CLOSING_SIGNS])]
-        return self._agree([together], apart)
+        plain = f"one {string.ascii_lowercase}"
+        needs_no_help = self._bare.encode(plain).ids == self._each([plain])[0].tolist()
+        return needs_no_help and self._agree([together], apart)
 
     def _agree(self, texts: list[str], others: list[str]) -> bool:
         return np.array_equal(self._each(texts)[0], self._each(others)[0])

@@ -52,11 +52,10 @@ class Tokens:
         self.starts = edges[runs]
         self.lengths = edges[runs + 1] - self.starts
         self.bounds = np.searchsorted(self.starts, text_bounds)
-        self._kind = kind
 
     def strings(self) -> pa.Array:
-        content = self.data[self._kind != GAP]
-        return ragged.pack(content, ragged.bounds_of(self.lengths)).view(pa.string())
+        """Each token with the gap that follows it. Nothing is copied."""
+        return ragged.pack(self.data, np.r_[self.starts, len(self.data)]).view(pa.string())
 
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each token, or of its ``first_bytes``."""
