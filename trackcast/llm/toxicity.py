@@ -37,7 +37,7 @@ _DISTANCE_OFFSET = 0.1
 _CALIBRATION_EVERY = 4
 
 _FILTER_BITS = 20
-_VERDICT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
+_ASSESSMENT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
 
 
 @dataclass(frozen=True)
@@ -79,15 +79,15 @@ class ToxicityModel:
         """
         examples, calibration = self.examples, self.calibration
 
-        @F.arrow_udf(_VERDICT)
-        def verdict(texts: pa.Array) -> pa.Array:
+        @F.arrow_udf(_ASSESSMENT)
+        def assess(texts: pa.Array) -> pa.Array:
             votes, voters = zip(*[examples.poll(texts[rows]) for rows in chunks(texts)])
             scores = sigmoid((np.vstack(votes) * calibration).sum(axis=1))
             fields = [scores, pa.concat_arrays(voters)]
             return pa.StructArray.from_arrays(fields, ["score", "evidence"])
 
         # Else a filter on the score would be pushed down with a second copy of the function.
-        return with_fields(docs, verdict.asNondeterministic()(text_of(text_col)))
+        return with_fields(docs, assess.asNondeterministic()(text_of(text_col)))
 
 
 def fit_toxicity_model(
