@@ -69,11 +69,15 @@ def fit_genre_means(songs: DataFrame) -> TargetEncoding:
     return TargetEncoding.fit(in_split(songs, TRAIN), GENRE, "label", "genre_encoded")
 
 
+def with_genre_mean(songs: DataFrame) -> DataFrame:
+    """Add ``genre_encoded`` as learned from these same songs."""
+    return fit_genre_means(songs).transform(songs)
+
+
 def genre_target_encoding(spark: SparkSession, source: Source) -> DataFrame:
     """Fill zero labels with the training mean, then express each genre as its mean label."""
-    songs = with_mean_filled_label(named_songs(spark, source))
-    encoded = fit_genre_means(songs).transform(songs)
-    return encoded.select(ID, "split", "label", "imputed", "genre_encoded")
+    songs = with_genre_mean(with_mean_filled_label(named_songs(spark, source)))
+    return songs.select(ID, "split", "label", "imputed", "genre_encoded")
 
 
 def out_of_fold_encoding(spark: SparkSession, source: Source) -> DataFrame:
