@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row, copies included, into sequences; return the pieces with their token ids."""
-    return pieces_of(docs)
+    """Lay every row into sequences, the mix's copies far apart; return the pieces and their ids."""
+    return pieces_of(docs, copies_apart=True)
 
 
 STAGES = [

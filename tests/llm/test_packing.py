@@ -11,7 +11,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.made_up import corpus, odd_corpus, odd_rows, prose
+from tests.llm.made_up import DOCUMENTS, corpus, odd_corpus, odd_rows, prose, table
 from tests.support import rows_of
 from trackcast.llm.hilbert import hilbert_keys
 from trackcast.llm.packing import assemble_sequences, pack_along_curve
@@ -83,8 +83,10 @@ def test_pieces_hold_every_token_once_and_sequences_need_no_padding(spark, small
     assert sum(short) < 2048 and all(length.bit_count() == 1 for length in short)
 
 
-def test_odd_rows_come_back_from_their_sequences(spark, as_if_large, tokenizer_file, ids_of):
-    pieces = pack_along_curve(odd_corpus(spark, "key", "row", "ids"), tokenizer_file, 1, 500)
+@pytest.mark.parametrize("apart", [False, True])
+def test_odd_rows_come_back_from_their_sequences(spark, as_if_large, tokenizer_file, ids_of, apart):
+    docs = odd_corpus(spark, "key", "row", "ids", "lap")
+    pieces = pack_along_curve(docs, tokenizer_file, 1, 500, copies_apart=apart)
     assert max(sequence_lengths(pieces)) == 500
     stream = b"".join(ids for _, ids in rows_of(assemble_sequences(pieces), "sequence_id", "ids"))
     ids = np.frombuffer(stream, "<u4")
@@ -101,5 +103,19 @@ def test_topics_stay_together_whatever_the_partitions(spark, tokenizer_file):
     assert rows_of(again, "sequence_id", "offset", "doc_id") == pieces
 
 
+def test_copies_are_packed_in_later_laps_of_the_same_curve(spark, as_if_large, tokenizer_file):
+    copies = {n: 1 + n % 3 for n in range(40)} | {None: 50}
+    rows = [(n, prose(n or 0, 20), "web") for n in Counter(copies).elements()]
+
+    def order_of(**options) -> list[int | None]:
+        pieces = pack_along_curve(table(spark, rows, DOCUMENTS), tokenizer_file, 1, **options)
+        beginnings = rows_of(pieces.where("start = 0"), "sequence_id", "offset", "doc_id")
+        return [doc_id for _, _, doc_id in beginnings]
+
+    curve = list(dict.fromkeys(order_of()))
+    laps = [n for lap in range(50) for n in curve if lap < copies[n]]
+    assert order_of(copies_apart=True) == laps
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer_file):
     assert pack_along_curve(corpus(spark, []), tokenizer_file, 1).count() == 0

@@ -19,7 +19,9 @@ from trackcast.llm.frames import running_total, store, text_of
 from trackcast.llm.hilbert import hilbert_keys
 from trackcast.llm.tokenizing import BatchEncoder
 from trackcast.llm.words import chunks, scramble
+from trackcast.workspace import discard, tidy
 
+_CURVE_ORDER = ["key", "doc_id", "row"]
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -33,6 +35,7 @@ def pack_along_curve(
     sequence_length: int = 2048,
     dimensions: int = 4,
     seed: int = 42,
+    copies_apart: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -43,6 +46,10 @@ def pack_along_curve(
     sequence ``sequence_id``. Sequences are numbered from 0 and full, except that the last tokens
     form sequences whose lengths are powers of two. So none needs padding.
 
+    Repeats of a row lie at one point of the curve, and a model that finds them in one sequence
+    learns to copy. With ``copies_apart``, the curve is walked in laps: first with every document,
+    then with those that have a second row, and so on. That takes one more sort of the keys.
+
     A null text is empty, and gives the end id alone. A text of any length is cut as often as it
     takes. Ties on the curve go to the smaller id, null first. A repeated row is packed again each
     time. Other columns are ignored, and an empty table has no pieces.
@@ -72,7 +79,11 @@ def pack_along_curve(
         .mapInArrow(tokenize, "doc_id long, key long, doc_tokens long, ids binary")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    laid_out, total = running_total(tokenized.drop("ids"), ["key", "doc_id", "row"], "doc_tokens")
+    keyed, order = tokenized.drop("ids"), _CURVE_ORDER
+    if copies_apart:
+        keyed, order = _with_lap(keyed), ["lap", *order]
+    laid_out, total = running_total(keyed, order, "doc_tokens")
+    discard(keyed)
     places = laid_out.select("row", (F.col("through") - F.col("doc_tokens")).alias("place"))
     layout = SequenceLayout(total, sequence_length)
 
@@ -118,6 +129,21 @@ class SequenceLayout:
         return np.where(sequences < self.n_full, sequences * self.length, in_tail)
 
 
+@tidy
+def _with_lap(keyed: DataFrame) -> DataFrame:
+    """Number the rows of each document from 1, as ``lap``.
+
+    All rows are counted in one range sort, so a document with very many rows is spread over tasks.
+    A closing row after each document takes the count back to 0.
+    """
+    closing = keyed.groupBy("key", "doc_id").agg(
+        (F.max("row") + 1).alias("row"), (-F.count("*")).alias("step")
+    )
+    steps = keyed.withColumn("step", F.lit(1)).unionByName(closing, allowMissingColumns=True)
+    counted, _ = running_total(steps, _CURVE_ORDER, "step")
+    return store(counted.where("step > 0").select(*keyed.columns, F.col("through").alias("lap")))
+
+
 def _curve_keys(buckets: np.ndarray, bounds: np.ndarray, projection: np.ndarray) -> np.ndarray:
     buckets, counts, bounds = ragged.tally(buckets, bounds)
     norms = np.sqrt(np.maximum(ragged.sums(counts, bounds), 1))

@@ -122,10 +122,14 @@ def quality_model_of(docs: DataFrame, data_dir: str) -> QualityModel:
     return fit_quality_model(docs, labels.where(~_held_out_from_quality()))
 
 
-def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pieces_of(
+    docs: DataFrame, tokenizer_dir: str | None = None, copies_apart: bool = False
+) -> DataFrame:
     """Pack with the tokenizer in ``tokenizer_dir``, by default the one in ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_along_curve(docs, tokenizer_file, END_ID, sequence_length=2048)
+    return pack_along_curve(
+        docs, tokenizer_file, END_ID, sequence_length=2048, copies_apart=copies_apart
+    )
 
 
 def _search_queries(vectors: DataFrame) -> DataFrame:
