@@ -4,12 +4,16 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackcast.llm.frames import store, unused_name
 from trackcast.llm.mixing import apply_mix
 from trackcast.llm.near_duplicates import drop_near_duplicates
+from trackcast.llm.packing import assemble_sequences
 from trackcast.llm.queries import (
     DECISION_SCORE,
     mix_plan_of,
@@ -18,6 +22,9 @@ from trackcast.llm.queries import (
     read_corpus_table,
 )
 from trackcast.llm.repeats import remove_repeats
+from trackcast.llm.stages import Stage, run_stages, stage_report
+from trackcast.session import build_session
+from trackcast.sources.store import write_table
 from trackcast.workspace import discard, tidy
 
 # Fifty words of prose are longer than this, and a stock line or two is shorter.
@@ -60,12 +67,40 @@ STAGES = [
 ]
 
 
-@tidy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        kept = store(stage(spark, docs, sf_dir))
+        kept = _stored_result(stage, docs, sf_dir)
         discard(docs)
         docs = kept
     return docs
+
+
+def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Store the training ``sequences`` under ``output``, and a ``report`` of what each stage kept.
+
+    The stages' results stay under ``output`` too, so that a run which stopped goes on from them.
+    """
+    results = run_stages(spark, STAGES, sf_dir, f"{output}/stages", further_inputs=["labels"])
+    write_table(assemble_sequences(results.pop("packing")), f"{output}/sequences")
+    return write_table(stage_report(results), f"{output}/report").orderBy("position")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of documents and labels")
+    parser.add_argument("output", help="the folder for the results; a stopped run goes on there")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    arguments = parser.parse_args(argv)
+    build_corpus(build_session(arguments.master), arguments.data_dir, arguments.output).show()
+
+
+@tidy
+def _stored_result(stage: Stage, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A stage's own intermediate tables are removed before the next stage begins."""
+    return store(stage(docs.sparkSession, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    main()

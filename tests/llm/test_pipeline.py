@@ -4,9 +4,11 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import corpus, edited, odd_corpus, table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 from trackcast.llm.frames import store
+from trackcast.llm.packing import assemble_sequences
 from trackcast.llm.queries import read_corpus_table
+from trackcast.sources.store import read_table
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -37,12 +39,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data):
     assert rows_of(beginnings, "doc_id") == [(doc_id,) for doc_id, _ in seen[3]]
 
 
-def test_the_whole_run_fills_its_sequences(spark, small_data):
-    pieces = corpus_pipeline.run(spark, small_data)
+@pytest.fixture(scope="module")
+def pieces(spark, small_data):
+    return corpus_pipeline.run(spark, small_data)
+
+
+def test_the_whole_run_fills_its_sequences(pieces):
     lengths = [length for _, length in rows_of(pieces.groupBy("sequence_id").sum("length"))]
     assert lengths.count(2048) == sum(lengths) // 2048 > 50
 
 
+def test_no_sequence_holds_a_document_twice(pieces):
+    assert max(Counter(rows_of(pieces.where("start = 0"), "doc_id")).values()) == 2
+    assert max(Counter(rows_of(pieces, "sequence_id", "doc_id")).values()) == 1
+
+
+def test_the_command_stores_the_same_sequences_and_a_report(spark, small_data, pieces, tmp_path):
+    corpus_pipeline.main([small_data, str(tmp_path)])
+    assert_same_rows(read_table(spark, f"{tmp_path}/sequences"), assemble_sequences(pieces))
+    _, names, n_rows, n_ids, n_bytes = zip(*rows_of(read_table(spark, f"{tmp_path}/report")))
+    assert names == ("documents", *list(STAGES)[:-1])
+    assert n_ids[0] > n_ids[1] > n_ids[2] == n_ids[3] > n_ids[4] and n_bytes[2] > n_bytes[3]
+    assert n_rows[4] == pieces.where("start = 0").count()
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, small_data, name):
     odd = odd_corpus(spark, "n_chars", "score", "copies", "_found", "repeats", "digest")
