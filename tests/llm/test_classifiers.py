@@ -10,7 +10,7 @@ from trackcast.llm import ragged
 from trackcast.llm.block_max import BlockMaxIndex
 from trackcast.llm.labelled import fit_calibration, labelled_sample, sigmoid
 from trackcast.llm.quality import QualityModel, fit_quality_model
-from trackcast.llm.queries import quality_scores, read_corpus_table, toxicity_scores
+from trackcast.llm.queries import DECISION_SCORE, quality_scores, read_corpus_table, toxicity_scores
 from trackcast.llm.toxicity import ToxicityModel, fit_toxicity_model
 from trackcast.llm.word_vectors import WordVectors
 from trackcast.sources.models import load_model, save_model
@@ -117,3 +117,31 @@ def test_an_insult_at_the_end_of_a_long_text_is_found_with_its_evidence(spark):
     rude, polite = model.score(unseen).orderBy("doc_id").collect()
     assert rude.score > 0.5 > 0.1 > polite.score
     assert len(rude.evidence) == 15 and all(voter.doc_id % 5 == 0 for voter in rude.evidence)
+
+
+def test_a_minority_language_with_few_toxic_labels_is_searched_and_flagged(spark):
+    # The second language and all insults are made up for the test.
+    def foreign(seed: int, rude: bool) -> str:
+        return " ".join(f"q{word}" for word in prose(seed, 60).split()) + " snarp, vrok" * rude
+
+    texts = [prose(n, 60) + " you gronk, you dweezil" * (n % 5 == 0) for n in range(200)]
+    texts += [foreign(n, n % 5 == 0) for n in range(200, 215)]
+    labels = table(spark, [(n, 1, int(n % 5 == 0)) for n in range(215)], LABELS)
+    model = fit_toxicity_model(corpus(spark, texts), labels)
+    unseen = corpus(spark, [foreign(900, True), foreign(901, False), ""])
+    rude, polite, empty = model.score(unseen).orderBy("doc_id").collect()
+    assert {voter.doc_id for voter in rude.evidence[:3]} == {200, 205, 210}
+    assert rude.score >= DECISION_SCORE > max(polite.score, empty.score)
+    assert len(polite.evidence) == 15 and empty.evidence == []
+    assert sorted(model.examples.ids) == list(range(215))
+
+
+def test_the_search_is_exact_over_common_and_rare_terms(monkeypatch):
+    monkeypatch.setattr("trackcast.llm.block_max._BATCH_PAIRS", 5_000)
+    random = np.random.default_rng(5)
+    matrix = random.random((500, 3_000)) * (random.random((500, 3_000)) < 20 / np.arange(20, 3_020))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows, cosines = BlockMaxIndex.of(*sparse(matrix[50:]), 3_000).nearest(*sparse(matrix[:50]), 15)
+    truth = matrix[:50] @ matrix[50:].T
+    assert (rows == np.argsort(-truth, axis=1)[:, :15]).all()
+    assert cosines == pytest.approx(np.take_along_axis(truth, rows, axis=1))

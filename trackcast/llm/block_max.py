@@ -1,11 +1,14 @@
 """Exact nearest sparse vectors through a block-max inverted index (Ding and Suel, 2011).
 
-The rows are cut into blocks, and each term keeps its greatest weight per block. These maxima bound
-the score of any row in a block. A query scores its blocks from the highest bound down, and stops
-when no remaining block can beat its k-th row. A batch of queries takes these steps together.
+The rows are cut into blocks, and each common term keeps its greatest weight per block. The short
+posting lists of all other terms are read in full. Together they bound the score of any row in a
+block. A query scores the blocks with the highest bounds first, and then every other that can still
+reach its k-th row. A batch of queries takes these steps together, in single precision. All rows
+that may be among the best, given that rounding, are then scored in double precision.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -13,17 +16,31 @@ from trackcast.llm import ragged
 
 BLOCK_ROWS = 64
 
+# So many of the longest posting lists are stored by position. This affects only speed and memory.
+_COMMON_TERMS = 1024
+
+# Bounds the pairs of a query and a row whose scores are held at once.
+_BATCH_PAIRS = 4 * 1024 * 1024
+
+# Over twice the share by which a sum over the common terms can be off in single precision.
+_SLACK = 2 * _COMMON_TERMS * float(np.finfo(np.float32).eps)
+
 # Scores are compared to so many parts of 1, so that rounding cannot decide a tie.
 _RESOLUTION = 10**9
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings ordered by term and block, with the ``starts`` of each such pair."""
+    """The weights of ``common`` terms by block, row and column, and postings for the other terms.
+
+    ``columns`` has each term's column, or -1 if its ``rows`` and ``weights`` are at ``starts``.
+    """
 
+    columns: np.ndarray
+    common: np.ndarray
     maxima: np.ndarray
     starts: np.ndarray
-    places: np.ndarray
+    rows: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -31,13 +48,35 @@ class BlockMaxIndex:
         cls, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, n_terms: int
     ) -> "BlockMaxIndex":
         """Index vectors of length 1 with positive weights. Similar ones should stand together."""
-        blocks, places = np.divmod(ragged.owners(bounds), BLOCK_ROWS)
-        maxima = np.zeros((n_terms, (len(bounds) - 1) // BLOCK_ROWS + 1))
-        np.maximum.at(maxima, (terms, blocks), weights)
-        cells = terms * maxima.shape[1] + blocks
-        order = np.argsort(cells, kind="stable")
-        starts = ragged.bounds_of(np.bincount(cells, minlength=maxima.size))
-        return cls(maxima, starts, places[order], weights[order])
+        counts = np.zeros(n_terms, np.int64)
+        np.add.at(counts, terms, 1)
+        longest = np.argsort(-counts, kind="stable")[:_COMMON_TERMS]
+        columns = np.full(n_terms, -1, np.int32)
+        columns[longest], counts[longest] = np.arange(len(longest)), 0
+
+        n_blocks = (len(bounds) - 1) // BLOCK_ROWS + 1
+        common = np.zeros((n_blocks, BLOCK_ROWS, len(longest)), weights.dtype)
+        starts = ragged.bounds_of(counts)
+        rows = np.empty(starts[-1], np.min_scalar_type(len(bounds)))
+        posted, free = np.empty(starts[-1], weights.dtype), starts.copy()
+        for row, (start, end) in enumerate(pairwise(bounds)):
+            own, values = terms[start:end], weights[start:end]
+            rare = columns[own] < 0
+            common[*divmod(row, BLOCK_ROWS), columns[own[~rare]]] = values[~rare]
+            slots = free[own[rare]]
+            rows[slots], posted[slots], free[own[rare]] = row, values[rare], slots + 1
+        return cls(columns, common, common.max(axis=1).T.astype(float), starts, rows, posted)
+
+    def __getstate__(self) -> dict:
+        """The index travels to the executors without the zeros that fill most of ``common``."""
+        filled = self.common != 0
+        return vars(self) | {"common": (filled.shape, np.packbits(filled), self.common[filled])}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, filled, values = state["common"]
+        common = np.zeros(shape, values.dtype)
+        common[np.unpackbits(filled, count=common.size).view(bool).reshape(shape)] = values
+        vars(self).update(state, common=common)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, k: int
@@ -46,42 +85,68 @@ class BlockMaxIndex:
 
         Ties go to the earlier row.
         """
-        n_blocks = self.maxima.shape[1]
-        capacity = n_blocks * BLOCK_ROWS
-
-        def merit(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            return np.rint(scores * _RESOLUTION).astype(np.int64) * capacity + capacity - 1 - rows
-
-        bound = ragged.sums(self.maxima[terms] * weights[:, None], bounds) + 1e-13
-        ceilings = merit(bound, np.arange(n_blocks) * BLOCK_ROWS)
-        best = np.full((len(ceilings), k), capacity - 1)
-        active = np.arange(len(ceilings))
-        while len(active):
-            blocks = ceilings[active].argmax(axis=1)
-            promising = ceilings[active, blocks] > best[active, 0]
-            active, blocks = active[promising], blocks[promising]
-            ceilings[active, blocks] = 0
-            scores = self._block_scores(terms, weights, bounds, active, blocks)
-            merits = merit(scores, blocks[:, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS))
-            best[active] = np.sort(np.hstack([best[active], merits]), axis=1)[:, -k:]
-        scores, rows = np.divmod(best[:, ::-1], capacity)
-        return capacity - 1 - rows, scores / _RESOLUTION
+        rows, cosines = np.empty((len(bounds) - 1, k), np.int64), np.empty((len(bounds) - 1, k))
+        step = max(1, _BATCH_PAIRS // (len(self.common) * BLOCK_ROWS))
+        for first in range(0, len(rows), step):
+            own = bounds[first : first + step + 1]
+            batch, at = slice(first, first + step), slice(own[0], own[-1])
+            rows[batch], cosines[batch] = self._search(terms[at], weights[at], own - own[0], k)
+        return rows, cosines
+
+    def _search(
+        self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        n_queries, (n_columns, n_blocks) = len(bounds) - 1, self.maxima.shape
+        columns = self.columns[terms]
+        is_common = columns >= 0
+        by_column = np.zeros((n_queries, n_columns))
+        by_column[ragged.owners(bounds)[is_common], columns[is_common]] = weights[is_common]
+        rare_scores = self._rare_scores(terms, weights, bounds)
+        ceilings = by_column @ self.maxima + rare_scores.max(axis=2)
+        ranks = np.argsort(np.argsort(-ceilings, axis=1), axis=1)
+
+        single, rough = by_column.astype(np.float32), np.zeros(rare_scores.shape, np.float32)
+        floors = np.zeros(n_queries, np.float32)
+        for first, end in pairwise((0, 1, 4, n_blocks)):
+            due = (first <= ranks) & (ranks < end) & (ceilings > floors[:, None])
+            for block in np.flatnonzero(due.any(axis=0)):
+                queries = np.flatnonzero(due[:, block])
+                rough[queries, block] = self._block_scores(single, rare_scores, block, queries)
+            if k <= BLOCK_ROWS:
+                # The best rows at k different places of the blocks are k different rows.
+                reached = np.sort(rough.max(axis=1), axis=1)[:, -k]
+                floors = np.maximum(reached * (1 - _SLACK) - 1 / _RESOLUTION, 0)
+
+        rows, cosines = np.zeros((n_queries, k), np.int64), np.zeros((n_queries, k))
+        for query, floor in enumerate(floors):
+            close = np.flatnonzero(rough[query] > floor)
+            at = np.divmod(close, BLOCK_ROWS)
+            scores = np.einsum("rc,c->r", self.common[at], by_column[query])
+            scores = np.rint((scores + rare_scores[query][at]) * _RESOLUTION) / _RESOLUTION
+            best = np.argsort(-scores, kind="stable")[:k]
+            rows[query, : len(best)], cosines[query, : len(best)] = close[best], scores[best]
+        return rows, cosines
+
+    def _rare_scores(
+        self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """What the terms with postings add to the scores, by query, block and row."""
+
+        def gather(values: np.ndarray, lists: list[slice]) -> np.ndarray:
+            view = memoryview(values)
+            return np.frombuffer(b"".join([view[one] for one in lists]), values.dtype)
+
+        scores = np.empty((len(bounds) - 1, len(self.common) * BLOCK_ROWS))
+        starts, ends = self.starts[terms], self.starts[terms + 1]
+        for query, own in enumerate(map(slice, bounds, bounds[1:])):
+            lists = list(map(slice, starts[own].tolist(), ends[own].tolist()))
+            products = np.repeat(weights[own], ends[own] - starts[own])
+            products *= gather(self.weights, lists)
+            scores[query] = np.bincount(gather(self.rows, lists), products, scores.shape[1])
+        return scores.reshape(len(scores), -1, BLOCK_ROWS)
 
     def _block_scores(
-        self,
-        terms: np.ndarray,
-        weights: np.ndarray,
-        bounds: np.ndarray,
-        queries: np.ndarray,
-        blocks: np.ndarray,
+        self, by_column: np.ndarray, rare_scores: np.ndarray, block: int, queries: np.ndarray
     ) -> np.ndarray:
-        """The scores of all rows in one block for each query."""
-        n_terms = bounds[queries + 1] - bounds[queries]
-        entries = ragged.ranges(bounds[queries], n_terms)
-        lines = np.repeat(np.arange(len(queries)), n_terms)
-        cells = terms[entries] * self.maxima.shape[1] + blocks[lines]
-        counts = self.starts[cells + 1] - self.starts[cells]
-        postings = ragged.ranges(self.starts[cells], counts)
-        slots = np.repeat(lines * BLOCK_ROWS, counts) + self.places[postings]
-        products = np.repeat(weights[entries], counts) * self.weights[postings]
-        return np.bincount(slots, products, len(queries) * BLOCK_ROWS).reshape(-1, BLOCK_ROWS)
+        """The rough scores of all rows in one block for each query."""
+        return by_column[queries] @ self.common[block].T + rare_scores[queries, block]

@@ -1,10 +1,10 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
-A toxic text differs from a clean one in a few words in a hundred, so over all words its neighbours
-would share its topic rather than its tone. As usual for nearest-neighbour text classification (Yang
-and Pedersen, 1997), the vectors are therefore made of the terms that go with the label. Terms are
-words in lower case and their beginnings, which stand in for stems in any language. One further
-term stands for the text's words at large, so that a stray insult points another way than a tirade.
+A toxic text differs from a clean one in a few words in a hundred, so with plain weights its
+neighbours would share its topic rather than its tone. Every term counts, but one that goes with the
+label therefore weighs more (Debole and Sebastiani, 2003). Terms are words in lower case and their
+beginnings, which stand in for stems in any language. One further term stands for the text's words
+at large, so that a stray insult points another way than a tirade.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trackcast.functions.arrays import from_matrix, to_matrix
@@ -30,22 +30,63 @@ _STEM_BYTES = (4, 6)
 # What the term for all words has in place of an inverse document frequency.
 _BACKGROUND_WEIGHT = 2.0
 
+# The same for the plain TF-IDF weights of a text's terms together, to which their emphasis adds.
+_PLAIN_WEIGHT = 0.35
+
+# The power by which emphasis rises with a term's lift, and with its association.
+_STEEPNESS = 4
+
 # A neighbour at cosine distance d weighs 1 / (d + this), less the weight at distance 1.
 _DISTANCE_OFFSET = 0.1
 
 # One in so many labelled texts is classified by the others, to calibrate the votes.
 _CALIBRATION_EVERY = 4
 
-_FILTER_BITS = 20
 _ASSESSMENT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
 
 
 @dataclass(frozen=True)
-class Examples:
-    """The hashes of the ``terms`` with their ``idf``, and the indexed examples."""
+class Vocabulary:
+    """The ordered hashes of all ``terms`` of the examples, with their ``idf`` and ``emphasis``.
+
+    Both have one further entry at the end, for the terms that no example has.
+    """
 
     terms: np.ndarray
     idf: np.ndarray
+    emphasis: np.ndarray
+
+    @property
+    def background(self) -> int:
+        """The number of the term for all words, which comes last in every vector."""
+        return len(self.terms) + 1
+
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The terms, weights and bounds of unit vectors. Only a text without words has none."""
+        words = _words(texts)
+        terms, counts, bounds = _count_terms(words, self.terms)
+        emphasis, worded = self.emphasis[terms], np.diff(bounds) > 0
+        sizes = 1 + np.log(np.diff(words.bounds)[worded])
+        weights = (1 + np.log(counts)) * self.idf[terms]
+
+        # Plain weights are scaled per text, so that the many words of a long one drown no insult.
+        plain = _PLAIN_WEIGHT * sizes / np.sqrt(ragged.sums(weights**2, bounds)[worded])
+        weights *= emphasis + np.repeat(plain, np.diff(bounds)[worded])
+
+        # With the emphasis of the text's most telling term, the background cannot drown weak ones.
+        strongest = np.maximum.reduceat(emphasis, bounds[:-1][worded])
+        terms = np.insert(terms, bounds[1:][worded], self.background)
+        weights = np.insert(weights, bounds[1:][worded], _BACKGROUND_WEIGHT * sizes * strongest)
+        bounds = bounds + ragged.bounds_of(worded)
+        lengths = np.sqrt(ragged.sums(weights**2, bounds))
+        return terms, weights / np.repeat(lengths, np.diff(bounds)), bounds
+
+
+@dataclass(frozen=True)
+class Examples:
+    """The indexed examples, and the ``vocabulary`` that makes their vectors."""
+
+    vocabulary: Vocabulary
     index: BlockMaxIndex
     ids: np.ndarray
     labels: np.ndarray
@@ -53,7 +94,7 @@ class Examples:
 
     def poll(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Per text: the log weight of votes for and against, then 1; and the voters."""
-        rows, cosines = self.index.nearest(*_vectors(texts, self.terms, self.idf), self.neighbours)
+        rows, cosines = self.index.nearest(*self.vocabulary.vectors(texts), self.neighbours)
         found = cosines > 0
         rows, cosines, bounds = rows[found], cosines[found], ragged.bounds_of(found.sum(axis=1))
         weights = 1 / (1 - cosines + _DISTANCE_OFFSET) - 1 / (1 + _DISTANCE_OFFSET)
@@ -74,14 +115,15 @@ class ToxicityModel:
         """Add each whole text's chance of label 1 as ``score``, and its neighbours as ``evidence``.
 
         Nothing is shuffled. Both depend on the text alone, so repeated rows score alike. A null or
-        empty text, like any without a telling term, has no neighbours and the score of such texts.
+        empty text, like any without a word, has no neighbours and the score of such texts.
         Columns of the added names are replaced, and an empty table stays empty.
         """
-        examples, calibration = self.examples, self.calibration
+        shared = docs.sparkSession.sparkContext.broadcast(self.examples)
+        calibration = self.calibration
 
         @F.arrow_udf(_ASSESSMENT)
         def assess(texts: pa.Array) -> pa.Array:
-            votes, voters = zip(*[examples.poll(texts[rows]) for rows in chunks(texts)])
+            votes, voters = zip(*[shared.value.poll(texts[rows]) for rows in chunks(texts)])
             scores = sigmoid((np.vstack(votes) * calibration).sum(axis=1))
             fields = [scores, pa.concat_arrays(voters)]
             return pa.StructArray.from_arrays(fields, ["score", "evidence"])
@@ -95,19 +137,20 @@ def fit_toxicity_model(
     labels: DataFrame,
     label_col: str = "toxic",
     max_labelled_rows: int = 20_000,
-    max_terms: int = 2_000,
-    min_lift: float = 8.0,
-    min_association: float = 15.14,
+    half_lift: float = 8.0,
+    half_association: float = 15.14,
     neighbours: int = 15,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Index up to ``max_labelled_rows`` labelled texts; document frequencies are of all ``docs``.
 
-    The vocabulary has up to ``max_terms`` terms that are ``min_lift`` times as common under label
-    1, with a G-statistic of ``min_association``: by default, significance at 0.01%. The two bounds
-    also bound the model. Null labels are ignored and equal texts count once. Without telling terms,
-    every score is the smoothed share of label 1, and without labels it is 0.5.
+    The model holds all terms of these texts, and grows with their length. A term's emphasis rises
+    smoothly with how many times as common it is under label 1, and with the G-statistic of that.
+    It is halved at ``half_lift`` and at ``half_association``: by default, significance at 0.01%.
+    A term that no example has adds only to a text's length, as one too rare for the sample.
+
+    Null labels are ignored and equal texts count once. Without labels, every score is 0.5.
     """
     sample = store(
         labelled_sample(docs, labels, label_col, max_labelled_rows, id_col, text_col)
@@ -115,20 +158,17 @@ def fit_toxicity_model(
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("aside", hash_bucket(_CALIBRATION_EVERY, "calibration", "text") == 0)
     )
-    uses = store(_term_uses(sample), narrow=True)
-    trial_terms, terms = (
-        _telling_terms(uses.where(rows), max_terms, min_lift, min_association)
-        for rows in ("NOT aside", "true")
-    )
-    both = np.union1d(trial_terms, terms)
-    idf = _inverse_frequencies(docs.select(text_of(text_col).alias("text")), both)
+    terms, trial_uses, all_uses = _uses_by_label(sample)
+    idf = _inverse_frequencies(docs.select(text_of(text_col).alias("text")), terms)
+    idf = np.r_[idf, 1 + np.log1p(sample.count())]
 
-    def examples(rows: DataFrame, vocabulary: np.ndarray) -> Examples:
-        return _index_examples(rows, vocabulary, idf[both.searchsorted(vocabulary)], neighbours)
+    def examples(rows: DataFrame, uses: np.ndarray) -> Examples:
+        emphasis = np.r_[_relevance(uses, half_lift, half_association), 0]
+        return _index_examples(rows, Vocabulary(terms, idf, emphasis), neighbours)
 
-    trial = examples(sample.where("NOT aside"), trial_terms)
-    model = ToxicityModel(examples(sample, terms), _calibrate(trial, sample.where("aside")))
-    discard(sample, uses)
+    calibration = _calibrate(examples(sample.where("NOT aside"), trial_uses), sample.where("aside"))
+    model = ToxicityModel(examples(sample, all_uses), calibration)
+    discard(sample)
     return model
 
 
@@ -145,29 +185,19 @@ def _terms_of(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_terms(words: Tokens, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each text's terms by their number in the ordered ``vocabulary``, their counts and bounds."""
+    """Each text's terms by their number in the ordered ``vocabulary``, their counts and bounds.
+
+    Terms outside it are counted one by one as well, and all get the number after its last.
+    """
     hashes, places = _terms_of(words)
-    mask = (1 << _FILTER_BITS) - 1
-    maybe_known = np.zeros(mask + 1, bool)
-    maybe_known[vocabulary & mask] = True
-    known = np.flatnonzero(maybe_known[hashes & mask])
-    known = known[np.isin(hashes[known], vocabulary)]
-    known = known[np.argsort(places[known], kind="stable")]
-    bounds = places[known].searchsorted(words.bounds)
-    return ragged.tally(vocabulary.searchsorted(hashes[known]), bounds)
-
-
-def _vectors(texts: pa.Array, vocabulary: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The terms, weights and bounds of unit vectors. A text without a telling term has none."""
-    words = _words(texts)
-    terms, counts, bounds = _count_terms(words, vocabulary)
-    telling = np.diff(bounds) > 0
-    terms = np.insert(terms, bounds[1:][telling], len(vocabulary))
-    counts = np.insert(counts, bounds[1:][telling], np.diff(words.bounds)[telling])
-    bounds = bounds + ragged.bounds_of(telling)
-    weights = (1 + np.log(counts)) * np.r_[idf, _BACKGROUND_WEIGHT][terms]
-    lengths = np.sqrt(ragged.sums(weights**2, bounds))
-    return terms, weights / np.repeat(lengths, np.diff(bounds)), bounds
+    order = np.argsort(places, kind="stable")
+    coded = pc.dictionary_encode(hashes[order])
+    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    numbers = vocabulary.searchsorted(distinct)
+    numbers[numbers == vocabulary.searchsorted(distinct, "right")] = len(vocabulary)
+    bounds = places[order].searchsorted(words.bounds)
+    found, counts, bounds = ragged.tally(ranks[coded.indices.to_numpy()], bounds)
+    return numbers[found], counts, bounds
 
 
 def _term_uses(sample: DataFrame) -> DataFrame:
@@ -191,30 +221,33 @@ def _term_uses(sample: DataFrame) -> DataFrame:
     return counts.groupBy("term", "label", "aside").agg(F.sum("uses").alias("uses"))
 
 
-def _telling_terms(
-    term_uses: DataFrame, most: int, min_lift: float, min_association: float
-) -> np.ndarray:
-    """The ordered hashes of the terms that go most with label 1."""
-    uses, ones = F.col("uses"), F.col("ones")
-    sums = F.sum(uses).alias("uses"), F.sum(uses * F.col("label")).alias("ones")
-    all_uses, all_ones = (F.lit(float(total or 0)) for total in term_uses.agg(*sums).first())
-    zeros, all_zeros = uses - ones, all_uses - all_ones
+def _uses_by_label(sample: DataFrame) -> tuple[np.ndarray, ...]:
+    """The ordered hashes of all terms, and their uses per label: if not aside, and in all."""
+    terms, labels, aside, uses = (column.to_numpy() for column in _term_uses(sample).toArrow())
+    terms, numbers = np.unique(terms, return_inverse=True)
+    by_side = np.zeros((2, 2, len(terms)))
+    by_side[aside.astype(int), labels, numbers] = uses
+    return terms, by_side[0], by_side.sum(axis=0)
+
+
+def _relevance(uses: np.ndarray, half_lift: float, half_association: float) -> np.ndarray:
+    """How strongly and how surely each term goes with label 1, from 0 to 1."""
+    (zeros, ones), (all_zeros, all_ones) = uses, uses.sum(axis=1)
+    own, total = zeros + ones, all_zeros + all_ones
+
+    def information(*counts: np.ndarray) -> np.ndarray:
+        return sum(count * np.log(np.maximum(count, 1)) for count in counts)
 
-    def information(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
+    def rise(value: np.ndarray, half: np.ndarray | float) -> np.ndarray:
+        power, whole = value**_STEEPNESS, value**_STEEPNESS + half**_STEEPNESS
+        return np.divide(power, whole, out=np.zeros(len(power)), where=whole > 0)
 
     association = 2 * (
-        information(ones, zeros, all_ones - ones, all_zeros - zeros, all_uses)
-        - information(uses, all_uses - uses, all_ones, all_zeros)
+        information(ones, zeros, all_ones - ones, all_zeros - zeros, total)
+        - information(own, total - own, all_ones, all_zeros)
     )
-    chosen = (
-        term_uses.groupBy("term")
-        .agg(*sums)
-        .where((ones * all_zeros > min_lift * zeros * all_ones) & (association >= min_association))
-        .orderBy(association.desc(), "term")
-        .limit(most)
-    )
-    return np.sort(np.array([row.term for row in chosen.collect()], np.int64))
+    strength = rise(ones * all_zeros, half_lift * zeros * all_ones)
+    return strength * rise(association, half_association)
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -225,44 +258,64 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray
         for batch in batches:
             totals[-1] += len(batch)
             for rows in chunks(batch["text"]):
-                np.add.at(totals, _count_terms(_words(batch["text"][rows]), vocabulary)[0], 1)
-        yield pa.record_batch({"term": np.arange(len(totals)), "texts": totals})
+                terms = _count_terms(_words(batch["text"][rows]), vocabulary)[0]
+                np.add.at(totals, terms[terms < len(vocabulary)], 1)
+        yield pa.record_batch({"term": np.flatnonzero(totals), "texts": totals[totals > 0]})
 
     totals = np.ones(len(vocabulary) + 1)
     counted = texts.mapInArrow(count, "term long, texts long").groupBy("term").sum("texts")
-    for term, n_texts in counted.collect():
-        totals[term] += n_texts
+    terms, n_texts = (column.to_numpy() for column in counted.toArrow())
+    totals[terms] += n_texts
     return 1 + np.log(totals[-1] / totals[:-1])
 
 
-def _index_examples(
-    sample: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, neighbours: int
-) -> Examples:
-    """Examples are ordered by label and heaviest term, which keeps the blocks' bounds tight."""
+def _index_examples(sample: DataFrame, vocabulary: Vocabulary, neighbours: int) -> Examples:
+    """Examples are ordered so as to keep the blocks' bounds tight.
+
+    That is by label, by commonest term, which parts the languages, and by the background's weight.
+    """
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                terms, weights, bounds = _vectors(batch["text"][rows], vocabulary, idf)
-                entries = batch[rows].select(["doc_id", "label"]).take(ragged.owners(bounds))
-                yield entries.append_column("term", terms).append_column("weight", weights)
-
-    entries = sample.mapInArrow(vectorize, "doc_id long, label int, term long, weight double")
-    entries = entries.toArrow().to_pandas().sort_values(["weight", "term"])
-    telling = entries.term.where(entries.term < len(vocabulary))
-    entries["heaviest"] = telling.groupby(entries.doc_id).transform("last")
-    entries = entries.sort_values(["label", "heaviest", "doc_id", "term"])
-    ids, labels, terms, weights, _ = (values.to_numpy() for _, values in entries.items())
-    firsts = np.flatnonzero(~entries.doc_id.duplicated())
-    index = BlockMaxIndex.of(terms, weights, np.r_[firsts, len(ids)], len(vocabulary) + 1)
-    return Examples(vocabulary, idf, index, ids[firsts], labels[firsts], neighbours)
+                terms, weights, bounds = vocabulary.vectors(batch["text"][rows])
+                yield (
+                    batch[rows]
+                    .select(["doc_id", "label"])
+                    .append_column("terms", ragged.pack(terms.astype(np.int32), bounds))
+                    .append_column("weights", ragged.pack(weights.astype(np.float32), bounds))
+                )
+
+    def place(example: Row) -> tuple:
+        rarity = vocabulary.idf[np.frombuffer(example.terms, np.int32)[:-1]].min(initial=np.inf)
+        background = np.frombuffer(example.weights, np.float32)[-1:].sum()
+        return example.label, rarity, background, example.doc_id
+
+    vectors = sample.mapInArrow(vectorize, "doc_id long, label int, terms binary, weights binary")
+    found = sorted(vectors.collect(), key=place)
+    ids = np.array([example.doc_id for example in found], np.int64)
+    labels = np.array([example.label for example in found], np.int32)
+    terms = np.frombuffer(b"".join(example.terms for example in found), np.int32)
+    weights = np.frombuffer(b"".join(example.weights for example in found), np.float32)
+    bounds = ragged.bounds_of([len(example.terms) // terms.itemsize for example in found])
+    del found
+    index = BlockMaxIndex.of(terms, weights, bounds, vocabulary.background + 1)
+    return Examples(vocabulary, index, ids, labels, neighbours)
 
 
 def _calibrate(examples: Examples, unseen: DataFrame) -> np.ndarray:
+    shared = unseen.sparkSession.sparkContext.broadcast(examples)
+
     @F.arrow_udf("array<double>")
     def votes(texts: pa.Array) -> pa.Array:
-        return from_matrix(np.vstack([examples.poll(texts[rows])[0] for rows in chunks(texts)]))
+        return from_matrix(np.vstack([shared.value.poll(texts[rows])[0] for rows in chunks(texts)]))
 
     polled = unseen.select("doc_id", "label", votes("text").alias("votes")).toArrow()
+    shared.destroy()
     polled = polled.sort_by("doc_id")
-    return fit_calibration(to_matrix(polled["votes"], 3), polled["label"].to_numpy(), [1, -1, 0])
+    inputs, labels = to_matrix(polled["votes"], 3), polled["label"].to_numpy()
+    calibration = fit_calibration(inputs, labels, [1, -1, 0])
+    if calibration[1] > 0:
+        # Clean neighbours must never raise a score, as a fit on few or uniform texts can have it.
+        calibration = np.insert(fit_calibration(inputs[:, [0, 2]], labels, [1, 0]), 1, 0)
+    return calibration
