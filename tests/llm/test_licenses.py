@@ -2,6 +2,7 @@ import pytest
 
 from tests.llm.made_up import corpus, odd_corpus, odd_rows, prose
 from tests.support import physical_plan, rows_of
+from trackcast.llm.license_rules import SENTENCES
 from trackcast.llm.licenses import scan_licenses
 from trackcast.llm.queries import document_licenses, read_corpus_table
 
@@ -36,6 +37,51 @@ NOTICES = {
     "This work is not licensed under the MIT License.": [],
     "She lost her driving license under the bridge. He studied under MIT professors.": [],
     prose(1, 50_000) + "\nAll rights reserved.": ["All-Rights-Reserved"],
+    "Released under Apache 2.0.": ["Apache-2.0"],
+    "Distributed under MPL 2.0.": ["MPL-2.0"],
+    "Available under BSD 3-Clause.": ["BSD-3-Clause"],
+    "Released under MIT by Vrellow Ltd.": ["MIT"],
+    "The code is under MIT\n\nHave fun.": ["MIT"],
+    "# Text under CC\n# BY. Non-commercial use only.": ["CC-BY-NC"],
+    "License: GPLv2. Or any later version.": ["GPL-2.0-or-later"],
+    "It is not released under Apache 2.0.": [],
+    "The site runs under Apache at ten degrees under zero.": [],
+}
+
+# The shortest wordings of each known sentence.
+SHORTEST = {
+    "DENIAL": ["not under MIT"],
+    "APACHE_2": ["under Apache 2", "subject to Apache Software v2", "governed by the Apache-2.0"],
+    "MIT_NAME": ["under MIT", "under Expat"],
+    "MIT_GRANT": ["permission is hereby granted free of charge to any person obtaining"],
+    "MIT_NOTICE": ["the above copyright notice and this permission notice shall be"],
+    "ISC_NAME": ["under ISC"],
+    "ISC_GRANT": ["permission to use copy modify and distribute this software for"],
+    "AS_IS": ['software is provided "as is"', "software is provided by us as is"],
+    "BSD_2_NAME": ["under BSD 2-Clause", "under 2-clause BSD", "under simplified BSD"],
+    "BSD_3_NAME": ["under BSD 3-Clause", "under 3-clause BSD", "under new BSD"],
+    "BSD_GRANT": ["redistribution and use in source and binary forms"],
+    "BSD_SOURCE": ["redistributions of source code must retain"],
+    "BSD_BINARY": ["redistributions in binary form must reproduce"],
+    "BSD_ENDORSE": ["be used to endorse or promote products derived from this software"],
+    "MPL_2": ["under MPL 2"],
+    "EPL_2": ["under EPL 2", "under EPL-2.0"],
+    "AGPL_3": ["under AGPL3"],
+    "LGPL_2_1": ["under LGPL2.1"],
+    "LGPL_3": ["under LGPL3"],
+    "GPL_2": ["under GPL2"],
+    "GPL_3": ["under GPL3"],
+    "GPL": ["under GPL"],
+    "OR_LATER": ["or later"],
+    "CC_BY": ["under CC BY", "under CC_BY"],
+    "NON_COMMERCIAL": ["NC", "noncommercial"],
+    "NO_DERIVATIVES": ["ND", "NoDerivs"],
+    "SHARE_ALIKE": ["SA", "ShareAlike"],
+    "CC_ZERO": ["under CC0", "released under Zero"],
+    "UNLICENSE": ["under Unlicense", "free and unencumbered software released into"],
+    "PUBLIC_DOMAIN": ["is in the public domain"],
+    "RESERVED": ["all rights reserved"],
+    "OTHER_TERMS": ["licensed under"],
 }
 
 
@@ -49,6 +95,14 @@ def test_notices_are_named_by_their_sentences(scanned, notice):
     assert scanned[notice].licenses == NOTICES[notice]
 
 
+def test_every_known_sentence_is_recognised_in_its_shortest_wording(spark):
+    assert set(SHORTEST) == {known.identifier for known in SENTENCES}
+    expected = {f"{text}.": [[name]] for name, texts in SHORTEST.items() for text in texts}
+    rows = scan_licenses(corpus(spark, list(expected))).collect()
+    found = {row.text: [one.identifiers for one in row.license_sentences] for row in rows}
+    assert found == expected
+
+
 def test_the_strictest_category_counts_and_sentences_are_the_evidence(scanned):
     row = scanned["Code under the MIT license, text under CC BY-NC-SA 4.0."]
     assert row.license_category == "non_commercial"

@@ -22,7 +22,7 @@ class Rule(NamedTuple):
     sequence: str
 
 
-# Only a sentence with one of these, in any case, can be about licensing.
+# A sentence is about licensing if it has one of these, in any case, or one of the CUE_PHRASES.
 CUES = (
     "licens",
     "licenc",
@@ -63,6 +63,23 @@ _LATER = "or (?:at your option )?(?:any )?later"
 _PUBLIC = "(?:in|into|to) the public domain"
 _CC_BY = f"{_GRANT} (?:cc by|creative commons attribution)"
 
+_RELEASED = "(?:released|distributed|available|published|provided|offered|shared|sourced)"
+_NO_NOUN = r"(?![\h-]*+\R?\h*+(?!(?:or|and|terms)\b)\p{L})"
+
+# Cues for the known sentences that need hold none of the CUES. They are sought as whole words in
+# lower case before normalising, and a space stands for any gap. Names with another meaning, as in
+# "under MIT professors" and "ten degrees under zero", need a verb of release or the clause's end.
+CUE_PHRASES = (
+    f"{_UNDER} (?:apache(?: software)?|mpl|epl) (?:(?:version|ver|v) ?)?2",
+    f"{_UNDER} (?:cc by|(?:\\w+ ){{0,4}}bsd|(?:mit|expat|isc){_NO_NOUN})",
+    f"{_RELEASED} {_UNDER} (?:mit|expat|isc|zero{_NO_NOUN})",
+    "software is provided (?:by|as is)",
+    "endorse or promote products",
+    "unencumbered software",
+    "non ?commercial|no ?deriv(?:ative)?s|share ?alike",
+    f"^ ?(?:{_LATER}(?: version)?|(?:nc )?(?:nc|nd|sa)) ?$",
+)
+
 # Phrases of well-known licences and notices. Of two that overlap, the earlier in this list wins.
 SENTENCES = (
     Sentence("DENIAL", f"(?:not|never|no longer) (?:\\w+ ){{0,2}}(?:{_UNDER}|{_PUBLIC})"),

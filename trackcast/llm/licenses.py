@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackcast.llm.frames import text_of
-from trackcast.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, Rule, Sentence
+from trackcast.llm.license_rules import (
+    CATEGORIES,
+    CUE_PHRASES,
+    CUES,
+    RULES,
+    SENTENCES,
+    Rule,
+    Sentence,
+)
 
 # Stand-ins for a sentence on another subject, and for one on licensing that is not known.
 OTHER, UNKNOWN = "OTHER", "UNKNOWN"
@@ -39,6 +47,7 @@ def scan_licenses(
     rules: Sequence[Rule] = RULES,
     cues: Sequence[str] = CUES,
     text_col: str = "text",
+    cue_phrases: Sequence[str] = CUE_PHRASES,
 ) -> DataFrame:
     """Add the ``licenses`` of each whole text, their strictest ``license_category``, and evidence.
 
@@ -52,12 +61,15 @@ def scan_licenses(
     """
     text = text_of(text_col)
 
+    def on_licensing(words: Column) -> Column:
+        return _has_cue(words, cues) | _has_phrase(words, cue_phrases)
+
     def recognised(sentence: Column) -> Column:
-        identifiers = F.when(_has_cue(sentence, cues), _identify(_normalise(sentence), sentences))
+        identifiers = F.when(on_licensing(sentence), _identify(_normalise(sentence), sentences))
         identifiers = identifiers.otherwise(F.array(F.lit(OTHER)))
         return F.struct(F.trim(sentence).alias("sentence"), identifiers.alias("identifiers"))
 
-    parts = F.when(_has_cue(text, cues), F.split(text, _SENTENCE_END)).otherwise(F.array())
+    parts = F.when(on_licensing(text), F.split(text, _SENTENCE_END)).otherwise(F.array())
     worded = F.filter(parts, lambda sentence: sentence.rlike(r"\p{L}"))
     found, matched = F.col("license_sentences"), F.col("licenses")
     names = F.lit([rule.license for rule in rules])
@@ -83,6 +95,13 @@ def _has_cue(text: Column, cues: Sequence[str]) -> Column:
     )
 
 
+def _has_phrase(text: Column, phrases: Sequence[str]) -> Column:
+    if not phrases:
+        return F.lit(False)
+    any_phrase = "|".join(phrases).replace(" ", r"(?:[^\p{L}\p{N}]++)")
+    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{any_phrase})(?![\p{{L}}\p{{N}}])")
+
+
 def _normalise(sentence: Column) -> Column:
     """The normal form, with one space at either end."""
     padded = F.concat(F.lit(" "), F.lower(sentence), F.lit(" "))
