@@ -2,6 +2,8 @@
 
 import math
 import os
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -97,6 +99,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark, work: Callable[[], object]) -> int:
+    """How many Spark jobs ``work`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = np.argsort(list(map(pa.types.is_floating, table.schema.types)), kind="stable")
     rows = zip(*[values.to_pylist() for values in table.columns])

@@ -2,11 +2,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from tests.brute_force import assert_good_centres, distances
-from tests.support import frame, rows_of, songs_having, standardized
-from trackcast.operators.clustering import Clusters, centroid_distances
+from tests.support import count_jobs, frame, rows_of, songs_having, standardized
+from trackcast.operators.clustering import Clusters, centroid_distances, fit_clusterings
+from trackcast.operators.vectors import feature_vector, fixed_layout
 from trackcast.plans.clusters import patterns, positions
 from trackcast.plans.songs import SOUND, SOUND_AND_TEMPO, SUMMARY_AUDIO, named_songs
 from trackcast.sources.store import read_table
@@ -40,6 +42,29 @@ def test_a_fit_that_does_not_settle_says_so(spark):
         cluster_sizes(spark, np.random.default_rng(3).random((500, 2)), 6, starts=2, max_steps=2)
 
 
+def test_starts_share_the_scans_of_their_steps(spark):
+    table = points_table(spark, np.random.default_rng(5).normal(size=(6_000, 2)))
+
+    def jobs(starts):
+        options = {"starts": starts, "tolerance": 0, "max_steps": 20}
+        with pytest.warns(RuntimeWarning, match=f"{starts} of {starts} k-means starts"):
+            return count_jobs(spark, lambda: Clusters.fit(table, ["x", "y"], 12, **options))
+
+    assert jobs(4) - jobs(1) < 3 * 10
+
+
+def test_starts_that_step_together_end_where_they_would_alone(spark, monkeypatch):
+    monkeypatch.setattr("trackcast.operators.vectors._FULL_PARTITION_ROWS", 300)
+    table, cols = points_table(spark, np.random.default_rng(6).random((900, 2))), ["x", "y"]
+    found = fit_clusterings(table, cols, [3, 5], starts=2, seed=7)
+    scores = found[0].scaler.transform(table)
+    points = fixed_layout(scores, 900, "row_id", feature_vector(cols).alias("features"))
+    for k, clusters in zip([3, 5], found):
+        alone = [KMeans(k=k, seed=seed, maxIter=300, tol=0.01).fit(points) for seed in (7, 8)]
+        best = min(alone, key=lambda model: model.summary.trainingCost)
+        assert_allclose(clusters.centres, sorted(map(list, best.clusterCenters())), atol=1e-12)
+
+
 def test_fewer_points_than_clusters(spark):
     assert cluster_sizes(spark, [(1, 1)] * 3 + [(2, 1)], 5) == [1, 3]
     measured = centroid_distances(points_table(spark, [(1, 1)]), ["x", "y"], 3, "d")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackcast.functions.sql_text import number, quoted
-from trackcast.workspace import materialize
+from trackcast.workspace import MAX_PARALLEL_JOBS, materialize
 
 # MLlib refuses NaN. This is above every single-precision number, so a tree can split it off.
 MISSING = 1e39
@@ -40,3 +40,9 @@ def fixed_layout(df: DataFrame, n_rows: int, id_col: str, *columns: Column) -> D
     partitions = max(math.sqrt(n_rows / _SMALL_PARTITION_ROWS), n_rows / _FULL_PARTITION_ROWS, 1)
     rows = df.select(F.xxhash64(id_col).alias("_row"), *columns)
     return materialize(rows.repartition(int(partitions), "_row").sortWithinPartitions("_row"))
+
+
+def fits_at_once(rows: DataFrame) -> int:
+    """How many fits on stored ``rows`` keep all cores busy. More would only take more memory."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(2 * cores / rows.rdd.getNumPartitions()), MAX_PARALLEL_JOBS)
