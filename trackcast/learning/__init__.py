@@ -1,4 +1,5 @@
-"""Tree ensembles for regression on MLlib, and ways to combine and judge them.
+"""Tree ensembles for regression, and ways to combine and judge them.
 
-Every split of every tree is searched on all of the tree's rows, at one scan per level of a tree.
+Every split of every tree is searched on all of the tree's rows. The learners are MLlib's, except
+for forests that one process cannot hold.
 """

@@ -1,7 +1,8 @@
 """Forests of independent regression trees.
 
 MLlib keeps a whole forest in memory, at about 150 bytes a node. A tree has fewer than
-``2 ** (depth + 1)`` nodes, and fewer than two per row.
+``2 ** (depth + 1)`` nodes, and fewer than two per row. A forest that may pass ``_MOST_NODES`` is
+grown and kept as a table instead (see ``large_forest``), to the same depth and on all rows.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.sql_text import number
 from trackcast.learning.interface import TreeModel
+from trackcast.learning.large_forest import StoredTrees, grow_forest
 from trackcast.learning.mllib import (
     COLUMNS,
     MAX_BINS,
@@ -25,6 +27,7 @@ from trackcast.learning.mllib import (
     weighted_sum,
     with_outputs,
 )
+from trackcast.operators.scaling import QuantileMap
 from trackcast.operators.splits import SEED
 from trackcast.workspace import in_parallel
 
@@ -33,26 +36,33 @@ from trackcast.workspace import in_parallel
 _TREES_PER_PART = 9
 _one_forest_at_a_time = Lock()
 
+_MOST_NODES = 4_000_000
+
 
 @dataclass(frozen=True)
 class ForestModel(TreeModel):
-    """The trees, in ``parts``, and the range of the labels that they learned."""
+    """The trees, in ``parts`` or else ``stored``, and the range of the labels that they learned."""
 
     features: list[str]
     parts: list[RandomForestRegressionModel]
     lowest: float | None
     highest: float | None
+    stored: StoredTrees | None = None
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Add the mean of all trees, or null if there was nothing to learn from."""
-        mean = weighted_sum(OUTPUT, self._shares()) if self.parts else F.lit(None).cast("double")
+        if self.stored:
+            scored, mean = self.stored.with_mean(df, self.features, OUTPUT), F.col(OUTPUT)
+        else:
+            scored = with_outputs(df, self.features, self.parts, OUTPUT)
+            unknown = F.lit(None).cast("double")
+            mean = weighted_sum(OUTPUT, self._shares()) if self.parts else unknown
         in_range = F.least(F.greatest(mean, F.lit(self.lowest)), F.lit(self.highest))
-        scored = with_outputs(df, self.features, self.parts, OUTPUT)
         return scored.withColumn(out, in_range).drop(OUTPUT)
 
     def gains(self, train: DataFrame, label: str) -> dict[str, float]:
         """Each tree's shares, as noted while it grew, averaged over the trees."""
-        totals = np.zeros(len(self.features))
+        totals = self.stored.shares() if self.stored else np.zeros(len(self.features))
         for share, part in zip(self._shares(), self.parts):
             totals += share * part.featureImportances.toArray()
         return dict(zip(self.features, totals.tolist()))
@@ -73,9 +83,16 @@ class RandomForest:
     def fit(
         self, train: DataFrame, features: Sequence[str], label: str, id_col: str = "row_id"
     ) -> ForestModel:
+        parts, stored = [], None
         with _one_forest_at_a_time, training_set(train, features, label, id_col) as data:
-            parts = self._fit_parts(data) if data.n_rows else []
-        return ForestModel(list(features), parts, data.label.lowest, data.label.highest)
+            if 2 * self.trees * min(2**self.depth, data.n_rows) > _MOST_NODES:
+                stored = self._grow_stored(data)
+            elif data.n_rows:
+                parts = self._fit_parts(data)
+        return ForestModel(list(features), parts, data.label.lowest, data.label.highest, stored)
+
+    def _grow_stored(self, data: TrainingSet) -> StoredTrees:
+        return grow_forest(data, [_quantile_cuts(data)] * self.trees, self.depth, self.seed)
 
     def _fit_parts(self, data: TrainingSet) -> list[RandomForestRegressionModel]:
         def fit_from(first: int) -> RandomForestRegressionModel:
@@ -99,6 +116,11 @@ class RandomForest:
 class RandomizedForest(RandomForest):
     """Each tree on all rows, choosing its splits among thresholds drawn for it alone."""
 
+    def _grow_stored(self, data: TrainingSet) -> StoredTrees:
+        randoms = [np.random.default_rng([self.seed, tree]) for tree in range(self.trees)]
+        cuts = [[_grid_lines(spread, random) for spread in data.features] for random in randoms]
+        return grow_forest(data, cuts, self.depth, resample_seed=None)
+
     def _fit_parts(self, data: TrainingSet) -> list[RandomForestRegressionModel]:
         def fit_tree(tree: int) -> RandomForestRegressionModel:
             inputs = _on_random_grid(data.features, np.random.default_rng([self.seed, tree]))
@@ -112,12 +134,48 @@ def _on_random_grid(features: Sequence[Spread], random: np.random.Generator) ->
     """Move each input to the middle of its cell in a grid of random width and position.
 
     MLlib splits halfway between values, which is on the grid's lines. So the tree can be applied to
-    inputs as they are. A cell is about a third of a standard deviation wide, or one step of a code.
+    inputs as they are.
     """
     middles = []
     for index, spread in enumerate(features):
-        typical = spread.deviation / 3 if spread.deviation and not spread.codes else 1.0
-        width = random.uniform(0.5, 1.5) * typical
-        origin, width = number(random.random() * width), number(width)
+        origin, width = map(number, _random_grid(spread, random))
         middles.append(f"{origin} + {width} * rint((_inputs[{index}] - {origin}) / {width})")
     return F.expr(f"array({', '.join(middles)})")
+
+
+def _random_grid(spread: Spread, random: np.random.Generator) -> tuple[float, float]:
+    """A cell's middle and width: about a third of a standard deviation, or one step of a code."""
+    typical = spread.deviation / 3 if spread.deviation and not spread.codes else 1.0
+    width = random.uniform(0.5, 1.5) * typical
+    return random.random() * width, width
+
+
+def _grid_lines(spread: Spread, random: np.random.Generator) -> np.ndarray:
+    """The lines of a random grid between a feature's values, for up to ``MAX_BINS`` cells.
+
+    These reach over twenty standard deviations from the mean, on either side.
+    """
+    origin, width = _random_grid(spread, random)
+    if spread.lowest == spread.highest:
+        return np.empty(0)
+    first, last = (np.rint((end - origin) / width) for end in (spread.lowest, spread.highest))
+    lines = origin + width * (np.arange(first, last) + 0.5)
+    if spread.codes:
+        lines = np.unique(np.floor(lines)) + 0.5
+    return np.sort(lines[np.argsort(np.abs(lines - spread.mean))[: MAX_BINS - 1]])
+
+
+def _quantile_cuts(data: TrainingSet) -> list[np.ndarray]:
+    """Thresholds between all steps of a code, and at the exact quantiles of any other feature."""
+    inputs = {f"input{index}": F.col("_inputs")[index] for index in range(len(data.features))}
+    n_landmarks = min(data.bins + 1, MAX_BINS)
+    quantiles = QuantileMap.fit(data.rows.withColumns(inputs), list(inputs), n_landmarks)
+
+    def cuts(spread: Spread, landmarks: np.ndarray) -> np.ndarray:
+        if spread.lowest == spread.highest:
+            return np.empty(0)
+        if spread.codes:
+            return spread.lowest + np.arange(spread.codes - 1) + 0.5
+        return np.unique(landmarks[landmarks < spread.highest])
+
+    return list(map(cuts, data.features, quantiles.landmarks))
