@@ -1,3 +1,5 @@
+import pickle
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -145,3 +147,18 @@ def test_the_search_is_exact_over_common_and_rare_terms(monkeypatch):
     truth = matrix[:50] @ matrix[50:].T
     assert (rows == np.argsort(-truth, axis=1)[:, :15]).all()
     assert cosines == pytest.approx(np.take_along_axis(truth, rows, axis=1))
+
+
+def test_building_and_sending_an_index_takes_less_memory_than_its_dense_blocks():
+    n_rows, n_terms = 8_000, 1_024
+    terms = (np.arange(n_rows)[:, None] + np.arange(4)).ravel() % n_terms
+    weights, bounds = np.full(len(terms), 0.5, np.float32), np.arange(n_rows + 1) * 4
+    tracemalloc.start()
+    try:
+        sent = pickle.dumps(BlockMaxIndex.of(terms, weights, bounds, n_terms))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < n_rows * n_terms * weights.itemsize / 3
+    rows, cosines = pickle.loads(sent).nearest(terms[:4], weights[:4], bounds[:2], 3)
+    assert rows.tolist() == [[0, 1_024, 2_048]] and cosines.tolist() == [[1, 1, 1]]
