@@ -1,6 +1,7 @@
 """Gradient-boosted trees for squared error, one round after another on all rows."""
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from trackcast.functions.hashing import hash_fraction
 from trackcast.learning.interface import TreeModel
+from trackcast.learning.large_boosting import Residuals, Tree, is_long_fit, total_output
 from trackcast.learning.mllib import (
     COLUMNS,
     FEATURES,
+    HELD_BACK,
     MAX_BINS,
     OUTPUT,
     TARGET,
@@ -28,15 +31,27 @@ _EARLY_STOPPING_ROWS = 10_000
 _HELD_BACK_SHARE = 0.1
 
 
+@dataclass(frozen=True)
+class WeightedTrees:
+    """The trees of a long fit, and the ``gains`` by feature that were noted while they grew."""
+
+    trees: list[Tree]
+    weights: list[float]
+    gains: list[float]
+
+
 @dataclass(frozen=True)
 class BoostedModel(TreeModel):
-    """The mean training label plus MLlib's model. Without rows to learn from, there is neither."""
+    """The mean training label plus the trees. Without rows to learn from, there is neither."""
 
     features: list[str]
     base: float | None
-    booster: GBTRegressionModel | None
+    booster: WeightedTrees | GBTRegressionModel | None
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        if isinstance(self.booster, WeightedTrees):
+            total = total_output(self.booster.trees, self.booster.weights, self.features)
+            return df.withColumn(out, total + self.base)
         scored = with_outputs(df, self.features, [self.booster] if self.booster else [], OUTPUT)
         return scored.withColumn(out, F.get(OUTPUT, 0) + self.base).drop(OUTPUT)
 
@@ -45,6 +60,8 @@ class BoostedModel(TreeModel):
 
         MLlib's importances would credit a round with all that its tree could have taken off.
         """
+        if isinstance(self.booster, WeightedTrees):
+            return dict(zip(self.features, self.booster.gains))
         totals = np.zeros(len(self.features))
         if self.booster:
             rows = drop_incomplete(train, [label]).withColumns(
@@ -78,20 +95,44 @@ class BoostedTrees:
         self, train: DataFrame, features: Sequence[str], label: str, id_col: str = "row_id"
     ) -> BoostedModel:
         with training_set(train, features, label, id_col) as data:
-            regressor, base = self._regressor(self.bins or data.bins), data.label.mean
+            bins, base = self.bins or data.bins, data.label.mean
+            regressor = self._regressor(bins)
             rows = data.vectors().withColumn(TARGET, F.col(TARGET) - base)
-            if self.early_stopping and data.n_rows > _EARLY_STOPPING_ROWS:
+            if stops_early := self.early_stopping and data.n_rows > _EARLY_STOPPING_ROWS:
                 held_back = hash_fraction(f"stop{self.seed}", "_row") < _HELD_BACK_SHARE
-                rows = rows.withColumn("_held_back", held_back)
-                regressor.setParams(validationIndicatorCol="_held_back", validationTol=0.0)
+                rows = rows.withColumn(HELD_BACK, held_back)
+                regressor.setParams(validationIndicatorCol=HELD_BACK, validationTol=0.0)
+            if is_long_fit(data, self.trees):
+                with closing(Residuals(data, rows, bins, self.seed)) as residuals:
+                    return BoostedModel(list(features), base, self._boost(residuals, stops_early))
             return BoostedModel(list(features), base, regressor.fit(rows) if data.n_rows else None)
 
-    def _regressor(self, bins: int) -> GBTRegressor:
-        """MLlib grows whole levels, and its gradient of squared error is twice the residual."""
+    @property
+    def _levels(self) -> int:
+        """Trees grow by whole levels."""
         affordable = self.max_leaves.bit_length() - 1 if self.max_leaves else self.depth
+        return min(self.depth, affordable)
+
+    def _boost(self, residuals: Residuals, stops_early: bool) -> WeightedTrees:
+        """A round's first scan also tells what the one before it achieved."""
+        weights = [1.0] + [self.rate] * (self.trees - 1)
+        rounds = [residuals.fit_tree(self._levels, self.min_leaf_rows, self.subsample)]
+        for done, weight in enumerate(weights, 1):
+            residuals.subtract([rounds[-1].tree], weight)
+            levels = self._levels if done < self.trees else 0
+            following = residuals.fit_tree(levels, self.min_leaf_rows, self.subsample)
+            if stops_early and done > 1 and following.held_back_error > rounds[-1].held_back_error:
+                break
+            rounds.append(following)
+        drops, kept = -np.diff([own.error for own in rounds]).clip(max=0), rounds[:-1]
+        gains = sum(drop * own.gains / (own.gains.sum() or 1) for drop, own in zip(drops, kept))
+        return WeightedTrees([own.tree for own in kept], weights[: len(kept)], gains.tolist())
+
+    def _regressor(self, bins: int) -> GBTRegressor:
+        """MLlib's gradient of squared error is twice the residual."""
         return GBTRegressor(
             maxIter=self.trees,
-            maxDepth=min(self.depth, affordable),
+            maxDepth=self._levels,
             stepSize=self.rate / 2,
             subsamplingRate=self.subsample,
             minInstancesPerNode=self.min_leaf_rows,

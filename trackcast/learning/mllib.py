@@ -4,21 +4,24 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackcast.functions.arrays import to_matrix
 from trackcast.functions.sql_text import number
 from trackcast.operators.columns import drop_incomplete
 from trackcast.operators.vectors import MISSING, feature_array, feature_vector, fixed_layout
 from trackcast.workspace import discard
 
-FEATURES, TARGET, OUTPUT = "_features", "_target", "_output"
+FEATURES, TARGET, OUTPUT, HELD_BACK = "_features", "_target", "_output", "_held_back"
 COLUMNS = {"featuresCol": FEATURES, "labelCol": TARGET, "predictionCol": OUTPUT}
 
 # A feature of whole numbers with at most ``MAX_BINS`` steps is taken for a code, such as a genre's.
 DEFAULT_BINS, MAX_BINS = 32, 255
+_LEAST_ROWS_FOR_BINS = 10_000
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,38 @@ def weighted_sum(outputs: str, weights: Sequence[float]) -> Column:
     return F.expr(" + ".join([number(0), *terms]))
 
 
+def split_candidates(rows: DataFrame, width: int, bins: int, seed: int) -> list[np.ndarray]:
+    """Per feature of ``_inputs``, the thresholds among which MLlib's trees would choose.
+
+    Like MLlib, this places them by a sample of about ``bins ** 2`` rows, and 10,000 at least.
+    """
+    spark, inputs, n_rows = rows.sparkSession, rows.select("_inputs"), rows.count()
+    share = min(max(bins**2, _LEAST_ROWS_FOR_BINS) / n_rows, 1.0)
+    if share < 1:
+        draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+        drawn = inputs._jdf.javaRDD().sample(False, share, draw)
+        inputs = DataFrame(spark._jsparkSession.createDataFrame(drawn, inputs._jdf.schema()), spark)
+    columns = to_matrix(inputs.toArrow()["_inputs"], width).T
+    return [_even_cuts(column, share * n_rows, min(bins, n_rows)) for column in columns]
+
+
+def _even_cuts(sample: np.ndarray, expected: float, bins: int) -> np.ndarray:
+    """Midpoints that part a sample evenly. What it lacks of its expected size counts as zeros."""
+    values, counts = np.unique(sample[sample != 0], return_counts=True)
+    if (zeros := expected - counts.sum()) > 1e-9:
+        place = values.searchsorted(0)
+        values, counts = np.insert(values, place, 0), np.insert(counts.astype(float), place, zeros)
+    middles = (values[:-1] + values[1:]) / 2
+    if len(middles) < bins:
+        return middles
+    cuts, target, running = [], expected / bins, counts.cumsum().tolist()
+    for middle, before, after in zip(middles, running, running[1:]):
+        if abs(before - target) < abs(after - target):
+            cuts.append(middle)
+            target += expected / bins
+    return np.array(cuts)
+
+
 def _spreads(rows: DataFrame) -> list[Spread]:
     value = F.nullif("col", F.lit(MISSING))
     steps = F.max(value) - F.min(value) + 1
