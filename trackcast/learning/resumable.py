@@ -1,20 +1,24 @@
 """Boosting that can be stopped and continued, which MLlib's own cannot: a loop of single trees."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackcast.learning.interface import Model
+from trackcast.learning.large_boosting import Residuals, Tree, is_long_fit, running_outputs
 from trackcast.learning.mllib import (
     COLUMNS,
     FEATURES,
     OUTPUT,
     TARGET,
+    TrainingSet,
     training_set,
     with_outputs,
 )
@@ -34,25 +38,30 @@ class Rounds(Model):
     features: list[str]
     base: float | None
     rate: float
-    trees: list[DecisionTreeRegressionModel]
+    trees: list[Tree | DecisionTreeRegressionModel]
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        scored = with_outputs(df, self.features, self.trees, OUTPUT)
-        return scored.withColumn(out, self._after(F.lit(len(self.trees)))).drop(OUTPUT)
+        scored = self._with_sums(df, [len(self.trees)])
+        return scored.withColumn(out, F.col(OUTPUT)[0] * self.rate + self.base).drop(OUTPUT)
 
     def error_curve(self, df: DataFrame, label: str, every: int = 1) -> DataFrame:
         """The ``mse`` on the ``n_rows`` of ``df`` for the first ``n_trees``: 0, ``every``, ..."""
-        error = self._after(F.col("n_trees")) - F.col(label)
+        error = F.col("_sum") * self.rate + self.base - F.col(label)
+        # For a plain explode, Spark would score each row once more to see if its array is empty.
         return (
-            with_outputs(df, self.features, self.trees, OUTPUT)
-            .withColumn("n_trees", F.explode(F.lit(list(range(0, len(self.trees) + 1, every)))))
-            .groupBy("n_trees")
+            self._with_sums(df, range(0, len(self.trees) + 1, every))
+            .select(label, F.posexplode_outer(OUTPUT).alias("_step", "_sum"))
+            .groupBy((F.col("_step") * every).alias("n_trees"))
             .agg(F.count("*").alias("n_rows"), F.avg(error * error).alias("mse"))
         )
 
-    def _after(self, n_trees: Column) -> Column:
-        total = F.aggregate(F.slice(OUTPUT, 1, n_trees), F.lit(0.0), lambda sum_, x: sum_ + x)
-        return total * self.rate + self.base
+    def _with_sums(self, df: DataFrame, counts: Sequence[int]) -> DataFrame:
+        """Add the array ``OUTPUT``: for each of ``counts``, the sum of so many first trees."""
+        if self.trees and isinstance(self.trees[0], Tree):
+            return df.withColumn(OUTPUT, running_outputs(self.trees, counts, self.features))
+        sums = [F.aggregate(F.slice(OUTPUT, 1, n), F.lit(0.0), lambda a, b: a + b) for n in counts]
+        scored = with_outputs(df, self.features, self.trees, OUTPUT)
+        return scored.withColumn(OUTPUT, F.array(*sums))
 
 
 @dataclass(frozen=True)
@@ -87,22 +96,42 @@ class ResumableBoosting:
 
         with training_set(train, features, label, id_col) as data:
             base = saved[0].base if saved else data.label.mean
-            stored = data.vectors().select(FEATURES, (F.col(TARGET) - base).alias(TARGET))
-            rows = reduce(self._less_tree, trees, stored)
-            regressor = DecisionTreeRegressor(maxDepth=self.depth, maxBins=data.bins, **COLUMNS)
-            while data.n_rows and len(trees) < self.trees:
-                if len(trees) % _ROUNDS_PER_CHECKPOINT == 0:
+            # A fit goes on with the kind of tree that it began with.
+            in_blocks = isinstance(trees[0], Tree) if trees else is_long_fit(data, self.trees)
+            grow = self._grow_from_blocks if in_blocks else self._grow_by_mllib
+            with closing(grow(data, base, list(trees))) as further:
+                while data.n_rows and len(trees) < self.trees:
+                    trees.append(next(further))
+                    if save_to and len(trees) in (n_saved + save_every, self.trees):
+                        instalment = Rounds(list(features), base, self.rate, trees[n_saved:])
+                        save_model(spark, instalment, save_to)
+                        n_saved = len(trees)
+        return Rounds(list(features), base, self.rate, trees)
+
+    def _grow_from_blocks(self, data: TrainingSet, base: float, done: list[Tree]) -> Iterator[Tree]:
+        rows = data.rows.withColumn(TARGET, F.col(TARGET) - base)
+        with closing(Residuals(data, rows, data.bins, self.seed)) as residuals:
+            residuals.subtract(done, self.rate)
+            while True:
+                yield (tree := residuals.fit_tree(self.depth).tree)
+                residuals.subtract([tree], self.rate)
+
+    def _grow_by_mllib(
+        self, data: TrainingSet, base: float, done: list[DecisionTreeRegressionModel]
+    ) -> Iterator[DecisionTreeRegressionModel]:
+        stored = data.vectors().select(FEATURES, (F.col(TARGET) - base).alias(TARGET))
+        rows = reduce(self._less_tree, done, stored)
+        regressor = DecisionTreeRegressor(maxDepth=self.depth, maxBins=data.bins, **COLUMNS)
+        try:
+            for n_trees in count(len(done)):
+                if n_trees % _ROUNDS_PER_CHECKPOINT == 0:
                     rows = materialize(rows)
                     discard(stored)
                     stored = rows
-                trees.append(regressor.setSeed(self.seed).fit(rows))
-                rows = self._less_tree(rows, trees[-1])
-                if save_to and len(trees) in (n_saved + save_every, self.trees):
-                    instalment = Rounds(list(features), base, self.rate, trees[n_saved:])
-                    save_model(spark, instalment, save_to)
-                    n_saved = len(trees)
+                yield (tree := regressor.setSeed(self.seed).fit(rows))
+                rows = self._less_tree(rows, tree)
+        finally:
             discard(stored)
-        return Rounds(list(features), base, self.rate, trees)
 
     def _less_tree(self, rows: DataFrame, tree: DecisionTreeRegressionModel) -> DataFrame:
         residual = F.col(TARGET) - self.rate * F.col(OUTPUT)
