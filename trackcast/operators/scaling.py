@@ -13,7 +13,7 @@ from trackcast.functions.arrays import from_matrix, to_matrix, vector
 from trackcast.functions.distributions import normal_quantile
 from trackcast.functions.sql_text import number, quoted
 from trackcast.operators.columns import melt
-from trackcast.operators.quantiles import even_quantiles, rank_values
+from trackcast.operators.landmarks import exact_landmarks
 from trackcast.operators.sketches import approx_landmarks
 
 # Probabilities stay this far from 0 and 1, which bounds normal scores to about 5.199 either way.
@@ -71,18 +71,12 @@ class QuantileMap:
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str], n_quantiles: int = 1000) -> "QuantileMap":
         """Exact landmarks, no more than a column has values, and none if it has fewer than two."""
-        ranked = rank_values(melt(df, [], cols), ["feature"], "value").where("n_values > 1")
-        steps = F.least(F.col("n_values"), F.lit(n_quantiles)) - 1
-        return cls._of(cols, even_quantiles(ranked, ["feature"], "value", steps))
+        return cls(list(cols), exact_landmarks(df, cols, n_quantiles))
 
     @classmethod
     def sketch(cls, df: DataFrame, cols: Sequence[str], n_quantiles: int = 1000) -> "QuantileMap":
         """Estimated landmarks, from one pass that shuffles no rows."""
-        return cls._of(cols, approx_landmarks(df, cols, n_quantiles))
-
-    @classmethod
-    def _of(cls, cols: Sequence[str], landmarks: DataFrame) -> "QuantileMap":
-        found = landmarks.select("feature", "value").toArrow()
+        found = approx_landmarks(df, cols, n_quantiles).select("feature", "value").toArrow()
         features, values = found["feature"].to_numpy(), found["value"].to_numpy()
         return cls(list(cols), [np.sort(values[features == name]) for name in cols])
 
