@@ -1,38 +1,43 @@
 """K-means on standardized columns, as the best of several starts on all rows.
 
-MLlib chooses the first centres of each start. From there all starts step together: one scan sums
-the members of every centre, so neither the scans nor the cached rows multiply with the starts.
+All starts step together: one scan sums the members of every centre, so neither the scans nor the
+cached rows multiply with the starts. MLlib chooses the first centres for a small table. For a large
+one, the starts share those scans too (see ``seeding``).
 """
 
 import math
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched, cycle, product
 
 import numpy as np
-import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackcast.functions.arrays import to_matrix
 from trackcast.functions.sql_text import number
 from trackcast.operators.columns import drop_incomplete
 from trackcast.operators.groups import group_means
 from trackcast.operators.joins import Dimension
+from trackcast.operators.points import member_totals, point_blocks
 from trackcast.operators.scaling import Scaler
+from trackcast.operators.seeding import shared_first_centres
 from trackcast.operators.splits import SEED
 from trackcast.operators.vectors import feature_array, fits_at_once, fixed_layout
-from trackcast.workspace import cached, discard, in_parallel, materialize
+from trackcast.workspace import discard, in_parallel, materialize
 
 STARTS = 10
 MAX_STEPS = 300
 # A start has settled when no centre moves further than this in a step.
 TOLERANCE = 0.01
 
+# Up to so many rows, each start can afford its own scans for its first centres.
+_MOST_ROWS_PER_START = 200_000
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -129,8 +134,11 @@ def fit_clusterings(
         # MLlib needs two distinct points.
         return [Clusters(scaler, [[0.0] * len(cols)] if scaler.n_rows else []) for _ in ks]
     points = fixed_layout(scores, scaler.n_rows, id_col, feature_array(cols).alias("point"))
-    first = _first_centres(points, list(product(ks, range(seed, seed + starts))))
-    runs = _settle(points, first, tolerance, max_steps)
+    draws = list(product(ks, range(seed, seed + starts)))
+    with point_blocks(points, len(cols)) as blocks:
+        is_large = scaler.n_rows > _MOST_ROWS_PER_START
+        first = shared_first_centres(blocks, draws) if is_large else _first_centres(points, draws)
+        runs = _settle(blocks, first, tolerance, max_steps)
     discard(points)
     if unsettled := sum(steps >= max_steps for _, _, steps in runs):
         message = f"{unsettled} of {len(runs)} k-means starts did not settle in {max_steps} steps"
@@ -161,52 +169,18 @@ def _first_centres(points: DataFrame, starts: Sequence[tuple[int, int]]) -> list
 
 
 def _settle(
-    points: DataFrame, first: Sequence[np.ndarray], tolerance: float, max_steps: int
+    blocks: RDD, first: Sequence[np.ndarray], tolerance: float, max_steps: int
 ) -> list[tuple[float, list[list[float]], int]]:
     """Move centres to the means of their members. Per start: its cost, centres and steps taken."""
     centres, costs, steps = list(first), [0.0] * len(first), [0] * len(first)
     moving = list(range(len(first)))
-    with cached(points.select("point").mapInArrow(_pack, "block binary")) as blocks:
-        while moving and max(steps) < max_steps:
-            totals = _member_totals(blocks, [centres[start] for start in moving])
-            for start, total in zip(list(moving), totals):
-                old, sizes, sums = centres[start], total[:, :1], total[:, 1:-1]
-                centres[start] = np.divide(sums, sizes, out=old.copy(), where=sizes > 0)
-                costs[start] = total[:, -1].sum() + (old * (sizes * old - 2 * sums)).sum()
-                steps[start] += 1
-                if np.linalg.norm(centres[start] - old, axis=1).max() <= tolerance:
-                    moving.remove(start)
+    while moving and max(steps) < max_steps:
+        totals = member_totals(blocks, [centres[start] for start in moving])
+        for start, total in zip(list(moving), totals):
+            old, sizes, sums = centres[start], total[:, :1], total[:, 1:-1]
+            centres[start] = np.divide(sums, sizes, out=old.copy(), where=sizes > 0)
+            costs[start] = total[:, -1].sum() + (old * (sizes * old - 2 * sums)).sum()
+            steps[start] += 1
+            if np.linalg.norm(centres[start] - old, axis=1).max() <= tolerance:
+                moving.remove(start)
     return list(zip(costs, [sorted(own.tolist()) for own in centres], steps))
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch of points as one value, column by column, which a scan need not take apart."""
-    for batch in batches:
-        columns = to_matrix(batch["point"], len(batch["point"][0])).T
-        yield pa.record_batch({"block": [columns.tobytes()]})
-
-
-def _member_totals(blocks: DataFrame, starts: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Per start and centre, the sums of 1, each coordinate and the squared length of its members.
-
-    A point that is equally near to several centres belongs to the first.
-    """
-    width, ends = starts[0].shape[1], np.cumsum([len(centres) for centres in starts])
-    factors = [np.c_[(centres**2).sum(axis=1), -2 * centres] for centres in starts]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((ends[-1], width + 2))
-        for block in (block for batch in batches for block in batch["block"]):
-            columns = np.frombuffer(block.as_buffer()).reshape(width, -1)
-            terms = np.vstack([np.ones(columns.shape[1]), columns, (columns**2).sum(axis=0)])
-            for own, total in zip(factors, np.split(totals, ends[:-1])):
-                gaps = own @ terms[:-1]
-                members = gaps == gaps.min(axis=0)
-                if np.count_nonzero(members) > columns.shape[1]:
-                    members &= members.cumsum(axis=0) == 1
-                total += members.astype(float) @ terms.T
-        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
-
-    summed = blocks.mapInArrow(add_up, "place long, total double").groupBy("place").sum("total")
-    totals = np.array([total for _, total in sorted(summed.collect())])
-    return np.split(totals.reshape(-1, width + 2), ends[:-1])
