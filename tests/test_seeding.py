@@ -57,3 +57,18 @@ def test_the_sweep_finds_good_centres_from_shared_scans(spark, odd_data, only_sh
     for _, clusters in found.groupby("k"):
         nearest = assert_good_centres(points, np.stack(clusters["centre"]))
         assert_array_equal(clusters["n_songs"], np.bincount(nearest))
+
+
+def assert_good_patterns(folder, found):
+    """Check the centres in a result, and return the songs with their ``cluster_id``."""
+    songs = songs_having(folder, SOUND_AND_TEMPO)
+    centres = np.stack(found.groupby("cluster_id")["centre"].first())
+    assert len(centres) == 4
+    points = standardized(songs[list(SOUND_AND_TEMPO)]).values
+    return songs.assign(cluster_id=assert_good_centres(points, centres))
+
+
+def test_the_study_from_shared_scans(spark, odd_data, only_shared_scans):
+    found = frame(patterns.cluster_study(spark, odd_data), "cluster_id")
+    members = assert_good_patterns(odd_data, found).groupby("cluster_id")
+    assert_array_equal(found["n_songs"], members.size())
