@@ -72,3 +72,9 @@ def test_the_study_from_shared_scans(spark, odd_data, only_shared_scans):
     found = frame(patterns.cluster_study(spark, odd_data), "cluster_id")
     members = assert_good_patterns(odd_data, found).groupby("cluster_id")
     assert_array_equal(found["n_songs"], members.size())
+
+
+def test_profiles_from_shared_scans(spark, odd_data, only_shared_scans):
+    found = frame(patterns.cluster_profiles(spark, odd_data), ["feature", "cluster_id"])
+    nearest = assert_good_patterns(odd_data, found)["cluster_id"]
+    assert_allclose(found.loc["tempo", "song_share"], np.bincount(nearest) / len(nearest))
