@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from tests.brute_force import assert_good_centres
-from tests.support import count_jobs, frame, songs_having, standardized
+from tests.brute_force import assert_good_centres, best_kmeans_cost
+from tests.support import complete_songs_of, count_jobs, frame, songs_having, standardized
 from trackcast.operators import clustering
 from trackcast.operators.clustering import Clusters
 from trackcast.operators.seeding import shared_first_centres
 from trackcast.plans.clusters import patterns
-from trackcast.plans.songs import SOUND_AND_TEMPO
+from trackcast.plans.features import audio
+from trackcast.plans.songs import SOUND, SOUND_AND_TEMPO
 
 
 @pytest.fixture
@@ -78,3 +79,17 @@ def test_profiles_from_shared_scans(spark, odd_data, only_shared_scans):
     found = frame(patterns.cluster_profiles(spark, odd_data), ["feature", "cluster_id"])
     nearest = assert_good_patterns(odd_data, found)["cluster_id"]
     assert_allclose(found.loc["tempo", "song_share"], np.bincount(nearest) / len(nearest))
+
+
+def assert_good_members(songs, members, k):
+    """Check that ``k`` groups of songs are about as tight as groups can be."""
+    points = standardized(songs[list(SOUND)])
+    assert members.index.equals(points.index) and members.nunique() == k
+    offsets = points - points.groupby(members).transform("mean")
+    assert (offsets.values**2).sum() <= 1.05 * best_kmeans_cost(points.values, k)
+
+
+def test_audio_features_from_shared_scans(spark, odd_data, only_shared_scans):
+    found = frame(audio.audio_features_unscaled(spark, odd_data))
+    nearest = found[list(audio.PROFILE_DISTANCES)].idxmin(axis=1)
+    assert_good_members(complete_songs_of(odd_data), nearest, 8)
