@@ -93,3 +93,9 @@ def test_audio_features_from_shared_scans(spark, odd_data, only_shared_scans):
     found = frame(audio.audio_features_unscaled(spark, odd_data))
     nearest = found[list(audio.PROFILE_DISTANCES)].idxmin(axis=1)
     assert_good_members(complete_songs_of(odd_data), nearest, 8)
+
+
+def test_the_grid_from_shared_scans(spark, odd_data, only_shared_scans):
+    found = patterns.cluster_energy_loudness_grid(spark, odd_data).toArrow().to_pandas()
+    members = assert_good_patterns(odd_data, found).groupby("cluster_id")
+    assert_array_equal(found.groupby("cluster_id")["n_songs"].sum(), members.size())
