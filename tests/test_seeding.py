@@ -99,3 +99,9 @@ def test_the_grid_from_shared_scans(spark, odd_data, only_shared_scans):
     found = patterns.cluster_energy_loudness_grid(spark, odd_data).toArrow().to_pandas()
     members = assert_good_patterns(odd_data, found).groupby("cluster_id")
     assert_array_equal(found.groupby("cluster_id")["n_songs"].sum(), members.size())
+
+
+def test_the_map_from_shared_scans(spark, odd_data, only_shared_scans):
+    found = patterns.cluster_map(spark, odd_data).toArrow().to_pandas()
+    assert set(found["cluster_id"]) == {0, 1, 2, 3}
+    assert found["n_songs"].sum() == len(songs_having(odd_data, SOUND_AND_TEMPO))
