@@ -105,3 +105,9 @@ def test_the_map_from_shared_scans(spark, odd_data, only_shared_scans):
     found = patterns.cluster_map(spark, odd_data).toArrow().to_pandas()
     assert set(found["cluster_id"]) == {0, 1, 2, 3}
     assert found["n_songs"].sum() == len(songs_having(odd_data, SOUND_AND_TEMPO))
+
+
+def test_top_genres_from_shared_scans(spark, odd_data, only_shared_scans):
+    found = frame(patterns.cluster_top_genres(spark, odd_data), ["cluster_id", "genre_rank"])
+    sizes = assert_good_patterns(odd_data, found).groupby(["cluster_id", "track_genre"]).size()
+    assert_array_equal(found["n_songs"], sizes.groupby("cluster_id").nlargest(3))
