@@ -10,7 +10,7 @@ from trackcast.operators import clustering
 from trackcast.operators.clustering import Clusters
 from trackcast.operators.seeding import shared_first_centres
 from trackcast.plans.clusters import patterns
-from trackcast.plans.features import audio
+from trackcast.plans.features import audio, market
 from trackcast.plans.songs import SOUND, SOUND_AND_TEMPO
 
 
@@ -111,3 +111,8 @@ def test_top_genres_from_shared_scans(spark, odd_data, only_shared_scans):
     found = frame(patterns.cluster_top_genres(spark, odd_data), ["cluster_id", "genre_rank"])
     sizes = assert_good_patterns(odd_data, found).groupby(["cluster_id", "track_genre"]).size()
     assert_array_equal(found["n_songs"], sizes.groupby("cluster_id").nlargest(3))
+
+
+def test_report_features_from_shared_scans(spark, odd_data, only_shared_scans):
+    flags = frame(market.report_feature_matrix(spark, odd_data))[list(market.CLUSTER_FLAGS)]
+    assert_good_members(complete_songs_of(odd_data), flags.idxmax(axis=1), 5)
