@@ -116,3 +116,8 @@ def test_top_genres_from_shared_scans(spark, odd_data, only_shared_scans):
 def test_report_features_from_shared_scans(spark, odd_data, only_shared_scans):
     flags = frame(market.report_feature_matrix(spark, odd_data))[list(market.CLUSTER_FLAGS)]
     assert_good_members(complete_songs_of(odd_data), flags.idxmax(axis=1), 5)
+
+
+def test_market_features_from_shared_scans(spark, odd_data, only_shared_scans):
+    flags = frame(market.market_feature_matrix(spark, odd_data))[list(market.CLUSTER_FLAGS)]
+    assert_good_members(complete_songs_of(odd_data), flags.idxmax(axis=1), 5)

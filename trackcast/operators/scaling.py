@@ -2,23 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trackcast.functions.aggregates import varies
 from trackcast.functions.arrays import from_matrix, to_matrix, vector
 from trackcast.functions.distributions import normal_quantile
 from trackcast.functions.sql_text import number, quoted
-from trackcast.operators.columns import melt
 from trackcast.operators.landmarks import exact_landmarks
 from trackcast.operators.sketches import approx_landmarks
+from trackcast.workspace import in_parallel
 
 # Probabilities stay this far from 0 and 1, which bounds normal scores to about 5.199 either way.
 PROBABILITY_MARGIN = 1e-7
 
+# Spark compiles a scan with at most 100 running figures into one loop. A column needs seven.
+_COLUMNS_PER_SCAN = 11
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -31,18 +35,19 @@ class Scaler:
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str]) -> "Scaler":
-        value = F.col("value")
-        moments = (
-            melt(df, [], cols)
-            .groupBy("feature")
-            .agg(
-                F.count("*"),
-                F.when(varies(value), F.avg(value)).otherwise(F.min(value)),
-                F.when(varies(value), F.stddev_pop(value)).otherwise(1.0),
-            )
-        )
-        found = {feature: figures for feature, *figures in moments.collect()}
-        counts, means, scales = zip(*[found.get(name, (0, None, 1.0)) for name in cols])
+        def moments(names: Sequence[str]) -> list[Row]:
+            figures = [
+                F.struct(
+                    F.count("*"),
+                    F.when(varies(value), F.avg(value)).otherwise(F.min(value)),
+                    F.when(varies(value), F.stddev_pop(value)).otherwise(1.0),
+                )
+                for value in (F.col(quoted(name)).cast("double") for name in names)
+            ]
+            return list(df.agg(*figures).collect()[0])
+
+        found = in_parallel(df.sparkSession, moments, batched(cols, _COLUMNS_PER_SCAN))
+        counts, means, scales = zip(*chain.from_iterable(found))
         return cls(list(cols), list(means), list(scales), counts[0])
 
     def scaled(self) -> list[Column]:
