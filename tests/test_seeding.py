@@ -9,7 +9,7 @@ from tests.support import complete_songs_of, count_jobs, frame, songs_having, st
 from trackcast.operators import clustering
 from trackcast.operators.clustering import Clusters
 from trackcast.operators.seeding import shared_first_centres
-from trackcast.plans.clusters import patterns
+from trackcast.plans.clusters import patterns, positions
 from trackcast.plans.features import audio, market
 from trackcast.plans.songs import SOUND, SOUND_AND_TEMPO
 
@@ -121,3 +121,8 @@ def test_report_features_from_shared_scans(spark, odd_data, only_shared_scans):
 def test_market_features_from_shared_scans(spark, odd_data, only_shared_scans):
     flags = frame(market.market_feature_matrix(spark, odd_data))[list(market.CLUSTER_FLAGS)]
     assert_good_members(complete_songs_of(odd_data), flags.idxmax(axis=1), 5)
+
+
+def test_audio_clusters_from_shared_scans(spark, odd_data, only_shared_scans):
+    found = frame(positions.audio_clusters(spark, odd_data))
+    assert_good_members(songs_having(odd_data, SOUND), found["cluster_id"], 5)
