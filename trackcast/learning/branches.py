@@ -5,7 +5,10 @@ A cell is a node's number times ``BINS``, plus a bin of one feature.
 
 import numpy as np
 
-BINS = 256
+from trackcast.functions.arrays import paired, totals_by_cell
+
+_BIN_BITS = 8
+BINS = 1 << _BIN_BITS
 
 # A split sends a row to ``child``, or to the node after it if its ``feature`` is above ``value``.
 # A leaf has the child 0, and predicts ``value``.
@@ -14,24 +17,37 @@ NODE = np.dtype([("feature", np.int16), ("child", np.int32), ("value", np.float6
 # A later feature must be better by this factor, so that rounding cannot decide a tie.
 _CLEARLY_BETTER = 1 + 1e-9
 
-
-def leaves_of(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The leaf at which each row arrives."""
-    feature, child, value = (np.ascontiguousarray(nodes[name]) for name in NODE.names)
-    at, rows = np.zeros(columns.shape[1], np.int64), np.arange(columns.shape[1])
-    while len(rows := rows[child[at[rows]] > 0]):
-        here = at[rows]
-        at[rows] = child[here] + (columns[feature[here], rows] > value[here])
-    return at
+# How many rows go down a tree together, and how far before those at a leaf are set aside.
+_ROWS_AT_ONCE, _LEVELS_AT_ONCE = 8192, 5
 
 
-def best_cuts(cells: np.ndarray, weights: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
+def leaves_of(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The leaf at which each row arrives. A leaf leads to itself until its rows are set aside."""
+    splits, n_rows = nodes["child"] > 0, columns.shape[1]
+    child = np.where(splits, nodes["child"], np.arange(len(nodes)))
+    value, feature = np.where(splits, nodes["value"], np.inf), nodes["feature"].astype(np.int64)
+    leaves = np.empty(n_rows, np.int64)
+    for first in range(0, n_rows, _ROWS_AT_ONCE):
+        cells = columns[:, first : first + _ROWS_AT_ONCE].T.ravel()
+        rows = np.arange(len(cells) // len(columns))
+        at = np.zeros_like(rows)
+        while len(rows):
+            starts = rows * len(columns)
+            for _ in range(_LEVELS_AT_ONCE):
+                at = child.take(at) + (cells.take(starts + feature.take(at)) > value.take(at))
+            leaves[first + rows] = at
+            going = np.flatnonzero(splits.take(at))
+            rows, at = rows.take(going), at.take(going)
+    return leaves
+
+
+def best_cuts(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per node: the most squared error that a cut removes, its bin, and the weight up to it.
 
-    ``errors`` are weighted, and sum to 0 in each node. No node is empty.
+    ``amounts`` pair weights with weighted errors, which sum to 0 in each node. No node is empty.
     """
-    cells, weights, errors = _running_totals(cells, weights, errors)
-    owners = cells // BINS
+    cells, running = _running_totals(cells, amounts)
+    owners, weights, errors = cells >> _BIN_BITS, running.real, running.imag
     ends = _run_ends(owners)
     starts, before = np.r_[0, ends[:-1] + 1], np.r_[0, weights[ends[:-1]]]
     left, right = weights - before[owners], weights[ends][owners] - weights
@@ -54,32 +70,43 @@ def grow_branch(
         layer["value"] = means
         if len(layers) > levels:
             break
-        errors, first_cells = weights * (labels - means[at]), at * BINS
+        amounts, first_cells = paired(weights, weights * (labels - means[at])), at * BINS
         best = np.full(len(means), least_gain)
         for feature, column in enumerate(bins):
-            gain, cut, _ = best_cuts(first_cells + column, weights, errors)
+            gain, cut, _ = best_cuts(first_cells + column, amounts)
             won = np.flatnonzero(gain > best * _CLEARLY_BETTER)
             best[won], layer["feature"][won], layer["value"][won] = gain[won], feature, cut[won]
         split = best > least_gain
         left = 2 * (split.cumsum() - 1)
         layer["child"][split] = sum(map(len, layers)) + left[split]
         gains += np.bincount(layer["feature"][split], best[split], len(bins))
-        rows = np.flatnonzero(split[at])
-        at, bins, weights, labels = at[rows], bins.take(rows, axis=1), weights[rows], labels[rows]
-        at = left[at] + (bins[layer["feature"][at], np.arange(len(at))] > layer["value"][at])
+        if not split.all():
+            rows = np.flatnonzero(split[at])
+            at, bins, weights, labels = (own.take(rows, -1) for own in (at, bins, weights, labels))
+        starts, cuts = layer["feature"].astype(np.int64) * len(at), layer["value"].copy()
+        at = left[at] + (bins.take(starts[at] + np.arange(len(at))) > cuts[at])
     return np.concatenate(layers), gains
 
 
-def _running_totals(cells: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct cells in order, and the sum of each amount through each of them."""
-    if cells.max() < 3 * len(cells):
-        totals = [np.bincount(cells, amount) for amount in amounts]
-        found = np.flatnonzero(totals[0] > 0)
-        return found, *[total[found].cumsum() for total in totals]
-    ordered = np.sort(cells << 32 | np.arange(len(cells)))
-    cells, order = ordered >> 32, ordered & 0xFFFFFFFF
+def _running_totals(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, and the sum of the amounts through each of them."""
+    if (last := cells.max()) < 3 * len(cells):
+        totals = totals_by_cell(cells, amounts, last + 1)
+        found = np.flatnonzero(totals.real > 0)
+        return found, totals.take(found).cumsum()
+    order = _stable_order(cells, int(last).bit_length())
+    cells = cells.take(order)
     ends = _run_ends(cells)
-    return cells[ends], *[amount[order].cumsum()[ends] for amount in amounts]
+    return cells.take(ends), amounts.take(order).cumsum().take(ends)
+
+
+def _stable_order(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Sorts by 16 bits at a time, which NumPy does by counting rather than by comparing."""
+    order = keys.astype(np.uint16).argsort(kind="stable")
+    for shift in range(16, bits, 16):
+        digits = (keys >> shift).astype(np.uint16 if bits - shift > 8 else np.uint8)
+        order = order.take(digits.take(order).argsort(kind="stable"))
+    return order
 
 
 def _run_ends(values: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ Every split is searched on all of its node's rows, and no two trees share a node
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trackcast.functions.arrays import to_matrix
+from trackcast.functions.arrays import paired, to_matrix, totals_by_cell
 from trackcast.functions.hashing import hash_bucket
 from trackcast.learning.branches import BINS, NODE, best_cuts, grow_branch, leaves_of
 from trackcast.learning.mllib import TARGET, TrainingSet
@@ -103,20 +103,34 @@ class _Recipe:
     resample_seed: int | None
     least_gain: float
 
-    def rows_of(self, tree: int, block: dict) -> tuple[np.ndarray, ...]:
-        """The bins, weights and labels of the rows that a tree takes from a block."""
+    def rows_at(
+        self, tree: int, top: np.ndarray, nodes: Collection[int], block: dict
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each of the ``nodes`` of a tree's ``top``: its rows' bins, weights and labels."""
         labels = np.frombuffer(block["labels"])
-        weights = np.ones(len(labels))
+        weights = np.ones(len(labels), np.uint8)
         if self.resample_seed is not None:
             random = np.random.default_rng([self.resample_seed, tree, block["part"]])
-            weights = _POISSON.searchsorted(random.random(len(labels))).astype(float)
-        rows = np.flatnonzero(weights > 0)
+            weights = _times_drawn(random.random(len(labels)))
         fine = np.frombuffer(block["bins"], self.bin_type).reshape(-1, len(labels))
-        bins = [
-            np.r_[own.searchsorted(every), len(own)].astype(np.uint8).take(column[rows])
-            for own, every, column in zip(self.cuts[tree], self.all_cuts, fine)
+        coarse = [
+            np.append(own.searchsorted(every), len(own)).astype(np.uint8)
+            for own, every in zip(self.cuts[tree], self.all_cuts)
         ]
-        return np.array(bins), weights[rows], labels[rows]
+
+        def bins_of(feature: int, rows: np.ndarray) -> np.ndarray:
+            if len(self.cuts[tree][feature]) == len(self.all_cuts[feature]):
+                return fine[feature].take(rows).astype(np.uint8, copy=False)
+            return coarse[feature].take(fine[feature].take(rows))
+
+        reached = {0: np.flatnonzero(weights > 0)}
+        for node in _splits_above(top, nodes):
+            (feature, child, cut), rows = top[node].item(), reached.pop(node)
+            above = bins_of(feature, rows) > int(cut)
+            reached[child], reached[child + 1] = rows.compress(~above), rows.compress(above)
+        for rows in map(reached.get, nodes):
+            bins = np.array([bins_of(feature, rows) for feature in range(len(fine))])
+            yield bins, weights.take(rows), labels.take(rows)
 
     @property
     def bin_type(self) -> np.dtype:
@@ -199,23 +213,16 @@ def _best_splits(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _records(batches):
             for tree, nodes in crowded.items():
-                bins, weights, labels = recipe.rows_of(tree, block)
-                slots = np.full(len(tops[tree].nodes), len(nodes))
-                slots[nodes] = range(len(nodes))
-                first_cells = slots[leaves_of(tops[tree].nodes, bins)] * BINS
-                amounts, n_cells = (weights, weights * labels), (len(nodes) + 1) * BINS
-                sums = [
-                    [np.bincount(cells, amount, n_cells).reshape(-1, BINS) for amount in amounts]
-                    for cells in (first_cells + column for column in bins)
-                ]
-                by_node = [own.tobytes() for own in np.swapaxes(sums, 0, 2)[:-1]]
+                found = recipe.rows_at(tree, tops[tree].nodes, nodes, block)
+                by_node = [_sums_by_bin(*rows).tobytes() for rows in found]
                 yield _pieces(tree, nodes, block["part"], sums=by_node)
 
     def choose(pieces: pa.Table) -> pa.Table:
-        weights, sums = sum(_arrays(pieces.sort_by("part")["sums"], float)).reshape(2, -1)
+        totals = sum(_arrays(pieces.sort_by("part")["sums"], complex))
+        weights, sums = np.array([totals.real, totals.imag])
         size, cells = weights[:BINS].sum(), np.flatnonzero(weights)
         mean = sums[:BINS].sum() / size
-        gains, cuts, lefts = best_cuts(cells, weights[cells], (sums - mean * weights)[cells])
+        gains, cuts, lefts = best_cuts(cells, paired(weights, sums - mean * weights)[cells])
         best = gains.argmax()
         split = {"feature": best, "cut": cuts[best], "gain": gains[best], "mean": mean}
         sizes = {"left": lefts[best], "right": size - lefts[best]}
@@ -232,19 +239,11 @@ def _grow_branches(blocks: DataFrame, recipe: _Recipe, tops: Sequence[_Top]) ->
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _records(batches):
             for tree, top in enumerate(tops):
-                bins, weights, labels = recipe.rows_of(tree, block)
-                at = leaves_of(top.nodes, bins).astype(np.min_scalar_type(len(top.nodes)))
-                ends = np.bincount(at, minlength=len(top.nodes)).cumsum()
-                rows = np.split(at.argsort(kind="stable"), ends)
-                if nodes := [node for node in top.branches if len(rows[node])]:
-                    yield _pieces(
-                        tree,
-                        nodes,
-                        block["part"],
-                        bins=[bins.take(rows[node], axis=1).tobytes() for node in nodes],
-                        weights=[weights[rows[node]].astype(np.uint8).tobytes() for node in nodes],
-                        labels=[labels[rows[node]].tobytes() for node in nodes],
-                    )
+                found = zip(top.branches, recipe.rows_at(tree, top.nodes, top.branches, block))
+                if filled := {node: rows for node, rows in found if len(rows[-1])}:
+                    packed = [[own.tobytes() for own in kind] for kind in zip(*filled.values())]
+                    contents = dict(zip(["bins", "weights", "labels"], packed))
+                    yield _pieces(tree, list(filled), block["part"], **contents)
 
     def grow(pieces: pa.Table) -> pa.Table:
         key, pieces = _key_of(pieces), pieces.sort_by("part")
@@ -292,6 +291,28 @@ def _join_branches(
     return by_tree.applyInArrow(join, "tree int, nodes binary, gains array<double>")
 
 
+def _times_drawn(chances: np.ndarray) -> np.ndarray:
+    """How often a resample holds each row. Only the rare high counts are worth a search."""
+    times = sum((chances > limit).view(np.uint8) for limit in _POISSON[:4])
+    often = np.flatnonzero(times == 4)
+    times[often] = _POISSON.searchsorted(chances[often])
+    return times
+
+
+def _splits_above(top: np.ndarray, nodes: Collection[int]) -> list[int]:
+    """The splits on the way to any of the ``nodes``, parents first."""
+    passed = set(nodes)
+    for node, child in reversed(list(enumerate(top["child"].tolist()))):
+        if child and not passed.isdisjoint((child, child + 1)):
+            passed.add(node)
+    return sorted(passed.difference(nodes))
+
+
+def _sums_by_bin(bins: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    amounts = paired(weights, weights * labels)
+    return np.array([totals_by_cell(column, amounts, BINS) for column in bins])
+
+
 def _grouped(df: DataFrame, tasks: int, *keys: str) -> GroupedData:
     """A stated number keeps Spark from merging partitions that are small in bytes but much work."""
     return df.repartition(tasks, *keys).groupBy(*keys)
