@@ -9,7 +9,7 @@ are equally good or rows are drawn at random.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
@@ -35,6 +35,11 @@ _TIE = 1e-10
 # Up to so many bytes a row, a level compares whole columns. That beats looking up single values.
 _MOST_COMPARED_BYTES = 16
 
+# Scans take plain tuples, because a class would travel with every job and every cached block.
+# A tree is the fields of a ``Tree``. A block is its place, bins, residuals and held-back flags.
+_PlainTree = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Block = tuple[tuple[int, int], np.ndarray, np.ndarray, np.ndarray]
+
 
 def is_long_fit(data: TrainingSet, rounds: int) -> bool:
     return rounds * data.n_rows > _MOST_ROW_ROUNDS
@@ -53,19 +58,7 @@ class Tree:
 
     def outputs(self, columns: np.ndarray) -> np.ndarray:
         """The value of the leaf at which each row arrives."""
-        depth, at = len(self.features).bit_length() - 1, np.ones(columns.shape[1], np.uint8)
-        narrow = min(depth, (_MOST_COMPARED_BYTES // columns.itemsize).bit_length())
-        for level in range(narrow):
-            above = np.zeros(len(at), bool)
-            for node in range(1 << level, 2 << level):
-                above |= (at == node) & (columns[self.features[node]] > self.thresholds[node])
-            at += at + above
-        if narrow < depth:
-            cells, starts, rows = columns.ravel(), self.features * len(at), np.arange(len(at))
-            at = at.astype(np.int64)
-            for _ in range(narrow, depth):
-                at += at + (cells.take(starts.take(at) + rows) > self.thresholds.take(at))
-        return self.values.take(at - len(self.features))
+        return _outputs((self.features, self.thresholds, self.values), columns)
 
 
 def running_outputs(trees: list[Tree], counts: Sequence[int], features: Sequence[str]) -> Column:
@@ -102,14 +95,6 @@ class Round:
     held_back_error: float
 
 
-@dataclass(frozen=True)
-class _Block:
-    place: tuple[int, int]
-    bins: np.ndarray
-    residuals: np.ndarray
-    held_back: np.ndarray
-
-
 class Residuals:
     """What is left to learn of the ``TARGET`` of ``rows``, on the executors until it is closed.
 
@@ -133,10 +118,7 @@ class Residuals:
 
     def subtract(self, trees: Sequence[Tree], weight: float) -> None:
         """Take ``weight`` times the outputs of each tree off the residuals, in turn."""
-        binned = [
-            replace(tree, thresholds=self._bins_of(tree), values=weight * tree.values)
-            for tree in trees
-        ]
+        binned = [(tree.features, self._bins_of(tree), weight * tree.values) for tree in trees]
         self._blocks.change(partial(_less_trees, binned))
         self._rounds += len(trees)
 
@@ -175,7 +157,7 @@ class Residuals:
         width, n_bins = self._cuts.shape
         first_cells = np.full(len(features), -1)
         first_cells[nodes] = np.arange(len(nodes)) * n_bins
-        top, shape = Tree(features, bins, first_cells), (width, len(nodes) * n_bins)
+        top, shape = (features, bins, first_cells), (width, len(nodes) * n_bins)
         add_up = partial(_add_up, top, shape, subsample, (self._seed % 2**64, self._rounds))
         found = self._blocks.read(partial(sum_of_partitions, add_up, at_once=_MOST_SUMMANDS))
         sums = found[2:].reshape(width, len(nodes), n_bins).swapaxes(0, 1)
@@ -200,35 +182,53 @@ def _binned(rows: DataFrame, cuts: np.ndarray, bin_type: np.dtype) -> RDD:
     def unpack(row: Row) -> _Block:
         bins = np.frombuffer(row.bins, bin_type).reshape(len(cuts), -1)
         held_back = np.frombuffer(row.held_back, bool)
-        return _Block((row.part, row.first), bins, np.frombuffer(row.labels), held_back)
+        return (row.part, row.first), bins, np.frombuffer(row.labels), held_back
 
     schema = "part int, first long, bins binary, labels binary, held_back binary"
     placed = rows.select(F.spark_partition_id().alias("part"), "_inputs", TARGET, HELD_BACK)
     return placed.mapInArrow(pack, schema).rdd.map(unpack)
 
 
-def _less_trees(trees: Sequence[Tree], block: _Block) -> _Block:
+def _outputs(tree: _PlainTree, columns: np.ndarray) -> np.ndarray:
+    features, thresholds, values = tree
+    depth, at = len(features).bit_length() - 1, np.ones(columns.shape[1], np.uint8)
+    narrow = min(depth, (_MOST_COMPARED_BYTES // columns.itemsize).bit_length())
+    for level in range(narrow):
+        above = np.zeros(len(at), bool)
+        for node in range(1 << level, 2 << level):
+            above |= (at == node) & (columns[features[node]] > thresholds[node])
+        at += at + above
+    if narrow < depth:
+        cells, starts, rows = columns.ravel(), features * len(at), np.arange(len(at))
+        at = at.astype(np.int64)
+        for _ in range(narrow, depth):
+            at += at + (cells.take(starts.take(at) + rows) > thresholds.take(at))
+    return values.take(at - len(features))
+
+
+def _less_trees(trees: Sequence[_PlainTree], block: _Block) -> _Block:
+    place, bins, residuals, held_back = block
     for tree in trees:
-        block = replace(block, residuals=block.residuals - tree.outputs(block.bins))
-    return block
+        residuals = residuals - _outputs(tree, bins)
+    return place, bins, residuals, held_back
 
 
 def _add_up(
-    top: Tree, shape: tuple[int, ...], subsample: float, seed: tuple, blocks: Iterable[_Block]
+    top: _PlainTree, shape: tuple[int, ...], subsample: float, seed: tuple, blocks: Iterable[_Block]
 ) -> np.ndarray:
     """One partition's part of a scan. ``top`` gives each row its node's first cell, or -1."""
     errors, sums = np.zeros(2), np.zeros(shape, complex)
-    for block in blocks:
-        if len(top.values) == 1:
-            squares = block.residuals**2
-            errors += squares.sum(), squares[block.held_back].sum()
-        first_cells = top.outputs(block.bins)
-        counted = (first_cells >= 0) & ~block.held_back
+    for place, bins, residuals, held_back in blocks:
+        if len(top[0]) == 1:
+            squares = residuals**2
+            errors += squares.sum(), squares[held_back].sum()
+        first_cells = _outputs(top, bins)
+        counted = (first_cells >= 0) & ~held_back
         if subsample < 1:
-            counted &= np.random.default_rng([*seed, *block.place]).random(len(counted)) < subsample
+            counted &= np.random.default_rng([*seed, *place]).random(len(counted)) < subsample
         rows = np.flatnonzero(counted)
-        first_cells, amounts = first_cells.take(rows), paired(1, block.residuals.take(rows))
-        columns = block.bins if counted.all() else block.bins.take(rows, axis=1)
+        first_cells, amounts = first_cells.take(rows), paired(1, residuals.take(rows))
+        columns = bins if counted.all() else bins.take(rows, axis=1)
         for column, totals in zip(columns, sums):
             np.add.at(totals, first_cells + column, amounts)
     return np.concatenate([errors, sums.ravel()])
