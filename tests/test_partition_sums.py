@@ -4,9 +4,12 @@ import subprocess
 import sys
 from contextlib import closing
 
+import numpy as np
 import pytest
+from numpy.testing import assert_array_equal
 from pyspark import RDD, cloudpickle
 
+from trackcast import workspace
 from trackcast.learning.large_boosting import Residuals
 from trackcast.learning.mllib import training_set
 
@@ -34,3 +37,17 @@ def test_a_scan_carries_no_class_and_needs_no_installed_package(residuals, monke
     assert len(tasks) == 2 and b"_make_skeleton_class" not in tasks[-1]
     load = "import pickle, sys; sys.modules['trackcast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=tasks[-1], cwd=tmp_path, check=True)
+
+
+@pytest.mark.parametrize("at_once", [2, 8])
+def test_sums_travel_without_their_zeros(spark, at_once):
+    def add_up(numbers):
+        sums = np.zeros((50, 1001), complex, order="F")
+        for number in numbers:
+            sums[number, 3 * number] += 1 + 0.5j * number
+            sums[-1, -1] -= 2j
+        return sums
+
+    numbers = spark.sparkContext.parallelize(range(3), 5)
+    assert_array_equal(workspace.sum_of_partitions(add_up, numbers, at_once), add_up(range(3)))
+    assert len(cloudpickle.dumps(workspace._numbered(add_up, 0, [1]))) < add_up([1]).nbytes / 100
