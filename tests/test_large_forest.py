@@ -104,3 +104,21 @@ def test_missing_features_and_crowded_leaves(spark, small_bounds, learner):
     rows = spark.sql(f"SELECT {columns} FROM range(0, 2400, 1, 1)")
     found = frame(learner.fit(rows, ["never", "x"], "y").predict(rows))
     assert_allclose(found["prediction"], found["y"], atol=1e-12)
+
+
+def test_few_blocks_are_scanned_on_all_cores_and_give_the_same_trees(
+    spark, train, small_bounds, monkeypatch
+):
+    tasks, grow = [], large_forest._grow_branches
+
+    def noting(blocks, *others):
+        tasks.append(blocks.rdd.getNumPartitions())
+        return grow(blocks, *others)
+
+    monkeypatch.setattr(large_forest, "_grow_branches", noting)
+    spread = trees_of(RandomizedForest(5, 3).fit(train, FEATURES, "y"))
+    assert tasks[0] >= 3 * min(spark.sparkContext.defaultParallelism, 5)
+    monkeypatch.setattr(large_forest, "_SCANS_PER_CORE", 1e-6)
+    by_block = trees_of(RandomizedForest(5, 3).fit(train, FEATURES, "y"))
+    assert tasks[1] == 3
+    assert [own.tobytes() for own in spread] == [own.tobytes() for own in by_block]
