@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
-from numpy.testing import assert_array_equal
+from numpy.testing import assert_allclose, assert_array_equal
 
+from tests.brute_force import tree_outputs
 from trackcast.learning import branches, large_boosting, large_forest
 from trackcast.learning.branches import NODE, grow_branch, leaves_of
 
@@ -60,3 +61,12 @@ def test_comparing_whole_columns_finds_the_same_leaves_as_lookups(kind, depth, m
     found = tree.outputs(columns)
     monkeypatch.setattr(large_boosting, "_MOST_COMPARED_BYTES", 0)
     assert_array_equal(found, tree.outputs(columns))
+
+
+def test_features_with_few_bins_need_no_sort_even_deep_down(monkeypatch):
+    monkeypatch.setattr(branches, "_stable_order", lambda *_: pytest.fail("Cells were sorted."))
+    random = np.random.default_rng(5)
+    bins = np.array([random.integers(n_bins, size=2000) for n_bins in (1, 2, 8, 20)], np.uint8)
+    labels = bins.sum(axis=0) + random.normal(size=2000)
+    nodes, _ = grow_branch(bins, np.ones(2000), labels, 7, 1e-12)
+    assert_allclose(nodes["value"][leaves_of(nodes, bins)], tree_outputs(bins, labels, 7))

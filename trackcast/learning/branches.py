@@ -1,6 +1,6 @@
 """What one task does for a large forest: rate the cuts of some nodes, and follow rows down.
 
-A cell is a node's number times ``BINS``, plus a bin of one feature.
+A cell is a node's number, followed by a bin of one feature in the lowest bits.
 """
 
 import numpy as np
@@ -41,13 +41,15 @@ def leaves_of(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return leaves
 
 
-def best_cuts(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+def best_cuts(
+    cells: np.ndarray, amounts: np.ndarray, bin_bits: int = _BIN_BITS
+) -> tuple[np.ndarray, ...]:
     """Per node: the most squared error that a cut removes, its bin, and the weight up to it.
 
     ``amounts`` pair weights with weighted errors, which sum to 0 in each node. No node is empty.
     """
     cells, running = _running_totals(cells, amounts)
-    owners, weights, errors = cells >> _BIN_BITS, running.real, running.imag
+    owners, weights, errors = cells >> bin_bits, running.real, running.imag
     ends = _run_ends(owners)
     starts, before = np.r_[0, ends[:-1] + 1], np.r_[0, weights[ends[:-1]]]
     left, right = weights - before[owners], weights[ends][owners] - weights
@@ -56,7 +58,7 @@ def best_cuts(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     most = np.maximum.reduceat(merits, starts)
     best = np.flatnonzero(merits == most[owners])
     best = best[best.searchsorted(starts)]
-    return most * (weights[ends] - before), cells[best] % BINS, left[best]
+    return most * (weights[ends] - before), cells[best] % (1 << bin_bits), left[best]
 
 
 def grow_branch(
@@ -64,16 +66,19 @@ def grow_branch(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of a branch, level by level, and the error that each feature's splits remove."""
     at, layers, gains = np.zeros(len(labels), np.int64), [], np.zeros(len(bins))
+    # The fewer cells a node has, the longer they can be summed without a sort.
+    bin_bits = [int(column.max()).bit_length() for column in bins]
     while len(at):
         means = np.bincount(at, weights * labels) / np.bincount(at, weights)
         layers.append(layer := np.zeros(len(means), NODE))
         layer["value"] = means
         if len(layers) > levels:
             break
-        amounts, first_cells = paired(weights, weights * (labels - means[at])), at * BINS
+        amounts = paired(weights, weights * (labels - means[at]))
+        first_cells = {bits: at << bits for bits in set(bin_bits)}
         best = np.full(len(means), least_gain)
-        for feature, column in enumerate(bins):
-            gain, cut, _ = best_cuts(first_cells + column, amounts)
+        for feature, (column, bits) in enumerate(zip(bins, bin_bits)):
+            gain, cut, _ = best_cuts(first_cells[bits] + column, amounts, bits)
             won = np.flatnonzero(gain > best * _CLEARLY_BETTER)
             best[won], layer["feature"][won], layer["value"][won] = gain[won], feature, cut[won]
         split = best > least_gain
