@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_array_equal
 
 from trackcast.learning import large_boosting
 
@@ -29,3 +29,11 @@ def test_features_with_few_bins_share_a_pass(most_cells, passes, monkeypatch):
     assert len(large_boosting._bundles(SIZES, most_cells)) == passes
     assert_allclose(*scan_and_plain_sums([1, 0], 0))
     assert_allclose(*scan_and_plain_sums([-1, 0], 0.1))
+
+
+@pytest.mark.parametrize("places", [[0, 1], [0, -1]])
+def test_rows_that_do_not_count_add_nothing_if_they_are_not_picked_out(places, monkeypatch):
+    whole, expected = scan_and_plain_sums(places, 0.1)
+    assert_allclose(whole, expected)
+    monkeypatch.setattr(large_boosting, "_MOST_PICKED_SHARE", 1)
+    assert_array_equal(whole, scan_and_plain_sums(places, 0.1)[0])
