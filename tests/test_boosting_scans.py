@@ -1,10 +1,15 @@
 """How much work the scans of a long boosting fit do, on made-up rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from tests.support import frame
+from trackcast import workspace
 from trackcast.learning import large_boosting
+from trackcast.learning.boosting import BoostedTrees
 
 SIZES = [32, 2, 2, 1, 32, 5, 2, 114, 2, 32]
 
@@ -37,3 +42,32 @@ def test_rows_that_do_not_count_add_nothing_if_they_are_not_picked_out(places, m
     assert_allclose(whole, expected)
     monkeypatch.setattr(large_boosting, "_MOST_PICKED_SHARE", 1)
     assert_array_equal(whole, scan_and_plain_sums(places, 0.1)[0])
+
+
+@pytest.fixture
+def train(spark, monkeypatch):
+    monkeypatch.setattr(large_boosting, "_MOST_ROW_ROUNDS", 0)
+    columns = "id row_id, sin(id) a, id % 7 b, a * b + cos(id * id) y"
+    return spark.sql(f"SELECT {columns} FROM range(0, 3000, 1, 1)")
+
+
+def test_small_trees_are_cached_together_and_give_the_same_model(spark, train, monkeypatch):
+    changes, change = [], workspace.Evolving.change
+
+    def noting(blocks, function):
+        changes.append(function)
+        change(blocks, function)
+
+    def leftovers():
+        cached = spark.sparkContext._jsc.getPersistentRDDs()
+        return {*cached, *Path(workspace.shared_folder(spark)).glob("*/rdd-*")}
+
+    monkeypatch.setattr(workspace.Evolving, "change", noting)
+    monkeypatch.setattr(workspace, "_CHANGES_PER_CHECKPOINT", 2)
+    learner, before = BoostedTrees(5, 4, 0.3, subsample=0.8), leftovers()
+    together = learner.fit(train, ["a", "b"], "y")
+    assert len(changes) == 1
+    monkeypatch.setattr(large_boosting, "_MOST_PENDING_LEAVES", 0)
+    one_by_one = learner.fit(train, ["a", "b"], "y")
+    assert len(changes) == 6 and leftovers() <= before
+    assert frame(together.predict(train)).equals(frame(one_by_one.predict(train)))
