@@ -27,7 +27,7 @@ from trackcast.operators.points import member_totals, point_blocks
 from trackcast.operators.scaling import Scaler
 from trackcast.operators.seeding import shared_first_centres
 from trackcast.operators.splits import SEED
-from trackcast.operators.vectors import feature_array, fits_at_once, fixed_layout
+from trackcast.operators.vectors import feature_array, fits_at_once, fixed_layout, laid_out
 from trackcast.workspace import discard, in_parallel, materialize
 
 STARTS = 10
@@ -133,10 +133,12 @@ def fit_clusterings(
     if scores.where(F.exists(feature_array(cols), lambda score: score != 0)).isEmpty():
         # MLlib needs two distinct points.
         return [Clusters(scaler, [[0.0] * len(cols)] if scaler.n_rows else []) for _ in ks]
-    points = fixed_layout(scores, scaler.n_rows, id_col, feature_array(cols).alias("point"))
+    is_large = scaler.n_rows > _MOST_ROWS_PER_START
+    # Only the blocks read the points of a large table, so it needs no stored copy.
+    lay_out = laid_out if is_large else fixed_layout
+    points = lay_out(scores, scaler.n_rows, id_col, feature_array(cols).alias("point"))
     draws = list(product(ks, range(seed, seed + starts)))
     with point_blocks(points, len(cols)) as blocks:
-        is_large = scaler.n_rows > _MOST_ROWS_PER_START
         first = shared_first_centres(blocks, draws) if is_large else _first_centres(points, draws)
         runs = _settle(blocks, first, tolerance, max_steps)
     discard(points)

@@ -30,8 +30,8 @@ def feature_vector(cols: Sequence[str]) -> Column:
     return array_to_vector(feature_array(cols))
 
 
-def fixed_layout(df: DataFrame, n_rows: int, id_col: str, *columns: Column) -> DataFrame:
-    """Store ``columns`` and ``_row``, a hash of the id, in an order that follows from the ids.
+def laid_out(df: DataFrame, n_rows: int, id_col: str, *columns: Column) -> DataFrame:
+    """``columns`` and ``_row``, a hash of the id, in an order that follows from the ids.
 
     MLlib draws its random numbers by partition and position. With this layout, a fit is the same
     on any cluster and after any lost task. Every partition sends its sums at every step, so their
@@ -39,7 +39,12 @@ def fixed_layout(df: DataFrame, n_rows: int, id_col: str, *columns: Column) -> D
     """
     partitions = max(math.sqrt(n_rows / _SMALL_PARTITION_ROWS), n_rows / _FULL_PARTITION_ROWS, 1)
     rows = df.select(F.xxhash64(id_col).alias("_row"), *columns)
-    return materialize(rows.repartition(int(partitions), "_row").sortWithinPartitions("_row"))
+    return rows.repartition(int(partitions), "_row").sortWithinPartitions("_row")
+
+
+def fixed_layout(df: DataFrame, n_rows: int, id_col: str, *columns: Column) -> DataFrame:
+    """The rows :func:`laid_out` and stored, for several readers."""
+    return materialize(laid_out(df, n_rows, id_col, *columns))
 
 
 def fits_at_once(rows: DataFrame) -> int:
