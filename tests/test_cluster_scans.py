@@ -3,8 +3,10 @@
 import numpy as np
 from numpy.testing import assert_allclose
 
+from tests.support import rows_of
 from trackcast.operators import clustering, vectors
 from trackcast.operators.clustering import Clusters
+from trackcast.operators.profiling import segment_profile
 
 
 def test_a_large_table_gives_the_same_centres_without_a_stored_copy(spark, monkeypatch):
@@ -17,3 +19,20 @@ def test_a_large_table_gives_the_same_centres_without_a_stored_copy(spark, monke
         direct = Clusters.fit(table.repartition(4), ["x", "y"], 3, **options)
     monkeypatch.setattr(clustering, "laid_out", vectors.fixed_layout)
     assert_allclose(direct.centres, Clusters.fit(table, ["x", "y"], 3, **options).centres)
+
+
+def test_a_profile_reads_each_row_once_and_counts_rows_without_a_key(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(row):
+        n_read.add(1)
+        return row
+
+    rows = [(1, 10, 2.0, None), (1, 20, None, None), (2, 30, 4.0, None), (None, 40, 6.0, None)]
+    source = spark.sparkContext.parallelize(rows, 2).map(counting)
+    table = spark.createDataFrame(source, "k int, y int, x double, never double")
+    profile = segment_profile(table, "k", "y", ["x", "never"])
+    found = rows_of(profile, "k", "feature", "row_share", "mean_y", "overall_mean", "deviation_pct")
+    assert found == [(1, "x", 0.5, 15, 4, -50), (2, "x", 0.25, 30, 4, 0)]
+    assert n_read.value == len(rows)
+    assert segment_profile(table.limit(0), "k", "y", ["x"]).collect() == []

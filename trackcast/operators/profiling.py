@@ -16,6 +16,7 @@ from trackcast.functions.sql_text import cast_each
 from trackcast.operators.cells import Aggregates
 from trackcast.operators.columns import floating_columns, melt
 from trackcast.operators.ranking import extreme_groups
+from trackcast.workspace import materialize
 
 TOP, REST = "top", "rest"
 
@@ -140,14 +141,14 @@ def segment_profile(df: DataFrame, key: str, label: str, cols: Sequence[str]) ->
     a segment's features by it. ``row_share`` and the mean label describe the segment as a whole.
     """
     means = [F.avg(name).alias(name) for name in cols]
-    n_rows, *overall = df.agg(F.count("*"), *means).first()
+    sums = F.array(*[F.sum(F.col(name).cast("double")) for name in cols]).alias("_sums")
+    counts = F.array(*map(F.count, cols)).alias("_counts")
+    size, mean_label = F.count("*").alias("_rows"), F.avg(label).alias(f"mean_{label}")
+    groups = materialize(df.groupBy(key).agg(size, mean_label, sums, counts, *means))
+    of_all = [F.expr(f"try_divide(sum(_sums[{i}]), sum(_counts[{i}]))") for i in range(len(cols))]
+    n_rows, *overall = groups.agg(F.sum("_rows"), *of_all).first()
     overall_means = F.map_from_arrays(F.lit(list(cols)), F.lit(overall).cast("array<double>"))
-    row_share = (F.count("*") / n_rows).alias("row_share")
-    segments = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(row_share, F.avg(label).alias(f"mean_{label}"), *means)
-    )
+    segments = groups.where(F.col(key).isNotNull()).withColumn("row_share", F.col("_rows") / n_rows)
     highest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last("deviation_pct"), "feature")
     return (
         melt(segments, [key, "row_share", f"mean_{label}"], cols, "segment_mean")
