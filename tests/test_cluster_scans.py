@@ -1,10 +1,10 @@
 """How much clustering and its reports read and store, on made-up points and songs."""
 
 import numpy as np
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_array_equal
 
 from tests.support import rows_of
-from trackcast.operators import clustering, vectors
+from trackcast.operators import clustering, points, vectors
 from trackcast.operators.clustering import Clusters
 from trackcast.operators.profiling import segment_profile
 
@@ -36,3 +36,13 @@ def test_a_profile_reads_each_row_once_and_counts_rows_without_a_key(spark):
     assert found == [(1, "x", 0.5, 15, 4, -50), (2, "x", 0.25, 30, 4, 0)]
     assert n_read.value == len(rows)
     assert segment_profile(table.limit(0), "k", "y", ["x"]).collect() == []
+
+
+def test_cached_points_take_half_the_bytes_and_keep_their_values(spark):
+    table = spark.sql("SELECT sin(id) x, nullif(id, 3) / 7 y FROM range(0, 50, 1, 1)")
+    inputs = table.select(vectors.feature_array(["x", "y"]).alias("point"))
+    with points.point_blocks(inputs, 2) as blocks:
+        (block,) = blocks.collect()
+    (terms,) = points.terms_of([block])
+    assert block.nbytes == 50 * 2 * 4
+    assert_array_equal(terms[1:-1].T, [row.point for row in inputs.collect()])

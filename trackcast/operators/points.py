@@ -9,6 +9,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from trackcast.functions.arrays import to_matrix
+from trackcast.operators.vectors import MISSING
 from trackcast.workspace import sum_of_partitions
 
 # So many points, with their distances to one set of centres, fit a processor's cache.
@@ -19,14 +20,17 @@ _ROUNDING = 1e-13
 
 @contextmanager
 def point_blocks(points: DataFrame, width: int) -> Iterator[RDD]:
-    """The column ``point``, cached in its order. An RDD needs no planning per scan."""
+    """The column ``point``, cached in its order. An RDD needs no planning per scan.
+
+    Points are made by ``feature_array``, so single precision loses nothing.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"block": [to_matrix(batch["point"], width).T.tobytes()]})
 
-    packed = points.select("point").mapInArrow(pack, "block binary")
-    blocks = packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(width, -1))
+    packed = points.select(points["point"].cast("array<float>")).mapInArrow(pack, "block binary")
+    blocks = packed.rdd.map(lambda row: np.frombuffer(row.block, np.float32).reshape(width, -1))
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     finally:
@@ -37,7 +41,8 @@ def terms_of(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """For some points at a time, the rows: 1, each coordinate, and the squared length."""
     for block in blocks:
         for first in range(0, block.shape[1], _POINTS_AT_ONCE):
-            columns = block[:, first : first + _POINTS_AT_ONCE]
+            # In single precision, ``MISSING`` has become infinite.
+            columns = np.minimum(block[:, first : first + _POINTS_AT_ONCE].astype(float), MISSING)
             yield np.vstack([np.ones(columns.shape[1]), columns, (columns**2).sum(axis=0)])
 
 
