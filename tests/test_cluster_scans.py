@@ -4,7 +4,7 @@ import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
 
 from tests.support import rows_of
-from trackcast.operators import clustering, points, vectors
+from trackcast.operators import clustering, points, seeding, vectors
 from trackcast.operators.clustering import Clusters
 from trackcast.operators.profiling import segment_profile
 
@@ -46,3 +46,17 @@ def test_cached_points_take_half_the_bytes_and_keep_their_values(spark):
     (terms,) = points.terms_of([block])
     assert block.nbytes == 50 * 2 * 4
     assert_array_equal(terms[1:-1].T, [row.point for row in inputs.collect()])
+
+
+def test_first_points_are_fetched_only_from_the_partitions_that_hold_them(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def blocks_of(part):
+        n_read.add(1)
+        return [np.array([[part]])] * (part % 2)
+
+    blocks = spark.sparkContext.parallelize(range(6), 6).flatMap(blocks_of)
+    found = seeding._random_points(blocks, list(map(np.random.default_rng, range(4))))
+    expected = [2 * np.random.default_rng(seed).integers(3) + 1 for seed in range(4)]
+    assert_array_equal(np.ravel(found), expected)
+    assert n_read.value == 6 + len(set(expected))

@@ -56,7 +56,9 @@ def _random_points(blocks: RDD, randoms: Sequence[np.random.Generator]) -> list[
                 yield start, block.T[[ahead[start]]]
             ahead -= block.shape[1]
 
-    return [point for _, point in sorted(blocks.mapPartitionsWithIndex(pick).collect())]
+    holders = np.unique(firsts.searchsorted(places, "right") - 1).tolist()
+    picked = blocks.context.runJob(blocks.mapPartitionsWithIndex(pick), list, holders)
+    return [point for _, point in sorted(picked)]
 
 
 def _costs(candidates: dict[int, np.ndarray], blocks: Iterable[np.ndarray]) -> np.ndarray:
