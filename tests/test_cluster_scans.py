@@ -7,6 +7,8 @@ from tests.support import rows_of
 from trackcast.operators import clustering, points, seeding, vectors
 from trackcast.operators.clustering import Clusters
 from trackcast.operators.profiling import segment_profile
+from trackcast.operators.scaling import Scaler
+from trackcast.plans.clusters.patterns import cluster_map
 
 
 def test_a_large_table_gives_the_same_centres_without_a_stored_copy(spark, monkeypatch):
@@ -60,3 +62,15 @@ def test_first_points_are_fetched_only_from_the_partitions_that_hold_them(spark)
     expected = [2 * np.random.default_rng(seed).integers(3) + 1 for seed in range(4)]
     assert_array_equal(np.ravel(found), expected)
     assert n_read.value == 6 + len(set(expected))
+
+
+def test_the_map_learns_the_scale_of_the_songs_once(spark, small_data, monkeypatch):
+    scalers, fit = [], Scaler.fit
+
+    def noting(df, cols):
+        scalers.append(fit(df, cols))
+        return scalers[-1]
+
+    monkeypatch.setattr(Scaler, "fit", noting)
+    cells = cluster_map(spark, small_data).collect()
+    assert [scaler.n_rows for scaler in scalers] == [sum(cell.n_songs for cell in cells)]

@@ -20,9 +20,14 @@ class PrincipalComponents:
     variance_shares: list[float | None]
 
     @classmethod
-    def fit(cls, df: DataFrame, cols: Sequence[str], k: int = 2) -> "PrincipalComponents":
-        """Aggregate the covariance matrix and decompose it. No value may be missing."""
-        scaler = Scaler.fit(df, cols)
+    def fit(
+        cls, df: DataFrame, cols: Sequence[str], k: int = 2, scaler: Scaler | None = None
+    ) -> "PrincipalComponents":
+        """Aggregate the covariance matrix and decompose it. No value may be missing.
+
+        A ``scaler`` that was fitted to the same rows and columns saves a scan.
+        """
+        scaler = scaler or Scaler.fit(df, cols)
         pairs = combinations_with_replacement(map(F.col, cols), 2)
         products = scaler.transform(df).agg(*[F.avg(x * y) for x, y in pairs]).first()
         covariance = np.zeros((len(cols), len(cols)))
@@ -43,6 +48,8 @@ class PrincipalComponents:
         return df.withColumns({f"pc{i}": position for i, position in enumerate(positions, 1)})
 
 
-def pca_project(df: DataFrame, cols: Sequence[str], k: int = 2) -> DataFrame:
+def pca_project(
+    df: DataFrame, cols: Sequence[str], k: int = 2, scaler: Scaler | None = None
+) -> DataFrame:
     """Add each row's position along the table's ``k`` main axes of variation."""
-    return PrincipalComponents.fit(df, cols, k).transform(df)
+    return PrincipalComponents.fit(df, cols, k, scaler).transform(df)
