@@ -74,3 +74,10 @@ def test_the_map_learns_the_scale_of_the_songs_once(spark, small_data, monkeypat
     monkeypatch.setattr(Scaler, "fit", noting)
     cells = cluster_map(spark, small_data).collect()
     assert [scaler.n_rows for scaler in scalers] == [sum(cell.n_songs for cell in cells)]
+
+
+def test_many_batches_of_points_form_one_block_in_their_order(spark):
+    inputs = spark.sql("SELECT array(double(id), 1D) point FROM range(0, 25000, 1, 1)")
+    with points.point_blocks(inputs, 2) as blocks:
+        (block,) = blocks.collect()
+    assert_array_equal(block, [np.arange(25_000), np.ones(25_000)])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from trackcast.functions.arrays import to_matrix
 from trackcast.operators.vectors import MISSING
 from trackcast.workspace import sum_of_partitions
 
+# A scan reads a few large blocks faster than many small ones.
+_BATCHES_PER_BLOCK = 8
 # So many points, with their distances to one set of centres, fit a processor's cache.
 _POINTS_AT_ONCE = 5_000
 # A squared distance below this share of a point's squared length is rounding.
@@ -26,8 +29,9 @@ def point_blocks(points: DataFrame, width: int) -> Iterator[RDD]:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"block": [to_matrix(batch["point"], width).T.tobytes()]})
+        for some in batched(batches, _BATCHES_PER_BLOCK):
+            rows = np.vstack([to_matrix(batch["point"], width) for batch in some])
+            yield pa.record_batch({"block": [rows.T.tobytes()]})
 
     packed = points.select(points["point"].cast("array<float>")).mapInArrow(pack, "block binary")
     blocks = packed.rdd.map(lambda row: np.frombuffer(row.block, np.float32).reshape(width, -1))
