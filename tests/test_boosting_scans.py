@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from tests.support import frame
+from tests.support import count_jobs, frame
 from trackcast import workspace
 from trackcast.learning import large_boosting
 from trackcast.learning.boosting import BoostedTrees
@@ -71,3 +71,19 @@ def test_small_trees_are_cached_together_and_give_the_same_model(spark, train, m
     one_by_one = learner.fit(train, ["a", "b"], "y")
     assert len(changes) == 6 and leftovers() <= before
     assert frame(together.predict(train)).equals(frame(one_by_one.predict(train)))
+
+
+def test_right_guesses_save_scans_and_wrong_ones_change_no_tree(spark, train, monkeypatch):
+    learner, models = BoostedTrees(10, 3, 0.02), []
+
+    def fit():
+        models.append(learner.fit(train, ["a", "b"], "y"))
+
+    guessing = count_jobs(spark, fit)
+    wrong = np.array([0, 0, 1, 1]), np.uint8([0, 31, 0, 0])
+    monkeypatch.setattr(large_boosting.Residuals, "likely_top", lambda *_: wrong)
+    assert guessing <= count_jobs(spark, fit) - 8
+    for found, expected in zip(*[model.booster.trees for model in models], strict=True):
+        assert_array_equal(found.features, expected.features)
+        assert_array_equal(found.thresholds, expected.thresholds)
+        assert_allclose(found.values, expected.values, atol=1e-10)

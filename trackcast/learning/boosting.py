@@ -120,7 +120,8 @@ class BoostedTrees:
         for done, weight in enumerate(weights, 1):
             residuals.subtract([rounds[-1].tree], weight)
             levels = self._levels if done < self.trees else 0
-            following = residuals.fit_tree(levels, self.min_leaf_rows, self.subsample)
+            guess = residuals.likely_top(weight, self.min_leaf_rows)
+            following = residuals.fit_tree(levels, self.min_leaf_rows, self.subsample, guess)
             if stops_early and done > 1 and following.held_back_error > rounds[-1].held_back_error:
                 break
             rounds.append(following)

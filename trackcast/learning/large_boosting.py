@@ -5,6 +5,9 @@ residuals by feature and bin, and only for the smaller of two sibling nodes: the
 from their parent's. Only sums leave the executors. Rounds follow one another and every split is
 searched on all rows, among MLlib's thresholds. So the trees are MLlib's, except where two splits
 are equally good or rows are drawn at random.
+
+A round's first scan can keep its sums apart by the splits that the tree is likely to begin with.
+Each level that turns out as guessed then needs no scan. A guess never decides a split.
 """
 
 import math
@@ -40,11 +43,15 @@ _MOST_JOINT_CELLS = 4096
 _MOST_PICKED_SHARE = 0.7
 # Up to so many leaves in all, new trees cost less to apply in each scan than to cache new blocks.
 _MOST_PENDING_LEAVES = 48
+# Below so many nodes, the top of a tree is rarely guessed right.
+_MOST_GUESSED_NODES = 4
 
 # Scans take plain tuples, because a class would travel with every job and every cached block.
 # A tree is the fields of a ``Tree``. A block is its place, bins, residuals and held-back flags.
 _PlainTree = tuple[np.ndarray, np.ndarray, np.ndarray]
 _Block = tuple[tuple[int, int], np.ndarray, np.ndarray, np.ndarray]
+# The first levels of a tree: each split's feature, and its last bin on the left.
+_Top = tuple[np.ndarray, np.ndarray]
 # Features that are summed in one pass, each with its number of bins.
 _Bundle = dict[int, int]
 
@@ -122,6 +129,10 @@ class Residuals:
         self._least_gain = 1e-16 * (data.label.highest - data.label.lowest) ** 2 or math.inf
         self._blocks = Evolving(rows.sparkSession, _binned(rows, self._cuts, self._bin_type))
         self._pending: list[_PlainTree] = []
+        # The latest top under each first split. By feature and bin, the sums that the latest tree
+        # was fitted to, and about those of its outputs.
+        self._tops: dict[tuple[int, int], _Top] = {}
+        self._latest_sums = self._latest_outputs = None
 
     def close(self) -> None:
         self._blocks.close()
@@ -135,13 +146,24 @@ class Residuals:
             self._pending = []
         self._rounds += len(trees)
 
-    def fit_tree(self, depth: int, min_leaf_rows: int = 1, subsample: float = 1.0) -> Round:
+    def likely_top(self, weight: float, min_leaf_rows: int) -> _Top:
+        """A guess at how the next tree begins, once the latest is subtracted at ``weight``."""
+        sums = self._latest_sums - 1j * weight * self._latest_outputs
+        (feature,), (cut,), *_ = _best_splits(sums, sums[:, 0].sum(axis=-1), min_leaf_rows)
+        first_split = np.array([0, feature]), np.array([0, cut], self._bin_type)
+        return self._tops.get((feature, cut), first_split)
+
+    def fit_tree(
+        self, depth: int, min_leaf_rows: int = 1, subsample: float = 1.0, guess: _Top | None = None
+    ) -> Round:
         """The best tree for the residuals of the share ``subsample`` of the rows."""
         width, n_bins = self._cuts.shape
         features, bins, gains = np.zeros(1, int), np.zeros(1, self._bin_type), np.zeros(width)
-        growing = np.array([0])
-        errors, sums = self._scan(features, bins, growing, subsample)
+        guess = guess or (features, bins)
+        errors, foreseen = self._scan(*guess, np.arange(len(guess[0])), subsample)
+        growing, sums = np.array([0]), foreseen.sum(axis=0, keepdims=True)
         totals = sums[:, 0].sum(axis=-1)
+        self._latest_sums, self._latest_outputs = sums, _means(totals) * sums[0].real
         for level in range(1, depth + 1):
             feature, cut, gain, left = _best_splits(sums, totals[growing], min_leaf_rows)
             split, first = gain > self._least_gain, len(features)
@@ -150,15 +172,25 @@ class Residuals:
             features = np.r_[features, np.zeros(first, int)]
             bins = np.r_[bins, np.full(first, n_bins - 1, self._bin_type)]
             features[first + parents], bins[first + parents] = feature, cut[split]
-            lefts = totals.copy()
+            lefts, means = totals.copy(), _means(totals)
             lefts[parents] = left[split]
             totals = np.column_stack([lefts, totals - lefts]).ravel()
+            steps = _means(totals) - means.repeat(2)
+            if len(features) <= _MOST_GUESSED_NODES:
+                self._tops[features[1], bins[1]] = features, bins
             if level == depth or not split.any():
+                # The bins of a leaf's rows are known only for the feature that split them off.
+                leaves = 2 * parents[:, None] + (np.arange(n_bins) > cut[split, None])
+                np.add.at(self._latest_outputs, feature, steps[leaves] * sums[split, feature].real)
                 break
             smaller = 2 * parents + (totals.real[2 * parents + 1] < totals.real[2 * parents])
-            _, found = self._scan(features, bins, smaller, subsample)
+            if _begins_with(guess, (features, bins)):
+                found = foreseen.reshape(len(features), -1, width, n_bins)[smaller].sum(axis=1)
+            else:
+                _, found = self._scan(features, bins, smaller, subsample)
             growing, sums = np.r_[smaller, smaller ^ 1], np.vstack([found, sums[split] - found])
-        tree = Tree(features, self._cuts[features, bins], totals.imag / np.maximum(totals.real, 1))
+            self._latest_outputs += np.einsum("n,nfb->fb", steps[growing], sums.real)
+        tree = Tree(features, self._cuts[features, bins], _means(totals))
         return Round(tree, gains, *(errors / self._n_rows).tolist())
 
     def _bins_of(self, tree: Tree) -> np.ndarray:
@@ -168,7 +200,7 @@ class Residuals:
     def _scan(
         self, features: np.ndarray, bins: np.ndarray, nodes: np.ndarray, subsample: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Both errors if that is the root, and paired counts and sums by node, feature, bin."""
+        """Both errors if no node is left out, and paired counts and sums by node, feature, bin."""
         width, n_bins = self._cuts.shape
         places = np.full(len(features), -1)
         places[nodes] = np.arange(len(nodes))
@@ -182,6 +214,14 @@ class Residuals:
         return found[:2].real, found[2:].reshape(width, len(nodes), n_bins).swapaxes(0, 1)
 
 
+def _means(totals: np.ndarray) -> np.ndarray:
+    return totals.imag / np.maximum(totals.real, 1)
+
+
+def _begins_with(top: _Top, levels: _Top) -> bool:
+    return all(np.array_equal(whole[: len(own)], own) for whole, own in zip(top, levels))
+
+
 def _binned(rows: DataFrame, cuts: np.ndarray, bin_type: np.dtype) -> RDD:
     """Blocks that follow from the layout of the rows alone. An RDD needs no planning per scan."""
 
@@ -243,7 +283,7 @@ def _add_up(
     n_cells = max(math.prod(bundle.values()) for bundle in bundles)
     errors, joint = np.zeros(2), np.zeros((len(bundles), n_nodes, n_cells), complex)
     for place, bins, residuals, held_back in blocks:
-        if len(top[0]) == 1:
+        if n_nodes == len(top[2]):
             squares = residuals**2
             errors += squares.sum(), squares[held_back].sum()
         nodes = _outputs(top, bins)
