@@ -70,3 +70,24 @@ def test_features_with_few_bins_need_no_sort_even_deep_down(monkeypatch):
     labels = bins.sum(axis=0) + random.normal(size=2000)
     nodes, _ = grow_branch(bins, np.ones(2000), labels, 7, 1e-12)
     assert_allclose(nodes["value"][leaves_of(nodes, bins)], tree_outputs(bins, labels, 7))
+
+
+def test_the_rows_of_a_node_stay_together_all_the_way_down(monkeypatch):
+    in_order, best_cuts = [], branches.best_cuts
+
+    def noting(cells, amounts, bin_bits):
+        in_order.append((np.diff(cells >> bin_bits) >= 0).all())
+        return best_cuts(cells, amounts, bin_bits)
+
+    monkeypatch.setattr(branches, "best_cuts", noting)
+    random = np.random.default_rng(6)
+    bins, labels = random.integers(200, size=(3, 500), dtype=np.uint8), random.normal(size=500)
+    nodes, _ = grow_branch(bins, np.ones(500), labels, 9, 1e-12)
+    assert all(in_order)
+    assert_allclose(nodes["value"][leaves_of(nodes, bins)], tree_outputs(bins, labels, 9))
+
+
+def test_cells_of_nodes_in_order_are_sorted_run_by_run():
+    random = np.random.default_rng(7)
+    cells = (np.sort(random.integers(3000, size=20_000)) << 8) + random.integers(9, size=20_000)
+    assert_array_equal(branches._stable_order(cells, 20), cells.argsort(kind="stable"))
